@@ -24,10 +24,9 @@ def totals(purchases: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def roll_up(finer_totals: DataFrame, *keys: str | Column) -> DataFrame:
-    """Add up totals to coarser keys."""
-    return finer_totals.groupBy(*keys).agg(
-        F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")
-    )
+    """Add up totals, or whichever of their two measures remain, to coarser keys."""
+    measures = (name for name in ("purchases", "cents") if name in finer_totals.columns)
+    return finer_totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def spent(name: str = "total_spending") -> Column:

@@ -116,9 +116,10 @@ class StoredTable:
         last = self._commit.batches.get(batch.source) if batch else None
         return last is not None and batch.number <= last
 
-    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
         """Replace all rows. Without ``rebalance`` the files follow the partitioning of ``rows``."""
-        self._replace(self._write(rows, rebalance), emptied=self._commit.folders)
+        if not self.has_applied(batch):
+            self._replace(self._write(rows, rebalance), self._commit.folders, batch)
 
     def replace_partitions(
         self, rows: DataFrame, emptied: Iterable[str] = (), rebalance: bool = True
@@ -242,6 +243,9 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.qualified(name))
+
     def table(
         self,
         name: str,

@@ -4,8 +4,10 @@ An entry may be a single file or a folder of files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.functions import times
 
 SCHEMAS = {
     "purchases": schemas.PURCHASES,
@@ -35,6 +37,12 @@ def read_tables(spark: SparkSession, archive: str, *names: str) -> list[DataFram
     return [read_table(spark, archive, name) for name in names]
 
 
+def read_day_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """The archived landed lines as a reader of their day folders would give them."""
+    lines = read_table(spark, archive, "landed_lines")
+    return lines.withColumns(times.day_columns(F.col("folder_date"))).select(schemas.DAY_LINES.names)
+
+
 def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table as a stream, which also picks up files that are added to it later."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark))

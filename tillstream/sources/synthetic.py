@@ -1,0 +1,70 @@
+"""Seeded purchases over a real product catalogue, for load tests that must not hold real buyers.
+
+Every value is a hash of the seed and the row number, so a table is the same on any cluster and
+after any retry.
+"""
+
+import math
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.functions import ipv4, times, wire
+from tillstream.operators.lookup import Lookup
+from tillstream.operators.running import running_totals
+from tillstream.schemas import PURCHASES
+
+_DAYS_BACK = 7
+_SECONDS_PER_DAY = 24 * 60 * 60
+_ROWS_PER_TASK = 5_000_000
+_SERIES_TERMS = 24
+
+
+def generate_purchases(catalogue: DataFrame, rows: int, today: date, seed: int = 0) -> DataFrame:
+    """Draw purchases of the ``product_name`` and ``product_category`` pairs in ``catalogue``.
+
+    Product, address and the day in the week before ``today`` are uniform. Price and time of day
+    follow a normal curve from its peak to one standard deviation, so low and early ones prevail.
+    """
+    spark = catalogue.sparkSession
+    order = [F.col("product_name"), F.col("product_category")]
+    products = Lookup(running_totals(catalogue.select(order), [], order, {"item": F.lit(1)}), ["item"])
+    product_count = products.rows.count()
+    if rows and not product_count:
+        raise ValueError("cannot draw purchases from an empty catalogue")
+
+    def draw(name: str, below: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(name), "id"), F.lit(below))
+
+    tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    uniform = {name: draw(name, 1 << 53) / (1 << 53) for name in ("price", "time")}
+    midnight = F.date_sub(F.lit(today), draw("day", _DAYS_BACK).cast("int") + 1).cast("timestamp_ntz")
+    seconds = F.floor(_half_bell("time") * _SECONDS_PER_DAY)
+    drawn = (
+        spark.range(0, rows, numPartitions=tasks)
+        .withColumns(uniform)
+        .select(
+            (draw("item", max(product_count, 1)) + 1).alias("item"),
+            (F.rint(_half_bell("price") * wire.MAX_PRICE * 100) / 100).alias("price"),
+            (midnight + F.make_dt_interval(secs=seconds)).alias("purchase_date"),
+            ipv4.address_text(draw("address", ipv4.ADDRESS_COUNT)).alias("ip_address"),
+        )
+        .withColumns(times.day_columns(F.col("purchase_date")))
+    )
+    return products.join(drawn).select(PURCHASES.names)
+
+
+def _half_bell(uniform: str) -> Column:
+    """Map a uniform column on [0, 1) to a standard normal truncated to [0, 1).
+
+    This is the inverse distribution function, by the Maclaurin series of the inverse error function.
+    """
+    series = [1.0]
+    for k in range(1, _SERIES_TERMS):
+        series.append(sum(series[m] * series[k - 1 - m] / ((m + 1) * (2 * m + 1)) for m in range(k)))
+    x = F.col(uniform) * (math.erf(math.sqrt(0.5)) * math.sqrt(math.pi) / 2)
+    square, polynomial = x * x, F.lit(0.0)
+    for k in reversed(range(_SERIES_TERMS)):
+        polynomial = polynomial * square + series[k] / (2 * k + 1)
+    return math.sqrt(2) * x * polynomial
