@@ -7,7 +7,10 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstream.sources.archive import SCHEMAS
 
@@ -18,6 +21,15 @@ def sample_archive(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def write_archive(folder: Path, **tables: list[tuple]) -> str:
+    """Write an archive with the given rows; the tables that are not named are empty."""
+    for name, schema in SCHEMAS.items():
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def duckdb_over(archive: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the archive."""
     database = duckdb.connect()

@@ -32,11 +32,10 @@ def shared_baskets(purchases: DataFrame, at_least: int = 3, one_in: int = 10_000
         items.groupBy(PRODUCT)
         .count()
         .where(F.col("count") >= threshold)
-        .withColumn("item", F.monotonically_increasing_id()),
-        [PRODUCT],
+        .withColumn("item", F.monotonically_increasing_id())
     )
     sets = (
-        common.join(items)
+        common.join(items, [PRODUCT])
         .groupBy(*_BASKET)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items")
@@ -46,7 +45,7 @@ def shared_baskets(purchases: DataFrame, at_least: int = 3, one_in: int = 10_000
     pairs = frequent_pairs(sets, threshold)
     for side in ("item", "partner"):
         product = F.struct(PRODUCT, "count").alias(f"{side}_product")
-        pairs = pairs.join(common.rows.select(F.col("item").alias(side), product), side)
+        pairs = common.select(F.col("item").alias(side), product).join(pairs, [side])
     a, b = (pick("item_product", "partner_product") for pick in (F.least, F.greatest))
     return pairs.select(
         a[PRODUCT].alias("product_a"),

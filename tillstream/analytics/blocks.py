@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.analytics.geolocation import name_counts
 from tillstream.functions import ipv4, wire
 from tillstream.operators.address_ranges import (
     BLOCK,
@@ -21,9 +22,7 @@ _OUTER_BLOCK = ("outer_start", "outer_prefix")
 
 def validate(networks: DataFrame, countries: DataFrame) -> DataFrame:
     """Give each block row a ``verdict``: its first fault that loses or doubles purchases, or ok."""
-    locations = countries.groupBy("geoname_id").agg(
-        F.count_if(F.col("country_name") != "").alias("names")
-    )
+    locations = name_counts(countries)
     repeated = valid_blocks(networks).groupBy(*BLOCK).count().where(F.col("count") > 1)
     parsed = networks.withColumns(dict(zip(BLOCK, ipv4.parse_block(F.col("network")))))
     verdict = (
@@ -36,7 +35,7 @@ def validate(networks: DataFrame, countries: DataFrame) -> DataFrame:
         .when(F.col("network") != canonical_network(), "not_canonical")
         .otherwise("ok")
     )
-    rows = Lookup(repeated, BLOCK).join(parsed, "left").join(locations, "geoname_id", "left")
+    rows = Lookup(repeated).join(parsed, BLOCK, "left").join(locations, "geoname_id", "left")
     return rows.select("network", "geoname_id", verdict.alias("verdict"))
 
 
@@ -46,7 +45,7 @@ def nested(networks: DataFrame) -> DataFrame:
     A block has at most 32 possible ancestors, so each is looked up by equality.
     """
     distinct = valid_blocks(networks).groupBy(*BLOCK).agg(F.min("geoname_id").alias("location"))
-    outer = Lookup(distinct.toDF(*_OUTER_BLOCK, "outer_location"), _OUTER_BLOCK)
+    outer = Lookup(distinct.toDF(*_OUTER_BLOCK, "outer_location"))
     start, outer_prefix = F.col("block_start"), F.col("outer_prefix")
     possible = (
         outer.rows.toDF(*BLOCK, "location")
@@ -55,7 +54,7 @@ def nested(networks: DataFrame) -> DataFrame:
         .withColumn("outer_start", ipv4.first_address(start, outer_prefix))
     )
     enclosed = (
-        outer.join(possible)
+        outer.join(possible, _OUTER_BLOCK)
         .groupBy(*BLOCK, "location")
         .agg(
             F.max(outer_prefix).alias("parent"),

@@ -1,16 +1,19 @@
 """Reports on where purchases come from. ``geolocation`` describes the two matching rules."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.analytics import geolocation
 from tillstream.analytics.sales import CATEGORY, roll_up, spent, totals
-from tillstream.functions import money
+from tillstream.functions import ipv4, money
 from tillstream.operators.address_index import (
     NESTING,
     NO_ADDRESS,
     AddressIndex,
     each_block,
+    host_prefix_bits,
     nesting_index,
     with_address,
 )
@@ -37,24 +40,35 @@ def top_countries(by_country: DataFrame, limit: int = 10, name: str = "total_spe
 
 
 def compare_rules(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each country's spending under one country, one country with block ends, and all matches."""
-    blocks = checkpoint(geolocation.named_blocks(networks, countries))
-    weights = checkpoint(_block_weights(networks, countries))
-    rows = nesting_index(weights).attach(with_address(purchases))
-    for rule, with_ends in (("one_country", False), ("whole_blocks", True)):
-        index = AddressIndex(blocks, ["country"], with_ends=with_ends)
-        rows = index.attach(rows).withColumnRenamed("country", rule)
-    combined = checkpoint(totals(rows, "one_country", "whole_blocks", *NESTING))
-
-    def spending_under(rule: str) -> DataFrame:
-        by_country = roll_up(combined.where(F.col(rule).isNotNull()), F.col(rule).alias("country"))
-        return by_country.select("country", spent(f"spending_{rule}"))
+    """Each country's spending under one country, one country with block ends, and all matches.
 
-    every_match = _spread_over_matches(combined, weights)
+    Purchases are read once, into totals for each *zone* of addresses that all rules treat alike.
+    """
+    weights = checkpoint(_block_weights(networks, countries))
+    zone = (*NESTING, "host_bits")
+    host_bits = F.col("prefix_bits").bitwiseAND(host_prefix_bits(F.col("address")))
+    nested = nesting_index(weights, with_ends=True).attach(with_address(purchases))
+    zones = checkpoint(totals(nested.withColumn("host_bits", host_bits), *zone))
+
+    named = each_block(zones).join(geolocation.named_blocks(networks, countries), list(BLOCK))
+    narrowest = named.groupBy(*zone, "cents").agg(
+        F.max_by("country", F.when(F.getbit("host_bits", "prefix") == 1, F.col("prefix"))).alias("host"),
+        F.max_by("country", "prefix").alias("host_or_end"),
+    )
+    every_match = _spread_over_matches(zones.withColumn("prefix_bits", F.col("host_bits")), weights)
+    rules = {
+        "spending_one_country": narrowest.select("host", "cents"),
+        "spending_whole_blocks": narrowest.select("host_or_end", "cents"),
+        "spending_all_matches": every_match.select("country", "cents"),
+    }
+    stacked = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        (rows.toDF("country", rule) for rule, rows in rules.items()),
+    )
     return (
-        spending_under("one_country")
-        .join(spending_under("whole_blocks"), "country", "full")
-        .join(every_match.select("country", spent("spending_all_matches")), "country", "full")
+        stacked.where(F.col("country").isNotNull())
+        .groupBy("country")
+        .agg(*(money.amount(F.sum(rule)).alias(rule) for rule in rules))
     )
 
 
@@ -152,32 +166,29 @@ def address_coverage(purchases: DataFrame, networks: DataFrame, countries: DataF
 
 def unlocated_reasons(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
     """Account for every purchase by the first step at which locating it fails."""
-    locations = countries.groupBy("geoname_id").agg(
-        F.count_if(F.col("country_name") != "").alias("names")
-    )
-    blocks = checkpoint(
+    passes = {
+        "block_end": F.lit(True),
+        "no_location": F.col("geoname_id").isNotNull(),
+        "unknown_location": F.col("names").isNotNull(),
+        "unnamed_location": F.col("names") > 0,
+    }
+    # For each step, the index has a bit for the prefix length of every block that gets past it.
+    bit = ipv4.power_of_two(F.col("prefix"))
+    blocks = (
         valid_blocks(networks)
-        .join(locations, "geoname_id", "left")
+        .join(geolocation.name_counts(countries), "geoname_id", "left")
         .groupBy(*BLOCK)
-        .agg(
-            F.count("geoname_id").alias("ids"),
-            F.count("names").alias("known_ids"),
-            F.count_if(F.col("names") > 0).alias("named_ids"),
-        )
-    )
-    covering = AddressIndex(blocks, ["block_start"], with_ends=True)
-    holding = AddressIndex(blocks, summed=["ids", "known_ids", "named_ids"])
-    reason = (
-        F.when(F.col("address") == NO_ADDRESS, "bad_address")
-        .when(F.col("block_start").isNull(), "no_block")
-        .when(F.col("ids").isNull(), "block_end")
-        .when(F.col("ids") == 0, "no_location")
-        .when(F.col("known_ids") == 0, "unknown_location")
-        .when(F.col("named_ids") == 0, "unnamed_location")
-        .otherwise("located")
+        .agg(*(F.max(F.when(ok, bit).otherwise(0)).alias(step) for step, ok in passes.items()))
     )
-    rows = holding.attach(covering.attach(with_address(purchases)))
-    return totals(rows, reason.alias("reason")).select("reason", "purchases", spent())
+    rows = AddressIndex(blocks, summed=list(passes), with_ends=True).attach(with_address(purchases))
+    rows = rows.withColumn("host_bits", host_prefix_bits(F.col("address")))
+
+    reason = F.when(F.col("address") == NO_ADDRESS, "bad_address")
+    reason = reason.when(F.col("block_end").isNull(), "no_block")
+    for step in passes:
+        reason = reason.when(F.col(step).bitwiseAND(F.col("host_bits")) == 0, step)
+    by_reason = totals(rows, reason.otherwise("located").alias("reason"))
+    return by_reason.select("reason", "purchases", spent())
 
 
 def release_impact(purchases: DataFrame, old: AddressIndex, new: AddressIndex) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import ipv4
-from tillstream.operators.address_index import AddressIndex, each_block, nesting_index, with_address
+from tillstream.operators.address_index import (
+    NESTING,
+    AddressIndex,
+    each_block,
+    nesting_index,
+    with_address,
+)
 from tillstream.operators.address_ranges import (
     BLOCK,
     block_ranges,
@@ -31,6 +37,11 @@ def country_names(countries: DataFrame) -> DataFrame:
     return named.groupBy("geoname_id").agg(F.max("country_name").alias("country"))
 
 
+def name_counts(countries: DataFrame) -> DataFrame:
+    """Every known ``geoname_id`` with the number of its non-empty ``names``."""
+    return countries.groupBy("geoname_id").agg(F.count_if(F.col("country_name") != "").alias("names"))
+
+
 def with_location(networks: DataFrame, countries: DataFrame) -> DataFrame:
     """Pair each block row with every ``country_name`` of its id. Null and unknown ids drop."""
     return networks.join(countries.select("geoname_id", "country_name"), "geoname_id")
@@ -62,9 +73,9 @@ def located(purchases: DataFrame, networks: DataFrame, countries: DataFrame) ->
 
 def join_blocks(rows: DataFrame, networks: DataFrame, with_ends: bool = False) -> DataFrame:
     """Inner join of rows to every ``networks`` row whose block holds their ``ip_address``."""
-    blocks = Lookup(valid_blocks(networks), BLOCK)
+    blocks = Lookup(valid_blocks(networks))
     holding = each_block(nesting_index(blocks.rows, with_ends).attach(with_address(rows)))
-    return blocks.join(holding).drop("address", *BLOCK)
+    return blocks.join(holding, BLOCK).drop("address", *NESTING, *BLOCK)
 
 
 def all_matches(

@@ -45,8 +45,8 @@ def outliers(purchases: DataFrame, deviations: int = 10, min_prices: int = 5) ->
     centred = _with_lower_median(counts, "cents", "median").withColumn("distance", distance)
     usual = _with_lower_median(centred, "distance", "spread").select(PRODUCT, "median", "spread")
     return (
-        Lookup(usual.distinct(), [PRODUCT])
-        .join(priced, where=distance > F.try_multiply("spread", F.lit(deviations)))
+        Lookup(usual.distinct())
+        .join(priced, [PRODUCT], where=distance > F.try_multiply("spread", F.lit(deviations)))
         .select(
             PRODUCT,
             "price",

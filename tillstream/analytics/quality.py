@@ -125,7 +125,8 @@ def repeated_files(landed_lines: DataFrame) -> DataFrame:
         .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return Lookup(copied, content).join(files, "left").select(
+    matched = Lookup(copied).join(files, content, "left")
+    return matched.select(
         *_FILE,
         "line_count",
         F.coalesce("first_file_id", "file_id").alias("first_file_id"),

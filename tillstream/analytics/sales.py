@@ -122,8 +122,8 @@ def product_ranks(product_totals: DataFrame) -> DataFrame:
     ranked = running_totals(
         products, [CATEGORY], [F.desc("purchases"), F.asc(PRODUCT)], {"row_num": F.lit(1)}
     ).select("*", count_key, spending_key)
-    ranked = Lookup(count_ranks, ["count_key"]).join(ranked)
-    ranked = Lookup(spending_ranks, ["spending_key"]).join(ranked)
+    ranked = Lookup(count_ranks).join(ranked, ["count_key"])
+    ranked = Lookup(spending_ranks).join(ranked, ["spending_key"])
     return ranked.select(
         CATEGORY,
         PRODUCT,

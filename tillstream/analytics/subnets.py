@@ -60,11 +60,9 @@ def top_uncovered(purchases: DataFrame, networks: DataFrame, limit: int = 100) -
     """The /24 subnets with most purchases from addresses that no block covers."""
     covering = nesting_index(valid_blocks(networks), with_ends=True)
     address, prefix = F.col("address"), F.lit(24)
-    # One condition over both sides of the join, so that it is not pushed down to a second parse.
-    is_uncovered = F.when(F.col("prefix_bits").isNull(), address) != NO_ADDRESS
     subnets = (
         covering.attach(with_address(purchases))
-        .where(is_uncovered)
+        .where(F.col("prefix_bits").isNull() & (address != NO_ADDRESS))
         .groupBy(ipv4.first_address(address, prefix).alias("start"))
         .agg(F.count("*").alias("purchases"), F.count_distinct(address).alias("addresses"))
     )

@@ -40,13 +40,17 @@ def strip_quotes(text: Column) -> Column:
     return F.regexp_replace(text, r'\A"|"\z', "")
 
 
+def purchase_date(fields: Column) -> Column:
+    return times.parse_date_time(F.get(fields, 2))
+
+
 def purchase_columns(fields: Column) -> dict[str, Column]:
     """The five typed values of a split line. An unreadable field is null and spoils no other."""
     price = F.get(fields, 1)
     return {
         "product_name": field(fields, 0),
         "price": F.when(price.rlike(_PRICE), price.cast("double")),
-        "purchase_date": times.parse_date_time(F.get(fields, 2)),
+        "purchase_date": purchase_date(fields),
         "product_category": field(fields, 3),
         "ip_address": field(fields, 4),
     }

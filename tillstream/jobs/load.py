@@ -10,8 +10,8 @@ from tillstream import schemas
 from tillstream.analytics import quality
 from tillstream.files import Files
 from tillstream.functions import times, wire
+from tillstream.operators import parsing
 from tillstream.operators.lookup import Lookup
-from tillstream.operators.parsing import dated_purchases, parse_purchases, with_parsed, with_purchase
 from tillstream.schemas import DAY_COLUMNS, PURCHASE_COLUMNS
 from tillstream.scratch import checkpoint
 from tillstream.sinks.tables import (
@@ -33,18 +33,18 @@ def purchases_table(warehouse: Warehouse) -> StoredTable:
 
 def load_days(table: StoredTable, root: str) -> None:
     """Load every bare day folder into the partition that it names, replacing what was there."""
-    table.replace_partitions(parse_purchases(landed.read_bare_days(table.spark, root)))
+    table.replace_partitions(parsing.parse_purchases(landed.read_bare_days(table.spark, root)))
 
 
 def load_into_day(table: StoredTable, path: str, day: date) -> None:
     """Append the files at ``path`` to one day, whatever their dates. A path is loaded only once."""
-    purchases = parse_purchases(table.spark.read.text(path).select(F.col("value").alias("line")))
+    purchases = parsing.parse_purchases(table.spark.read.text(path).select(F.col("value").alias("line")))
     table.append(purchases.withColumns(times.day_columns(F.lit(day))), Batch(path, 0))
 
 
 def append_new_files(table: StoredTable, root: str, checkpoint_folder: str) -> None:
     """Append the files in bare day folders that earlier runs have not, each exactly once."""
-    purchases = parse_purchases(landed.stream_bare_days(table.spark, root))
+    purchases = parsing.parse_purchases(landed.stream_bare_days(table.spark, root))
     control.wait_for(control.append_each_batch(purchases, table, checkpoint_folder))
 
 
@@ -57,12 +57,11 @@ def merge_missing(
     The table is scanned, but only rows that hash like a delivered purchase are compared in full.
     """
     filled = day_lines.where(~wire.is_blank(F.col("line")))
-    quarantine.append(with_purchase(filled).where(F.col("purchase_date").isNull()), delivery)
+    quarantine.append(parsing.undated_lines(filled), delivery)
 
-    delivered = checkpoint(quality.deduplicate(dated_purchases(day_lines)))
+    delivered = checkpoint(quality.deduplicate(parsing.dated_purchases(day_lines)))
     digest = F.xxhash64(*PURCHASE_COLUMNS).alias("digest")
-    digests = Lookup(delivered.select(digest), ["digest"])
-    similar = digests.join(table.read().select("*", digest), "semi")
+    similar = Lookup(delivered.select(digest)).join(table.read().select("*", digest), ["digest"], "semi")
     present = similar.select(F.struct(*PURCHASE_COLUMNS).alias("stored")).distinct()
     table.append(delivered.join(present, F.struct(*PURCHASE_COLUMNS) == F.col("stored"), "anti"))
 
@@ -72,13 +71,12 @@ def load_valid_lines(lines: DataFrame, warehouse: Warehouse, delivery: Batch) ->
 
     A quarantined line is unchanged and has the ``verdict`` that kept it out. Returns both tables.
     """
-    fields = wire.split_fields(F.col("line"))
-    judged = with_parsed(lines, {"verdict": wire.verdict(fields)})
+    checked = parsing.with_parsed(lines, "verdict", wire.verdict(wire.split_fields(F.col("line"))))
     is_valid = F.col("verdict") == "ok"
-    valid = with_purchase(judged.where(is_valid)).drop("line", "verdict")
+    valid = parsing.with_purchase(checked.where(is_valid)).drop("line", "verdict")
     outputs = (
         ("valid_purchases", valid.withColumns(times.day_columns(F.col("purchase_date"))), DAY_COLUMNS),
-        ("quarantined_lines", judged.where(~is_valid), ()),
+        ("quarantined_lines", checked.where(~is_valid), ()),
     )
     tables = []
     for name, rows, partition_by in outputs:
@@ -95,7 +93,7 @@ def register_landed(warehouse: Warehouse, name: str, root: str) -> DataFrame:
     register_external_table(spark, table, placeholder, landed.KEYED_LINES, DAY_COLUMNS, TEXT_LINES)
     spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(Files(spark, root).absolute(root))}")
     spark.catalog.recoverPartitions(table)
-    return parse_purchases(landed.with_numeric_day(spark.table(table)))
+    return parsing.parse_purchases(landed.with_numeric_day(spark.table(table)))
 
 
 def replace_from_release(warehouse: Warehouse, name: str, path: str, schema: StructType) -> DataFrame:

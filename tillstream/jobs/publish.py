@@ -1,6 +1,6 @@
 """The jobs that hand reports to their readers: as database tables, text tables or printed rows."""
 
-from typing import NamedTuple
+from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tillstream import schemas
 from tillstream.analytics import geolocation, sales
 from tillstream.analytics.countries import all_match_totals, top_countries
 from tillstream.analytics.sales import CATEGORY, PRODUCT
+from tillstream.concurrency import side_by_side
 from tillstream.operators.parsing import parse_purchases
 from tillstream.schemas import DOUBLE, INT, TEXT, columns
 from tillstream.scratch import checkpoint
@@ -17,8 +18,10 @@ from tillstream.sinks.tables import COMMA_SEPARATED, StoredTable, Warehouse
 from tillstream.sources.landed import read_keyed_days
 from tillstream.sources.release import read_release
 
+T = TypeVar("T")
 
-class Reports[T](NamedTuple):
+
+class Reports(NamedTuple, Generic[T]):
     """Something for each of the three reports."""
 
     categories: T
@@ -116,15 +119,18 @@ def store_reports(
     purchases: DataFrame, networks: DataFrame, countries: DataFrame, warehouse: Warehouse
 ) -> Reports[StoredTable]:
     """Compute the three warehouse reports and overwrite their tables."""
-    counts = checkpoint(sales.totals(purchases, CATEGORY, PRODUCT).drop("cents"))
-    reports = Reports(
-        sales.top_categories(sales.roll_up(counts, CATEGORY)),
-        sales.products_at_dense_rank(counts),
-        top_countries(all_match_totals(purchases, networks, countries), name="spending"),
-    )
     tables = stored_reports(warehouse)
-    for table, report in zip(tables, reports):
-        table.overwrite(report)
+
+    def store_sales() -> None:
+        counts = checkpoint(sales.totals(purchases, CATEGORY, PRODUCT).drop("cents"))
+        tables.categories.overwrite(sales.top_categories(sales.roll_up(counts, CATEGORY)))
+        tables.products.overwrite(sales.products_at_dense_rank(counts))
+
+    def store_countries() -> None:
+        by_country = all_match_totals(purchases, networks, countries)
+        tables.countries.overwrite(top_countries(by_country, name="spending"))
+
+    side_by_side(warehouse.spark, store_sales, store_countries)
     return tables
 
 

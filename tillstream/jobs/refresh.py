@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tillstream import schemas
+from tillstream.concurrency import side_by_side
 from tillstream.jobs import load, publish
+from tillstream.schemas import COUNTRIES, NETWORKS
 from tillstream.sinks.tables import StoredTable, Warehouse
 from tillstream.streaming import control, ingest
 
@@ -16,8 +17,15 @@ def refresh_reports(
     Landing resumes from its checkpoint and every later stage replaces its output, so the job can
     be stopped anywhere and simply run again.
     """
-    control.wait_for(*ingest.land_by_day(lines, warehouse))
-    purchases = load.register_landed(warehouse, "landed_purchases", warehouse.path(ingest.LANDED))
-    networks = load.replace_from_release(warehouse, "networks", networks_file, schemas.NETWORKS)
-    countries = load.replace_from_release(warehouse, "countries", countries_file, schemas.COUNTRIES)
+
+    def land_purchases() -> DataFrame:
+        control.wait_for(*ingest.land_by_day(lines, warehouse))
+        return load.register_landed(warehouse, "landed_purchases", warehouse.path(ingest.LANDED))
+
+    purchases, networks, countries = side_by_side(
+        warehouse.spark,
+        land_purchases,
+        lambda: load.replace_from_release(warehouse, "networks", networks_file, NETWORKS),
+        lambda: load.replace_from_release(warehouse, "countries", countries_file, COUNTRIES),
+    )
     return publish.store_reports(purchases, networks, countries, warehouse)

@@ -46,8 +46,8 @@ def classify(training: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     best = (
-        Lookup(evidence, ["word"])
-        .join(products.select(PRODUCT, _each_word()))
+        Lookup(evidence)
+        .join(products.select(PRODUCT, _each_word()), ["word"])
         .groupBy(PRODUCT, "category")
         .agg(F.round(F.max("log_prior") + F.sum("log_ratio"), 9).alias("score"))
         .groupBy(PRODUCT)

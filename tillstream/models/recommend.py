@@ -28,10 +28,9 @@ def recommend_products(history: DataFrame, k: int = 5) -> DataFrame:
     """For each valid address, the best ``k`` products that it has not bought, by ``place``."""
     history = from_valid_addresses(history.where(F.col(PRODUCT) != ""))
     bought = checkpoint(history.groupBy(ADDRESS, PRODUCT).count())
-    by_name = Lookup(_shelves(bought, main_categories(history)), [PRODUCT])
-    by_position = Lookup(by_name.rows, ["shelf", "position"])
+    shelves = Lookup(_shelves(bought, main_categories(history)))
 
-    owned = by_name.join(bought).select(ADDRESS, "shelf", "position", "count")
+    owned = shelves.join(bought, [PRODUCT]).select(ADDRESS, "shelf", "position", "count")
     reach = F.sequence(F.lit(1).cast("bigint"), F.col("owned") + k)
     candidates = (
         owned.groupBy(ADDRESS, "shelf")
@@ -41,7 +40,7 @@ def recommend_products(history: DataFrame, k: int = 5) -> DataFrame:
     )
     own_liking = F.when(F.col("shelf") == _COMMON_SHELF, 0).otherwise(F.col("purchases"))
     score = own_liking * F.col("share_of_shelf") + _AVERAGE_PURCHASES * F.col("share_of_all")
-    scored = by_position.join(candidates).groupBy(ADDRESS, PRODUCT).agg(F.max(score).alias("score"))
+    scored = shelves.join(candidates, ["shelf", "position"]).groupBy(ADDRESS, PRODUCT).agg(F.max(score).alias("score"))
     order = [F.desc("score"), F.asc(PRODUCT)]
     best = keep_ranks(scored, [ADDRESS], order, k, method=F.row_number, name="place")
     return best.select(ADDRESS, "place", PRODUCT)

@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import ipv4
 from tillstream.operators.address_ranges import BLOCK, CELL_BITS, cell_of, flatten_blocks
 from tillstream.operators.lookup import Lookup
+from tillstream.operators.parsing import with_parsed
 
 NESTING = ("innermost_start", "prefix_bits")
 NO_ADDRESS = -1
 
 
 def with_address(rows: DataFrame, text: str = "ip_address") -> DataFrame:
-    """Add ``address``, the unsigned value of a dotted address or ``NO_ADDRESS``.
-
-    The column is never null, or joins would push a null check down and parse every text again.
-    """
-    return rows.withColumn("address", F.coalesce(ipv4.address_number(F.col(text)), F.lit(NO_ADDRESS)))
+    """Add ``address``, the unsigned value of a dotted address or ``NO_ADDRESS``."""
+    number = F.coalesce(ipv4.address_number(F.col(text)), F.lit(NO_ADDRESS))
+    return with_parsed(rows, "address", number)
 
 
 class AddressIndex:
@@ -47,8 +46,7 @@ class AddressIndex:
             ranges.withColumn("_bucket_prefix", ipv4.ADDRESS_BITS - CELL_BITS + crowding)
             .withColumnsRenamed({"range_start": "_low", "range_end": "_high"})
             .withColumn("_bucket", F.explode(buckets))
-            .drop("cell"),
-            ["_bucket"],
+            .drop("cell")
         )
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ class AddressIndex:
             .drop("_cell", "_cell_prefix")
         )
         in_range = address.between(F.col("_low"), F.col("_high"))
-        return self._buckets.join(bucketed, "left", in_range).drop(
+        return self._buckets.join(bucketed, ["_bucket"], "left", in_range).drop(
             "_bucket", "_bucket_prefix", "_low", "_high"
         )
 
@@ -81,12 +79,22 @@ def nesting_index(blocks: DataFrame, with_ends: bool = False) -> AddressIndex:
     return AddressIndex(nesting, ["innermost_start"], ["prefix_bits"], with_ends)
 
 
+def host_prefix_bits(address: Column) -> Column:
+    """One bit for each prefix length at which an address is a host of its block and not an end.
+
+    An address is an end of the blocks whose host bits lie within its last run of equal bits.
+    With this mask an index that includes block ends also answers for hosts alone.
+    """
+    ends_in_zeros = address.bitwiseXOR(-address.bitwiseAND(1)).bitwiseOR(ipv4.ADDRESS_COUNT)
+    run = F.bit_count(ends_in_zeros.bitwiseXOR(ends_in_zeros - 1)) - 1
+    return ipv4.block_size(run) - 1
+
+
 def each_block(rows: DataFrame) -> DataFrame:
-    """Turn the ``NESTING`` columns into one row per block, with ``block_start`` and ``prefix``."""
+    """One row for each block that the ``NESTING`` columns name, as ``block_start`` and ``prefix``."""
     return (
         rows.where(F.col("prefix_bits").isNotNull())
         .withColumn("prefix", F.explode(ipv4.prefix_lengths()))
         .where(F.getbit("prefix_bits", "prefix") == 1)
         .withColumn("block_start", ipv4.first_address(F.col("innermost_start"), F.col("prefix")))
-        .drop(*NESTING)
     )

@@ -1,9 +1,13 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of edges never grows, and long chains collapse in a logarithmic number of steps.
+number of edges never grows, and long chains collapse in a logarithmic number of steps. Each
+task first collapses the edges that it holds, which often leaves little or nothing for the steps.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +21,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = (F.col(name) for name in edges.columns)
     links = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = checkpoint(links.distinct())
+    links = checkpoint(_contract_batches(links.distinct()))
     while not _are_stars(links):
         links = checkpoint(_small_star(_large_star(links)))
     centres = links.select("low", "low").distinct()
     return links.union(centres).toDF("node", "component")
 
 
+def _contract_batches(links: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of links with stars that connect the same nodes."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(node):
+            while (above := parent.setdefault(node, node)) != node:
+                parent[node] = parent[above]
+                node = above
+            return node
+
+        for batch in batches:
+            parent = {}
+            for ends in zip(*batch.to_pydict().values()):
+                low, high = sorted(map(root, ends))
+                parent[high] = low
+            highs = [node for node in parent if root(node) != node]
+            yield pa.record_batch([highs, [root(node) for node in highs]], schema=batch.schema)
+
+    # Sorted input makes the batches, and so the output, the same when a task is retried.
+    return links.sortWithinPartitions("low", "high").mapInArrow(union_find, links.schema)
+
+
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
 

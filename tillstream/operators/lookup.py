@@ -1,5 +1,6 @@
 """Joins from a large, skewed table to a smaller one whose size is not known in advance."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,20 +23,27 @@ class Lookup:
     Beyond that both sides are shuffled, with each hot key salted over as many tasks as it needs.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame):
         self.rows = checkpoint(rows)
-        self.keys = list(keys)
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
         size = self.rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0
         self.fits_broadcast = size <= limit
 
-    def join(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
-        """Join ``facts`` to the lookup on its keys and an optional further condition.
+    def select(self, *columns: str | Column) -> "Lookup":
+        """The same lookup with columns left out or renamed, which needs no new measurement."""
+        narrower = copy.copy(self)
+        narrower.rows = self.rows.select(*columns)
+        return narrower
+
+    def join(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+    ) -> DataFrame:
+        """Join ``facts`` to the lookup on equally named keys and an optional further condition.
 
         ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Null keys match nothing; wrap a key in
         a struct to make them match. The result holds each key once.
         """
-        lookup, keys = self.rows, self.keys
+        lookup = self.rows
         if not self.fits_broadcast:
             facts, lookup = _salt_hot_keys(facts, lookup, keys)
             keys = [*keys, "_salt"]
@@ -60,7 +68,7 @@ def _row_bytes(schema: StructType) -> Column:
 
 
 def _salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: list[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each fact one ``_salt`` of its key, and copy each lookup row to all of them.
 

@@ -1,7 +1,5 @@
 """Typed rows from lines of text."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
@@ -11,19 +9,17 @@ from tillstream.functions import wire
 _INTEGER = r"^[+-]?\d++\z"
 
 
-def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each value is computed only once.
+def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a value that is too costly to compute more than once.
 
     Catalyst pushes a filter below a projection by copying the expression into it, which would
     parse the text again for every condition. It does not push one through a generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    packed = rows.withColumn("_parsed", F.array(values))
-    return packed.select(*rows.columns, F.inline_outer("_parsed"))
+    return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
 def with_purchase(lines: DataFrame) -> DataFrame:
-    """Add the five purchase columns read from ``line``; all are null for a blank line."""
+    """Add the five purchase columns read from ``line``. Only those that are used get parsed."""
     split = lines.withColumn("_fields", wire.split_fields(F.col("line")))
     return split.withColumns(wire.purchase_columns(F.col("_fields"))).drop("_fields")
 
@@ -35,12 +31,19 @@ def parse_purchases(lines: DataFrame) -> DataFrame:
 
 def dated_purchases(lines: DataFrame) -> DataFrame:
     """As ``parse_purchases``, without the lines whose date cannot be read."""
-    return with_purchase(lines).where(F.col("purchase_date").isNotNull()).drop("line")
+    values = wire.purchase_columns(F.col("_fields")) | {"purchase_date": F.col("_date")}
+    dated = _with_fields_and_date(lines).where(F.col("_date").isNotNull())
+    return dated.withColumns(values).drop("line", "_fields", "_date")
+
+
+def undated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that ``dated_purchases`` leaves out, unchanged."""
+    return _with_fields_and_date(lines).where(F.col("_date").isNull()).drop("_fields", "_date")
 
 
 def with_event_time(lines: DataFrame) -> DataFrame:
     """Add ``event_time``, null for lines without one. The line stays unchanged."""
-    return with_parsed(lines, {"event_time": wire.event_time(F.col("line"))})
+    return with_parsed(lines, "event_time", wire.event_time(F.col("line")))
 
 
 def split_quoted(lines: DataFrame, width: int) -> DataFrame:
@@ -66,3 +69,8 @@ def read_as(text: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return text
     return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+
+
+def _with_fields_and_date(lines: DataFrame) -> DataFrame:
+    split = lines.withColumn("_fields", wire.split_fields(F.col("line")))
+    return with_parsed(split, "_date", wire.purchase_date(F.col("_fields")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import schemas
 from tillstream.analytics import countries, geolocation
+from tillstream.concurrency import side_by_side
 from tillstream.plans import terms
 from tillstream.sources.archive import read_table, read_tables
 from tillstream.sources.release import parse_archived
@@ -204,10 +205,12 @@ FROM purchases LEFT JOIN reasons USING (ip_address) GROUP BY 1"""
 def geodata_release_impact(spark: SparkSession, archive: str) -> DataFrame:
     """The spending that would move between countries under the next geolocation release."""
     network_lines, country_lines = read_tables(spark, archive, "network_lines", "country_lines")
-    old = geolocation.country_index(*_geodata(spark, archive))
-    new = geolocation.country_index(
-        parse_archived(network_lines, schemas.NETWORKS),
-        parse_archived(country_lines, schemas.COUNTRIES),
+    new_networks = parse_archived(network_lines, schemas.NETWORKS)
+    new_countries = parse_archived(country_lines, schemas.COUNTRIES)
+    old, new = side_by_side(
+        spark,
+        lambda: geolocation.country_index(*_geodata(spark, archive)),
+        lambda: geolocation.country_index(new_networks, new_countries),
     )
     return countries.release_impact(read_table(spark, archive, "purchases"), old, new)
 

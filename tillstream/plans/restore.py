@@ -3,6 +3,7 @@
 The rows are stored as they are; nothing is added or changed.
 """
 
+from tillstream.concurrency import side_by_side
 from tillstream.jobs import load
 from tillstream.sinks import text
 from tillstream.sinks.tables import StoredTable, Warehouse
@@ -30,6 +31,15 @@ def release(warehouse: Warehouse, archive: str, name: str) -> str:
     return folder
 
 
+def both_releases(warehouse: Warehouse, archive: str) -> list[str]:
+    """The folders of the restored blocks and locations files."""
+    return side_by_side(
+        warehouse.spark,
+        lambda: release(warehouse, archive, "network_lines"),
+        lambda: release(warehouse, archive, "country_lines"),
+    )
+
+
 def purchases_table(warehouse: Warehouse, archive: str) -> StoredTable:
     """Restore the purchases as the warehouse's fact table."""
     table = load.purchases_table(warehouse)

@@ -40,10 +40,10 @@ def in_original_files(landed_lines: DataFrame) -> DataFrame:
     """
     file = ["folder_date", "file_id"]
     number = F.row_number().over(Window.partitionBy("folder_date").orderBy("file_id"))
-    numbers = Lookup(landed_lines.select(file).distinct().withColumn("file_no", number), file)
+    numbers = Lookup(landed_lines.select(file).distinct().withColumn("file_no", number))
     most_files = numbers.rows.agg(F.max("file_no")).first()[0] or 1
     return (
-        numbers.join(landed_lines)
+        numbers.join(landed_lines, file)
         .repartitionById(most_files, "file_no")
         .withColumns(times.day_columns(F.col("folder_date")))
         .sortWithinPartitions(*DAY_COLUMNS, "line_no")

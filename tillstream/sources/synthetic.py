@@ -29,7 +29,7 @@ def generate_purchases(catalogue: DataFrame, rows: int, today: date, seed: int =
     """
     spark = catalogue.sparkSession
     order = [F.col("product_name"), F.col("product_category")]
-    products = Lookup(running_totals(catalogue.select(order), [], order, {"item": F.lit(1)}), ["item"])
+    products = Lookup(running_totals(catalogue.select(order), [], order, {"item": F.lit(1)}))
     product_count = products.rows.count()
     if rows and not product_count:
         raise ValueError("cannot draw purchases from an empty catalogue")
@@ -52,7 +52,7 @@ def generate_purchases(catalogue: DataFrame, rows: int, today: date, seed: int =
         )
         .withColumns(times.day_columns(F.col("purchase_date")))
     )
-    return products.join(drawn).select(PURCHASES.names)
+    return products.join(drawn, ["item"]).select(PURCHASES.names)
 
 
 def _half_bell(uniform: str) -> Column:

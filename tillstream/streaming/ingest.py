@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.analytics import geolocation
 from tillstream.functions import times, wire
-from tillstream.operators.parsing import dated_purchases, with_event_time, with_purchase
+from tillstream.operators.parsing import dated_purchases, undated_lines, with_event_time
 from tillstream.schemas import DAY_COLUMNS
 from tillstream.sinks.tables import Warehouse
 from tillstream.streaming import control
@@ -64,8 +64,7 @@ def locate_purchases(
     located = geolocation.with_country(dated_purchases(lines), networks, countries).withColumns(
         times.day_columns(F.col("purchase_date"))
     )
-    undated = with_purchase(lines).where(F.col("purchase_date").isNull()).select(*lines.columns)
-    outputs = ((LOCATED_PURCHASES, located, DAY_COLUMNS), (UNDATED_LINES, undated, ()))
+    outputs = ((LOCATED_PURCHASES, located, DAY_COLUMNS), (UNDATED_LINES, undated_lines(lines), ()))
     return [
         control.append_each_batch(
             rows, warehouse.table(name, rows.schema, partition_by), warehouse.checkpoint(name), every
