@@ -1,3 +1,5 @@
+import itertools
+
 import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
@@ -54,6 +56,24 @@ def setting(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make a function fail once, after its n-th call has done its work, as if the job were killed."""
+
+    def arrange(owner, name: str, after_call: int = 1) -> None:
+        original, calls = getattr(owner, name), itertools.count(1)
+
+        def failing(*args, **kwargs):
+            result = original(*args, **kwargs)
+            if next(calls) == after_call:
+                raise InterruptedError("stopped by the test")
+            return result
+
+        monkeypatch.setattr(owner, name, failing)
+
+    return arrange
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_archive("sf0.01")

@@ -1,17 +1,22 @@
 """Helpers that compare Spark results with DuckDB and with plain Python."""
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillstream.schemas import PURCHASES
 from tillstream.sources.archive import SCHEMAS
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -30,6 +35,34 @@ def write_archive(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def purchases_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """Purchases from the values that matter to a test; the other columns get plain ones."""
+    plain = ("atlas", 1.0, datetime(2019, 4, 4, 12), "Books", "10.0.0.5", 2019, 4, 4)
+    defaults = dict(zip(PURCHASES.names, plain))
+    return spark.createDataFrame([defaults | row for row in rows], PURCHASES)
+
+
+def data_files(folder: str) -> list[Path]:
+    """The data files under a local folder, which may be given as a URI."""
+    return sorted(local(folder).rglob("part-*"))
+
+
+def local(path: str) -> Path:
+    return Path(path.removeprefix("file:"))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def duckdb_over(archive: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the archive."""
     database = duckdb.connect()

@@ -1,0 +1,47 @@
+from datetime import date
+
+import pytest
+
+from tests.support import assert_same_rows, bag, purchases_frame
+from tillstream.analytics import quality
+from tillstream.analytics.sales import CATEGORY, PRODUCT
+from tillstream.plans import file_steps
+from tillstream.sources.archive import read_table
+from tillstream.sources.synthetic import generate_purchases
+
+TODAY = date(2019, 3, 12)
+# The mean and standard deviation of a standard normal truncated to [0, 1].
+HALF_BELL = (0.45986, 0.28223)
+
+
+@pytest.fixture(scope="module")
+def history(spark):
+    return purchases_frame(spark, [{PRODUCT: f"p{n}", CATEGORY: f"c{n % 3}"} for n in range(10)])
+
+
+def test_draws_follow_their_distributions(history):
+    drawn = generate_purchases(history, 100_000, TODAY).toArrow().to_pandas()
+    days = drawn.purchase_date.dt.normalize()
+    for fraction in (drawn.price / 300, (drawn.purchase_date - days).dt.total_seconds() / 86400):
+        assert (fraction.mean(), fraction.std()) == pytest.approx(HALF_BELL, abs=0.004)
+    assert sorted(set(days.dt.date)) == [date(2019, 3, day) for day in range(5, 12)]
+    assert list(drawn.value_counts([PRODUCT, CATEGORY])) == pytest.approx([10_000] * 10, rel=0.05)
+    assert drawn.ip_address.nunique() > 99_900
+
+
+def test_a_seed_fixes_the_table(history):
+    table = generate_purchases(history, 200, TODAY, seed=1).collect()
+    assert_same_rows(generate_purchases(history.repartition(3), 200, TODAY, seed=1), table)
+    assert not bag(generate_purchases(history, 200, TODAY, seed=2)) & bag(table)
+
+
+def test_an_empty_catalogue_is_refused(history):
+    with pytest.raises(ValueError, match="empty catalogue"):
+        generate_purchases(history.limit(0), 1, TODAY)
+
+
+def test_the_load_test_is_as_large_as_the_history_and_clean(spark, awkward_archive):
+    named = read_table(spark, awkward_archive, "purchases").where("product_name <> ''")
+    days = quality.profile_days(file_steps.load_test_purchases(spark, awkward_archive)).collect()
+    assert sum(day.purchases for day in days) == named.count()
+    assert not any(d.no_product or d.bad_price or d.no_date or d.misfiled or d.bad_address for d in days)

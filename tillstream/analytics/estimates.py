@@ -76,6 +76,8 @@ def heavy_addresses(purchases: DataFrame, one_in: int = 1000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({ADDRESS}, {counters})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        # With a constant key, empty input gives no row. Spark cannot serialise a merge of nothing.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))

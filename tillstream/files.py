@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whichever Hadoop file system holds the path."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,9 +21,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The absolute paths that match a Hadoop glob, sorted."""
-        matches = self._system.globStatus(self._path(pattern)) or []
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The absolute paths under ``folder`` that match a Hadoop glob, sorted."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        matches = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
     def make_folder(self, path: str) -> None:
@@ -36,6 +38,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Remove a file or folder. Only for paths that the caller itself has named and written."""
+        self._system.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -7,12 +7,12 @@ session's zone, which shifts times in a daylight-saving gap, so nothing here use
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+DATE_TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_date_time(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` and on the calendar; anything else gives null."""
-    return F.when(text.rlike(_DATE_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(DATE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def date_time_text(time: Column) -> Column:

@@ -56,6 +56,19 @@ def purchase_columns(fields: Column) -> dict[str, Column]:
     }
 
 
+def purchases_sql(lines_table: str) -> str:
+    """``purchase_columns`` of a table of lines by day as Spark SQL, which a view can store."""
+    return f"""
+        SELECT nullif(get(fields, 0), '') AS product_name,
+               double(if(get(fields, 1) RLIKE r'{_PRICE}', get(fields, 1), NULL)) AS price,
+               try_cast(if(get(fields, 2) RLIKE r'{times.DATE_TIME_PATTERN}', get(fields, 2), NULL)
+                        AS TIMESTAMP_NTZ) AS purchase_date,
+               nullif(get(fields, 3), '') AS product_category,
+               nullif(get(fields, 4), '') AS ip_address,
+               int(year) AS year, int(month) AS month, int(day) AS day
+        FROM (SELECT *, split(line, ',') AS fields FROM {lines_table} WHERE ltrim(line) <> '')"""
+
+
 def verdict(fields: Column) -> Column:
     """The first rule of the format that a split line breaks, or ``ok``."""
     value = purchase_columns(fields)

@@ -85,15 +85,21 @@ def load_valid_lines(lines: DataFrame, warehouse: Warehouse, delivery: Batch) ->
     return tables
 
 
-def register_landed(warehouse: Warehouse, name: str, root: str) -> DataFrame:
-    """Declare keyed day folders as a table of lines partitioned by day, and return its purchases."""
-    spark, table = warehouse.spark, warehouse.qualified(name)
+def register_landed(warehouse: Warehouse, root: str) -> DataFrame:
+    """Make keyed day folders readable from SQL where they lie, and return their purchases.
+
+    The table ``landed_lines`` has a partition for each folder, and the view ``landed_purchases``
+    types its lines. Running this again adds the folders that are new.
+    """
+    spark = warehouse.spark
+    table, view = warehouse.qualified("landed_lines"), warehouse.qualified("landed_purchases")
     # Declared straight over a stream's output, a table would lose its partition columns.
-    placeholder = warehouse.path(name)
+    placeholder = warehouse.path("landed_lines")
     register_external_table(spark, table, placeholder, landed.KEYED_LINES, DAY_COLUMNS, TEXT_LINES)
     spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(Files(spark, root).absolute(root))}")
     spark.catalog.recoverPartitions(table)
-    return parsing.parse_purchases(landed.with_numeric_day(spark.table(table)))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {wire.purchases_sql(table)}")
+    return spark.table(view)
 
 
 def replace_from_release(warehouse: Warehouse, name: str, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,8 @@
 """Keep stored tables right and tidy. Each job rewrites only the partitions that it must."""
 
 from collections.abc import Iterator
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from tillstream.analytics import blocks, quality, sales, trends
 from tillstream.functions import times
 from tillstream.operators.parsing import dated_purchases
 from tillstream.scratch import checkpoint
+from tillstream.sinks.layout import balanced
 from tillstream.sinks.tables import Batch, StoredTable, Warehouse
 
 TARGET_FILE_BYTES = 256 << 20
@@ -17,14 +20,18 @@ _TOTALS_KEY = ("year", "month", "purchase_day", sales.CATEGORY)
 
 
 def repair_misfiled(table: StoredTable) -> None:
-    """Move purchases to the day on which they were made. Undated ones stay where they are."""
+    """Move purchases to the day on which they were made. Undated ones stay where they are.
+
+    The days that lose or gain rows are rewritten, but only the rows that move are shuffled.
+    """
     made_on = times.day_columns(F.col("purchase_date"))
     loses_or_gains = F.explode(F.array(table.partition_name(), table.partition_name(made_on)))
     days = table.read().where(quality.is_misfiled()).select(loses_or_gains).distinct()
     touched = [name for (name,) in days.collect()]
     if touched:
-        refiled = {name: F.coalesce(value, name) for name, value in made_on.items()}
-        table.replace_partitions(table.read(touched).withColumns(refiled), emptied=touched)
+        rows, moves = table.read(touched), quality.is_misfiled().eqNullSafe(True)
+        moved = balanced(rows.where(moves).withColumns(made_on), table.partition_by)
+        table.replace_partitions(rows.where(~moves).union(moved), touched, rebalance=False)
 
 
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -72,12 +79,13 @@ def read_daily_totals(table: StoredTable) -> DataFrame:
 
 def in_order_of_arrival(event_lines: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Cut archived lines into batches that cover equal spans of ``received_at``."""
-    arrival = times.epoch_millis(F.col("received_at"))
+    arrival = F.col("received_at")
     first, last = event_lines.agg(F.min(arrival), F.max(arrival)).first()
     if first is not None:
-        span = (last - first) // batches + 1
-        for start in range(first, last + 1, span):
-            yield event_lines.where(arrival.between(start, start + span - 1))
+        span = (last - first) // batches + timedelta(microseconds=1)
+        cuts = (F.lit(str(first + span * n)).cast("timestamp_ntz") for n in range(batches + 1))
+        for start, end in pairwise(cuts):
+            yield event_lines.where((arrival >= start) & (arrival < end))
 
 
 def apply_release(table: StoredTable, release: DataFrame, warehouse: Warehouse, number: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """The jobs that hand reports to their readers: as database tables, text tables or printed rows."""
 
+from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +92,7 @@ def publish_reports(
         sales.products_by_count(sales.roll_up(totals, CATEGORY, PRODUCT), first=3),
         top_countries(sales.roll_up(totals.where(F.col("country").isNotNull()), "country")),
     )
-    for table, report in zip(PUBLISHED_TABLES, reports):
-        database.replace(table, report)
+    side_by_side(spark, *(partial(database.replace, *pair) for pair in zip(PUBLISHED_TABLES, reports)))
 
 
 def print_spending_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

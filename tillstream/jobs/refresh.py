@@ -19,8 +19,8 @@ def refresh_reports(
     """
 
     def land_purchases() -> DataFrame:
-        control.wait_for(*ingest.land_by_day(lines, warehouse))
-        return load.register_landed(warehouse, "landed_purchases", warehouse.path(ingest.LANDED))
+        control.wait_for(ingest.land_by_day(lines, warehouse))
+        return load.register_landed(warehouse, warehouse.path(ingest.LANDED))
 
     purchases, networks, countries = side_by_side(
         warehouse.spark,

@@ -20,7 +20,7 @@ from tillstream.operators.ranking import keep_ranks
 from tillstream.operators.running import running_totals
 from tillstream.scratch import checkpoint
 
-_AVERAGE_PURCHASES = 8
+AVERAGE_PURCHASES = 8
 _COMMON_SHELF = 0
 
 
@@ -39,7 +39,7 @@ def recommend_products(history: DataFrame, k: int = 5) -> DataFrame:
         .join(owned, [ADDRESS, "shelf", "position"], "anti")
     )
     own_liking = F.when(F.col("shelf") == _COMMON_SHELF, 0).otherwise(F.col("purchases"))
-    score = own_liking * F.col("share_of_shelf") + _AVERAGE_PURCHASES * F.col("share_of_all")
+    score = own_liking * F.col("share_of_shelf") + AVERAGE_PURCHASES * F.col("share_of_all")
     scored = shelves.join(candidates, ["shelf", "position"]).groupBy(ADDRESS, PRODUCT).agg(F.max(score).alias("score"))
     order = [F.desc("score"), F.asc(PRODUCT)]
     best = keep_ranks(scored, [ADDRESS], order, k, method=F.row_number, name="place")

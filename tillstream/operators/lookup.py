@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tillstream.scratch import checkpoint
 
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 256 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 _KEY_SLOTS = 1 << 16
 _STREAM_SALTS = 16

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.analytics import quality, sales
 from tillstream.functions import times, wire
 from tillstream.jobs import load, publish
 from tillstream.operators.parsing import parse_purchases, with_event_time
@@ -44,8 +43,7 @@ LANDED_DAYS_SQL = f"""
 def registered_purchases(spark: SparkSession, archive: str) -> DataFrame:
     """The landed files, read through an external table that is declared over their folders."""
     warehouse = Warehouse.scratch(spark)
-    root = restore.keyed_days(warehouse, archive)
-    return load.register_landed(warehouse, "landed_purchases", root).select(PURCHASES.names)
+    return load.register_landed(warehouse, restore.keyed_days(warehouse, archive))
 
 
 REGISTERED_PURCHASES_SQL = LANDED_PURCHASES_SQL
@@ -146,7 +144,7 @@ STREAMED_EVENT_TIMES_SQL = f"SELECT *, {terms.EVENT_TIME} AS event_time FROM eve
 def landed_file_sizes(spark: SparkSession, archive: str) -> DataFrame:
     """Land the feed, and give each day's files, lines and the most lines in one of its files."""
     warehouse = Warehouse.scratch(spark)
-    control.wait_for(*ingest.land_by_day(stream_table(spark, archive, "event_lines"), warehouse))
+    control.wait_for(ingest.land_by_day(stream_table(spark, archive, "event_lines"), warehouse))
     lines = landed.read_keyed_days(spark, warehouse.path(ingest.LANDED))
     files = lines.groupBy(*DAY_COLUMNS, "_metadata.file_name").count()
     return files.groupBy(*DAY_COLUMNS).agg(
@@ -206,6 +204,5 @@ FROM ({products.THIRD_PRODUCT_DENSE_SQL})"""
 
 def load_test_purchases(spark: SparkSession, archive: str, today: date = DELIVERY_DAY) -> DataFrame:
     """A week of synthetic purchases of the real products, as many as there are real named ones."""
-    named = read_table(spark, archive, "purchases").where(F.col(sales.PRODUCT) != "")
-    catalogue = quality.main_categories(named).withColumnRenamed("main_category", sales.CATEGORY)
-    return synthetic.generate_purchases(catalogue, named.count(), today)
+    named = read_table(spark, archive, "purchases").where(F.col("product_name") != "")
+    return synthetic.generate_purchases(named, named.count(), today)

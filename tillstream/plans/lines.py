@@ -7,7 +7,7 @@ from tillstream import scratch
 from tillstream.analytics import blocks
 from tillstream.functions import times, wire
 from tillstream.jobs import load
-from tillstream.plans import terms
+from tillstream.plans import restore, terms
 from tillstream.sinks import text
 from tillstream.sinks.tables import Batch, Warehouse
 from tillstream.sources import release
@@ -71,9 +71,10 @@ WHERE NOT regexp_matches(concat(product_name, product_category, ip_address), '[,
 
 def infer_geodata_schema(spark: SparkSession, archive: str) -> DataFrame:
     """The column names and types that the files of the next geolocation release imply."""
+    folders = restore.both_releases(Warehouse.scratch(spark), archive)
     networks, countries = (
-        release.infer_columns(read_table(spark, archive, name)).select(F.lit(name).alias("source"), "*")
-        for name in _RELEASE_FILES
+        release.infer_columns(spark, folder).select(F.lit(name).alias("source"), "*")
+        for name, folder in zip(_RELEASE_FILES, folders)
     )
     return networks.union(countries)
 

@@ -130,6 +130,7 @@ def compact_day_folders(spark: SparkSession, archive: str) -> DataFrame:
     table = Warehouse.scratch(spark).table("day_lines", schemas.DAY_LINES, DAY_COLUMNS, TEXT_LINES)
     table.overwrite(text.in_original_files(lines), rebalance=False)
     before = maintain.compact(table)
+    table.remove_own_leftovers()
 
     files = table.read().groupBy(*DAY_COLUMNS, "_metadata.file_name").agg(
         F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("line_bytes")

@@ -43,5 +43,6 @@ def both_releases(warehouse: Warehouse, archive: str) -> list[str]:
 def purchases_table(warehouse: Warehouse, archive: str) -> StoredTable:
     """Restore the purchases as the warehouse's fact table."""
     table = load.purchases_table(warehouse)
-    table.overwrite(read_table(warehouse.spark, archive, "purchases"))
+    # The archive was written from a table partitioned by day, so a shuffle would gain nothing.
+    table.overwrite(read_table(warehouse.spark, archive, "purchases"), rebalance=False)
     return table

@@ -19,7 +19,7 @@ def _feed_and_warehouse(spark: SparkSession, archive: str) -> tuple[DataFrame, W
 def ingest_events_by_day(spark: SparkSession, archive: str) -> DataFrame:
     """Land the feed in day folders. Returns every line with its status and folder."""
     lines, warehouse = _feed_and_warehouse(spark, archive)
-    wait_for(*ingest.land_by_day(lines, warehouse))
+    wait_for(ingest.land_by_day(lines, warehouse))
     landed = read_keyed_days(spark, warehouse.path(ingest.LANDED))
     rejected = spark.read.schema(lines.schema).parquet(warehouse.path(ingest.REJECTED))
     return landed.select("line", F.lit("landed").alias("status"), *DAY_COLUMNS).unionByName(
@@ -37,7 +37,7 @@ def stream_locate_purchases(spark: SparkSession, archive: str) -> DataFrame:
     """Turn the feed into a typed purchases table with a country on every row."""
     lines, warehouse = _feed_and_warehouse(spark, archive)
     networks, countries = read_tables(spark, archive, "networks", "countries")
-    wait_for(*ingest.locate_purchases(lines, networks, countries, warehouse))
+    wait_for(ingest.locate_purchases(lines, networks, countries, warehouse))
     return warehouse.read(ingest.LOCATED_PURCHASES).drop(*DAY_COLUMNS)
 
 

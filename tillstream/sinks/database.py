@@ -1,17 +1,21 @@
 """Report tables in a JDBC database."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.scratch import runs_in_one_process
+from tillstream.scratch import checkpoint, runs_in_one_process
 
 # The Spark settings that name the database.
 URL, USER, PASSWORD = "spark.jdbc.url", "spark.db.user", "spark.db.password"
 
+_MAX_CONNECTIONS = 16
+_STAGING_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,14 +49,58 @@ class Database:
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table with nullable columns of these types, unless it exists."""
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-        self._write(self.spark.range(0).select(*nulls), table, "ignore")
+        self._write(self._no_rows(schema), table, "ignore")
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(rows, table, "overwrite")
+        """Make the table hold just these rows. It is created anew only if its columns differ."""
+        self.create(table, rows.schema)
+        if self.read(table).dtypes != rows.dtypes:
+            self._write(self._no_rows(rows.schema), table, "overwrite")
+        self._load(table, rows, f"DELETE FROM {table}")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._write(rows, table, "append")
+        """Add rows to an existing table, matching columns by position."""
+        self._load(table, rows)
+
+    def _load(self, table: str, rows: DataFrame, *first: str) -> None:
+        """Write to a staging table from the executors, then publish it in one transaction.
+
+        Each task commits by itself, so one that is lost just afterwards and retried would write
+        its rows twice. The staged rows are therefore counted before any reader can see them.
+        """
+        rows, staging = checkpoint(rows), f"staging_{uuid.uuid4().hex[:16]}"
+        expected = rows.count()
+        self.create(staging, rows.schema)
+        try:
+            for _ in range(_STAGING_ATTEMPTS):
+                self._write(rows, staging, "append")
+                if self.read(f"(SELECT count(*) AS n FROM {staging}) t").first()[0] == expected:
+                    self._execute(*first, f"INSERT INTO {table} SELECT * FROM {staging}")
+                    return
+                self._execute(f"DELETE FROM {staging}")
+            raise RuntimeError(f"retried tasks kept repeating rows meant for {table}")
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+        return self.spark.range(0).select(*nulls)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.jdbc(self.url, table, mode, self.properties)
+        writer = rows.write.option("numPartitions", _MAX_CONNECTIONS)
+        writer.jdbc(self.url, table, mode, self.properties)
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        for key, value in self.properties.items():
+            login.setProperty(key, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()

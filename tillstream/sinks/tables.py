@@ -7,6 +7,7 @@ completes a change that was stopped half-way and restores a table that the catal
 Each table has one writer at a time; readers just use its name in SQL.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
@@ -19,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from tillstream import scratch
 from tillstream.files import Files
+from tillstream.sinks.layout import balanced
+
+_DECLARED_OVER = "tillstream.folder"
 
 
 @dataclass(frozen=True)
@@ -83,12 +87,13 @@ class StoredTable:
         self.partition_by, self.file_format = list(partition_by), file_format
         self._files = Files(spark, folder)
         self._folder = self._files.absolute(folder)
-        commits = self._files.glob(f"{self._folder}/_commits/*.json")
-        self._commit = _Commit(**json.loads(self._files.read_text(commits[-1]) if commits else "{}"))
+        self._made: set[str] = set()
+        latest = self._latest_commit_file()
+        self._commit = _Commit(**json.loads(self._files.read_text(latest))) if latest else _Commit()
         empty = f"{self._folder}/empty"
         self._files.make_folder(empty)
         register_external_table(spark, name, empty, self.schema, partition_by, file_format)
-        self._publish(registered=())
+        self._publish(self._commit, registered=())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions."""
@@ -102,10 +107,20 @@ class StoredTable:
         return dict(self._commit.folders)
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never published, for a retention policy to clear."""
-        written = self._files.glob(f"{self._folder}/data-*" + "/*=*" * len(self.partition_by))
+        """Folders that were replaced or never published, for the table's owner to clear."""
+        written = self._files.glob(self._folder, "data-*/" + "*=*/" * len(self.partition_by))
         return sorted(set(written) - set(self._commit.folders.values()))
 
+    def remove_own_leftovers(self) -> None:
+        """Remove what this object has itself written and since replaced, and nothing else.
+
+        A reader that began before the replacement still needs those files, so call this late.
+        """
+        in_use = {*self._commit.folders.values(), self._commit_file(self._commit)}
+        for path in self._made - in_use:
+            self._files.remove(path)
+        self._made &= in_use
+
     def partition_name(self, values: Mapping[str, Column] | None = None) -> Column:
         """The name of a row's partition, or of the partition with the given values."""
         values = values or {key: F.col(key) for key in self.partition_by}
@@ -133,7 +148,7 @@ class StoredTable:
             return
         written, current = self._write(rows), self._commit.folders
         joining = {name: folder for name, folder in written.items() if name in current}
-        self._record(_Commit(folders=written | current, appended_from=joining), batch)
+        self._record(_Commit(folders=written | current, appended_from=joining), written, batch)
 
     def merge(
         self,
@@ -167,10 +182,10 @@ class StoredTable:
         target = f"{self._folder}/data-{self._commit.number + 1:08}-{uuid.uuid4().hex[:8]}"
         rows = rows.to(self.schema)
         if rebalance and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = balanced(rows, self.partition_by)
         writer = rows.write.format(self.file_format.source).partitionBy(self.partition_by)
         writer.options(**self.file_format.write_options).save(target)
-        folders = self._files.glob(target + "/*=*" * len(self.partition_by))
+        folders = self._files.glob(target, "*=*/" * len(self.partition_by))
         return {folder[len(target) + 1 :]: folder for folder in folders}
 
     def _replace(
@@ -179,31 +194,39 @@ class StoredTable:
         current = self._commit.folders
         replaced = current.keys() & {*written, *emptied}
         kept = {name: folder for name, folder in current.items() if name not in replaced}
-        self._record(_Commit(folders=kept | written, replaced=sorted(replaced)), batch)
+        self._record(_Commit(folders=kept | written, replaced=sorted(replaced)), written, batch)
 
-    def _record(self, commit: _Commit, batch: Batch | None) -> None:
+    def _record(self, commit: _Commit, written: dict[str, str], batch: Batch | None) -> None:
         previous = self._commit
+        if self._latest_commit_file() not in (None, self._commit_file(previous)):
+            raise RuntimeError(f"{self.name} has changed since it was opened; open it again")
         commit.number = previous.number + 1
         commit.batches = previous.batches | dict([batch] if batch else [])
-        path = f"{self._folder}/_commits/{commit.number:08}.json"
-        self._files.create_text(path, json.dumps(asdict(commit)))
+        self._files.create_text(self._commit_file(commit), json.dumps(asdict(commit)))
+        self._publish(commit, registered=previous.folders)
         self._commit = commit
-        self._publish(registered=previous.folders)
+        self._made |= {*written.values(), self._commit_file(commit)}
+
+    def _latest_commit_file(self) -> str | None:
+        return max(self._files.glob(self._folder, "_commits/*.json"), default=None)
+
+    def _commit_file(self, commit: _Commit) -> str:
+        return f"{self._folder}/_commits/{commit.number:08}.json"
 
-    def _publish(self, registered: Collection[str]) -> None:
-        """Make the catalog show the last commit. Every step can be repeated."""
-        folders = self._commit.folders
-        for name, source in self._commit.appended_from.items():
-            for file in self._files.glob(f"{source}/part-*"):
+    def _publish(self, commit: _Commit, registered: Collection[str]) -> None:
+        """Make the catalog show a commit. Every step can be repeated."""
+        folders = commit.folders
+        for name, source in commit.appended_from.items():
+            for file in self._files.glob(source, "part-*"):
                 self._files.move(file, folders[name] + file[len(source) :])
         if self.partition_by:
-            self._publish_partitions(registered)
+            self._publish_partitions(commit, registered)
         elif folders:
             self._alter(f"SET LOCATION {sql_text(folders[''])}")
         self.spark.catalog.refreshTable(self.name)
 
-    def _publish_partitions(self, registered: Collection[str]) -> None:
-        folders = self._commit.folders
+    def _publish_partitions(self, commit: _Commit, registered: Collection[str]) -> None:
+        folders = commit.folders
         added = [
             f"{_partition_clause(name)} LOCATION {sql_text(folder)}"
             for name, folder in folders.items()
@@ -211,7 +234,7 @@ class StoredTable:
         ]
         if added:
             self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
-        for name in self._commit.replaced:
+        for name in commit.replaced:
             if name in folders:
                 self._alter(f"{_partition_clause(name)} SET LOCATION {sql_text(folders[name])}")
             else:
@@ -279,14 +302,23 @@ def register_external_table(
     partition_by: Sequence[str] = (),
     file_format: FileFormat = PARQUET,
 ) -> None:
-    """Declare a table over ``folder`` unless the name exists. No file is read or changed."""
-    clauses = [f"({schema.toDDL()})", f"USING {file_format.source}", f"LOCATION {sql_text(folder)}"]
+    """Declare a table over ``folder``, unless this was done before. No file is read or changed."""
+    # A digest, because Spark redacts property values that contain words such as "url".
+    mark = hashlib.sha256(folder.encode()).hexdigest()
+    if spark.catalog.tableExists(name):
+        if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_DECLARED_OVER) != mark:
+            raise ValueError(f"the name {name} is taken by another table")
+        return
+    clauses = [
+        f"({schema.toDDL()}) USING {file_format.source} LOCATION {sql_text(folder)}",
+        f"TBLPROPERTIES ('{_DECLARED_OVER}' = '{mark}')",
+    ]
     if file_format.read_options:
         options = (f"'{key}' = {sql_text(text)}" for key, text in file_format.read_options.items())
         clauses.append(f"OPTIONS ({', '.join(options)})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {' '.join(clauses)}")
+    spark.sql(f"CREATE TABLE {name} {' '.join(clauses)}")
 
 
 def sql_text(text: str) -> str:

@@ -12,6 +12,7 @@ from tillstream.files import Files
 from tillstream.functions import times, wire
 from tillstream.operators.lookup import Lookup
 from tillstream.schemas import DAY_COLUMNS
+from tillstream.sinks.layout import balanced
 
 _RELEASE_LINES_PER_FILE = 2_000_000
 
@@ -19,8 +20,7 @@ _RELEASE_LINES_PER_FILE = 2_000_000
 def write_keyed_days(landed_lines: DataFrame, root: str) -> None:
     """Restore archived lines to the ``year=/month=/day=`` folder of their ``folder_date``."""
     lines = landed_lines.withColumns(times.padded_day_columns(F.col("folder_date")))
-    balanced = lines.select("line", *DAY_COLUMNS).hint("rebalance", *DAY_COLUMNS)
-    balanced.write.partitionBy(*DAY_COLUMNS).text(root)
+    balanced(lines.select("line", *DAY_COLUMNS), DAY_COLUMNS).write.partitionBy(*DAY_COLUMNS).text(root)
 
 
 def write_bare_days(landed_lines: DataFrame, root: str) -> None:
@@ -28,7 +28,7 @@ def write_bare_days(landed_lines: DataFrame, root: str) -> None:
     write_keyed_days(landed_lines, root)
     files = Files(landed_lines.sparkSession, root)
     for depth, key in enumerate(DAY_COLUMNS):
-        for folder in files.glob(f"{root}{'/*' * depth}/{key}=*"):
+        for folder in files.glob(root, "*/" * depth + f"{key}=*"):
             parent, _, value = folder.rpartition(f"{key}=")
             files.move(folder, parent + value)
 

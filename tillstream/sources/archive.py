@@ -23,9 +23,10 @@ BATCH_BYTES = "spark.tillstream.batchBytes"
 DEFAULT_BATCH_BYTES = 256 << 30
 
 
-def batch_limit(spark: SparkSession) -> dict[str, str]:
-    """The file source option that makes a stream work through a backlog in bounded batches."""
-    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES))}
+def stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options that make a file stream take a backlog in bounded batches, and files of any age."""
+    batch_bytes = spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES))
+    return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
@@ -45,6 +46,6 @@ def read_day_lines(spark: SparkSession, archive: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table as a stream, which also picks up files that are added to it later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(spark))
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**stream_options(spark))
     # A file stream accepts a single file only if its path is written as a glob.
     return reader.parquet(f"{archive}/{{{name}.parquet}}")

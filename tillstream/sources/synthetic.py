@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.analytics.quality import main_categories
+from tillstream.analytics.sales import CATEGORY, PRODUCT
 from tillstream.functions import ipv4, times, wire
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.running import running_totals
@@ -21,15 +23,15 @@ _ROWS_PER_TASK = 5_000_000
 _SERIES_TERMS = 24
 
 
-def generate_purchases(catalogue: DataFrame, rows: int, today: date, seed: int = 0) -> DataFrame:
-    """Draw purchases of the ``product_name`` and ``product_category`` pairs in ``catalogue``.
+def generate_purchases(history: DataFrame, rows: int, today: date, seed: int = 0) -> DataFrame:
+    """Draw purchases of the named products in ``history``, each under its main category.
 
     Product, address and the day in the week before ``today`` are uniform. Price and time of day
     follow a normal curve from its peak to one standard deviation, so low and early ones prevail.
     """
-    spark = catalogue.sparkSession
-    order = [F.col("product_name"), F.col("product_category")]
-    products = Lookup(running_totals(catalogue.select(order), [], order, {"item": F.lit(1)}))
+    spark = history.sparkSession
+    catalogue = main_categories(history).select(PRODUCT, F.col("main_category").alias(CATEGORY))
+    products = Lookup(running_totals(catalogue, [], [F.col(PRODUCT)], {"item": F.lit(1)}))
     product_count = products.rows.count()
     if rows and not product_count:
         raise ValueError("cannot draw purchases from an empty catalogue")

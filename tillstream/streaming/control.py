@@ -28,9 +28,9 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def wait_for(job: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until a job's streams have ended. If one fails, stop the others and raise its error."""
+    running = job if isinstance(job, list) else [job]
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -62,9 +62,14 @@ def overwrite_each_batch(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """After each batch, replace the table with ``report`` of a streaming aggregate's whole state."""
-    writer = state.writeStream.outputMode("complete")
-    return start(writer.foreachBatch(lambda rows, _: table.overwrite(report(rows))), checkpoint, every)
+    """After each batch, replace the table with ``report`` of all rows of a streaming aggregate."""
+
+    def overwrite(rows: DataFrame, _: int) -> None:
+        table.remove_own_leftovers()
+        table.overwrite(report(rows))
+
+    writer = state.writeStream.outputMode("complete").foreachBatch(overwrite)
+    return start(writer, checkpoint, every)
 
 
 def upsert_each_batch(
@@ -74,22 +79,28 @@ def upsert_each_batch(
 
     The rows hold totals so far, not increments, so a batch that runs twice does no harm.
     """
-    writer = state.writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda rows, _: table.upsert(rows, keys)), checkpoint, every)
+
+    def upsert(rows: DataFrame, _: int) -> None:
+        table.remove_own_leftovers()
+        table.upsert(rows, keys)
+
+    return start(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
 
 
 def append_each_batch(
-    rows: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
+    stream: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each batch exactly once, even if the stream stops before noting it as done."""
 
-    def append(batch_rows: DataFrame, number: int) -> None:
+    def append(rows: DataFrame, number: int) -> None:
+        # Batch numbers start again with a new checkpoint, and so does the stream's id.
         metadata = Files(table.spark, checkpoint).read_text(f"{checkpoint}/metadata")
         batch = Batch(json.loads(metadata)["id"], number)
         if table.has_applied(batch):
             # A stateful stream saves its state only when the batch is computed.
-            batch_rows.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
         else:
-            table.append(batch_rows, batch)
+            table.remove_own_leftovers()
+            table.append(rows, batch)
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(append), checkpoint, every)
+    return start(stream.writeStream.outputMode("update").foreachBatch(append), checkpoint, every)

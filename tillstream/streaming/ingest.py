@@ -8,6 +8,7 @@ from tillstream.analytics import geolocation
 from tillstream.functions import times, wire
 from tillstream.operators.parsing import dated_purchases, undated_lines, with_event_time
 from tillstream.schemas import DAY_COLUMNS
+from tillstream.sinks.layout import balanced
 from tillstream.sinks.tables import Warehouse
 from tillstream.streaming import control
 
@@ -32,11 +33,9 @@ def land_by_day(
     """
     timed = with_event_time(lines)
     lands = F.col("event_time").isNotNull() & ~wire.has_line_break(F.col("line"))
+    by_day = timed.where(lands).withColumns(times.padded_day_columns(F.col("event_time")))
     landed = (
-        timed.where(lands)
-        .withColumns(times.padded_day_columns(F.col("event_time")))
-        .select("line", *DAY_COLUMNS)
-        .hint("rebalance", *DAY_COLUMNS)
+        balanced(by_day.select("line", *DAY_COLUMNS), DAY_COLUMNS)
         .writeStream.format("text")
         .partitionBy(*DAY_COLUMNS)
         .options(path=warehouse.path(LANDED), maxRecordsPerFile=lines_per_file)
