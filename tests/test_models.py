@@ -57,8 +57,10 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     draw = random.Random(2)
-    category = {f"p{n:02}": f"c{n % 4}" for n in range(30)}
-    bought = {f"10.0.0.{n}": draw.sample(list(category), n) for n in (1, 2, 3, 5, 8, 13, 27, 30)}
+    category = {f"p{n:03}": f"c{n % 5 % 3}" for n in range(250)}
+    sizes = (1, 2, 3, 5, 8, 13, 100, 230, 247, 250)
+    bought = {f"10.0.0.{n}": draw.sample(list(category), n) for n in sizes}
+    bought |= {f"10.0.1.{n}": list(category)[:n] for n in (60, 63, 64, 65, 66, 127, 128, 129)}
     buyers = {name: sum(name in own for own in bought.values()) for name in category}
 
     def score(own, name):

@@ -6,7 +6,16 @@ import pytest
 
 from tests.support import assert_same_rows, purchases_frame
 from tillstream import schemas
-from tillstream.analytics import buyers, countries, geolocation, packing, quality, sales, subnets
+from tillstream.analytics import (
+    baskets,
+    buyers,
+    countries,
+    geolocation,
+    packing,
+    quality,
+    sales,
+    subnets,
+)
 from tillstream.analytics.sales import CATEGORY, PRODUCT
 
 COUNTS = {
@@ -134,6 +143,14 @@ def test_a_heavy_address_is_not_counted_again_in_its_subnet(spark):
     assert_same_rows(found, [("10.0.0.1/32", 5, 5), ("10.0.0.0/30", 3, 8)])
 
 
+def test_pairs_are_exact_when_most_addresses_are_invalid(spark):
+    addresses = [f"10.0.0.{n}" for n in range(3)]
+    rows = [{"ip_address": address, PRODUCT: name} for address in addresses for name in "ab"]
+    rows += [{"ip_address": f"junk {n}"} for n in range(200)]
+    found = baskets.shared_baskets(purchases_frame(spark, rows), one_in=10)
+    assert_same_rows(found, [("a", "b", 3, 3, 3, 3)])
+
+
 def test_files_are_copies_by_the_order_of_their_lines_not_their_numbers(spark):
     files = {1: ("aab", [1, 2, 3]), 2: ("aab", [7, 5000, 90000]), 3: ("aba", [1, 2, 3]), 4: ("b", [3])}
     rows = [

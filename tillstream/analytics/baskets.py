@@ -3,49 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.analytics.buyers import ADDRESS, from_valid_addresses
 from tillstream.analytics.sales import PRODUCT
-from tillstream.functions import ipv4
+from tillstream.analytics.trends import dated
 from tillstream.operators.components import connected_components
 from tillstream.operators.cooccurrence import frequent_pairs
 from tillstream.operators.lookup import Lookup
 from tillstream.scratch import checkpoint
 
-_BASKET = ("ip_address", "purchase_day")
+_BASKET = (ADDRESS, "purchase_day")
 
 
 def shared_baskets(purchases: DataFrame, at_least: int = 3, one_in: int = 10_000) -> DataFrame:
     """The product pairs that share ``at_least`` baskets and one in ``one_in`` of all baskets.
 
     ``baskets`` is their shared number, ``in_a`` and ``in_b`` are their own numbers and
-    ``all_baskets`` is the total. A product below the threshold cannot be in such a pair, which
-    rules out the long tail and bounds the size of even a shared gateway's basket.
+    ``all_baskets`` is the total.
+
+    A product with fewer purchases than the threshold is in no such pair. Leaving those out bounds
+    even a shared gateway's basket. The threshold depends on the number of baskets, so they are
+    filled under a low guess of it, and filled again if the exact count proves the guess too high.
     """
-    items = checkpoint(
-        purchases.where(F.col("purchase_date").isNotNull() & (F.col(PRODUCT) != ""))
-        .where(ipv4.is_address(F.col("ip_address")))
-        .select("ip_address", F.to_date("purchase_date").alias("purchase_day"), PRODUCT)
-        .distinct()
-    )
-    all_baskets = items.select(*_BASKET).distinct().count()
-    threshold = max(at_least, -(-all_baskets // one_in))
-    common = Lookup(
-        items.groupBy(PRODUCT)
-        .count()
-        .where(F.col("count") >= threshold)
-        .withColumn("item", F.monotonically_increasing_id())
-    )
-    sets = (
-        common.join(items, [PRODUCT])
-        .groupBy(*_BASKET)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items")
-        .where(F.size("items") > 1)
+
+    def threshold(baskets: int) -> int:
+        return max(at_least, -(-baskets // one_in))
+
+    items = dated(purchases.where(F.col(PRODUCT) != "")).select(
+        ADDRESS, F.to_date("purchase_date").alias("purchase_day"), PRODUCT
     )
+    low_guess = items.agg(F.approx_count_distinct(F.xxhash64(*_BASKET))).first()[0] * 3 // 4
+    products, baskets = _fill_baskets(items, threshold(low_guess))
+    all_baskets = baskets.count()
+    if threshold(all_baskets) < threshold(low_guess):
+        products, baskets = _fill_baskets(items, threshold(all_baskets))
 
-    pairs = frequent_pairs(sets, threshold)
+    own_counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    counted = Lookup(products.join(own_counts, ["item"]))
+    pairs = frequent_pairs(baskets.where(F.size("items") > 1), threshold(all_baskets))
     for side in ("item", "partner"):
         product = F.struct(PRODUCT, "count").alias(f"{side}_product")
-        pairs = common.select(F.col("item").alias(side), product).join(pairs, [side])
+        pairs = counted.select(F.col("item").alias(side), product).join(pairs, [side])
     a, b = (pick("item_product", "partner_product") for pick in (F.least, F.greatest))
     return pairs.select(
         a[PRODUCT].alias("product_a"),
@@ -68,6 +65,20 @@ def affinity_groups(purchases: DataFrame, one_in: int = 20) -> DataFrame:
     """Products joined by chains of frequent pairs that share one in ``one_in`` of their baskets."""
     in_either = F.col("in_a") + F.col("in_b") - F.col("baskets")
     links = shared_baskets(purchases).where(F.col("baskets") * one_in >= in_either)
-    members = connected_components(links.select("product_a", "product_b")).toDF(PRODUCT, "group_name")
-    sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_name").select(PRODUCT, "group_name", "group_size")
+    members = connected_components(links.select("product_a", "product_b"))
+    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias(PRODUCT), F.col("component").alias("group_name"), "group_size"
+    )
+
+
+def _fill_baskets(items: DataFrame, min_purchases: int) -> tuple[Lookup, DataFrame]:
+    """Number the products that sell often enough, and list those in each basket, if any."""
+    common = items.groupBy(PRODUCT).count().where(F.col("count") >= min_purchases)
+    products = Lookup(common.select(PRODUCT, F.monotonically_increasing_id().alias("item")))
+    baskets = (
+        products.join(from_valid_addresses(items), [PRODUCT], "left")
+        .groupBy(*_BASKET)
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+    )
+    return products, checkpoint(baskets.select("items"))

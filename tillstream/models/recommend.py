@@ -9,19 +9,22 @@ finds its best k new ones among the first n + k. A product of a category that it
 scores by popularity alone, so the common shelf covers those, and the result is the exact top k.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.analytics.buyers import ADDRESS, from_valid_addresses
 from tillstream.analytics.quality import main_categories
 from tillstream.analytics.sales import PRODUCT
+from tillstream.functions.ipv4 import power_of_two
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.ranking import keep_ranks
 from tillstream.operators.running import running_totals
 from tillstream.scratch import checkpoint
 
 AVERAGE_PURCHASES = 8
+
 _COMMON_SHELF = 0
+_WORD_BITS = 64
 
 
 def recommend_products(history: DataFrame, k: int = 5) -> DataFrame:
@@ -29,40 +32,68 @@ def recommend_products(history: DataFrame, k: int = 5) -> DataFrame:
     history = from_valid_addresses(history.where(F.col(PRODUCT) != ""))
     bought = checkpoint(history.groupBy(ADDRESS, PRODUCT).count())
     shelves = Lookup(_shelves(bought, main_categories(history)))
+    candidates = _first_not_owned(shelves.join(bought, [PRODUCT]), k)
 
-    owned = shelves.join(bought, [PRODUCT]).select(ADDRESS, "shelf", "position", "count")
-    reach = F.sequence(F.lit(1).cast("bigint"), F.col("owned") + k)
-    candidates = (
-        owned.groupBy(ADDRESS, "shelf")
-        .agg(F.count("*").alias("owned"), F.sum("count").alias("purchases"))
-        .withColumn("position", F.explode(reach))
-        .join(owned, [ADDRESS, "shelf", "position"], "anti")
-    )
     own_liking = F.when(F.col("shelf") == _COMMON_SHELF, 0).otherwise(F.col("purchases"))
     score = own_liking * F.col("share_of_shelf") + AVERAGE_PURCHASES * F.col("share_of_all")
-    scored = shelves.join(candidates, ["shelf", "position"]).groupBy(ADDRESS, PRODUCT).agg(F.max(score).alias("score"))
+    scored = (
+        shelves.join(candidates, ["shelf", "position"])
+        .groupBy(ADDRESS, PRODUCT)
+        .agg(F.max(score).alias("score"))
+    )
     order = [F.desc("score"), F.asc(PRODUCT)]
     best = keep_ranks(scored, [ADDRESS], order, k, method=F.row_number, name="place")
     return best.select(ADDRESS, "place", PRODUCT)
 
 
 def _shelves(bought: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each product's ``position`` and share of buyers on its category's shelf and the common one."""
+    """Each product's ``position`` from 0, and its share of buyers, on both of its shelves."""
     category_shelf = F.xxhash64("main_category").bitwiseOR(1)
+    both_shelves = F.explode(F.array(F.lit(_COMMON_SHELF), category_shelf))
+    buyers = F.col("buyers")
     shelved = (
         bought.groupBy(PRODUCT)
         .agg(F.count("*").alias("buyers"))
         .join(categories, PRODUCT)
-        .select(PRODUCT, "buyers", F.explode(F.array(F.lit(_COMMON_SHELF), category_shelf)).alias("shelf"))
-    )
-    buyers = F.col("buyers")
-    ordered = running_totals(
-        shelved, ["shelf"], [buyers.desc(), F.asc(PRODUCT)], {"position": F.lit(1), "reached": buyers}
+        .select(PRODUCT, buyers, both_shelves.alias("shelf"))
     )
-    return ordered.select(
+    order, terms = [buyers.desc(), F.asc(PRODUCT)], {"number": F.lit(1), "reached": buyers}
+    return running_totals(shelved, ["shelf"], order, terms).select(
         PRODUCT,
         "shelf",
-        "position",
+        (F.col("number") - 1).alias("position"),
         (buyers / F.col("reached_overall")).alias("share_of_shelf"),
         (buyers / bought.select(F.count("*")).scalar()).alias("share_of_all"),
     )
+
+
+def _first_not_owned(owned: DataFrame, k: int) -> DataFrame:
+    """At least the first ``k`` free positions of each address's shelves, with its purchases there.
+
+    Owned positions are packed into bitmap words before they are brought together by address, which
+    keeps a gateway that owns most of the catalogue small. A word answers for the positions from the
+    end of the word before it to its own end, and the last word for all that follow.
+    """
+    position, word = F.col("position"), F.col("word")
+    word_of_position, bit = F.floor(position / _WORD_BITS), (position % _WORD_BITS).cast("int")
+    words = (
+        owned.groupBy(ADDRESS, "shelf", word_of_position.alias("word"))
+        .agg(F.bit_or(power_of_two(bit)).alias("bits"), F.sum("count").alias("purchases"))
+        .repartition(ADDRESS)
+    )
+    along = Window.partitionBy(ADDRESS, "shelf").orderBy(word)
+    whole_shelf = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own_end = F.when(F.lead(word).over(along).isNotNull(), (word + 1) * _WORD_BITS)
+    stretches = words.withColumns(
+        {
+            "start": (F.lag(word, default=-1).over(along) + 1) * _WORD_BITS,
+            "stop": F.least(own_end, F.sum(F.bit_count("bits")).over(along) + k),
+            "purchases": F.sum("purchases").over(whole_shelf),
+        }
+    )
+    return (
+        stretches.where(F.col("start") < F.col("stop"))
+        .withColumn("position", F.explode(F.sequence("start", F.col("stop") - 1)))
+        .where((word_of_position != word) | (F.getbit("bits", bit) == 0))
+        .select(ADDRESS, "shelf", position, "purchases")
+    )

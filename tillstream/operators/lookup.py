@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tillstream.scratch import checkpoint
+from tillstream.session import shuffle_partitions
 
 BROADCAST_BYTES = "spark.tillstream.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 
 _KEY_SLOTS = 1 << 16
+_SALTS_PER_TASK = 4
 _STREAM_SALTS = 16
 
 
@@ -40,20 +42,21 @@ class Lookup:
     ) -> DataFrame:
         """Join ``facts`` to the lookup on equally named keys and an optional further condition.
 
-        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Null keys match nothing; wrap a key in
-        a struct to make them match. The result holds each key once.
+        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Null keys match nothing; wrap a key
+        in a struct to make them match. The result holds each key once.
         """
-        lookup = self.rows
-        if not self.fits_broadcast:
-            facts, lookup = _salt_hot_keys(facts, lookup, keys)
-            keys = [*keys, "_salt"]
+        if self.fits_broadcast:
+            lookup = F.broadcast(self.rows)
+        else:
+            salt = _salt_every_key if facts.isStreaming else _salt_hot_keys
+            facts, lookup = salt(facts, self.rows, keys)
+            lookup, keys = lookup.hint("merge"), [*keys, "_salt"]
         twins = {key: f"_lookup_{key}" for key in keys}
-        lookup = lookup.withColumnsRenamed(twins)
         conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
         if where is not None:
             conditions.append(where)
-        lookup = F.broadcast(lookup) if self.fits_broadcast else lookup.hint("merge")
-        return facts.join(lookup, conditions, how).drop("_salt", *twins.values())
+        joined = facts.join(lookup.withColumnsRenamed(twins), conditions, how)
+        return joined.drop("_salt", *twins.values())
 
 
 def _row_bytes(schema: StructType) -> Column:
@@ -67,32 +70,44 @@ def _row_bytes(schema: StructType) -> Column:
     return size
 
 
-def _salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give each fact one ``_salt`` of its key, and copy each lookup row to all of them.
+def _salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Salt each key in proportion to its share of the facts.
 
-    Keys are counted in a fixed number of hash slots, which bounds the table of hot slots. A stream
-    cannot be counted ahead, so there every key gets the same number of salts. A fact's salt comes
-    from its partition number, which a retried task reproduces.
+    Keys are counted in a fixed number of hash slots, which bounds the table of hot slots.
     """
-    if facts.isStreaming:
-        salts = F.lit(_STREAM_SALTS)
-    else:
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
-        share = F.col("count") / F.sum("count").over(Window.partitionBy())
-        hot_slots = checkpoint(
-            facts.groupBy(slot.alias("_slot"))
-            .count()
-            .select("_slot", F.ceil(share * tasks * 4).cast("int").alias("_salts"))
-            .where(F.col("_salts") > 1)
-        )
-        facts, lookup = (
-            side.join(F.broadcast(hot_slots), slot == F.col("_slot"), "left")
-            for side in (facts, lookup)
-        )
-        salts = F.coalesce("_salts", F.lit(1))
-    facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return facts.drop("_slot", "_salts"), lookup.drop("_slot", "_salts")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    salts = F.ceil(share * shuffle_partitions(facts.sparkSession) * _SALTS_PER_TASK)
+    hot_slots = checkpoint(
+        facts.groupBy(slot.alias("_slot"))
+        .count()
+        .select("_slot", salts.cast("int").alias("_salts"))
+        .where(F.col("_salts") > 1)
+    )
+    facts, lookup = (
+        side.join(F.broadcast(hot_slots), slot == F.col("_slot"), "left")
+        for side in (facts, lookup)
+    )
+    salted = _with_salt(facts, lookup, F.coalesce("_salts", F.lit(1)))
+    return [side.drop("_slot", "_salts") for side in salted]
+
+
+def _salt_every_key(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """A stream cannot be counted ahead, so all of its keys get the same number of salts.
+
+    The number of tasks is fixed here, or the join would get as few as the stream's state has.
+    """
+    tasks = shuffle_partitions(stream.sparkSession)
+    salted = _with_salt(stream, lookup, F.lit(_STREAM_SALTS))
+    return [side.repartition(tasks, *keys, "_salt") for side in salted]
+
+
+def _with_salt(facts: DataFrame, lookup: DataFrame, salts: Column) -> list[DataFrame]:
+    """Give each fact one ``_salt``, and copy each lookup row to all salts of its key.
+
+    A fact's salt comes from its partition number, which a retried task reproduces.
+    """
+    return [
+        facts.withColumn("_salt", F.spark_partition_id() % salts),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    ]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.analytics import baskets, packing, sales, trends
 from tillstream.analytics.sales import CATEGORY, PRODUCT
 from tillstream.plans import terms
+from tillstream.session import shuffle_partitions
 from tillstream.sources.archive import read_table
 
 
@@ -146,8 +147,7 @@ GROUP BY product_category"""
 def unpack_product_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Product counts after a trip through the packed format, one row per entry."""
     counts = _product_totals(spark, archive).where(packing.can_be_unpacked())
-    pages = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return packing.unpack(packing.pack(counts, pages))
+    return packing.unpack(packing.pack(counts, pages=shuffle_partitions(spark)))
 
 
 UNPACK_PRODUCT_COUNTS_SQL = """

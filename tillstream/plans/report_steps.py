@@ -10,6 +10,7 @@ from tillstream.functions import ipv4, money, wire
 from tillstream.operators import ranking
 from tillstream.operators.running import running_totals
 from tillstream.plans import terms
+from tillstream.session import shuffle_partitions
 from tillstream.sources.archive import read_table, read_tables
 
 
@@ -196,7 +197,7 @@ def category_entries(spark: SparkSession, archive: str) -> DataFrame:
 def packed_map_totals(spark: SparkSession, archive: str) -> DataFrame:
     """The products and purchases of each category that a reader of the packed maps gets to see."""
     counts = product_counts(spark, archive).where(packing.can_be_unpacked())
-    maps = packing.as_maps(packing.pack(counts, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    maps = packing.as_maps(packing.pack(counts, pages=shuffle_partitions(spark)))
     on_page = F.aggregate(
         F.map_values("counts"), F.lit(0).cast("bigint"), lambda n, count: n + count.cast("bigint")
     )

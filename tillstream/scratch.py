@@ -5,12 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
+from tillstream.session import runs_in_one_process
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, with no separate executors."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:

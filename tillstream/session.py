@@ -4,24 +4,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tillstream.scratch import runs_in_one_process
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED = {
     # Let Spark clear a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketch aggregates fall back on sorting beyond this many groups in a task; the default is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Recording the Python call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-
-def build_session(name: str = "tillstream", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tillstream", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create the session. The master and resources come from ``spark-submit`` as usual."""
-    spark = SparkSession.builder.appName(name).config(map=RECOMMENDED | dict(settings or {})).getOrCreate()
-    if runs_in_one_process(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    builder = SparkSession.builder.appName(name).config(map=RECOMMENDED | dict(settings or {}))
+    spark = builder.getOrCreate()
+    if runs_in_one_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, with no separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.scratch import checkpoint, runs_in_one_process
+from tillstream.scratch import checkpoint
+from tillstream.session import runs_in_one_process
 
 # The Spark settings that name the database.
 URL, USER, PASSWORD = "spark.jdbc.url", "spark.db.user", "spark.db.password"

@@ -15,4 +15,6 @@ def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     Adaptive execution then splits the lanes that are still too large and merges the small ones.
     """
     in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return in_lanes.repartition(*partition_by, "_lane").drop("_lane")
     return in_lanes.hint("rebalance", *partition_by, "_lane").drop("_lane")

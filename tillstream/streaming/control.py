@@ -2,14 +2,16 @@
 
 import json
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.files import Files
+from tillstream.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tillstream.sinks.tables import Batch, StoredTable
 
+_SMALL_STATE_PARTITIONS = 4
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,20 +41,23 @@ def wait_for(job: StreamingQuery | list[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started inside keep their state in RocksDB, unless the session has chosen a store.
 
     This is for state that grows with the traffic and would not fit on the executors' heaps.
     """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    unset = {key: text for key, text in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    return _started_with(spark, unset)
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started inside keep their state in a few partitions.
+
+    Every state partition writes a file for every batch, even if it holds no key. This is for
+    aggregates with few keys, whose tasks send only a handful of rows each.
+    """
+    partitions = min(shuffle_partitions(spark), _SMALL_STATE_PARTITIONS)
+    return _started_with(spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
 
 def overwrite_each_batch(
@@ -93,14 +98,32 @@ def append_each_batch(
     """Append each batch exactly once, even if the stream stops before noting it as done."""
 
     def append(rows: DataFrame, number: int) -> None:
-        # Batch numbers start again with a new checkpoint, and so does the stream's id.
+        # Batch numbers start again with a new checkpoint, which also gives the stream a new id.
         metadata = Files(table.spark, checkpoint).read_text(f"{checkpoint}/metadata")
         batch = Batch(json.loads(metadata)["id"], number)
         if table.has_applied(batch):
             # A stateful stream saves its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
-        else:
-            table.remove_own_leftovers()
-            table.append(rows, batch)
+            return
+        table.remove_own_leftovers()
+        # The union moves the write to the table's session. A stateful stream's own session has
+        # adaptive execution turned off, and could not split a hot day.
+        table.append(table.read(partitions=[]).unionByName(rows), batch)
 
     return start(stream.writeStream.outputMode("update").foreachBatch(append), checkpoint, every)
+
+
+@contextmanager
+def _started_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back at once."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, text in settings.items():
+        spark.conf.set(key, text)
+    try:
+        yield
+    finally:
+        for key, text in before.items():
+            if text is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, text)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.analytics import buyers, sales
+from tillstream.analytics import sales
+from tillstream.analytics.buyers import ADDRESS, from_valid_addresses
 from tillstream.analytics.countries import country_totals, top_countries
 from tillstream.analytics.sales import CATEGORY, PRODUCT
 from tillstream.functions import times
@@ -31,7 +32,8 @@ def keep_top_categories(
 ) -> StreamingQuery:
     """Keep the ten most often purchased categories in ``live_top_categories``."""
     counts = sales.totals(dated_purchases(lines), CATEGORY).drop("cents")
-    return _keep(counts, sales.top_categories, warehouse, TOP_CATEGORIES, every)
+    with control.small_state(warehouse.spark):
+        return _keep(counts, sales.top_categories, warehouse, TOP_CATEGORIES, every)
 
 
 def keep_top_products(
@@ -40,7 +42,7 @@ def keep_top_products(
     """Keep each category's three most often purchased products in ``live_top_products``."""
     named = dated_purchases(lines).where(F.col(PRODUCT).isNotNull())
     counts = sales.totals(named, CATEGORY, PRODUCT).drop("cents")
-    with control.state_on_disk(lines.sparkSession):
+    with control.state_on_disk(warehouse.spark):
         return _keep(counts, sales.products_by_count, warehouse, TOP_PRODUCTS, every)
 
 
@@ -53,7 +55,8 @@ def keep_top_countries(
 ) -> StreamingQuery:
     """Keep the ten countries with the highest spending in ``live_top_countries``."""
     spending = country_totals(dated_purchases(lines), networks, countries).drop("purchases")
-    return _keep(spending, top_countries, warehouse, TOP_COUNTRIES, every)
+    with control.small_state(warehouse.spark):
+        return _keep(spending, top_countries, warehouse, TOP_COUNTRIES, every)
 
 
 def keep_hourly_sales(
@@ -71,8 +74,9 @@ def keep_hourly_sales(
         F.month(start).alias("month"),
     )
     table = warehouse.table(HOURLY_SALES, rows.schema, ["year", "month"])
-    checkpoint = warehouse.checkpoint(HOURLY_SALES)
-    return control.upsert_each_batch(rows, ["hour_start", CATEGORY], table, checkpoint, every)
+    keys, checkpoint = ["hour_start", CATEGORY], warehouse.checkpoint(HOURLY_SALES)
+    with control.small_state(warehouse.spark):
+        return control.upsert_each_batch(rows, keys, table, checkpoint, every)
 
 
 def alert_on_busy_addresses(
@@ -82,16 +86,16 @@ def alert_on_busy_addresses(
 
     Hours start every thirty minutes. Counts only rise, so an alert is never withdrawn.
     """
-    purchases = buyers.from_valid_addresses(dated_purchases(lines))
-    hours = sales.totals(purchases, buyers.ADDRESS, F.window("purchase_date", "1 hour", "30 minutes"))
+    purchases = from_valid_addresses(dated_purchases(lines))
     alerts = (
-        hours.where(F.col("purchases") >= at_least)
-        .select(buyers.ADDRESS, F.col("window.start").alias("window_start"), "purchases", sales.spent())
+        sales.totals(purchases, ADDRESS, F.window("purchase_date", "1 hour", "30 minutes"))
+        .where(F.col("purchases") >= at_least)
+        .select(ADDRESS, F.col("window.start").alias("window_start"), "purchases", sales.spent())
         .withColumns(times.day_columns(F.col("window_start")))
     )
     table = warehouse.table(BUSY_ADDRESSES, alerts.schema, DAY_COLUMNS)
-    keys, checkpoint = [buyers.ADDRESS, "window_start"], warehouse.checkpoint(BUSY_ADDRESSES)
-    with control.state_on_disk(lines.sparkSession):
+    keys, checkpoint = [ADDRESS, "window_start"], warehouse.checkpoint(BUSY_ADDRESSES)
+    with control.state_on_disk(warehouse.spark):
         return control.upsert_each_batch(alerts, keys, table, checkpoint, every)
 
 
