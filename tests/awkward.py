@@ -47,12 +47,14 @@ BLOCKS += ["10.255.255.252/30", "127.255.255.0/24", "128.0.0.0/30", "172.16.0.0/
 BLOCKS += ["255.255.255.0/24", "255.255.255.255/32", "192.0.2.0/25", "192.0.2.128/25"]
 BAD_BLOCKS = [None, "", "10.0.0.0", "10.0.0.0/33", "10.0.0.0/08", " 10.0.0.0/8", "2001:db8::/32"]
 BAD_BLOCKS += ["10.0.0.0/8/8", "10.0.0/8"]
-ODD_PRICE_TEXTS = ["", "abc", "1.", ".5", "+1", "1e3", " 1", "1,234.50", "NaN", "-0.00", "007", "301"]
+ODD_PRICE_TEXTS = ["", "abc", "1.", ".5", "+1", "1e3", " 1", "1,234.50", "NaN"]
+ODD_PRICE_TEXTS += ["-0.00", "007", "301"]
 ODD_TIME_TEXTS = ["", "2019-02-29 00:00:00", "2019-04-04 24:00:00", "2019-04-04T10:00:00"]
 ODD_TIME_TEXTS += ["0000-01-01 00:00:00", "2019-04-04\t10:00:00", "2019-4-4 10:00:00"]
 ODD_TIME_TEXTS += ["2019-04-04 10:00:00.5", "2019-04-04 10:00:60", "0001-01-02 00:00:00"]
 ODD_TIME_TEXTS += ["2019-03-10 02:30:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59"]
-ODD_LINES = ["", "   ", "\t", ",,,,", "junk", "a,1.00,2019-04-04 10:00:00", "x,2019-04-05 10:00:00,y"]
+ODD_LINES = ["", "   ", "\t", ",,,,", "junk"]
+ODD_LINES += ["a,1.00,2019-04-04 10:00:00", "x,2019-04-05 10:00:00,y"]
 ODD_LINES += ["a,1,2019-19-39 29:00:00,b,2019-04-05 10:00:00,c", '"a,1.00,2019-04-06 10:00:00,b,']
 COUNTRY_NAMES = [None, "", "Arland", "Arland", "Isles, Outer", 'The "Rock"', " Edge ", "Île"]
 COUNTRY_NAMES += [f"Land {letter}" for letter in "ABCDEFGH"]
@@ -68,7 +70,8 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     def address():
         block = ip_network(draw.choice(BLOCKS), strict=False)
         near_an_end = int(draw.choice([block[0], block[-1]])) + draw.randint(-2, 2)
-        return mostly(draw.choice(["10.0.0.5", str(ip_address(near_an_end % 2**32))]), BAD_ADDRESSES)
+        valid = draw.choice(["10.0.0.5", str(ip_address(near_an_end % 2**32))])
+        return mostly(valid, BAD_ADDRESSES)
 
     def time():
         step = draw.choice([timedelta(seconds=7.5), timedelta(minutes=30), timedelta(hours=11)])
@@ -121,7 +124,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     on_one_line = [text for text in (line() for _ in range(700)) if not {"\n", "\r"} & set(text)]
     contents = [[*draw.sample(on_one_line, 40), "atlas,1.50,2019-04-04 10:00:00,,10.0.0.5"]]
     contents += [draw.sample(on_one_line, 60) for _ in range(4)] + [contents[0][::-1], [""]]
-    folders = [date(1, 1, 2), date(2019, 4, 3), date(2019, 4, 4), date(2019, 4, 10), date(2019, 4, 11)]
+    folders = [date(1, 1, 2), *(date(2019, 4, day) for day in (3, 4, 10, 11))]
     landed = [
         (file_id, folder, position * stride, text)
         for folder in folders

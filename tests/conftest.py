@@ -58,7 +58,7 @@ def setting(spark):
 
 @pytest.fixture
 def stop_once(monkeypatch):
-    """Make a function fail once, after its n-th call has done its work, as if the job were killed."""
+    """Make a function fail once, after its n-th call has done its work, like a killed job."""
 
     def arrange(owner, name: str, after_call: int = 1) -> None:
         original, calls = getattr(owner, name), itertools.count(1)

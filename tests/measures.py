@@ -60,7 +60,8 @@ popular AS (
     SELECT product_name, row_number() OVER (ORDER BY count(*) DESC, product_name) AS rank
     FROM history GROUP BY 1),
 baseline AS (
-    SELECT ip_address, product_name, row_number() OVER (PARTITION BY ip_address ORDER BY rank) AS place
+    SELECT ip_address, product_name,
+           row_number() OVER (PARTITION BY ip_address ORDER BY rank) AS place
     FROM (SELECT ip_address, unnest(range(1, count(*) + 6)) AS rank FROM history GROUP BY 1)
     JOIN popular USING (rank) ANTI JOIN history USING (ip_address, product_name)
     QUALIFY place <= 5)

@@ -94,7 +94,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def assert_matches_sql(result: DataFrame, sql: str, archive: str) -> None:
     """Names, types and values must all be equal; doubles are compared exactly."""
     with duckdb_over(archive) as database:
-        described = database.sql(f"DESCRIBE {sql}").fetchall()
-        columns = [(name, DUCKDB_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
+        described = [(row[0], row[1].lower()) for row in database.sql(f"DESCRIBE {sql}").fetchall()]
+        columns = [(name, DUCKDB_TYPES.get(kind, kind)) for name, kind in described]
         assert result.dtypes == columns
         assert_same_rows(result, database.sql(sql).fetchall())

@@ -9,7 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tillstream.operators.address_index import AddressIndex, each_block, host_prefix_bits, nesting_index
+from tillstream.operators.address_index import (
+    AddressIndex,
+    each_block,
+    host_prefix_bits,
+    nesting_index,
+)
 from tillstream.operators.address_ranges import block_ranges, covering_blocks, merge_ranges
 from tillstream.operators.lookup import BROADCAST_BYTES
 
@@ -45,7 +50,7 @@ def check_index(spark, blocks, with_ends):
     expected = []
     for address in probes(blocks):
         around = sorted(holding(blocks, address, with_ends), key=lambda block: block.prefixlen)
-        expected.append((address, str(around[-1]), len(around)) if around else (address, None, None))
+        expected.append((address, str(around[-1]) if around else None, len(around) or None))
     assert_same_rows(index.attach(addresses), expected)
 
 
@@ -67,7 +72,11 @@ def test_nesting_index_names_every_holding_block(spark, blocks, with_ends):
     addresses = spark.createDataFrame([(a,) for a in probes(blocks)], "address BIGINT")
     twice = frame(spark, [*blocks, *blocks])
     found = each_block(nesting_index(twice, with_ends).attach(addresses))
-    expected = [(a, int(b[0]), b.prefixlen) for a in probes(blocks) for b in holding(blocks, a, with_ends)]
+    expected = [
+        (address, int(block[0]), block.prefixlen)
+        for address in probes(blocks)
+        for block in holding(blocks, address, with_ends)
+    ]
     assert_same_rows(found.select("address", "block_start", "prefix"), expected)
 
 
@@ -98,5 +107,9 @@ def test_merged_ranges_split_into_the_blocks_that_python_collapses_to(spark, blo
         owned[block.prefixlen % 2].append(block)
     ranges = block_ranges(frame(spark, blocks).withColumn("owner", F.col("prefix") % 2), True)
     found = covering_blocks(merge_ranges(ranges, "owner")).select("owner", "block_start", "prefix")
-    expected = [(owner, int(b[0]), b.prefixlen) for owner in owned for b in collapse_addresses(owned[owner])]
+    expected = [
+        (owner, int(block[0]), block.prefixlen)
+        for owner in owned
+        for block in collapse_addresses(owned[owner])
+    ]
     assert_same_rows(found, expected)

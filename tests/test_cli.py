@@ -9,7 +9,8 @@ from tillstream.sinks.database import URL, Database
 
 @pytest.fixture
 def run(warehouse):
-    return lambda *args: main([*args, "--warehouse", warehouse.folder, "--database", warehouse.database])
+    options = ["--warehouse", warehouse.folder, "--database", warehouse.database]
+    return lambda *args: main([*args, *options])
 
 
 @pytest.fixture

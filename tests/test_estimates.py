@@ -17,7 +17,8 @@ def crowded_archive(tmp_path_factory):
     draw = random.Random(1)
 
     def purchase():
-        buyer = draw.choice([draw.randrange(2**24), draw.randrange(2**24), int(draw.paretovariate(0.3))])
+        casual, regular = draw.randrange(2**24), int(draw.paretovariate(0.3))
+        buyer = draw.choice([casual, casual, regular])
         time = datetime(2019, 4, 1) + timedelta(days=draw.randrange(9))
         address = str(IPv4Address(10 * 2**24 + buyer % 2**24))
         return ("atlas", draw.expovariate(0.01), time, "Books", address, 2019, 4, 1)
@@ -48,27 +49,32 @@ def assert_buyers_are_close(estimated, true):
 
 def test_buyers_per_country(spark, archive):
     sql = f"SELECT country, count(*), count(DISTINCT ip_address) FROM {terms.LOCATED} GROUP BY ALL"
-    assert_buyers_are_close(estimates.approx_buyers_per_country(spark, archive), exact(archive, sql))
+    estimated = estimates.approx_buyers_per_country(spark, archive)
+    assert_buyers_are_close(estimated, exact(archive, sql))
 
 
 def test_rolling_week_buyers(spark, archive):
     sql = f"""
-        SELECT product_category, purchase_date::DATE + later::INT, count(*), count(DISTINCT ip_address)
+        SELECT product_category, purchase_date::DATE + later::INT,
+               count(*), count(DISTINCT ip_address)
         FROM (SELECT *, unnest(range(7)) AS later FROM {terms.DATED_BUYERS})
         GROUP BY ALL HAVING min(later) = 0"""
-    assert_buyers_are_close(estimates.approx_rolling_week_buyers(spark, archive), exact(archive, sql))
+    estimated = estimates.approx_rolling_week_buyers(spark, archive)
+    assert_buyers_are_close(estimated, exact(archive, sql))
 
 
 def test_daily_price_quantiles(spark, archive):
     sql = """SELECT purchase_date::DATE, product_category, list(price ORDER BY price) FROM purchases
              WHERE isfinite(price) AND purchase_date IS NOT NULL GROUP BY ALL"""
     true = {(day, category): prices for day, category, prices in exact(archive, sql)}
-    for day, category, n, *quantiles in estimates.approx_daily_price_quantiles(spark, archive).collect():
+    estimated = estimates.approx_daily_price_quantiles(spark, archive)
+    for day, category, n, *quantiles in estimated.collect():
         prices = true.pop((day, category))
         assert n == len(prices)
         assert quantiles == sorted(quantiles)
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert estimate in prices[max(math.floor((q - 0.005) * n) - 1, 0) : math.ceil((q + 0.005) * n)]
+            first, last = max(math.floor((q - 0.005) * n), 1), math.ceil((q + 0.005) * n)
+            assert estimate in prices[first - 1 : last]
     assert not true
 
 

@@ -24,7 +24,8 @@ def one_line_a_day(spark):
 
 def test_an_unreadable_field_spoils_no_other(spark):
     # The damaged lines are made up for the test.
-    lines = ['"a,1e3,2019-04-05 08:00:00, Books ,1.2,more', "a,-1.5,2019-02-29 08:00:00", "\t", "  "]
+    lines = ['"a,1e3,2019-04-05 08:00:00, Books ,1.2,more', "a,-1.5,2019-02-29 08:00:00"]
+    lines += ["\t", "  "]
     expected = [
         ('"a', None, datetime(2019, 4, 5, 8), " Books ", "1.2"),
         ("a", -1.5, None, None, None),
@@ -70,7 +71,7 @@ def test_writers_refuse_a_folder_that_exists(tmp_path, one_line_a_day):
         text.write_keyed_days(one_line_a_day, str(tmp_path))
 
 
-def test_a_release_in_many_files_and_splits_reads_like_one(spark, awkward_archive, tmp_path, setting):
+def test_a_release_reads_the_same_from_many_splits(spark, awkward_archive, tmp_path, setting):
     lines, folder = read_table(spark, awkward_archive, "country_lines"), f"{tmp_path}/release"
     text.write_release(lines, folder, lines_per_file=10)
     setting("spark.sql.files.maxPartitionBytes", 64)
@@ -83,7 +84,8 @@ def test_a_release_in_many_files_and_splits_reads_like_one(spark, awkward_archiv
 
 def test_inference_takes_the_narrowest_type_that_fits_every_value(spark, tmp_path):
     file = tmp_path / "release.csv"
-    file.write_text('a,"b, quoted",c,d,e\r\n1,1,1,1\r\n\r\n-2,"2147483648",0.5,NaN,,extra\r\n,3\r\n')
+    lines = ['a,"b, quoted",c,d,e', "1,1,1,1", "", '-2,"2147483648",0.5,NaN,,extra', ",3"]
+    file.write_text("".join(f"{line}\r\n" for line in lines))
     expected = [("a", "int", 2), ("b, quoted", "bigint", 3), ("c", "double", 2), ("d", "string", 2)]
     found = release.infer_columns(spark, str(file)).orderBy("field_no").drop("field_no")
     assert found.collect() == [*expected, ("e", "string", 0)]
@@ -93,7 +95,8 @@ def test_sparks_own_inference_finds_the_same_blocks(spark, sample):
     inferred = file_steps.inferred_networks(spark, sample)
     assert inferred.columns == schemas.NETWORKS.names
     columns = ["network", "geoname_id", "is_anonymous_proxy"]
-    assert_same_rows(inferred.select(columns), file_steps.released_networks(spark, sample).select(columns))
+    declared = file_steps.released_networks(spark, sample)
+    assert_same_rows(inferred.select(columns), declared.select(columns))
 
 
 def test_purchases_come_back_from_their_lines_or_are_set_aside(spark, tmp_path):

@@ -70,7 +70,8 @@ def test_known_blocks(spark, function):
         "203.0.113.9/32": (0, 0),
         "0.0.0.0/0": (1, -2),
     }
-    cases |= dict.fromkeys([None, "", "1.0.0.0", "1.0.0.0/33", "1.0.0.0/08", "1.0.0/32"], (None, None))
+    malformed = [None, "", "1.0.0.0", "1.0.0.0/33", "1.0.0.0/08", "1.0.0/32"]
+    cases |= dict.fromkeys(malformed, (None, None))
     bounds = function("subnet_range_start"), function("subnet_range_end")
     assert evaluate(spark, cases, *bounds) == list(cases.values())
 
@@ -98,7 +99,13 @@ def test_strict_conversion_fails_only_on_malformed_text(spark):
 
 @pytest.mark.parametrize(
     ("block", "hosts"),
-    [("10.0.0.0/30", [1, 2]), ("10.0.0.3/30", [1, 2]), ("10.0.0.0/31", []), ("10.0.0.1/32", []), ("junk", [])],
+    [
+        ("10.0.0.0/30", [1, 2]),
+        ("10.0.0.3/30", [1, 2]),
+        ("10.0.0.0/31", []),
+        ("10.0.0.1/32", []),
+        ("junk", []),
+    ],
 )
 def test_only_hosts_are_in_a_subnet(spark, block, hosts):
     addresses = [f"10.0.0.{n}" for n in range(5)] + [None, "junk"]

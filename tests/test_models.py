@@ -41,7 +41,8 @@ def test_forecast_beats_repeating_last_week(spark, sample):
 def test_forecast_ignores_the_days_that_it_predicts(spark, sample):
     purchases, first_day = read_table(spark, sample, "purchases"), date(2019, 4, 1)
     past = purchases.where(f"date(purchase_date) < '{first_day}'")
-    assert_same_rows(*(demand.forecast_categories(p, first_day).drop("actual") for p in (purchases, past)))
+    seeing, blind = (demand.forecast_categories(rows, first_day) for rows in (purchases, past))
+    assert_same_rows(seeing.drop("actual"), blind.drop("actual"))
 
 
 def test_segments_explain_the_mixes(spark, sample):
@@ -97,7 +98,8 @@ def test_a_name_of_unknown_words_gets_the_largest_category(spark):
     asked = spark.createDataFrame([("old lamp: refill",), ("?",)], [PRODUCT])
     expected = [("old lamp: refill", "Lighting"), ("?", "Pottery")]
     assert_same_rows(categories.classify(training, asked), expected)
-    assert_same_rows(categories.classify(training.limit(0), asked), [(n, None) for n, _ in expected])
+    untrained = categories.classify(training.limit(0), asked)
+    assert_same_rows(untrained, [(name, None) for name, _ in expected])
 
 
 def test_held_out_proxies_outscore_other_addresses(spark, sample):
@@ -109,8 +111,8 @@ def test_planted_oddities_rank_first_for_their_reason(spark):
 
     def ordinary(address):
         time = datetime(2019, 4, 1) + timedelta(days=draw.randrange(28), hours=draw.uniform(9, 21))
-        habits = {"purchase_date": time, "price": draw.uniform(0, 100), CATEGORY: draw.choice("abc")}
-        return {"ip_address": address} | habits
+        bought = {"price": draw.uniform(0, 100), CATEGORY: draw.choice("abc")}
+        return {"ip_address": address, "purchase_date": time} | bought
 
     oddities = {
         "pace": lambda n: {"purchase_date": datetime(2019, 4, 1, 9 + n % 4 * 3)},

@@ -44,4 +44,5 @@ def test_purchases_are_combined_before_their_first_shuffle(plan, name):
 
 
 def test_filters_reach_the_parquet_scan(plan):
-    assert "PushedFilters: [IsNotNull(price), GreaterThanOrEqual(price,0.0)" in plan("regularly_priced")
+    steps = plan("regularly_priced")
+    assert "PushedFilters: [IsNotNull(price), GreaterThanOrEqual(price,0.0)" in steps

@@ -49,7 +49,8 @@ def test_rows_written_twice_by_a_retried_task_arrive_once(spark, database, monke
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, database):
-    database._execute('CREATE TABLE report ("name" VARCHAR(9), "n" INTEGER NOT NULL)')
+    with database.transaction() as run:
+        run('CREATE TABLE report ("name" VARCHAR(9), "n" INTEGER NOT NULL)')
     database.replace("report", spark.createDataFrame(ROWS[:1], SCHEMA))
     with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):
         database.replace("report", spark.createDataFrame(ROWS[1:], SCHEMA))
@@ -57,10 +58,10 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, database):
 
 
 def test_export_stops_at_a_value_that_does_not_fit(spark, database, warehouse):
-    too_large = spark.createDataFrame([("a", 2**40)])
+    too_large = warehouse.store("r", spark.createDataFrame([("a", 2**40)]), [], COMMA_SEPARATED)
     database.create("target", SCHEMA)
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        publish.export_text(warehouse.store("r", too_large, [], COMMA_SEPARATED), database, "target")
+        publish.export_text(too_large, database, "target")
     assert database.read("target").isEmpty()
 
 
@@ -79,7 +80,7 @@ def test_each_export_adds_to_the_typed_tables(spark, awkward_archive, database,
         assert database.read(target).count() == 2 * table.read().count() > 0
 
 
-def test_the_batch_job_runs_from_settings_and_can_be_repeated(spark, awkward_archive, warehouse, setting):
+def test_the_batch_job_runs_from_settings_repeatably(spark, awkward_archive, warehouse, setting):
     root = restore.keyed_days(warehouse, awkward_archive)
     networks_file, countries_file = restore.both_releases(warehouse, awkward_archive)
     setting(publish.EVENTS_DIR, days_glob(root, date(2019, 3, 30), date(2019, 4, 4)))
@@ -101,6 +102,7 @@ def test_the_batch_job_runs_from_settings_and_can_be_repeated(spark, awkward_arc
 
 
 def test_the_spending_job_prints_its_product_report(spark, awkward_archive, warehouse, capsys):
-    _, products = publish.print_spending_reports(spark, restore.keyed_days(warehouse, awkward_archive))
+    root = restore.keyed_days(warehouse, awkward_archive)
+    _, products = publish.print_spending_reports(spark, root)
     printed = capsys.readouterr().out.splitlines()
     assert printed and sorted(printed) == sorted(map(str, products.collect()))

@@ -37,7 +37,8 @@ BLOCKS = {
 }
 # The n-th address pays 2^n, so a wrong total shows which purchase went astray.
 ADDRESSES = ["1.0.0.0", "1.0.0.1", "1.0.0.254", "1.0.0.255", "1.0.1.7", "10.200.3.4", "128.0.0.1"]
-ADDRESSES += ["192.168.1.1", "198.51.100.9", "203.0.113.5", "203.0.113.130", "203.0.113.254", "0.0.0.0"]
+ADDRESSES += ["192.168.1.1", "198.51.100.9", "203.0.113.5", "203.0.113.130", "203.0.113.254"]
+ADDRESSES += ["0.0.0.0"]
 NOON = datetime(2019, 4, 4, 12)
 
 
@@ -73,7 +74,8 @@ def report_rows(by_country):
 def test_the_three_meanings_of_third_place(sold):
     tied = {"racket", "skate"}
     assert names(sales.products_at_dense_rank(sold)) == {"atlas", "organ", *tied}
-    assert names(sales.products_at_dense_rank(sold, counts_as_text=False)) == {"novel", "organ", *tied}
+    in_numeric_order = sales.products_at_dense_rank(sold, counts_as_text=False)
+    assert names(in_numeric_order) == {"novel", "organ", *tied}
     assert names(sales.products_by_count(sold, first=3)) == {"novel", *tied}
     assert names(sales.products_by_spending(sold, first=3)) == {"novel", *tied}
 
@@ -122,7 +124,8 @@ def test_the_widest_block_catches_all_but_its_own_ends(spark):
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     times = [NOON + timedelta(minutes=m) for m in (0, 0, 30, 60)] + [NOON + timedelta(seconds=5401)]
     found = buyers.sessions(purchases_frame(spark, [{"purchase_date": time} for time in times]))
-    assert_same_rows(found.drop("ip_address"), [(NOON, times[3], 4, 4.0), (times[4], times[4], 1, 1.0)])
+    expected = [(NOON, times[3], 4, 4.0), (times[4], times[4], 1, 1.0)]
+    assert_same_rows(found.drop("ip_address"), expected)
 
 
 def test_a_burst_is_found_across_the_border_between_two_stretches(spark):
@@ -133,7 +136,8 @@ def test_a_burst_is_found_across_the_border_between_two_stretches(spark):
         for address, start in starts.items()
         for n in range(11)
     ]
-    expected = [(address, 10, start + timedelta(seconds=54), 11) for address, start in starts.items()]
+    tenth = timedelta(seconds=54)
+    expected = [(address, 10, start + tenth, 11) for address, start in starts.items()]
     assert_same_rows(buyers.bursts(purchases_frame(spark, rows)), expected)
 
 
@@ -152,7 +156,12 @@ def test_pairs_are_exact_when_most_addresses_are_invalid(spark):
 
 
 def test_files_are_copies_by_the_order_of_their_lines_not_their_numbers(spark):
-    files = {1: ("aab", [1, 2, 3]), 2: ("aab", [7, 5000, 90000]), 3: ("aba", [1, 2, 3]), 4: ("b", [3])}
+    files = {
+        1: ("aab", [1, 2, 3]),
+        2: ("aab", [7, 5000, 90000]),
+        3: ("aba", [1, 2, 3]),
+        4: ("b", [3]),
+    }
     rows = [
         (file_id, date(2019, 4, 4), number, line)
         for file_id, (lines, numbers) in files.items()

@@ -11,7 +11,9 @@ def session(master, settings):
     """A stand-in with just the parts of a session that the choice of folder depends on."""
     chosen = []
     context = SimpleNamespace(
-        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+        master=master,
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: next(iter(chosen), None),
     )
     return SimpleNamespace(conf=settings, sparkContext=context)
 

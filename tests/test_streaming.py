@@ -1,4 +1,4 @@
-"""The streams in many small batches, with a crash and a later restart, against the batch results."""
+"""The streams in small batches, with a crash and a restart, against their specifications."""
 
 import shutil
 
@@ -58,7 +58,7 @@ def run(spark, awkward_archive, warehouse):
 
 
 @pytest.mark.parametrize("table", JOBS)
-def test_a_crash_after_publishing_a_batch_changes_nothing(awkward_archive, deliver, run, stop_once, table):
+def test_a_crash_after_a_publish_changes_nothing(awkward_archive, deliver, run, stop_once, table):
     stop_once(StoredTable, "_record", after_call=2)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         run(table, deliver(0, 1))

@@ -44,4 +44,5 @@ def test_the_load_test_is_as_large_as_the_history_and_clean(spark, awkward_archi
     named = read_table(spark, awkward_archive, "purchases").where("product_name <> ''")
     days = quality.profile_days(file_steps.load_test_purchases(spark, awkward_archive)).collect()
     assert sum(day.purchases for day in days) == named.count()
-    assert not any(d.no_product or d.bad_price or d.no_date or d.misfiled or d.bad_address for d in days)
+    faults = ("no_product", "bad_price", "no_date", "misfiled", "bad_address")
+    assert not any(day[fault] for day in days for fault in faults)

@@ -56,7 +56,8 @@ def test_a_file_is_loaded_into_the_named_day_once(table, tmp_path):
 
 def test_new_files_are_appended_once_across_a_stop(table, warehouse, tmp_path, stop_once):
     def run():
-        load.append_new_files(load.purchases_table(warehouse), str(tmp_path), warehouse.checkpoint("a"))
+        reopened = load.purchases_table(warehouse)
+        load.append_new_files(reopened, str(tmp_path), warehouse.checkpoint("append"))
 
     land(tmp_path, 5, "banjo")
     stop_once(Files, "create_text")
@@ -109,9 +110,11 @@ def test_repair_survives_a_stop_and_leaves_other_days_alone(spark, table, wareho
     table = load.purchases_table(warehouse)
     repaired = table.folders()
     maintain.repair_misfiled(table)
-    assert_same_rows(names_by_day(table), [("atlas", 4), ("strayed", 4), ("undated", 6), ("early", 1)])
+    expected = [("atlas", 4), ("strayed", 4), ("undated", 6), ("early", 1)]
+    assert_same_rows(names_by_day(table), expected)
     assert table.folders() == repaired
-    assert [name for name in before if repaired.get(name) == before[name]] == ["year=2019/month=4/day=6"]
+    untouched = [name for name in before if repaired.get(name) == before[name]]
+    assert untouched == ["year=2019/month=4/day=6"]
 
 
 def test_a_batch_of_late_lines_is_counted_once(spark, warehouse, stop_once):

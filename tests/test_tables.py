@@ -62,7 +62,9 @@ def test_only_an_objects_own_leftovers_are_removed(table, open_table, frame):
     assert_same_rows(open_table().read(), MORE[:1])
 
 
-@pytest.mark.parametrize("step", [(StoredTable, "_write"), (Files, "create_text"), (Files, "move", 2)])
+@pytest.mark.parametrize(
+    "step", [(StoredTable, "_write"), (Files, "create_text"), (Files, "move", 2)]
+)
 def test_a_stopped_append_is_completed_exactly_once(table, open_table, frame, stop_once, step):
     stop_once(*step)
     with pytest.raises(InterruptedError):
@@ -98,14 +100,16 @@ def test_someone_elses_table_is_not_taken_over(warehouse, open_table, frame):
 
 
 def test_folder_names_may_hold_spaces_and_quotes(spark, tmp_path, frame):
-    table = Warehouse(spark, "quoted", str(tmp_path / "it's here")).store("items", frame(FIRST), ["day"])
+    warehouse = Warehouse(spark, "quoted", str(tmp_path / "it's here"))
+    table = warehouse.store("items", frame(FIRST), ["day"])
     table.append(frame(MORE))
     assert_same_rows(table.read(), FIRST + MORE)
 
 
 def test_any_text_survives_a_comma_separated_table(warehouse, frame):
     rows = [(text, None, None) for text in [*ODD_TEXTS, '"', '""', "\\", "\r\n", "#"]]
-    assert_same_rows(warehouse.store("texts", frame(rows), file_format=COMMA_SEPARATED).read(), rows)
+    table = warehouse.store("texts", frame(rows), file_format=COMMA_SEPARATED)
+    assert_same_rows(table.read(), rows)
 
 
 def test_comma_separated_files_have_no_header(warehouse, frame):

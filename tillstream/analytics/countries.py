@@ -34,7 +34,9 @@ def all_match_totals(purchases: DataFrame, networks: DataFrame, countries: DataF
     return _spread_over_matches(totals(nested, *NESTING), weights)
 
 
-def top_countries(by_country: DataFrame, limit: int = 10, name: str = "total_spending") -> DataFrame:
+def top_countries(
+    by_country: DataFrame, limit: int = 10, name: str = "total_spending"
+) -> DataFrame:
     """The countries with the highest spending, from totals for each country."""
     return top_k(by_country, "cents", "country", limit).select("country", spent(name))
 
@@ -51,8 +53,9 @@ def compare_rules(purchases: DataFrame, networks: DataFrame, countries: DataFram
     zones = checkpoint(totals(nested.withColumn("host_bits", host_bits), *zone))
 
     named = each_block(zones).join(geolocation.named_blocks(networks, countries), list(BLOCK))
+    prefix_if_host = F.when(F.getbit("host_bits", "prefix") == 1, F.col("prefix"))
     narrowest = named.groupBy(*zone, "cents").agg(
-        F.max_by("country", F.when(F.getbit("host_bits", "prefix") == 1, F.col("prefix"))).alias("host"),
+        F.max_by("country", prefix_if_host).alias("host"),
         F.max_by("country", "prefix").alias("host_or_end"),
     )
     every_match = _spread_over_matches(zones.withColumn("prefix_bits", F.col("host_bits")), weights)
@@ -104,7 +107,7 @@ def spending_with_fallback(
 
 
 def continent_rollup(by_country: DataFrame, countries: DataFrame) -> DataFrame:
-    """Country totals with their sums for each continent and the world, and the EU's part of each."""
+    """Country totals with sums for each continent and the world, and the EU's part of each."""
     facts = countries.groupBy(F.col("country_name").alias("country")).agg(
         F.coalesce(F.max("continent_name"), F.lit("")).alias("continent"),
         F.bool_or(F.col("is_in_european_union") == 1).alias("in_union"),

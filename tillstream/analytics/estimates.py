@@ -47,7 +47,7 @@ def rolling_buyers(daily_sketches: DataFrame, days: int = 7) -> DataFrame:
 
 
 def daily_price_quantiles(purchases: DataFrame) -> DataFrame:
-    """The estimated median and tail prices of each day and category. Each is a price that occurs."""
+    """Estimated median and tail prices of each day and category. Each is a price that occurs."""
     percents = (50, 90, 99)
     estimates = F.percentile_approx("price", [q / 100 for q in percents], _QUANTILE_ACCURACY)
     return (

@@ -39,7 +39,8 @@ def country_names(countries: DataFrame) -> DataFrame:
 
 def name_counts(countries: DataFrame) -> DataFrame:
     """Every known ``geoname_id`` with the number of its non-empty ``names``."""
-    return countries.groupBy("geoname_id").agg(F.count_if(F.col("country_name") != "").alias("names"))
+    names = F.count_if(F.col("country_name") != "")
+    return countries.groupBy("geoname_id").agg(names.alias("names"))
 
 
 def with_location(networks: DataFrame, countries: DataFrame) -> DataFrame:
@@ -53,7 +54,9 @@ def named_blocks(networks: DataFrame, countries: DataFrame) -> DataFrame:
     return named.groupBy(*BLOCK).agg(F.min("country").alias("country"))
 
 
-def country_index(networks: DataFrame, countries: DataFrame, with_ends: bool = False) -> AddressIndex:
+def country_index(
+    networks: DataFrame, countries: DataFrame, with_ends: bool = False
+) -> AddressIndex:
     """The index from addresses to their one ``country``."""
     return AddressIndex(named_blocks(networks, countries), ["country"], with_ends=with_ends)
 

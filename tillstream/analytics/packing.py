@@ -1,4 +1,4 @@
-"""Product counts packed as ``name:count,name:count``, for consumers that want a text per category."""
+"""Product counts packed as ``name:count,name:count``, for readers that want a text per category."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -11,7 +11,9 @@ from tillstream.operators.lookup import Lookup
 from tillstream.operators.running import running_totals
 
 
-def category_quantiles(purchases: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)) -> DataFrame:
+def category_quantiles(
+    purchases: DataFrame, percents: Sequence[int] = (25, 50, 75, 99)
+) -> DataFrame:
     """Each category's extreme prices and its nearest-rank quantiles, over all finite prices."""
     price = F.col("price")
     counts = purchases.where(money.is_finite(price)).groupBy(CATEGORY, price).count()

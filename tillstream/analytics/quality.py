@@ -91,15 +91,16 @@ def category_conflicts(purchases: DataFrame) -> DataFrame:
 
 def lateness(event_lines: DataFrame) -> DataFrame:
     """How many of each day's lines arrive how many days late, and what share is in by then."""
-    event_day = F.to_date("event_time")
     counts = (
         with_event_time(event_lines)
         .where(F.col("event_time").isNotNull())
-        .groupBy(event_day.alias("event_day"), F.datediff("received_at", event_day).alias("days_late"))
+        .withColumn("event_day", F.to_date("event_time"))
+        .groupBy("event_day", F.datediff("received_at", "event_day").alias("days_late"))
         .agg(F.count("*").alias("line_count"))
     )
     day, lines = Window.partitionBy("event_day"), F.sum("line_count")
-    return counts.withColumn("share_arrived", lines.over(day.orderBy("days_late")) / lines.over(day))
+    arrived = lines.over(day.orderBy("days_late"))
+    return counts.withColumn("share_arrived", arrived / lines.over(day))
 
 
 def repeated_files(landed_lines: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def heavy(purchases: DataFrame, one_in: int = 200) -> DataFrame:
         .groupBy("prefix", ipv4.first_address(address, F.col("prefix")).alias("block_start"))
         .agg(F.sum("count").alias("count"))
         .where(is_heavy)
-        .select(F.struct("prefix", "block_start", "count", F.col("count").alias("own")).alias("block"))
+        .withColumn("own", F.col("count"))
+        .select(F.struct("prefix", "block_start", "count", "own").alias("block"))
     )
     narrowest_first = candidates.agg(
         F.sort_array(F.collect_list("block"), asc=False).alias("blocks"),

@@ -50,7 +50,8 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the new files in yyyy/MM/dd folders to the purchases table."""
     warehouse = _warehouse(spark, args)
-    load.append_new_files(load.purchases_table(warehouse), args.root, warehouse.checkpoint("append"))
+    table = load.purchases_table(warehouse)
+    load.append_new_files(table, args.root, warehouse.checkpoint("append"))
 
 
 def run_geodata(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,8 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
     release.add_argument("--countries", required=True, help="the release's file of locations")
 
     def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.removeprefix("run_")
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.removeprefix("run_"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 

@@ -27,6 +27,11 @@ class Files:
         matches = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def count_and_size(self, folder: str) -> tuple[int, int]:
+        """The number of files under a folder, and their bytes."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.analytics import quality
+from tillstream.concurrency import side_by_side
 from tillstream.files import Files
 from tillstream.functions import times, wire
 from tillstream.operators import parsing
@@ -38,7 +39,7 @@ def load_days(table: StoredTable, root: str) -> None:
 
 def load_into_day(table: StoredTable, path: str, day: date) -> None:
     """Append the files at ``path`` to one day, whatever their dates. A path is loaded only once."""
-    purchases = parsing.parse_purchases(table.spark.read.text(path).select(F.col("value").alias("line")))
+    purchases = parsing.parse_purchases(table.spark.read.schema("line STRING").text(path))
     table.append(purchases.withColumns(times.day_columns(F.lit(day))), Batch(path, 0))
 
 
@@ -61,7 +62,8 @@ def merge_missing(
 
     delivered = checkpoint(quality.deduplicate(parsing.dated_purchases(day_lines)))
     digest = F.xxhash64(*PURCHASE_COLUMNS).alias("digest")
-    similar = Lookup(delivered.select(digest)).join(table.read().select("*", digest), ["digest"], "semi")
+    digests = Lookup(delivered.select(digest))
+    similar = digests.join(table.read().select("*", digest), ["digest"], "semi")
     present = similar.select(F.struct(*PURCHASE_COLUMNS).alias("stored")).distinct()
     table.append(delivered.join(present, F.struct(*PURCHASE_COLUMNS) == F.col("stored"), "anti"))
 
@@ -73,16 +75,19 @@ def load_valid_lines(lines: DataFrame, warehouse: Warehouse, delivery: Batch) ->
     """
     checked = parsing.with_parsed(lines, "verdict", wire.verdict(wire.split_fields(F.col("line"))))
     is_valid = F.col("verdict") == "ok"
-    valid = parsing.with_purchase(checked.where(is_valid)).drop("line", "verdict")
-    outputs = (
-        ("valid_purchases", valid.withColumns(times.day_columns(F.col("purchase_date"))), DAY_COLUMNS),
-        ("quarantined_lines", checked.where(~is_valid), ()),
+    valid = (
+        parsing.with_purchase(checked.where(is_valid))
+        .withColumns(times.day_columns(F.col("purchase_date")))
+        .drop("line", "verdict")
     )
-    tables = []
-    for name, rows, partition_by in outputs:
-        tables.append(warehouse.table(name, rows.schema, partition_by))
-        tables[-1].append(rows, delivery)
-    return tables
+    table = warehouse.table("valid_purchases", valid.schema, DAY_COLUMNS)
+    quarantine = warehouse.table("quarantined_lines", checked.schema)
+    side_by_side(
+        warehouse.spark,
+        lambda: table.append(valid, delivery),
+        lambda: quarantine.append(checked.where(~is_valid), delivery),
+    )
+    return [table, quarantine]
 
 
 def register_landed(warehouse: Warehouse, root: str) -> DataFrame:
@@ -102,6 +107,8 @@ def register_landed(warehouse: Warehouse, root: str) -> DataFrame:
     return spark.table(view)
 
 
-def replace_from_release(warehouse: Warehouse, name: str, path: str, schema: StructType) -> DataFrame:
+def replace_from_release(
+    warehouse: Warehouse, name: str, path: str, schema: StructType
+) -> DataFrame:
     """Overwrite a geolocation table with a release, and return the table."""
     return warehouse.store(name, release.read_release(warehouse.spark, path, schema)).read()

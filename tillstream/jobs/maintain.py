@@ -1,20 +1,23 @@
 """Keep stored tables right and tidy. Each job rewrites only the partitions that it must."""
 
+import math
 from collections.abc import Iterator
 from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics import blocks, quality, sales, trends
+from tillstream.files import Files
 from tillstream.functions import times
 from tillstream.operators.parsing import dated_purchases
 from tillstream.scratch import checkpoint
 from tillstream.sinks.layout import balanced
 from tillstream.sinks.tables import Batch, StoredTable, Warehouse
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 _TOTALS_KEY = ("year", "month", "purchase_day", sales.CATEGORY)
 
@@ -34,28 +37,31 @@ def repair_misfiled(table: StoredTable) -> None:
         table.replace_partitions(rows.where(~moves).union(moved), touched, rebalance=False)
 
 
-def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition that has more files than its size calls for.
 
     A partition gets one task, and so one file, for every ``target_bytes``: a hot day is written by
-    many tasks and a quiet one by a single task. Returns each partition's ``files`` and ``bytes``
-    as they were before.
+    many tasks and a quiet one by a single task. Sizes come from the listing, so the partitions that
+    are in good shape are never read.
     """
-    keys = table.partition_by
-    files = table.read().select(*keys, "_metadata.file_name", "_metadata.file_size").distinct()
-    before = checkpoint(files.groupBy(keys).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes")))
-    wanted = F.ceil(F.col("bytes") / target_bytes)
-    plan = before.where(wanted < F.col("files")).select(
-        *keys, wanted.alias("_tasks"), F.sum(wanted).over(Window.orderBy(*keys)).alias("_last_task")
+    plan, all_tasks = [], 0
+    for name, folder in table.folders().items():
+        files, size = Files(table.spark, folder).count_and_size(folder)
+        tasks = math.ceil(size / target_bytes)
+        if 0 < tasks < files:
+            plan.append({"_partition": name, "_first_task": all_tasks, "_tasks": tasks})
+            all_tasks += tasks
+    if not plan:
+        return
+    # The plan has one short row for each partition of the table.
+    planned = F.broadcast(table.spark.createDataFrame(pa.Table.from_pylist(plan)))
+    rows = (
+        table.read([entry["_partition"] for entry in plan])
+        .withColumn("_split", F.xxhash64("_metadata.file_name", "_metadata.file_block_start"))
+        .join(planned, table.partition_name() == F.col("_partition"))
     )
-    last_tasks = dict(plan.select(table.partition_name(), "_last_task").collect())
-    if last_tasks:
-        split = F.xxhash64("_metadata.file_name", "_metadata.file_block_start")
-        # The plan has one short row for each partition of the table.
-        rows = table.read(last_tasks).withColumn("_split", split).join(F.broadcast(plan), keys)
-        task = (F.col("_last_task") - F.pmod("_split", "_tasks")).cast("int")
-        table.replace_partitions(rows.repartitionById(max(last_tasks.values()), task), rebalance=False)
-    return before
+    task = (F.col("_first_task") + F.pmod("_split", "_tasks")).cast("int")
+    table.replace_partitions(rows.repartitionById(all_tasks, task), rebalance=False)
 
 
 def start_daily_totals(warehouse: Warehouse, purchases: DataFrame) -> StoredTable:
@@ -88,7 +94,9 @@ def in_order_of_arrival(event_lines: DataFrame, batches: int) -> Iterator[DataFr
             yield event_lines.where((arrival >= start) & (arrival < end))
 
 
-def apply_release(table: StoredTable, release: DataFrame, warehouse: Warehouse, number: int) -> DataFrame:
+def apply_release(
+    table: StoredTable, release: DataFrame, warehouse: Warehouse, number: int
+) -> DataFrame:
     """Insert, update and delete blocks until ``table`` equals a release, and return the changes.
 
     The changes are first recorded under the release's ``number`` in ``network_changes`` and then

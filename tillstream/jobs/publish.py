@@ -1,6 +1,5 @@
 """The jobs that hand reports to their readers: as database tables, text tables or printed rows."""
 
-from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +91,8 @@ def publish_reports(
         sales.products_by_count(sales.roll_up(totals, CATEGORY, PRODUCT), first=3),
         top_countries(sales.roll_up(totals.where(F.col("country").isNotNull()), "country")),
     )
-    side_by_side(spark, *(partial(database.replace, *pair) for pair in zip(PUBLISHED_TABLES, reports)))
+    for table, report in zip(PUBLISHED_TABLES, reports):
+        database.replace(table, report)
 
 
 def print_spending_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -100,7 +100,8 @@ def print_spending_reports(spark: SparkSession, root: str) -> tuple[DataFrame, D
 
     Prints the product report and returns both.
     """
-    totals = checkpoint(sales.totals(parse_purchases(read_keyed_days(spark, root)), CATEGORY, PRODUCT))
+    purchases = parse_purchases(read_keyed_days(spark, root))
+    totals = checkpoint(sales.totals(purchases, CATEGORY, PRODUCT))
     products = sales.products_by_spending(totals, first=3)
     for row in products.toLocalIterator():
         print(row)

@@ -54,12 +54,11 @@ def shares(counts: Column, prior: np.ndarray | None = None) -> Column:
     """A histogram as shares of its total, after adding the pseudo-counts ``prior``."""
     if prior is not None:
         counts = F.zip_with(counts, numbers(prior), lambda count, extra: count + extra)
-    return F.aggregate(
-        counts,
-        F.lit(0.0),
-        lambda so_far, count: so_far + count,
-        lambda whole: F.transform(counts, lambda count: F.when(whole > 0, count / whole).otherwise(0)),
-    )
+
+    def divide(whole: Column) -> Column:
+        return F.transform(counts, lambda count: F.when(whole > 0, count / whole).otherwise(0))
+
+    return F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count, divide)
 
 
 def address_behaviour(purchases: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def score_proxies(purchases: DataFrame, networks: DataFrame) -> DataFrame:
             array_to_vector(features).alias("features"),
         )
     )
-    training = addresses.where(~F.col("held_out")).withColumn("label", F.col("is_proxy").cast("double"))
+    label = F.col("is_proxy").cast("double")
+    training = addresses.where(~F.col("held_out")).withColumn("label", label)
     proxy_share = training.agg(F.avg("label")).first()[0] or 0.0
     if proxy_share in (0, 1):
         return addresses.withColumn("score", F.lit(proxy_share)).drop("features")
@@ -68,7 +69,8 @@ def score_unusual(purchases: DataFrame) -> DataFrame:
         name: F.greatest((F.col(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(measures, spreads)
     }
-    largest = F.greatest(*(F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in excess.items()))
+    labelled = (F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in excess.items())
+    largest = F.greatest(*labelled)
     # Rounding keeps the order from depending on how the means happened to be summed.
     scored = measured.select(
         ADDRESS,
@@ -82,7 +84,7 @@ def score_unusual(purchases: DataFrame) -> DataFrame:
 
 
 def _divergence(counts: Column, typical: np.ndarray) -> Column:
-    """Kullback-Leibler divergence from ``typical``, smoothed so that a few purchases prove little."""
-    own = shares(counts, typical * _TYPICAL_PURCHASES)
-    terms = F.zip_with(own, numbers(typical), lambda p, q: F.when(q > 0, p * F.log(p / q)).otherwise(0))
+    """Kullback-Leibler divergence from ``typical``, smoothed so that few purchases prove little."""
+    own, usual = shares(counts, typical * _TYPICAL_PURCHASES), numbers(typical)
+    terms = F.zip_with(own, usual, lambda p, q: F.when(q > 0, p * F.log(p / q)).otherwise(0))
     return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

@@ -91,7 +91,7 @@ def host_prefix_bits(address: Column) -> Column:
 
 
 def each_block(rows: DataFrame) -> DataFrame:
-    """One row for each block that the ``NESTING`` columns name, as ``block_start`` and ``prefix``."""
+    """One row for each block that the ``NESTING`` columns name, with its ``BLOCK`` columns."""
     return (
         rows.where(F.col("prefix_bits").isNotNull())
         .withColumn("prefix", F.explode(ipv4.prefix_lengths()))

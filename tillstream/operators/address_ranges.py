@@ -68,12 +68,10 @@ def flatten_blocks(
     )
 
     step = F.col("step")
-    order = ("point", step, step * F.col("prefix"))
+    order, so_far = ("point", step, step * F.col("prefix")), (Window.unboundedPreceding, 0)
     walk = Window.partitionBy("cell").orderBy(*order)
-    walked = walk.rowsBetween(Window.unboundedPreceding, 0)
-    at_depth = (
-        Window.partitionBy("cell", "depth").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    walked = walk.rowsBetween(*so_far)
+    at_depth = Window.partitionBy("cell", "depth").orderBy(*order).rowsBetween(*so_far)
     return (
         edges.withColumns(
             {
@@ -131,7 +129,8 @@ def covering_blocks(ranges: DataFrame) -> DataFrame:
 
 def _clip_to_cells(ranges: DataFrame) -> DataFrame:
     start, end, cell = F.col("range_start"), F.col("range_end"), F.col("cell")
-    return ranges.withColumn("cell", F.explode(F.sequence(cell_of(start), cell_of(end)))).withColumns(
+    in_cells = ranges.withColumn("cell", F.explode(F.sequence(cell_of(start), cell_of(end))))
+    return in_cells.withColumns(
         {
             "range_start": F.greatest(start, F.shiftleft(cell, CELL_BITS)),
             "range_end": F.least(end, F.shiftleft(cell + 1, CELL_BITS) - 1),

@@ -70,5 +70,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
-    return degrees.where("is_high = 1 AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.sum("is_high").alias("lower"))
+    return nodes.where((F.col("lower") > 0) & (F.col("degree") > 1)).isEmpty()

@@ -26,12 +26,15 @@ def frequent_pairs(sets: DataFrame, at_least: int) -> DataFrame:
     ``sets`` has one column: a sorted array of distinct BIGINT items.
     """
 
-    def add_vectors(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_vectors(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         partners, shared = np.empty(0, np.int64), np.empty(0)
         for batch in batches:
-            more_partners, more = (batch[name].flatten().to_numpy() for name in ("partners", "shared"))
-            partners, slots = np.unique(np.append(partners, more_partners), return_inverse=True)
-            shared = np.bincount(slots, np.append(shared, more))
+            partners = np.append(partners, batch["partners"].flatten().to_numpy())
+            shared = np.append(shared, batch["shared"].flatten().to_numpy())
+            partners, slots = np.unique(partners, return_inverse=True)
+            shared = np.bincount(slots, shared)
         keep = shared >= at_least
         yield pa.record_batch(
             {
@@ -41,8 +44,11 @@ def frequent_pairs(sets: DataFrame, at_least: int) -> DataFrame:
             }
         )
 
-    vectors = sets.mapInArrow(_multiply, "item BIGINT, partners ARRAY<BIGINT>, shared ARRAY<BIGINT>")
-    return vectors.groupBy("item").applyInArrow(add_vectors, "item BIGINT, partner BIGINT, shared BIGINT")
+    return (
+        sets.mapInArrow(_multiply, "item BIGINT, partners ARRAY<BIGINT>, shared ARRAY<BIGINT>")
+        .groupBy("item")
+        .applyInArrow(add_vectors, "item BIGINT, partner BIGINT, shared BIGINT")
+    )
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,8 @@ FROM (
            count(DISTINCT product_name) AS products
     FROM purchases WHERE {terms.VALID_ADDRESS} GROUP BY ip_address)
 LEFT JOIN (
-    SELECT ip_address, first(product_category ORDER BY n DESC, product_category) AS favourite_category
+    SELECT ip_address,
+           first(product_category ORDER BY n DESC, product_category) AS favourite_category
     FROM (SELECT ip_address, product_category, count(*) AS n FROM purchases GROUP BY ALL)
     WHERE product_category IS NOT NULL GROUP BY ip_address) USING (ip_address)"""
 

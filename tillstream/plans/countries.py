@@ -44,7 +44,8 @@ COMPARE_COUNTRY_REPORTS_SQL = f"""
 FROM (SELECT country, {terms.SPENDING} AS spending_one_country FROM {terms.LOCATED} GROUP BY ALL)
 FULL JOIN (
     SELECT country, {terms.SPENDING} AS spending_whole_blocks
-    FROM {terms.with_country(with_ends=True)} WHERE country IS NOT NULL GROUP BY ALL) USING (country)
+    FROM {terms.with_country(with_ends=True)}
+    WHERE country IS NOT NULL GROUP BY ALL) USING (country)
 FULL JOIN (
     SELECT coalesce(country_name, '') AS country, {terms.SPENDING} AS spending_all_matches
     FROM {terms.all_matches()} GROUP BY ALL) USING (country)"""
@@ -193,7 +194,7 @@ WITH reasons AS (
                 WHEN count(*) FILTER ({terms.holds()} AND country_name <> '') = 0
                     THEN 'unnamed_location'
                 ELSE 'located' END AS reason
-    FROM {terms.numbered(f"(SELECT DISTINCT ip_address FROM purchases WHERE {terms.VALID_ADDRESS})")}
+    FROM (SELECT DISTINCT ip_address, address FROM {terms.numbered()} WHERE address IS NOT NULL)
     LEFT JOIN {terms.blocks()} b ON {terms.holds(with_ends=True)}
     LEFT JOIN countries c ON b.geoname_id = c.geoname_id
     GROUP BY ip_address)
@@ -215,9 +216,10 @@ def geodata_release_impact(spark: SparkSession, archive: str) -> DataFrame:
     return countries.release_impact(read_table(spark, archive, "purchases"), old, new)
 
 
-_WITH_OLD_COUNTRY = f"(SELECT ip_address, price, country AS old_country FROM {terms.with_country()})"
+_WITH_OLD = f"(SELECT ip_address, price, country AS old_country FROM {terms.with_country()})"
 
 GEODATA_RELEASE_IMPACT_SQL = f"""
-SELECT old_country, country AS new_country, count(*) AS purchases, {terms.SPENDING} AS total_spending
-FROM {terms.with_country(_WITH_OLD_COUNTRY, terms.NEW_NETWORKS, terms.NEW_COUNTRIES)}
+SELECT old_country, country AS new_country, count(*) AS purchases,
+       {terms.SPENDING} AS total_spending
+FROM {terms.with_country(_WITH_OLD, terms.NEW_NETWORKS, terms.NEW_COUNTRIES)}
 WHERE old_country IS DISTINCT FROM country GROUP BY ALL"""

@@ -14,7 +14,7 @@ def approx_buyers_per_country(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def approx_rolling_week_buyers(spark: SparkSession, archive: str) -> DataFrame:
-    """Each category's distinct buyers over a sliding week, within 5%, from stored daily sketches."""
+    """Each category's distinct buyers over a sliding week, within 5%, from stored sketches."""
     sketches = estimates.daily_buyer_sketches(read_table(spark, archive, "purchases"))
     stored = Warehouse.scratch(spark).store("daily_buyer_sketches", sketches)
     return estimates.rolling_buyers(stored.read())

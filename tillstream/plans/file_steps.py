@@ -30,7 +30,9 @@ def landed_purchases(spark: SparkSession, archive: str) -> DataFrame:
 LANDED_PURCHASES_SQL = f"SELECT {terms.PURCHASE}, year, month, day FROM {terms.LANDED}"
 
 
-def landed_days(spark: SparkSession, archive: str, days: tuple[date, date] = REPORT_WEEK) -> DataFrame:
+def landed_days(
+    spark: SparkSession, archive: str, days: tuple[date, date] = REPORT_WEEK
+) -> DataFrame:
     """The purchases in the folders from the first to the last of ``days``; no others are opened."""
     chosen = landed.days_glob(restore.keyed_days(Warehouse.scratch(spark), archive), *days)
     return parse_purchases(landed.read_keyed_days(spark, chosen)).select(PURCHASES.names)

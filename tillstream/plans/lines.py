@@ -19,8 +19,9 @@ _RELEASE_FILES = ("network_lines", "country_lines")
 def extract_event_time(spark: SparkSession, archive: str) -> DataFrame:
     """Each raw line's event time as text, as epoch milliseconds and as a folder path."""
     lines = read_table(spark, archive, "event_lines")
+    found = lines.select("line_id", wire.event_time_text(F.col("line")).alias("time_text"))
     time = times.parse_date_time(F.col("time_text"))
-    return lines.select("line_id", wire.event_time_text(F.col("line")).alias("time_text")).withColumns(
+    return found.withColumns(
         {"event_millis": times.epoch_millis(time), "folder": times.day_folder(time)}
     )
 
@@ -99,7 +100,8 @@ INFER_GEODATA_SCHEMA_SQL = " UNION ALL ".join(
 
 def split_country_names(spark: SparkSession, archive: str) -> DataFrame:
     """The id-to-name lookup by plain comma splitting, and which names that cuts short."""
-    return blocks.names_by_plain_split(release.data_lines(read_table(spark, archive, "country_lines")))
+    lines = release.data_lines(read_table(spark, archive, "country_lines"))
+    return blocks.names_by_plain_split(lines)
 
 
 SPLIT_COUNTRY_NAMES_SQL = """

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.analytics import blocks, sales
+from tillstream.concurrency import side_by_side
 from tillstream.jobs import load, maintain
 from tillstream.plans import restore, terms
 from tillstream.schemas import DAY_COLUMNS
 from tillstream.scratch import checkpoint
 from tillstream.sinks import text
 from tillstream.sinks.tables import TEXT_LINES, Batch, Warehouse
-from tillstream.sources.archive import read_day_lines, read_table
+from tillstream.sources.archive import read_day_lines, read_table, read_tables
 from tillstream.sources.release import parse_archived
 
 
@@ -51,9 +52,13 @@ LOAD_COUNTRIES_TABLE_SQL = f"FROM {terms.NEW_COUNTRIES}"
 def append_landed_days(spark: SparkSession, archive: str) -> DataFrame:
     """Append each landed file to the purchases table once. Returns each day before and after."""
     warehouse = Warehouse.scratch(spark)
-    table = restore.purchases_table(warehouse, archive)
+    table, root = side_by_side(
+        spark,
+        lambda: restore.purchases_table(warehouse, archive),
+        lambda: restore.bare_days(warehouse, archive),
+    )
     before = checkpoint(table.read().groupBy(*DAY_COLUMNS).count())
-    load.append_new_files(table, restore.bare_days(warehouse, archive), warehouse.checkpoint("append"))
+    load.append_new_files(table, root, warehouse.checkpoint("append"))
 
     after = sales.totals(table.read(), *DAY_COLUMNS)
     rows_before = F.coalesce("count", F.lit(0))
@@ -109,8 +114,8 @@ FROM purchases"""
 
 def upsert_daily_totals(spark: SparkSession, archive: str, batches: int = 3) -> DataFrame:
     """Start daily category totals from the purchases, then add the feed batch by batch."""
-    table = maintain.start_daily_totals(Warehouse.scratch(spark), read_table(spark, archive, "purchases"))
-    feed = read_table(spark, archive, "event_lines")
+    purchases, feed = read_tables(spark, archive, "purchases", "event_lines")
+    table = maintain.start_daily_totals(Warehouse.scratch(spark), purchases)
     for number, lines in enumerate(maintain.in_order_of_arrival(feed, batches)):
         maintain.add_late_lines(table, lines, Batch("event_lines", number))
     return maintain.read_daily_totals(table)
@@ -129,24 +134,20 @@ def compact_day_folders(spark: SparkSession, archive: str) -> DataFrame:
     lines = read_table(spark, archive, "landed_lines")
     table = Warehouse.scratch(spark).table("day_lines", schemas.DAY_LINES, DAY_COLUMNS, TEXT_LINES)
     table.overwrite(text.in_original_files(lines), rebalance=False)
-    before = maintain.compact(table)
+    maintain.compact(table)
     table.remove_own_leftovers()
 
-    files = table.read().groupBy(*DAY_COLUMNS, "_metadata.file_name").agg(
-        F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("line_bytes")
-    )
-    after = files.groupBy(*DAY_COLUMNS).agg(
-        F.count("*").alias("files_after"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("line_bytes").alias("line_bytes"),
-    )
-    return before.join(after, list(DAY_COLUMNS)).select(
-        F.make_date(*DAY_COLUMNS).alias("folder_date"),
-        F.col("files").alias("files_before"),
-        "files_after",
-        "line_count",
-        "line_bytes",
+    before = lines.groupBy("folder_date").agg(F.count_distinct("file_id").alias("files_before"))
+    after = (
+        table.read()
+        .groupBy(F.make_date(*DAY_COLUMNS).alias("folder_date"))
+        .agg(
+            F.count_distinct("_metadata.file_name").alias("files_after"),
+            F.count("*").alias("line_count"),
+            F.sum(F.octet_length("line")).alias("line_bytes"),
+        )
     )
+    return before.join(after, "folder_date", "full")
 
 
 def merge_geodata_release(spark: SparkSession, archive: str) -> DataFrame:

@@ -16,7 +16,8 @@ def convert_ip(spark: SparkSession, archive: str, strict: bool = False) -> DataF
     return read_table(spark, archive, "purchases").select("ip_address", number.alias("ip_number"))
 
 
-CONVERT_IP_SQL = f"SELECT ip_address, {terms.signed('address')} AS ip_number FROM {terms.numbered()}"
+CONVERT_IP_SQL = f"""
+SELECT ip_address, {terms.signed("address")} AS ip_number FROM {terms.numbered()}"""
 
 
 def subnet_bounds(spark: SparkSession, archive: str) -> DataFrame:

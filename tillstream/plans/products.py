@@ -73,9 +73,9 @@ def third_product_dense(spark: SparkSession, archive: str) -> DataFrame:
 
 THIRD_PRODUCT_DENSE_SQL = """
 SELECT product_category, product_name AS product, count(*)::VARCHAR AS purchases_count,
-       (dense_rank() OVER (PARTITION BY product_category ORDER BY purchases_count DESC))::INT AS rank
-FROM purchases WHERE product_name IS NOT NULL
-GROUP BY product_category, product_name QUALIFY rank = 3"""
+       (dense_rank() OVER by_text)::INT AS rank
+FROM purchases WHERE product_name IS NOT NULL GROUP BY product_category, product_name
+WINDOW by_text AS (PARTITION BY product_category ORDER BY purchases_count DESC) QUALIFY rank = 3"""
 
 
 def product_rank_table(spark: SparkSession, archive: str) -> DataFrame:

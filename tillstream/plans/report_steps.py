@@ -29,7 +29,8 @@ def sold_items(spark: SparkSession, archive: str) -> DataFrame:
     return anonymous.withColumnsRenamed({PRODUCT: "product", CATEGORY: "category"})
 
 
-SOLD_ITEMS_SQL = "SELECT product_name AS product, price, product_category AS category FROM purchases"
+SOLD_ITEMS_SQL = """
+SELECT product_name AS product, price, product_category AS category FROM purchases"""
 
 
 def encoded_purchases(spark: SparkSession, archive: str) -> DataFrame:
@@ -155,7 +156,8 @@ def leading_products_dense(spark: SparkSession, archive: str) -> DataFrame:
 
 
 LEADING_PRODUCTS_DENSE_SQL = f"""
-SELECT *, (dense_rank() {_BY_PURCHASES})::INT AS rank FROM ({PRODUCT_COUNTS_SQL}) QUALIFY rank <= 3"""
+SELECT *, (dense_rank() {_BY_PURCHASES})::INT AS rank
+FROM ({PRODUCT_COUNTS_SQL}) QUALIFY rank <= 3"""
 
 
 def third_product_numeric(spark: SparkSession, archive: str) -> DataFrame:
@@ -189,7 +191,7 @@ SELECT product_category, product_name || ':' || purchases AS entry FROM ({PRODUC
 
 
 def category_entries(spark: SparkSession, archive: str) -> DataFrame:
-    """Each category's entries as a sorted JSON array, which unlike the packed text loses no name."""
+    """Each category's entries as a sorted JSON array, which can carry any product name."""
     gathered = packing.gather_entries(product_counts(spark, archive))
     return gathered.select(CATEGORY, F.to_json("entries").alias("entries"))
 
@@ -269,7 +271,8 @@ FROM {terms.all_matches()}"""
 
 def located_purchases(spark: SparkSession, archive: str) -> DataFrame:
     """The purchases that the country report counts, with their country."""
-    return geolocation.located(*_geo_inputs(spark, archive)).select("ip_address", "price", "country")
+    located = geolocation.located(*_geo_inputs(spark, archive))
+    return located.select("ip_address", "price", "country")
 
 
 LOCATED_PURCHASES_SQL = f"SELECT ip_address, price, country FROM {terms.LOCATED}"
@@ -282,12 +285,13 @@ def country_matches(spark: SparkSession, archive: str) -> DataFrame:
 
 
 COUNTRY_MATCHES_SQL = f"""
-SELECT coalesce(country_name, '') AS country, count(*) AS matches, {terms.SPENDING} AS total_spending
+SELECT coalesce(country_name, '') AS country, count(*) AS matches,
+       {terms.SPENDING} AS total_spending
 FROM {terms.all_matches()} GROUP BY 1"""
 
 
 def country_hosts(spark: SparkSession, archive: str) -> DataFrame:
-    """The ranges and hosts listed for each country name, in Spark SQL with the address functions."""
+    """The ranges and hosts listed for each country name, through the SQL address functions."""
     ipv4.register_sql_functions(spark)
     return spark.sql(
         """

@@ -53,7 +53,8 @@ def stream_drop_resent_lines(spark: SparkSession, archive: str) -> DataFrame:
 
 
 STREAM_DROP_RESENT_LINES_SQL = f"""
-SELECT DISTINCT line, {terms.EVENT_TIME} AS event_time FROM event_lines WHERE event_time IS NOT NULL"""
+SELECT DISTINCT line, {terms.EVENT_TIME} AS event_time
+FROM event_lines WHERE event_time IS NOT NULL"""
 
 
 def stream_top_categories(spark: SparkSession, archive: str) -> DataFrame:
@@ -109,7 +110,8 @@ def stream_busy_addresses(spark: SparkSession, archive: str) -> DataFrame:
 
 
 STREAM_BUSY_ADDRESSES_SQL = f"""
-SELECT ip_address, time_bucket(INTERVAL 30 MINUTE, purchase_date) - to_minutes(back) AS window_start,
+SELECT ip_address,
+       time_bucket(INTERVAL 30 MINUTE, purchase_date) - to_minutes(back) AS window_start,
        count(*) AS purchases, {terms.SPENDING} AS total_spending
 FROM (SELECT *, unnest([0, 30]) AS back FROM {terms.DATED_EVENTS} WHERE {terms.VALID_ADDRESS})
 GROUP BY ALL HAVING count(*) >= 10"""

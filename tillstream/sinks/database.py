@@ -1,7 +1,8 @@
 """Report tables in a JDBC database."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ _MAX_CONNECTIONS = 16
 _STAGING_ATTEMPTS = 3
 
 
+class _RepeatedRows(Exception):
+    """A staging table does not hold exactly the rows that were sent to it."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that the executors can reach. Its JDBC jar must be on Spark's class path."""
@@ -57,31 +62,58 @@ class Database:
         self.create(table, rows.schema)
         if self.read(table).dtypes != rows.dtypes:
             self._write(self._no_rows(rows.schema), table, "overwrite")
-        self._load(table, rows, f"DELETE FROM {table}")
+        self._load(table, rows, keep_old_rows=False)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by position."""
-        self._load(table, rows)
+        self._load(table, rows, keep_old_rows=True)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Callable[[str], int]]:
+        """Give a function that runs a statement and returns the number of rows that it changed.
+
+        The statements are committed together at the end of the block, unless it raises.
+        """
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        for key, value in self.properties.items():
+            login.setProperty(key, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                statement = connection.createStatement()
+                yield statement.executeUpdate
+                connection.commit()
+            finally:
+                connection.rollback()
 
-    def _load(self, table: str, rows: DataFrame, *first: str) -> None:
+    def _load(self, table: str, rows: DataFrame, keep_old_rows: bool) -> None:
         """Write to a staging table from the executors, then publish it in one transaction.
 
-        Each task commits by itself, so one that is lost just afterwards and retried would write
-        its rows twice. The staged rows are therefore counted before any reader can see them.
+        Each task commits by itself, so one that is lost just afterwards and retried writes its rows
+        twice. That shows in the row count, and the load is then undone and tried again.
         """
-        rows, staging = checkpoint(rows), f"staging_{uuid.uuid4().hex[:16]}"
+        rows = checkpoint(rows)
         expected = rows.count()
+        for _ in range(_STAGING_ATTEMPTS):
+            with suppress(_RepeatedRows), self._staged(rows) as staging, self.transaction() as run:
+                if not keep_old_rows:
+                    run(f"DELETE FROM {table}")
+                if run(f"INSERT INTO {table} SELECT * FROM {staging}") != expected:
+                    raise _RepeatedRows
+                return
+        raise RuntimeError(f"retried tasks kept repeating rows meant for {table}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        staging = f"staging_{uuid.uuid4().hex[:16]}"
         self.create(staging, rows.schema)
         try:
-            for _ in range(_STAGING_ATTEMPTS):
-                self._write(rows, staging, "append")
-                if self.read(f"(SELECT count(*) AS n FROM {staging}) t").first()[0] == expected:
-                    self._execute(*first, f"INSERT INTO {table} SELECT * FROM {staging}")
-                    return
-                self._execute(f"DELETE FROM {staging}")
-            raise RuntimeError(f"retried tasks kept repeating rows meant for {table}")
+            self._write(rows, staging, "append")
+            yield staging
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            with self.transaction() as run:
+                run(f"DROP TABLE {staging}")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
@@ -90,18 +122,3 @@ class Database:
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("numPartitions", _MAX_CONNECTIONS)
         writer.jdbc(self.url, table, mode, self.properties)
-
-    def _execute(self, *statements: str) -> None:
-        """Run statements in one transaction."""
-        java = self.spark._jvm.java
-        login = java.util.Properties()
-        for key, value in self.properties.items():
-            login.setProperty(key, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            finally:
-                connection.rollback()

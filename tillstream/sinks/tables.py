@@ -123,15 +123,18 @@ class StoredTable:
 
     def partition_name(self, values: Mapping[str, Column] | None = None) -> Column:
         """The name of a row's partition, or of the partition with the given values."""
-        values = values or {key: F.col(key) for key in self.partition_by}
-        levels = (F.concat(F.lit(f"{key}="), values[key].cast("string")) for key in self.partition_by)
+        keys = self.partition_by
+        values = values or {key: F.col(key) for key in keys}
+        levels = (F.concat(F.lit(f"{key}="), values[key].cast("string")) for key in keys)
         return F.concat_ws("/", *levels)
 
     def has_applied(self, batch: Batch | None) -> bool:
         last = self._commit.batches.get(batch.source) if batch else None
         return last is not None and batch.number <= last
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+    def overwrite(
+        self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True
+    ) -> None:
         """Replace all rows. Without ``rebalance`` the files follow the partitioning of ``rows``."""
         if not self.has_applied(batch):
             self._replace(self._write(rows, rebalance), self._commit.folders, batch)
@@ -139,7 +142,7 @@ class StoredTable:
     def replace_partitions(
         self, rows: DataFrame, emptied: Iterable[str] = (), rebalance: bool = True
     ) -> None:
-        """Replace the partitions that ``rows`` fall in, and drop the others named in ``emptied``."""
+        """Replace the partitions that ``rows`` fall in, and drop any others in ``emptied``."""
         self._replace(self._write(rows, rebalance), emptied)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -162,7 +165,8 @@ class StoredTable:
         touched = []
         if self._commit.folders:
             changes = scratch.checkpoint(changes)
-            touched = [name for (name,) in changes.select(self.partition_name()).distinct().collect()]
+            partitions = changes.select(self.partition_name()).distinct()
+            touched = [name for (name,) in partitions.collect()]
             if not touched:
                 return
         self._replace(self._write(combine(self.read(touched), changes)), touched, batch)

@@ -20,7 +20,8 @@ _RELEASE_LINES_PER_FILE = 2_000_000
 def write_keyed_days(landed_lines: DataFrame, root: str) -> None:
     """Restore archived lines to the ``year=/month=/day=`` folder of their ``folder_date``."""
     lines = landed_lines.withColumns(times.padded_day_columns(F.col("folder_date")))
-    balanced(lines.select("line", *DAY_COLUMNS), DAY_COLUMNS).write.partitionBy(*DAY_COLUMNS).text(root)
+    by_day = balanced(lines.select("line", *DAY_COLUMNS), DAY_COLUMNS)
+    by_day.write.partitionBy(*DAY_COLUMNS).text(root)
 
 
 def write_bare_days(landed_lines: DataFrame, root: str) -> None:

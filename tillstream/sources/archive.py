@@ -41,7 +41,8 @@ def read_tables(spark: SparkSession, archive: str, *names: str) -> list[DataFram
 def read_day_lines(spark: SparkSession, archive: str) -> DataFrame:
     """The archived landed lines as a reader of their day folders would give them."""
     lines = read_table(spark, archive, "landed_lines")
-    return lines.withColumns(times.day_columns(F.col("folder_date"))).select(schemas.DAY_LINES.names)
+    by_day = lines.withColumns(times.day_columns(F.col("folder_date")))
+    return by_day.select(schemas.DAY_LINES.names)
 
 
 def stream_table(spark: SparkSession, archive: str, name: str) -> DataFrame:

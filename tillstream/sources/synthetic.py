@@ -41,7 +41,8 @@ def generate_purchases(history: DataFrame, rows: int, today: date, seed: int = 0
 
     tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     uniform = {name: draw(name, 1 << 53) / (1 << 53) for name in ("price", "time")}
-    midnight = F.date_sub(F.lit(today), draw("day", _DAYS_BACK).cast("int") + 1).cast("timestamp_ntz")
+    days_ago = draw("day", _DAYS_BACK).cast("int") + 1
+    midnight = F.date_sub(F.lit(today), days_ago).cast("timestamp_ntz")
     seconds = F.floor(_half_bell("time") * _SECONDS_PER_DAY)
     drawn = (
         spark.range(0, rows, numPartitions=tasks)
@@ -60,11 +61,12 @@ def generate_purchases(history: DataFrame, rows: int, today: date, seed: int = 0
 def _half_bell(uniform: str) -> Column:
     """Map a uniform column on [0, 1) to a standard normal truncated to [0, 1).
 
-    This is the inverse distribution function, by the Maclaurin series of the inverse error function.
+    This is its quantile function, from the Maclaurin series of the inverse error function.
     """
     series = [1.0]
     for k in range(1, _SERIES_TERMS):
-        series.append(sum(series[m] * series[k - 1 - m] / ((m + 1) * (2 * m + 1)) for m in range(k)))
+        products = (series[m] * series[k - 1 - m] / ((m + 1) * (2 * m + 1)) for m in range(k))
+        series.append(sum(products))
     x = F.col(uniform) * (math.erf(math.sqrt(0.5)) * math.sqrt(math.pi) / 2)
     square, polynomial = x * x, F.lit(0.0)
     for k in reversed(range(_SERIES_TERMS)):

@@ -63,12 +63,11 @@ def locate_purchases(
     located = geolocation.with_country(dated_purchases(lines), networks, countries).withColumns(
         times.day_columns(F.col("purchase_date"))
     )
-    outputs = ((LOCATED_PURCHASES, located, DAY_COLUMNS), (UNDATED_LINES, undated_lines(lines), ()))
+    table = warehouse.table(LOCATED_PURCHASES, located.schema, DAY_COLUMNS)
+    undated, set_aside = undated_lines(lines), warehouse.table(UNDATED_LINES, lines.schema)
     return [
-        control.append_each_batch(
-            rows, warehouse.table(name, rows.schema, partition_by), warehouse.checkpoint(name), every
-        )
-        for name, rows, partition_by in outputs
+        control.append_each_batch(located, table, warehouse.checkpoint(LOCATED_PURCHASES), every),
+        control.append_each_batch(undated, set_aside, warehouse.checkpoint(UNDATED_LINES), every),
     ]
 
 
