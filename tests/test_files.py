@@ -110,6 +110,6 @@ def test_purchases_come_back_from_their_lines_or_are_set_aside(spark, tmp_path):
 
 def test_json_entries_keep_every_product_name(spark, awkward_archive):
     gathered = report_steps.category_entries(spark, awkward_archive).collect()
-    entries = [(category, entry) for category, texts in gathered for entry in json.loads(texts)]
+    entries = [(category, entry) for category, _, page in gathered for entry in json.loads(page)]
     expected = report_steps.product_entries(spark, awkward_archive).where("entry IS NOT NULL")
     assert_same_rows(entries, expected)

@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, largest_share, physical_plan
 from tillstream.operators import cooccurrence
 from tillstream.operators.components import connected_components
 from tillstream.operators.lookup import BROADCAST_BYTES, Lookup
+from tillstream.operators.ranking import keep_ranks
 from tillstream.operators.running import running_totals
 
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -79,6 +80,19 @@ def test_running_totals_spread_a_hot_group(skewed, unmerged_partitions):
     assert largest_share(numbered) < 0.3
 
 
+@pytest.mark.parametrize("dense", [False, True])
+def test_kept_ranks_equal_a_window(skewed, dense):
+    rows = skewed.withColumn("score", F.nullif(F.col("id") % 7, F.lit(6)))
+    ranking = Window.partitionBy("key").orderBy(F.desc_nulls_last("score"))
+    ranked = rows.withColumn("rank", (F.dense_rank() if dense else F.rank()).over(ranking))
+    kept = keep_ranks(rows, ["key"], "score", last=7, first=3, dense=dense)
+    assert_same_rows(kept, ranked.where("rank BETWEEN 3 AND 7"))
+
+
+def test_a_huge_tie_does_not_gather_in_one_task(skewed):
+    assert largest_share(keep_ranks(skewed, [], "key", last=300, dense=True)) < 0.1
+
+
 def test_frequent_pairs_equal_counting_every_pair(spark, setting, monkeypatch):
     setting(ARROW_BATCH_ROWS, 7)
     monkeypatch.setattr(cooccurrence, "_ITEMS_PER_PIECE", 200)

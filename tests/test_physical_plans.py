@@ -32,8 +32,12 @@ def test_the_country_report_reads_two_columns_and_shuffles_only_totals(plan):
 @pytest.mark.parametrize(
     "name", ["top_products", "third_product_count", "third_product_dense", "third_product_spending"]
 )
-def test_product_reports_limit_each_category_before_the_shuffle(plan, name):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*3, Partial", plan(name))
+def test_product_reports_scan_once_and_limit_before_the_shuffle(spark, sample, name):
+    report = QUERIES[name](spark, sample)
+    report.collect()
+    steps = physical_plan(report).partition("== Initial Plan ==")[0]
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*3, Partial", steps)
+    assert steps.count("FileScan") == 1
 
 
 @pytest.mark.parametrize(

@@ -18,7 +18,7 @@ from tillstream.operators.address_index import (
     with_address,
 )
 from tillstream.operators.address_ranges import BLOCK, flatten_blocks, valid_blocks
-from tillstream.operators.ranking import keep_ranks, top_k
+from tillstream.operators.ranking import first_places, top_k
 from tillstream.scratch import checkpoint
 
 
@@ -132,8 +132,10 @@ def continent_rollup(by_country: DataFrame, countries: DataFrame) -> DataFrame:
 def top_categories_per_country(located: DataFrame, limit: int = 3) -> DataFrame:
     """Each country's most often purchased categories, with their share of its purchases."""
     counts = located.groupBy("country", CATEGORY).agg(F.count("*").alias("purchases"))
-    share = F.col("purchases") / F.sum("purchases").over(Window.partitionBy("country"))
-    return keep_ranks(counts.withColumn("share", share), ["country"], [F.desc("purchases")], limit)
+    country = Window.partitionBy("country")
+    share = F.col("purchases") / F.sum("purchases").over(country)
+    rank = F.rank().over(country.orderBy(F.desc("purchases")))
+    return counts.withColumns({"share": share, "rank": rank}).where(F.col("rank") <= limit)
 
 
 def daily_top_countries(located: DataFrame, limit: int = 10) -> DataFrame:
@@ -141,7 +143,7 @@ def daily_top_countries(located: DataFrame, limit: int = 10) -> DataFrame:
     dated = located.where(F.col("purchase_date").isNotNull())
     daily = totals(dated, F.to_date("purchase_date").alias("purchase_day"), "country")
     order = [F.desc_nulls_last("cents"), F.asc("country")]
-    leaders = keep_ranks(daily, ["purchase_day"], order, limit, method=F.row_number, name="place")
+    leaders = first_places(daily, ["purchase_day"], order, limit)
     return leaders.select("purchase_day", "country", spent(), "place")
 
 

@@ -61,12 +61,12 @@ def products_by_count(product_totals: DataFrame, first: int = 1, last: int = 3)
     counts = named_only(product_totals).select(
         CATEGORY, PRODUCT, F.col("purchases").alias("purchases_count")
     )
-    return keep_ranks(counts, [CATEGORY], [F.desc("purchases_count")], last, first)
+    return keep_ranks(counts, [CATEGORY], "purchases_count", last, first)
 
 
 def products_by_spending(product_totals: DataFrame, first: int = 1, last: int = 3) -> DataFrame:
     """As ``products_by_count``, ranked by money spent."""
-    ranked = keep_ranks(product_totals, [CATEGORY], [F.desc_nulls_last("cents")], last, first)
+    ranked = keep_ranks(product_totals, [CATEGORY], "cents", last, first)
     return ranked.select(CATEGORY, PRODUCT, spent())
 
 
@@ -84,8 +84,8 @@ def products_at_dense_rank(
         F.col("purchases").cast("string").alias("purchases_count"),
         "purchases",
     )
-    order = F.desc("purchases_count" if counts_as_text else "purchases")
-    return keep_ranks(counts, [CATEGORY], [order], rank, rank, F.dense_rank).drop("purchases")
+    measure = "purchases_count" if counts_as_text else "purchases"
+    return keep_ranks(counts, [CATEGORY], measure, rank, rank, dense=True).drop("purchases")
 
 
 def product_ranks(product_totals: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from tillstream.analytics import blocks, quality, sales, trends
 from tillstream.files import Files
 from tillstream.functions import times
 from tillstream.operators.parsing import dated_purchases
-from tillstream.scratch import checkpoint
 from tillstream.sinks.layout import balanced
 from tillstream.sinks.tables import Batch, StoredTable, Warehouse
 

@@ -17,7 +17,7 @@ from tillstream.analytics.quality import main_categories
 from tillstream.analytics.sales import PRODUCT
 from tillstream.functions.ipv4 import power_of_two
 from tillstream.operators.lookup import Lookup
-from tillstream.operators.ranking import keep_ranks
+from tillstream.operators.ranking import first_places
 from tillstream.operators.running import running_totals
 from tillstream.scratch import checkpoint
 
@@ -41,8 +41,7 @@ def recommend_products(history: DataFrame, k: int = 5) -> DataFrame:
         .groupBy(ADDRESS, PRODUCT)
         .agg(F.max(score).alias("score"))
     )
-    order = [F.desc("score"), F.asc(PRODUCT)]
-    best = keep_ranks(scored, [ADDRESS], order, k, method=F.row_number, name="place")
+    best = first_places(scored, [ADDRESS], [F.desc("score"), F.asc(PRODUCT)], k)
     return best.select(ADDRESS, "place", PRODUCT)
 
 

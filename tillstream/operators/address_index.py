@@ -25,8 +25,8 @@ class AddressIndex:
 
     The blocks are flattened into disjoint ranges (see ``flatten_blocks`` for the arguments), so an
     address matches at most one. To give the join an equality key, each /16 cell is cut into about
-    as many equal buckets as it has ranges. The index so stays within three rows per range, and an
-    address is compared with two or three ranges in a crowded cell as well as in a /8.
+    as many equal buckets as it has ranges. The index so stays within three rows per range. An
+    address is usually compared with one or two ranges, and never with more than 256.
     """
 
     def __init__(
@@ -37,7 +37,8 @@ class AddressIndex:
         with_ends: bool = False,
     ):
         ranges = flatten_blocks(blocks, narrowest, summed, with_ends)
-        crowding = F.ceil(F.log2(F.count("*").over(Window.partitionBy("cell")))).cast("int")
+        in_cell = F.count("*").over(Window.partitionBy("cell"))
+        crowding = F.least(F.ceil(F.log2(in_cell)).cast("int"), F.lit(CELL_BITS))
         prefix = F.col("_bucket_prefix")
         buckets = F.sequence(
             ipv4.first_address(F.col("_low"), prefix), F.col("_high"), ipv4.block_size(prefix)
@@ -86,15 +87,20 @@ def host_prefix_bits(address: Column) -> Column:
     With this mask an index that includes block ends also answers for hosts alone.
     """
     ends_in_zeros = address.bitwiseXOR(-address.bitwiseAND(1)).bitwiseOR(ipv4.ADDRESS_COUNT)
-    run = F.bit_count(ends_in_zeros.bitwiseXOR(ends_in_zeros - 1)) - 1
-    return ipv4.block_size(run) - 1
+    return ipv4.block_size(_trailing_zeros(ends_in_zeros)) - 1
 
 
 def each_block(rows: DataFrame) -> DataFrame:
     """One row for each block that the ``NESTING`` columns name, with its ``BLOCK`` columns."""
+    bits = F.col("prefix_bits")
+    lowest_to_highest = F.sequence(_trailing_zeros(bits), F.ceil(F.log2(bits)).cast("int"))
     return (
-        rows.where(F.col("prefix_bits").isNotNull())
-        .withColumn("prefix", F.explode(ipv4.prefix_lengths()))
-        .where(F.getbit("prefix_bits", "prefix") == 1)
+        rows.where(bits > 0)
+        .withColumn("prefix", F.explode(lowest_to_highest))
+        .where(F.getbit(bits, "prefix") == 1)
         .withColumn("block_start", ipv4.first_address(F.col("innermost_start"), F.col("prefix")))
     )
+
+
+def _trailing_zeros(positive: Column) -> Column:
+    return F.bit_count(positive.bitwiseXOR(positive - 1)) - 1

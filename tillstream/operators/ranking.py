@@ -1,6 +1,6 @@
 """Top-k, overall and within groups."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,19 +11,42 @@ def top_k(rows: DataFrame, measure: str, name: str, k: int) -> DataFrame:
     return rows.orderBy(F.desc_nulls_last(measure), F.asc_nulls_first(name)).limit(k)
 
 
+def first_places(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
+    """Each group's first ``k`` rows in ``order``, numbered from 1 as ``place``.
+
+    Spark applies the limit in every task before the shuffle, so a hot group sends on only ``k``
+    rows from each.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
 def keep_ranks(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[Column],
+    measure: str,
     last: int,
     first: int = 1,
-    method: Callable[[], Column] = F.rank,
-    name: str = "rank",
+    dense: bool = False,
 ) -> DataFrame:
-    """Each group's rows of rank ``first`` to ``last``, with the rank as a new column.
+    """Each group's rows of ``rank`` ``first`` to ``last`` by descending ``measure``, null lowest.
+
+    Tied rows share a rank, and leave a gap after them unless the rank is ``dense``.
 
-    ``method`` is ``rank``, ``dense_rank`` or ``row_number``. Spark applies the upper limit in every
-    task before the shuffle, so a hot group sends only its leaders to the final ranking.
+    A task cannot cut through a tie, so a window over the rows would send a long tail of equal
+    counts to a single task. The group's distinct values are ranked instead and joined back. They
+    are at most ``last`` for each group, and Spark broadcasts them once it has seen their size.
     """
-    ranked = rows.withColumn(name, method().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where((F.col(name) <= last) & (F.col(name) >= first))
+    order, key = F.desc_nulls_last(measure), F.struct(*group, measure)
+    values = rows.groupBy(*group, measure).agg(F.count("*").alias("ties"))
+    ahead = F.sum("ties").over(Window.partitionBy(*group).orderBy(order)) - F.col("ties")
+    rank = F.col("place") if dense else ahead + 1
+    wanted = (
+        first_places(values, group, [order], last)
+        .select(key.alias("_ranked"), rank.alias("rank"))
+        .where(F.col("rank").between(first, last))
+        .withColumn("rank", F.col("rank").cast("int"))
+    )
+    return rows.join(wanted, key == F.col("_ranked")).drop("_ranked")

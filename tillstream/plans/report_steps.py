@@ -140,7 +140,7 @@ GROUP BY ALL ORDER BY 2 DESC, 1 NULLS FIRST LIMIT 10"""
 
 def leading_products(spark: SparkSession, archive: str) -> DataFrame:
     """Each category's top ten products by a rank that leaves gaps after ties."""
-    return ranking.keep_ranks(product_counts(spark, archive), [CATEGORY], [F.desc("purchases")], 10)
+    return ranking.keep_ranks(product_counts(spark, archive), [CATEGORY], "purchases", last=10)
 
 
 _BY_PURCHASES = "OVER (PARTITION BY product_category ORDER BY purchases DESC)"
@@ -152,7 +152,7 @@ SELECT *, (rank() {_BY_PURCHASES})::INT AS rank FROM ({PRODUCT_COUNTS_SQL}) QUAL
 def leading_products_dense(spark: SparkSession, archive: str) -> DataFrame:
     """The products with one of their category's three highest counts, ranked without gaps."""
     counts = product_counts(spark, archive)
-    return ranking.keep_ranks(counts, [CATEGORY], [F.desc("purchases")], 3, method=F.dense_rank)
+    return ranking.keep_ranks(counts, [CATEGORY], "purchases", last=3, dense=True)
 
 
 LEADING_PRODUCTS_DENSE_SQL = f"""
@@ -190,10 +190,10 @@ PRODUCT_ENTRIES_SQL = f"""
 SELECT product_category, product_name || ':' || purchases AS entry FROM ({PRODUCT_COUNTS_SQL})"""
 
 
-def category_entries(spark: SparkSession, archive: str) -> DataFrame:
-    """Each category's entries as a sorted JSON array, which can carry any product name."""
-    gathered = packing.gather_entries(product_counts(spark, archive))
-    return gathered.select(CATEGORY, F.to_json("entries").alias("entries"))
+def category_entries(spark: SparkSession, archive: str, pages: int = 256) -> DataFrame:
+    """Each category's entries in pages of sorted JSON arrays, which can carry any name."""
+    gathered = packing.gather_entries(product_counts(spark, archive), pages)
+    return gathered.withColumn("entries", F.to_json("entries"))
 
 
 def packed_map_totals(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Start streams, wait for them, and tie their micro-batches to stored tables."""
 
 import json
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstream import scratch
 from tillstream.files import Files
 from tillstream.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tillstream.sinks.tables import Batch, StoredTable
 
+_STARTING = threading.RLock()
 _SMALL_STATE_PARTITIONS = 4
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -71,7 +74,8 @@ def overwrite_each_batch(
 
     def overwrite(rows: DataFrame, _: int) -> None:
         table.remove_own_leftovers()
-        table.overwrite(report(rows))
+        # A report may use its input twice, which must not update the stream's state twice.
+        table.overwrite(report(scratch.checkpoint(rows)))
 
     writer = state.writeStream.outputMode("complete").foreachBatch(overwrite)
     return start(writer, checkpoint, every)
@@ -116,14 +120,15 @@ def append_each_batch(
 @contextmanager
 def _started_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back at once."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, text in settings.items():
-        spark.conf.set(key, text)
-    try:
-        yield
-    finally:
-        for key, text in before.items():
-            if text is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, text)
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, text in settings.items():
+            spark.conf.set(key, text)
+        try:
+            yield
+        finally:
+            for key, text in before.items():
+                if text is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, text)
