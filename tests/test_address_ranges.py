@@ -45,7 +45,7 @@ def holding(blocks, address, with_ends):
 
 
 def check_index(spark, blocks, with_ends):
-    addresses = spark.createDataFrame([(a,) for a in probes(blocks)], "address BIGINT")
+    addresses = spark.createDataFrame([(a,) for a in probes(blocks)], "ip_value BIGINT")
     index = AddressIndex(frame(spark, blocks), ["name"], ["blocks"], with_ends)
     expected = []
     for address in probes(blocks):
@@ -69,7 +69,7 @@ def test_index_too_large_to_broadcast_gives_the_same(spark, setting):
 @settings(max_examples=4)
 @given(blocks=block_sets, with_ends=st.booleans())
 def test_nesting_index_names_every_holding_block(spark, blocks, with_ends):
-    addresses = spark.createDataFrame([(a,) for a in probes(blocks)], "address BIGINT")
+    addresses = spark.createDataFrame([(a,) for a in probes(blocks)], "ip_value BIGINT")
     twice = frame(spark, [*blocks, *blocks])
     found = each_block(nesting_index(twice, with_ends).attach(addresses))
     expected = [
@@ -77,7 +77,7 @@ def test_nesting_index_names_every_holding_block(spark, blocks, with_ends):
         for address in probes(blocks)
         for block in holding(blocks, address, with_ends)
     ]
-    assert_same_rows(found.select("address", "block_start", "prefix"), expected)
+    assert_same_rows(found.select("ip_value", "block_start", "prefix"), expected)
 
 
 def test_host_bits_mark_the_blocks_in_which_an_address_is_no_end(spark):
@@ -85,8 +85,8 @@ def test_host_bits_mark_the_blocks_in_which_an_address_is_no_end(spark):
         around = (IPv4Network((address, prefix), strict=False) for prefix in range(33))
         return sum(1 << block.prefixlen for block in holding(around, address, with_ends=False))
 
-    addresses = spark.createDataFrame([(a,) for a in probes(FULLY_NESTED)], "address BIGINT")
-    found = addresses.select("address", host_prefix_bits(F.col("address")))
+    addresses = spark.createDataFrame([(a,) for a in probes(FULLY_NESTED)], "ip_value BIGINT")
+    found = addresses.select("ip_value", host_prefix_bits(F.col("ip_value")))
     assert_same_rows(found, [(address, bits(address)) for address in probes(FULLY_NESTED)])
 
 

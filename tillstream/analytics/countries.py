@@ -48,7 +48,7 @@ def compare_rules(purchases: DataFrame, networks: DataFrame, countries: DataFram
     """
     weights = checkpoint(_block_weights(networks, countries))
     zone = (*NESTING, "host_bits")
-    host_bits = F.col("prefix_bits").bitwiseAND(host_prefix_bits(F.col("address")))
+    host_bits = F.col("prefix_bits").bitwiseAND(host_prefix_bits(F.col("ip_value")))
     nested = nesting_index(weights, with_ends=True).attach(with_address(purchases))
     zones = checkpoint(totals(nested.withColumn("host_bits", host_bits), *zone))
 
@@ -186,9 +186,9 @@ def unlocated_reasons(purchases: DataFrame, networks: DataFrame, countries: Data
         .agg(*(F.max(F.when(ok, bit).otherwise(0)).alias(step) for step, ok in passes.items()))
     )
     rows = AddressIndex(blocks, summed=list(passes), with_ends=True).attach(with_address(purchases))
-    rows = rows.withColumn("host_bits", host_prefix_bits(F.col("address")))
+    rows = rows.withColumn("host_bits", host_prefix_bits(F.col("ip_value")))
 
-    reason = F.when(F.col("address") == NO_ADDRESS, "bad_address")
+    reason = F.when(F.col("ip_value") == NO_ADDRESS, "bad_address")
     reason = reason.when(F.col("block_end").isNull(), "no_block")
     for step in passes:
         reason = reason.when(F.col(step).bitwiseAND(F.col("host_bits")) == 0, step)

@@ -66,7 +66,7 @@ def with_country(
 ) -> DataFrame:
     """Add each purchase's one ``country``, or null. The number of rows never changes."""
     index = country_index(networks, countries, with_ends)
-    return index.attach(with_address(purchases)).drop("address")
+    return index.attach(with_address(purchases)).drop("ip_value")
 
 
 def located(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def join_blocks(rows: DataFrame, networks: DataFrame, with_ends: bool = False) -
     """Inner join of rows to every ``networks`` row whose block holds their ``ip_address``."""
     blocks = Lookup(valid_blocks(networks))
     holding = each_block(nesting_index(blocks.rows, with_ends).attach(with_address(rows)))
-    return blocks.join(holding, BLOCK).drop("address", *NESTING, *BLOCK)
+    return blocks.join(holding, BLOCK).drop("ip_value", *NESTING, *BLOCK)
 
 
 def all_matches(

@@ -59,7 +59,7 @@ def flagged_spending(purchases: DataFrame, networks: DataFrame) -> DataFrame:
 def top_uncovered(purchases: DataFrame, networks: DataFrame, limit: int = 100) -> DataFrame:
     """The /24 subnets with most purchases from addresses that no block covers."""
     covering = nesting_index(valid_blocks(networks), with_ends=True)
-    address, prefix = F.col("address"), F.lit(24)
+    address, prefix = F.col("ip_value"), F.lit(24)
     subnets = (
         covering.attach(with_address(purchases))
         .where(F.col("prefix_bits").isNull() & (address != NO_ADDRESS))
@@ -79,7 +79,7 @@ def heavy(purchases: DataFrame, one_in: int = 200) -> DataFrame:
     One pass counts the /16s, and a second counts single addresses within the heavy /16s only, so
     what is shuffled does not grow with the number of buyers.
     """
-    address = F.col("address")
+    address = F.col("ip_value")
     rows = with_address(purchases).select(
         address, ipv4.first_address(address, F.lit(_COARSE_PREFIX)).alias("coarse")
     )
@@ -91,7 +91,7 @@ def heavy(purchases: DataFrame, one_in: int = 200) -> DataFrame:
 
     def blocks_around(counts: DataFrame, widest: int, narrowest: int) -> DataFrame:
         prefixes = F.explode(F.sequence(F.lit(widest), F.lit(narrowest)))
-        return counts.toDF("address", "count").withColumn("prefix", prefixes)
+        return counts.toDF("ip_value", "count").withColumn("prefix", prefixes)
 
     candidates = (
         blocks_around(coarse, 0, _COARSE_PREFIX)

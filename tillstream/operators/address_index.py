@@ -15,9 +15,9 @@ NO_ADDRESS = -1
 
 
 def with_address(rows: DataFrame, text: str = "ip_address") -> DataFrame:
-    """Add ``address``, the unsigned value of a dotted address or ``NO_ADDRESS``."""
+    """Add ``ip_value``, the unsigned value of a dotted address or ``NO_ADDRESS``."""
     number = F.coalesce(ipv4.address_number(F.col(text)), F.lit(NO_ADDRESS))
-    return with_parsed(rows, "address", number)
+    return with_parsed(rows, "ip_value", number)
 
 
 class AddressIndex:
@@ -51,8 +51,8 @@ class AddressIndex:
         )
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the index's columns to rows with an ``address``; they are null without a match."""
-        address = F.col("address")
+        """Add the index's columns to rows with an ``ip_value``; they are null without a match."""
+        address = F.col("ip_value")
         # There are 65,536 cells at most, whatever the number of blocks.
         cells = self._buckets.rows.select(
             cell_of(F.col("_bucket")).alias("_cell"), F.col("_bucket_prefix").alias("_cell_prefix")
@@ -74,7 +74,8 @@ def nesting_index(blocks: DataFrame, with_ends: bool = False) -> AddressIndex:
     They hold the start of the narrowest block and one bit for the prefix length of each block.
     Rows can be grouped by them before ``each_block`` multiplies them.
     """
-    nesting = blocks.select(*BLOCK).distinct().withColumns(
+    distinct = blocks.select(*BLOCK).distinct()
+    nesting = distinct.withColumns(
         {"innermost_start": F.col("block_start"), "prefix_bits": ipv4.power_of_two(F.col("prefix"))}
     )
     return AddressIndex(nesting, ["innermost_start"], ["prefix_bits"], with_ends)

@@ -21,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = (F.col(name) for name in edges.columns)
     links = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = checkpoint(_contract_batches(links.distinct()))
+    links = checkpoint(_collapse_batches(links.distinct()))
     while not _are_stars(links):
         links = checkpoint(_small_star(_large_star(links)))
     centres = links.select("low", "low").distinct()
     return links.union(centres).toDF("node", "component")
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _collapse_batches(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links with stars that connect the same nodes."""
 
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
