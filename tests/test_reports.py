@@ -155,6 +155,17 @@ def test_pairs_are_exact_when_most_addresses_are_invalid(spark):
     assert_same_rows(found, [("a", "b", 3, 3, 3, 3)])
 
 
+def test_a_purchase_keeps_its_earliest_folder_even_if_that_is_no_date(spark):
+    folders = [(-1, 12, 31), (2019, -1, 99), (2019, 0, 0), (2019, 2, -3), (2019, 13, 1)]
+    rows = [
+        {PRODUCT: str(first), **dict(zip(schemas.DAY_COLUMNS, folder))}
+        for first in range(len(folders))
+        for folder in folders[first:]
+    ]
+    found = quality.deduplicate(purchases_frame(spark, rows)).select(*schemas.DAY_COLUMNS, "copies")
+    assert_same_rows(found, [(*folder, len(folders) - n) for n, folder in enumerate(folders)])
+
+
 def test_files_are_copies_by_the_order_of_their_lines_not_their_numbers(spark):
     files = {
         1: ("aab", [1, 2, 3]),

@@ -23,10 +23,13 @@ def is_misfiled() -> Column:
 
 def deduplicate(purchases: DataFrame) -> DataFrame:
     """Each distinct purchase once, in the earliest day that holds it, with its ``copies``."""
+    # The minimum of a struct would make Spark sort every row. That of a number is a hash aggregate.
+    earliest = F.min(times.pack_day(*map(F.col, DAY_COLUMNS)))
     return (
         purchases.groupBy(*PURCHASE_COLUMNS)
-        .agg(F.min(F.struct(*DAY_COLUMNS)).alias("earliest"), F.count("*").alias("copies"))
-        .select(*PURCHASE_COLUMNS, "earliest.*", "copies")
+        .agg(earliest.alias("earliest"), F.count("*").alias("copies"))
+        .withColumns(times.unpack_day(F.col("earliest")))
+        .select(*PURCHASE_COLUMNS, *DAY_COLUMNS, "copies")
     )
 
 

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 DATE_TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+_FIELD_BITS = 16
+_FIELD = 1 << _FIELD_BITS
+_BIAS = _FIELD // 2
+
 
 def parse_date_time(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` and on the calendar; anything else gives null."""
@@ -39,6 +43,18 @@ def padded_day_columns(time: Column) -> dict[str, Column]:
     }
 
 
+def pack_day(year: Column, month: Column, day: Column) -> Column:
+    """A day folder as one BIGINT that sorts like it. It need not be a real date."""
+    return (year.cast("bigint") * _FIELD + month + _BIAS) * _FIELD + day + _BIAS
+
+
+def unpack_day(packed: Column) -> dict[str, Column]:
+    """The ``year``, ``month`` and ``day`` that went into ``pack_day``."""
+    year, month, day = (F.shiftright(packed, _FIELD_BITS * field) for field in (2, 1, 0))
+    month, day = (value.bitwiseAND(_FIELD - 1) - _BIAS for value in (month, day))
+    return {"year": year.cast("int"), "month": month.cast("int"), "day": day.cast("int")}
+
+
 def day_folder(time: Column) -> Column:
     """The date as ``yyyy/MM/dd``."""
     return F.translate(time.cast("date").cast("string"), "-", "/")

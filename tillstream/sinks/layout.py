@@ -13,8 +13,7 @@ def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
     Every partition is dealt over a few lanes by input task, which a retried task reproduces.
     Adaptive execution then splits the lanes that are still too large and merges the small ones.
+    Where it is turned off, Spark ignores the hint and every task writes its own rows.
     """
     in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
-        return in_lanes.repartition(*partition_by, "_lane").drop("_lane")
     return in_lanes.hint("rebalance", *partition_by, "_lane").drop("_lane")

@@ -91,7 +91,6 @@ class StoredTable:
         latest = self._latest_commit_file()
         self._commit = _Commit(**json.loads(self._files.read_text(latest))) if latest else _Commit()
         empty = f"{self._folder}/empty"
-        self._files.make_folder(empty)
         register_external_table(spark, name, empty, self.schema, partition_by, file_format)
         self._publish(self._commit, registered=())
 
@@ -313,6 +312,7 @@ def register_external_table(
         if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_DECLARED_OVER) != mark:
             raise ValueError(f"the name {name} is taken by another table")
         return
+    Files(spark, folder).make_folder(folder)
     clauses = [
         f"({schema.toDDL()}) USING {file_format.source} LOCATION {sql_text(folder)}",
         f"TBLPROPERTIES ('{_DECLARED_OVER}' = '{mark}')",

@@ -14,7 +14,6 @@ from tillstream.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tillstream.sinks.tables import Batch, StoredTable
 
 _STARTING = threading.RLock()
-_SMALL_STATE_PARTITIONS = 4
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,13 +52,13 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return _started_with(spark, unset)
 
 
-def small_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """Streams started inside keep their state in a few partitions.
+def small_state(spark: SparkSession, partitions: int = 4) -> AbstractContextManager[None]:
+    """Streams started inside keep their state in at most this many partitions.
 
     Every state partition writes a file for every batch, even if it holds no key. This is for
-    aggregates with few keys, whose tasks send only a handful of rows each.
+    aggregates with few keys, whose tasks send only a few rows each.
     """
-    partitions = min(shuffle_partitions(spark), _SMALL_STATE_PARTITIONS)
+    partitions = min(shuffle_partitions(spark), partitions)
     return _started_with(spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
 

@@ -75,7 +75,7 @@ def keep_hourly_sales(
     )
     table = warehouse.table(HOURLY_SALES, rows.schema, ["year", "month"])
     keys, checkpoint = ["hour_start", CATEGORY], warehouse.checkpoint(HOURLY_SALES)
-    with control.small_state(warehouse.spark):
+    with control.small_state(warehouse.spark, partitions=32):
         return control.upsert_each_batch(rows, keys, table, checkpoint, every)
 
 
