@@ -45,6 +45,12 @@ def test_forecast_ignores_the_days_that_it_predicts(spark, sample):
     assert_same_rows(seeing.drop("actual"), blind.drop("actual"))
 
 
+def test_open_days_are_estimated_far_closer_than_they_are_counted(spark, sample):
+    days = predictions.estimate_open_days(spark, sample).where("usual_share > 0.1").collect()
+    estimated, counted = (sum(abs(d[n] - d.settled) for d in days) for n in ("estimate", "arrived"))
+    assert estimated < counted / 3
+
+
 def test_segments_explain_the_mixes(spark, sample):
     found = quality(spark, sample, "segment_addresses")
     assert found["segments"] == list(range(8))

@@ -121,6 +121,11 @@ def test_the_widest_block_catches_all_but_its_own_ends(spark):
     assert_same_rows(located.where("country IS NULL").select("ip_address"), [("0.0.0.0",)])
 
 
+def test_only_gaps_with_one_country_on_both_sides_are_closed(spark):
+    around = [("203.0.112.0/24", 3), ("203.0.113.192/27", 3), ("203.0.114.0/24", 2)]
+    assert report_rows(countries.gap_totals(*geo_tables(spark, around))) == [("Isles, Outer", 1536)]
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     times = [NOON + timedelta(minutes=m) for m in (0, 0, 30, 60)] + [NOON + timedelta(seconds=5401)]
     found = buyers.sessions(purchases_frame(spark, [{"purchase_date": time} for time in times]))

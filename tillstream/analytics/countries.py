@@ -17,7 +17,13 @@ from tillstream.operators.address_index import (
     nesting_index,
     with_address,
 )
-from tillstream.operators.address_ranges import BLOCK, flatten_blocks, valid_blocks
+from tillstream.operators.address_ranges import (
+    BLOCK,
+    covering_blocks,
+    enclosed_gaps,
+    flatten_blocks,
+    valid_blocks,
+)
 from tillstream.operators.ranking import first_places, top_k
 from tillstream.scratch import checkpoint
 
@@ -196,6 +202,17 @@ def unlocated_reasons(purchases: DataFrame, networks: DataFrame, countries: Data
     return by_reason.select("reason", "purchases", spent())
 
 
+def gap_totals(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
+    """Totals of the unlocated purchases that very likely belong to a ``country``.
+
+    That is so when the nearest located addresses below and above, in the same /16, both do.
+    """
+    ranges = flatten_blocks(geolocation.named_blocks(networks, countries), ["country"])
+    gaps = covering_blocks(enclosed_gaps(ranges, "country"))
+    guessed = AddressIndex(gaps, ["country"], with_ends=True).attach(with_address(purchases))
+    return totals(guessed.where(F.col("country").isNotNull()), "country")
+
+
 def release_impact(purchases: DataFrame, old: AddressIndex, new: AddressIndex) -> DataFrame:
     """The purchases and spending that move between countries from one country index to another."""
     rows = old.attach(with_address(purchases)).withColumnRenamed("country", "old_country")

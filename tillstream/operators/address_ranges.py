@@ -105,6 +105,19 @@ def merge_ranges(ranges: DataFrame, owner: str) -> DataFrame:
     return _merge_touching(regrouped, [owner, "cell"]).drop("cell")
 
 
+def enclosed_gaps(ranges: DataFrame, owner: str) -> DataFrame:
+    """The gaps in the output of ``flatten_blocks`` that have one owner on both sides, in a cell."""
+    along = Window.partitionBy("cell").orderBy("range_start")
+    gaps = ranges.select(
+        (F.col("range_end") + 1).alias("range_start"),
+        (F.lead("range_start").over(along) - 1).alias("range_end"),
+        owner,
+        F.lead(owner).over(along).alias("_next_owner"),
+    )
+    is_gap = F.col("range_start") <= F.col("range_end")
+    return gaps.where(is_gap & (F.col(owner) == F.col("_next_owner"))).drop("_next_owner")
+
+
 def covering_blocks(ranges: DataFrame) -> DataFrame:
     """Replace each range with the fewest blocks that cover exactly its addresses.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import schemas
-from tillstream.analytics import countries, geolocation
+from tillstream.analytics import countries, geolocation, sales
 from tillstream.concurrency import side_by_side
 from tillstream.plans import terms
 from tillstream.sources.archive import read_table, read_tables
@@ -203,6 +203,23 @@ SELECT coalesce(reason, 'bad_address') AS reason, count(*) AS purchases,
 FROM purchases LEFT JOIN reasons USING (ip_address) GROUP BY 1"""
 
 
+def country_spending_in_gaps(spark: SparkSession, archive: str) -> DataFrame:
+    """The unlocated spending that each country would gain by closing gaps between its blocks."""
+    gained = countries.gap_totals(*_inputs(spark, archive))
+    return gained.select("country", "purchases", sales.spent())
+
+
+COUNTRY_SPENDING_IN_GAPS_SQL = f"""
+WITH ranges AS ({DISJOINT_COUNTRY_RANGES_SQL})
+SELECT below.country, count(*) AS purchases, {terms.SPENDING} AS total_spending
+FROM {terms.numbered()}
+ASOF JOIN ranges below ON address >= below.range_start
+ASOF JOIN ranges above ON address < above.range_start
+WHERE address > below.range_end AND below.country = above.country
+    AND below.range_end >> 16 = above.range_start >> 16
+GROUP BY 1"""
+
+
 def geodata_release_impact(spark: SparkSession, archive: str) -> DataFrame:
     """The spending that would move between countries under the next geolocation release."""
     network_lines, country_lines = read_tables(spark, archive, "network_lines", "country_lines")

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.models import categories, demand, recommend, segments, suspicion
+from tillstream.models import arrivals, categories, demand, recommend, segments, suspicion
+from tillstream.plans.quality import ARRIVAL_LATENESS_SQL
 from tillstream.sources.archive import read_table, read_tables
 
 FIRST_UNSEEN_DAY = date(2019, 4, 8)
@@ -18,6 +19,28 @@ def forecast_category_demand(
     return demand.forecast_categories(read_table(spark, archive, "purchases"), first_day)
 
 
+def estimate_open_days(
+    spark: SparkSession, archive: str, today: date = FIRST_UNSEEN_DAY
+) -> DataFrame:
+    """The lines that each recent day will have in the end, from those received so far."""
+    return arrivals.complete_recent_days(read_table(spark, archive, "event_lines"), today)
+
+
+ESTIMATE_OPEN_DAYS_SQL = f"""
+WITH counts AS (
+    SELECT *, DATE '{FIRST_UNSEEN_DAY}' - event_day AS age
+    FROM ({ARRIVAL_LATENESS_SQL}) WHERE days_late <= 10),
+recent AS (
+    SELECT event_day, age, (sum(line_count) FILTER (days_late <= age))::BIGINT AS arrived,
+           sum(line_count)::BIGINT AS settled
+    FROM counts WHERE age BETWEEN 0 AND 9 GROUP BY ALL HAVING arrived > 0)
+SELECT r.event_day, arrived,
+       sum(if(days_late <= r.age, line_count, 0)) / sum(line_count) AS usual_share,
+       arrived / nullif(usual_share, 0) AS estimate, settled
+FROM recent r LEFT JOIN counts past ON past.age BETWEEN 10 AND 37
+GROUP BY r.event_day, arrived, settled"""
+
+
 def segment_addresses(spark: SparkSession, archive: str) -> DataFrame:
     """The buying addresses in eight segments by their mix of categories."""
     return segments.segment_addresses(read_table(spark, archive, "purchases"))
