@@ -103,9 +103,9 @@ def test_country_reports_leave_out_block_ends(spark):
     assert report_rows(countries.all_match_totals(*geo_tables(spark))) == [("", 256), *named]
 
 
-def test_block_ends_can_be_included(spark):
-    located = geolocation.with_country(*geo_tables(spark), with_ends=True)
-    assert ("Arland", 2127) in report_rows(sales.totals(located, "country"))
+@pytest.mark.parametrize("rule", [countries.country_totals, countries.all_match_totals])
+def test_block_ends_can_be_included(spark, rule):
+    assert ("Arland", 2127) in report_rows(rule(*geo_tables(spark), with_ends=True))
 
 
 def test_a_nested_block_wins_or_doubles(spark):

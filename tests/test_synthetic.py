@@ -5,9 +5,9 @@ import pytest
 from tests.support import assert_same_rows, bag, purchases_frame
 from tillstream.analytics import quality
 from tillstream.analytics.sales import CATEGORY, PRODUCT
+from tillstream.jobs.synthetic import generate_purchases
 from tillstream.plans import file_steps
 from tillstream.sources.archive import read_table
-from tillstream.sources.synthetic import generate_purchases
 
 TODAY = date(2019, 3, 12)
 # The mean and standard deviation of a standard normal truncated to [0, 1].

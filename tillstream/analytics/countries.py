@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstream.analytics import geolocation
 from tillstream.analytics.sales import CATEGORY, roll_up, spent, totals
-from tillstream.functions import ipv4, money
+from tillstream.functions import money
+from tillstream.functions.bits import power_of_two
 from tillstream.operators.address_index import (
     NESTING,
     NO_ADDRESS,
@@ -28,15 +29,19 @@ from tillstream.operators.ranking import first_places, top_k
 from tillstream.scratch import checkpoint
 
 
-def country_totals(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
+def country_totals(
+    purchases: DataFrame, networks: DataFrame, countries: DataFrame, with_ends: bool = False
+) -> DataFrame:
     """Totals for each ``country``, with every purchase in at most one."""
-    return totals(geolocation.located(purchases, networks, countries), "country")
+    return totals(geolocation.located(purchases, networks, countries, with_ends), "country")
 
 
-def all_match_totals(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
+def all_match_totals(
+    purchases: DataFrame, networks: DataFrame, countries: DataFrame, with_ends: bool = False
+) -> DataFrame:
     """Totals for each ``country``, counting every match. Unnamed locations form the country ''."""
     weights = checkpoint(_block_weights(networks, countries))
-    nested = nesting_index(weights).attach(with_address(purchases))
+    nested = nesting_index(weights, with_ends).attach(with_address(purchases))
     return _spread_over_matches(totals(nested, *NESTING), weights)
 
 
@@ -184,7 +189,7 @@ def unlocated_reasons(purchases: DataFrame, networks: DataFrame, countries: Data
         "unnamed_location": F.col("names") > 0,
     }
     # For each step, the index has a bit for the prefix length of every block that gets past it.
-    bit = ipv4.power_of_two(F.col("prefix"))
+    bit = power_of_two(F.col("prefix"))
     blocks = (
         valid_blocks(networks)
         .join(geolocation.name_counts(countries), "geoname_id", "left")

@@ -2,7 +2,8 @@
 
 Two rules are in use. Under *one country*, an address belongs to the narrowest named block that
 has it as a host. Under *all matches*, it belongs to every pair of block and location rows that
-does, so nested and repeated rows multiply it.
+does, so nested and repeated rows multiply it. With ``with_ends`` a block's first and last address
+count as well as its hosts.
 """
 
 from pyspark.sql import DataFrame
@@ -69,9 +70,12 @@ def with_country(
     return index.attach(with_address(purchases)).drop("ip_value")
 
 
-def located(purchases: DataFrame, networks: DataFrame, countries: DataFrame) -> DataFrame:
+def located(
+    purchases: DataFrame, networks: DataFrame, countries: DataFrame, with_ends: bool = False
+) -> DataFrame:
     """The purchases that have a ``country``, with it."""
-    return with_country(purchases, networks, countries).where(F.col("country").isNotNull())
+    rows = with_country(purchases, networks, countries, with_ends)
+    return rows.where(F.col("country").isNotNull())
 
 
 def join_blocks(rows: DataFrame, networks: DataFrame, with_ends: bool = False) -> DataFrame:

@@ -8,13 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import plans, schemas
-from tillstream.jobs import load, maintain, publish
+from tillstream.jobs import load, maintain, publish, synthetic
 from tillstream.jobs.refresh import refresh_reports
 from tillstream.session import build_session
 from tillstream.sinks.database import Database
 from tillstream.sinks.tables import Warehouse
 from tillstream.sinks.text import write_purchase_lines
-from tillstream.sources import synthetic
 from tillstream.sources.archive import read_table
 from tillstream.sources.landed import stream_inbox
 from tillstream.streaming import ingest, reports

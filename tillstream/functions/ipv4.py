@@ -8,6 +8,8 @@ A block's *ends* are its first and last address, and its *hosts* lie strictly be
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.bits import power_of_two
+
 ADDRESS_BITS = 32
 ADDRESS_COUNT = 1 << ADDRESS_BITS
 NARROWEST_WITH_HOSTS = 30
@@ -47,10 +49,6 @@ def signed(number: Column) -> Column:
     return F.shiftright(F.shiftleft(number, ADDRESS_BITS), ADDRESS_BITS)
 
 
-def power_of_two(exponent: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), exponent)
-
-
 def block_size(prefix: Column) -> Column:
     """The number of addresses in a block, ends included."""
     return power_of_two(ADDRESS_BITS - prefix)

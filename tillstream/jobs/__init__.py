@@ -1 +1 @@
-"""Batch jobs that change stored tables or publish results."""
+"""Batch jobs that change stored tables, publish results or generate test load."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.analytics.buyers import ADDRESS, from_valid_addresses
 from tillstream.analytics.quality import main_categories
 from tillstream.analytics.sales import PRODUCT
-from tillstream.functions.ipv4 import power_of_two
+from tillstream.functions.bits import power_of_two
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.ranking import first_places
 from tillstream.operators.running import running_totals

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import ipv4
+from tillstream.functions.bits import power_of_two, trailing_zeros
 from tillstream.operators.address_ranges import BLOCK, CELL_BITS, cell_of, flatten_blocks
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.parsing import with_parsed
@@ -76,7 +77,7 @@ def nesting_index(blocks: DataFrame, with_ends: bool = False) -> AddressIndex:
     """
     distinct = blocks.select(*BLOCK).distinct()
     nesting = distinct.withColumns(
-        {"innermost_start": F.col("block_start"), "prefix_bits": ipv4.power_of_two(F.col("prefix"))}
+        {"innermost_start": F.col("block_start"), "prefix_bits": power_of_two(F.col("prefix"))}
     )
     return AddressIndex(nesting, ["innermost_start"], ["prefix_bits"], with_ends)
 
@@ -88,20 +89,16 @@ def host_prefix_bits(address: Column) -> Column:
     With this mask an index that includes block ends also answers for hosts alone.
     """
     ends_in_zeros = address.bitwiseXOR(-address.bitwiseAND(1)).bitwiseOR(ipv4.ADDRESS_COUNT)
-    return ipv4.block_size(_trailing_zeros(ends_in_zeros)) - 1
+    return ipv4.block_size(trailing_zeros(ends_in_zeros)) - 1
 
 
 def each_block(rows: DataFrame) -> DataFrame:
     """One row for each block that the ``NESTING`` columns name, with its ``BLOCK`` columns."""
     bits = F.col("prefix_bits")
-    lowest_to_highest = F.sequence(_trailing_zeros(bits), F.ceil(F.log2(bits)).cast("int"))
+    lowest_to_highest = F.sequence(trailing_zeros(bits), F.ceil(F.log2(bits)).cast("int"))
     return (
         rows.where(bits > 0)
         .withColumn("prefix", F.explode(lowest_to_highest))
         .where(F.getbit(bits, "prefix") == 1)
         .withColumn("block_start", ipv4.first_address(F.col("innermost_start"), F.col("prefix")))
     )
-
-
-def _trailing_zeros(positive: Column) -> Column:
-    return F.bit_count(positive.bitwiseXOR(positive - 1)) - 1

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions import times, wire
-from tillstream.jobs import load, publish
+from tillstream.jobs import load, publish, synthetic
 from tillstream.operators.parsing import parse_purchases, with_event_time
 from tillstream.plans import products, report_steps, restore, terms
 from tillstream.plans.publishing import REPORT_WEEK
 from tillstream.schemas import DAY_COLUMNS, PURCHASE_COLUMNS, PURCHASES
 from tillstream.sinks.database import Database
 from tillstream.sinks.tables import COMMA_SEPARATED, Warehouse
-from tillstream.sources import landed, release, synthetic
+from tillstream.sources import landed, release
 from tillstream.sources.archive import read_table, stream_table
 from tillstream.streaming import control, ingest
 

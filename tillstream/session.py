@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketch aggregates fall back on sorting beyond this many groups in a task; the default is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A job here compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
