@@ -87,6 +87,7 @@ def test_the_batch_job_runs_from_settings_repeatably(spark, awkward_archive, war
     setting(publish.NETWORKS_FILE, networks_file)
     setting(publish.COUNTRIES_FILE, countries_file)
     setting(settings.URL, "jdbc:derby:memory:from_settings;create=true")
+    setting(settings.JDBC_CLASS, "org.apache.derby.iapi.jdbc.AutoloadedDriver")
     # The user and password are made up for the test.
     setting(settings.USER, "reporter")
     setting(settings.PASSWORD, "not-a-secret")

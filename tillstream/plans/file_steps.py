@@ -1,5 +1,6 @@
 """Single steps of the file, stream and database jobs, for trying one out on a new cluster."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,19 +167,24 @@ def stored_product_spending(spark: SparkSession, archive: str) -> DataFrame:
 STORED_PRODUCT_SPENDING_SQL = report_steps.PRODUCT_SPENDING_SQL
 
 
+def _trial_table(spark: SparkSession) -> tuple[Database, str]:
+    """A new table name, so that a trial never changes a table that has readers."""
+    return Database.from_settings_or_embedded(spark), f"trial_{uuid.uuid4().hex[:16]}"
+
+
 def published_category_counts(spark: SparkSession, archive: str) -> DataFrame:
-    """Purchases per category, as the new contents of the database table ``category_counts``."""
-    database = Database.from_settings_or_embedded(spark)
-    database.replace("category_counts", report_steps.category_counts(spark, archive))
-    return database.read("category_counts")
+    """Purchases per category, written as the whole contents of a database table."""
+    database, target = _trial_table(spark)
+    database.replace(target, report_steps.category_counts(spark, archive))
+    return database.read(target)
 
 
 PUBLISHED_CATEGORY_COUNTS_SQL = report_steps.CATEGORY_COUNTS_SQL
 
 
 def typed_category_report(spark: SparkSession, archive: str) -> DataFrame:
-    """The category report in its export table, which is created with declared column types."""
-    database, target = Database.from_settings_or_embedded(spark), publish.EXPORTED_TABLES.categories
+    """The category report in a database table that is created with declared column types."""
+    database, target = _trial_table(spark)
     database.create(target, publish.EXPORTED_SCHEMAS.categories)
     database.append(target, products.top_categories(spark, archive))
     return database.read(target)
@@ -191,7 +197,7 @@ FROM {terms.top_categories()}"""
 
 def exported_product_report(spark: SparkSession, archive: str) -> DataFrame:
     """The product report after export by position, which renames its rank and types its count."""
-    database, target = Database.from_settings_or_embedded(spark), publish.EXPORTED_TABLES.products
+    database, target = _trial_table(spark)
     report = products.third_product_dense(spark, archive)
     stored = Warehouse.scratch(spark).store(target, report, file_format=COMMA_SEPARATED)
     database.create(target, publish.EXPORTED_SCHEMAS.products)

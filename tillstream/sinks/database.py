@@ -14,6 +14,7 @@ from tillstream.session import runs_in_one_process
 
 # The Spark settings that name the database.
 URL, USER, PASSWORD = "spark.jdbc.url", "spark.db.user", "spark.db.password"
+JDBC_CLASS = "spark.jdbc.class"
 
 _MAX_CONNECTIONS = 16
 _STAGING_ATTEMPTS = 3
@@ -33,12 +34,16 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database named by ``spark.jdbc.url``, ``spark.db.user`` and ``spark.db.password``."""
+        """The database named by ``spark.jdbc.url``, ``spark.db.user`` and ``spark.db.password``.
+
+        Java may overlook a jar from ``--jars`` unless ``spark.jdbc.class`` names its class.
+        """
         url = spark.conf.get(URL, None)
         if not url:
             raise ValueError(f"set {URL} to a database that all executors can reach")
-        login = {"user": spark.conf.get(USER, None), "password": spark.conf.get(PASSWORD, None)}
-        return cls(spark, url, {key: value for key, value in login.items() if value is not None})
+        settings = {"user": USER, "password": PASSWORD, "driver": JDBC_CLASS}
+        found = {name: spark.conf.get(key, None) for name, key in settings.items()}
+        return cls(spark, url, {name: text for name, text in found.items() if text is not None})
 
     @classmethod
     def from_settings_or_embedded(cls, spark: SparkSession) -> "Database":
