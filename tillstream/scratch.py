@@ -1,14 +1,25 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.files import Files
 from tillstream.session import runs_in_one_process
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_contexts_with_library = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode may leave it unset."""
@@ -31,3 +42,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet, of which readers take only their columns."""
+    path = path or new_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` function whose tables lie in a new folder, which is removed after the block."""
+    folder = new_folder(spark)
+    try:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Files(spark, folder).remove(folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even where it is not installed."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    package = Path(__file__).parent
+    # A package that is no folder came in a zip file, which spark-submit has shipped already.
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{new_folder(spark)}.zip"
+        files = Files(spark, path)
+        files.create(path, content.getvalue())
+        spark.sparkContext.addPyFile(files.absolute(path))
+    _contexts_with_library.add(spark.sparkContext)
