@@ -7,7 +7,9 @@ task first collapses the edges that it holds, which often leaves little or nothi
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,23 +33,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _collapse_batches(links: DataFrame) -> DataFrame:
     """Replace each Arrow batch of links with stars that connect the same nodes."""
 
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(node):
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
-
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parent = {}
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(root, ends))
-                parent[high] = low
-            highs = [node for node in parent if root(node) != node]
-            yield pa.record_batch([highs, [root(node) for node in highs]], schema=batch.schema)
+            nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
+            high, low = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
+            root = np.arange(len(nodes))
+            # Hook every root to the lowest root beside it, then shorten all paths by doubling.
+            while not np.array_equal(a := root[high], b := root[low]):
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while not np.array_equal(above := root[root], root):
+                    root = above
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            stars = [nodes.take(leaves), nodes.take(root[leaves])]
+            yield pa.record_batch(stars, schema=batch.schema)
 
     # Sorted input makes the batches, and so the output, the same when a task is retried.
-    return links.sortWithinPartitions("low", "high").mapInArrow(union_find, links.schema)
+    return links.sortWithinPartitions("low", "high").mapInArrow(collapse, links.schema)
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
