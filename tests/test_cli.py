@@ -5,6 +5,8 @@ from tillstream import plans
 from tillstream.cli import main
 from tillstream.plans import restore
 from tillstream.sinks.database import URL, Database
+from tillstream.sinks.text import write_purchase_lines
+from tillstream.sources.archive import read_table
 
 
 @pytest.fixture
@@ -50,9 +52,10 @@ def test_files_travel_from_day_folders_to_the_database(spark, run, release, tmp_
     assert_same_rows(exported, [("Books", 2)])
 
 
-def test_generated_lines_feed_the_streams(warehouse, run, release, sample, tmp_path, capsys):
-    main(["generate", sample, f"{tmp_path}/sent", "--rows", "500", "--today", "2019-04-11"])
-    inbox = ["--inbox", f"{tmp_path}/sent/lines"]
+def test_sent_lines_feed_the_streams(spark, warehouse, run, release, sample, tmp_path, capsys):
+    dated = read_table(spark, sample, "purchases").where("purchase_date IS NOT NULL").limit(500)
+    write_purchase_lines(dated, f"{tmp_path}/sent", f"{tmp_path}/unsent")
+    inbox = ["--inbox", f"{tmp_path}/sent"]
     run("refresh", *inbox, *release)
     run("stream", "top-categories", *inbox)
     assert warehouse.read("categories_top").count() == 10
