@@ -36,9 +36,9 @@ WORD_KINDS = {
     "short_words": r"^\pL{1,3}$",
 }
 STATISTICS = (
-    "log_words",
-    "log_word_length",
-    "log_line_length",
+    "text_length",
+    "word_length",
+    "line_length",
     "doubled_words",
     "repeated_words",
     "repeated_trigrams",
@@ -46,15 +46,22 @@ STATISTICS = (
     *WORD_KINDS,
 )
 
+_HALF_LENGTH = 10
 _CALIBRATION_STEPS = 200
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of ``STATISTICS`` for each whole text. They are all 0 for a text without words."""
+    """A row of ``STATISTICS`` for each whole text, from 0 to 1, and all 0 without words.
+
+    Lengths level off, so that a text longer than any labelled one still resembles the long ones.
+    """
     text = Ragged.of_bytes(texts)
     words, lines = Words.between_spaces(text), Words.where(text, text.values != ord("\n")).codes
     codes, count = words.codes, np.maximum(words.codes.lengths, 1)
 
+    def levelled(length: np.ndarray) -> np.ndarray:
+        return length / (length + _HALF_LENGTH)
+
     def repeated(items: Ragged) -> np.ndarray:
         return (items.lengths - items.as_sets().lengths) / np.maximum(items.lengths, 1)
 
@@ -67,9 +74,9 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     vocabulary = words.vocabulary.cast(pa.string())
     return np.column_stack(
         [
-            np.log1p(codes.lengths),
-            np.log1p(mean_of(pc.utf8_length(vocabulary))),
-            np.log1p(codes.lengths / np.maximum(lines.lengths, 1)),
+            levelled(codes.lengths),
+            levelled(mean_of(pc.utf8_length(vocabulary))),
+            levelled(codes.lengths / np.maximum(lines.lengths, 1)),
             codes.count(doubled[:-1]) / count,
             repeated(codes),
             repeated(shingles(Ragged(codes.values.astype(np.uint64) + 1, codes.offsets), 3)),
