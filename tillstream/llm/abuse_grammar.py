@@ -29,7 +29,7 @@ class Symbol(IntEnum):
     THREAT = 9
 
 
-ATTACKS = (Symbol.ABUSE, Symbol.THREAT)
+ATTACKS = {Symbol.ABUSE, Symbol.THREAT}
 
 # Common English, German, French and Spanish words by their part in a clause. An apostrophe ends a
 # word, so "don't" is "don" and "t", and "I'll" is "i" and "ll".
@@ -119,26 +119,26 @@ def threats(intended: float = 5.0, bare: float = 0.5) -> Transducer:
     return Transducer(frozenset(), step)
 
 
-def scope(opener: Symbol, through: set[Symbol], weight: float) -> Transducer:
-    """Weigh the attacks after ``opener``, for as long as only attacks and ``through`` follow."""
+def scope(opener: Symbol, through: set[Symbol], weighed: set[Symbol], weight: float) -> Transducer:
+    """Weigh some symbols after ``opener``, for as long as only those and ``through`` follow."""
 
     def step(is_open: bool, symbol: Symbol) -> tuple[bool, Symbol, float]:
-        stays_open = symbol == opener or (is_open and (symbol in through or symbol in ATTACKS))
-        return stays_open, symbol, weight if is_open and symbol in ATTACKS else 1.0
+        stays_open = symbol == opener or (is_open and symbol in through | weighed)
+        return stays_open, symbol, weight if is_open and symbol in weighed else 1.0
 
     return Transducer(False, step)
 
 
 def targets(weight: float = 2.5) -> Transducer:
-    return scope(Symbol.TARGET, {Symbol.LINK}, weight)
+    return scope(Symbol.TARGET, {Symbol.LINK}, {Symbol.ABUSE}, weight)
 
 
 def negations(weight: float = 0.05) -> Transducer:
-    return scope(Symbol.NEGATION, {Symbol.LINK, Symbol.INTENT, Symbol.HARM}, weight)
+    return scope(Symbol.NEGATION, {Symbol.LINK, Symbol.INTENT, Symbol.HARM}, ATTACKS, weight)
 
 
 def reported_speech(weight: float = 0.15) -> Transducer:
-    return scope(Symbol.REPORT, set(Symbol), weight)
+    return scope(Symbol.REPORT, set(Symbol), ATTACKS, weight)
 
 
 GRAMMAR = reduce(Transducer.then, [insults(), threats(), targets(), negations(), reported_speech()])
