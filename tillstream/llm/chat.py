@@ -183,10 +183,10 @@ def _slice_starts(turns: DataFrame) -> DataFrame:
 def _summary(segments: Iterable[tuple[str, bool, bool]], template: ChatTemplate) -> tuple:
     turns, trained = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    unread, all_in_order = "", True
+    unread, orderly = "", True
     for text, loss, in_order in segments:
         formatted_chars += len(text)
-        all_in_order &= in_order
+        orderly &= in_order
         if loss:
             original = template.unescape(text)
             loss_chars += len(original)
@@ -198,4 +198,4 @@ def _summary(segments: Iterable[tuple[str, bool, bool]], template: ChatTemplate)
             unread = unread[turn.end() :]
     if unread:
         raise ValueError("the segments do not follow the template")
-    return n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars, all_in_order
+    return n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars, orderly
