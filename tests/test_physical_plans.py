@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 from tillstream import plans
+from tillstream.analytics import geolocation
+from tillstream.operators.lookup import BROADCAST_BYTES
+from tillstream.sources.archive import read_tables
 
 QUERIES = plans.all_queries()
 
@@ -29,6 +32,25 @@ def test_the_country_report_reads_two_columns_and_shuffles_only_totals(plan):
     assert "TakeOrderedAndProject(limit=10" in steps
 
 
+@pytest.mark.parametrize("name", ["top_countries", "top_countries_all"])
+def test_a_large_index_meets_totals_by_address_after_one_scan(spark, sample, setting, name):
+    setting(BROADCAST_BYTES, 0)
+    report = QUERIES[name](spark, sample)
+    steps = physical_plan(report)
+    assert steps.count("ip_address:string>") == 1 and "_salt" not in steps
+    assert re.search(r"SortMergeJoin \[_bucket.*keys=\[ip_value.*ip_address:string>", steps, re.S)
+    assert_matches_sql(report, plans.specification(QUERIES[name]), sample)
+
+
+def test_a_small_batch_neither_copies_nor_shuffles_a_large_index(spark, sample, setting):
+    setting(BROADCAST_BYTES, 2000)
+    purchases, *geodata = read_tables(spark, sample, "purchases", "networks", "countries")
+    index, batch = geolocation.country_index(*geodata), purchases.limit(10).checkpoint()
+    located = geolocation.locate_batch(batch, index)
+    assert not index.fits_broadcast and "SortMergeJoin" not in physical_plan(located)
+    assert_same_rows(located, geolocation.with_country(batch, *geodata))
+
+
 @pytest.mark.parametrize(
     "name", ["top_products", "third_product_count", "third_product_dense", "third_product_spending"]
 )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.analytics import geolocation
+from tillstream.analytics.geolocation import indexed_totals
 from tillstream.analytics.sales import CATEGORY, roll_up, spent, totals
 from tillstream.functions import money
 from tillstream.functions.bits import power_of_two
@@ -33,7 +34,8 @@ def country_totals(
     purchases: DataFrame, networks: DataFrame, countries: DataFrame, with_ends: bool = False
 ) -> DataFrame:
     """Totals for each ``country``, with every purchase in at most one."""
-    return totals(geolocation.located(purchases, networks, countries, with_ends), "country")
+    index = geolocation.country_index(networks, countries, with_ends)
+    return indexed_totals(purchases, index, "country").where(F.col("country").isNotNull())
 
 
 def all_match_totals(
@@ -41,8 +43,8 @@ def all_match_totals(
 ) -> DataFrame:
     """Totals for each ``country``, counting every match. Unnamed locations form the country ''."""
     weights = checkpoint(_block_weights(networks, countries))
-    nested = nesting_index(weights, with_ends).attach(with_address(purchases))
-    return _spread_over_matches(totals(nested, *NESTING), weights)
+    by_nesting = indexed_totals(purchases, nesting_index(weights, with_ends), *NESTING)
+    return _spread_over_matches(by_nesting, weights)
 
 
 def top_countries(
@@ -60,8 +62,8 @@ def compare_rules(purchases: DataFrame, networks: DataFrame, countries: DataFram
     weights = checkpoint(_block_weights(networks, countries))
     zone = (*NESTING, "host_bits")
     host_bits = F.col("prefix_bits").bitwiseAND(host_prefix_bits(F.col("ip_value")))
-    nested = nesting_index(weights, with_ends=True).attach(with_address(purchases))
-    zones = checkpoint(totals(nested.withColumn("host_bits", host_bits), *zone))
+    index = nesting_index(weights, with_ends=True)
+    zones = checkpoint(indexed_totals(purchases, index, *NESTING, host_bits.alias("host_bits")))
 
     named = each_block(zones).join(geolocation.named_blocks(networks, countries), list(BLOCK))
     prefix_if_host = F.when(F.getbit("host_bits", "prefix") == 1, F.col("prefix"))
@@ -105,14 +107,16 @@ def spending_with_fallback(
         .agg(F.min(choice).alias("choice"))
         .select(*BLOCK, "choice.*")
     )
-    placed = AddressIndex(blocks, ["country", "is_fallback"]).attach(with_address(purchases))
+    index = AddressIndex(blocks, ["country", "is_fallback"])
+    placed = indexed_totals(purchases, index, "country", "is_fallback")
+    by_fallback = F.when(F.col("is_fallback"), F.col("purchases")).otherwise(0)
     return (
         placed.where(F.col("country").isNotNull())
         .groupBy("country")
         .agg(
-            F.count("*").alias("purchases"),
-            F.count_if("is_fallback").alias("fallback_purchases"),
-            money.spending(F.col("price")).alias("total_spending"),
+            F.sum("purchases").alias("purchases"),
+            F.sum(by_fallback).alias("fallback_purchases"),
+            money.amount(F.sum("cents")).alias("total_spending"),
         )
     )
 
@@ -196,14 +200,14 @@ def unlocated_reasons(purchases: DataFrame, networks: DataFrame, countries: Data
         .groupBy(*BLOCK)
         .agg(*(F.max(F.when(ok, bit).otherwise(0)).alias(step) for step, ok in passes.items()))
     )
-    rows = AddressIndex(blocks, summed=list(passes), with_ends=True).attach(with_address(purchases))
-    rows = rows.withColumn("host_bits", host_prefix_bits(F.col("ip_value")))
+    index = AddressIndex(blocks, summed=list(passes), with_ends=True)
+    host_bits = host_prefix_bits(F.col("ip_value"))
 
     reason = F.when(F.col("ip_value") == NO_ADDRESS, "bad_address")
     reason = reason.when(F.col("block_end").isNull(), "no_block")
     for step in passes:
-        reason = reason.when(F.col(step).bitwiseAND(F.col("host_bits")) == 0, step)
-    by_reason = totals(rows, reason.otherwise("located").alias("reason"))
+        reason = reason.when(F.col(step).bitwiseAND(host_bits) == 0, step)
+    by_reason = indexed_totals(purchases, index, reason.otherwise("located").alias("reason"))
     return by_reason.select("reason", "purchases", spent())
 
 
@@ -214,8 +218,8 @@ def gap_totals(purchases: DataFrame, networks: DataFrame, countries: DataFrame)
     """
     ranges = flatten_blocks(geolocation.named_blocks(networks, countries), ["country"])
     gaps = covering_blocks(enclosed_gaps(ranges, "country"))
-    guessed = AddressIndex(gaps, ["country"], with_ends=True).attach(with_address(purchases))
-    return totals(guessed.where(F.col("country").isNotNull()), "country")
+    index = AddressIndex(gaps, ["country"], with_ends=True)
+    return indexed_totals(purchases, index, "country").where(F.col("country").isNotNull())
 
 
 def release_impact(purchases: DataFrame, old: AddressIndex, new: AddressIndex) -> DataFrame:

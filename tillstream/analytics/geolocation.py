@@ -6,9 +6,10 @@ does, so nested and repeated rows multiply it. With ``with_ends`` a block's firs
 count as well as its hosts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.analytics.sales import roll_up, totals
 from tillstream.functions import ipv4
 from tillstream.operators.address_index import (
     NESTING,
@@ -70,6 +71,25 @@ def with_country(
     return index.attach(with_address(purchases)).drop("ip_value")
 
 
+def locate_batch(purchases: DataFrame, index: AddressIndex) -> DataFrame:
+    """As ``with_country``, for one of many batches that share a ``country_index``."""
+    numbered = with_address(purchases)
+    return index.part_for(numbered).attach(numbered).drop("ip_value")
+
+
+def indexed_totals(purchases: DataFrame, index: AddressIndex, *keys: str | Column) -> DataFrame:
+    """Totals by keys that depend only on ``ip_value`` and on what the index says of it.
+
+    A broadcast index is applied where the purchases are read. A larger one is joined to totals by
+    address, so that no purchase is shuffled and a gateway is a single row. Either way the purchases
+    are scanned once.
+    """
+    if index.fits_broadcast:
+        return totals(index.attach(with_address(purchases)), *keys)
+    by_address = totals(with_address(purchases), "ip_value")
+    return roll_up(index.attach(by_address, distinct=True), *keys)
+
+
 def located(
     purchases: DataFrame, networks: DataFrame, countries: DataFrame, with_ends: bool = False
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The range join from addresses to the CIDR blocks that hold them, as two hash joins."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,22 +52,45 @@ class AddressIndex:
             .drop("cell")
         )
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the index's columns to rows with an ``ip_value``; they are null without a match."""
+    @property
+    def fits_broadcast(self) -> bool:
+        return self._buckets.fits_broadcast
+
+    def attach(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
+        """Add the index's columns to rows with an ``ip_value``; they are null without a match.
+
+        Say so if the addresses are ``distinct``: no bucket can then hold more than a /16 of them.
+        """
+        in_range = F.col("ip_value").between(F.col("_low"), F.col("_high"))
+        bucketed = self._with_bucket(rows)
+        joined = self._buckets.join(bucketed, ["_bucket"], "left", in_range, skewed=not distinct)
+        return joined.drop("_bucket", "_bucket_prefix", "_low", "_high")
+
+    def part_for(self, rows: DataFrame) -> "AddressIndex":
+        """As much of the index as these rows need, such as one batch of a stream.
+
+        Few rows need few buckets, so a large index is then only scanned, not copied or shuffled.
+        """
+        if self.fits_broadcast:
+            return self
+        needed = Lookup(self._with_bucket(rows).select("_bucket").distinct())
+        part = copy.copy(self)
+        part._buckets = Lookup(needed.join(self._buckets.rows, ["_bucket"], "semi", skewed=False))
+        return part
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        """An address in a cell without blocks is its own bucket, which keeps those spread out."""
         address = F.col("ip_value")
         # There are 65,536 cells at most, whatever the number of blocks.
         cells = self._buckets.rows.select(
             cell_of(F.col("_bucket")).alias("_cell"), F.col("_bucket_prefix").alias("_cell_prefix")
         ).distinct()
-        bucketed = (
+        bucket = F.coalesce(ipv4.first_address(address, F.col("_cell_prefix")), address)
+        return (
             rows.join(F.broadcast(cells), cell_of(address) == F.col("_cell"), "left")
-            .withColumn("_bucket", ipv4.first_address(address, F.col("_cell_prefix")))
+            .withColumn("_bucket", bucket)
             .drop("_cell", "_cell_prefix")
         )
-        in_range = address.between(F.col("_low"), F.col("_high"))
-        return self._buckets.join(bucketed, ["_bucket"], "left", in_range).drop(
-            "_bucket", "_bucket_prefix", "_low", "_high"
-        )
 
 
 def nesting_index(blocks: DataFrame, with_ends: bool = False) -> AddressIndex:

@@ -15,7 +15,6 @@ DEFAULT_BROADCAST_BYTES = 128 << 20
 
 _KEY_SLOTS = 1 << 16
 _SALTS_PER_TASK = 4
-_STREAM_SALTS = 16
 
 
 class Lookup:
@@ -38,19 +37,28 @@ class Lookup:
         return narrower
 
     def join(
-        self, facts: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        where: Column | None = None,
+        skewed: bool = True,
     ) -> DataFrame:
         """Join ``facts`` to the lookup on equally named keys and an optional further condition.
 
         ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Null keys match nothing; wrap a key
         in a struct to make them match. The result holds each key once.
+
+        Finding the hot keys takes a scan of the facts, which is spared if they are not ``skewed``.
+        A stream cannot be scanned ahead; join its batches to have them salted.
         """
         if self.fits_broadcast:
             lookup = F.broadcast(self.rows)
-        else:
-            salt = _salt_every_key if facts.isStreaming else _salt_hot_keys
-            facts, lookup = salt(facts, self.rows, keys)
+        elif skewed and not facts.isStreaming:
+            facts, lookup = _salt_hot_keys(facts, self.rows, keys)
             lookup, keys = lookup.hint("merge"), [*keys, "_salt"]
+        else:
+            lookup = self.rows.hint("merge")
         twins = {key: f"_lookup_{key}" for key in keys}
         conditions = [F.col(key) == F.col(twin) for key, twin in twins.items()]
         if where is not None:
@@ -88,26 +96,10 @@ def _salt_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
         side.join(F.broadcast(hot_slots), slot == F.col("_slot"), "left")
         for side in (facts, lookup)
     )
-    salted = _with_salt(facts, lookup, F.coalesce("_salts", F.lit(1)))
-    return [side.drop("_slot", "_salts") for side in salted]
-
-
-def _salt_every_key(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """A stream cannot be counted ahead, so all of its keys get the same number of salts.
-
-    The number of tasks is fixed here, or the join would get as few as the stream's state has.
-    """
-    tasks = shuffle_partitions(stream.sparkSession)
-    salted = _with_salt(stream, lookup, F.lit(_STREAM_SALTS))
-    return [side.repartition(tasks, *keys, "_salt") for side in salted]
-
-
-def _with_salt(facts: DataFrame, lookup: DataFrame, salts: Column) -> list[DataFrame]:
-    """Give each fact one ``_salt``, and copy each lookup row to all salts of its key.
-
-    A fact's salt comes from its partition number, which a retried task reproduces.
-    """
-    return [
+    # A fact's salt comes from its partition number, which a retried task reproduces.
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = (
         facts.withColumn("_salt", F.spark_partition_id() % salts),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    ]
+    )
+    return [side.drop("_slot", "_salts") for side in salted]
