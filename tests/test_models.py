@@ -8,10 +8,11 @@ import pytest
 
 from tests import measures
 from tests.measures import measure
-from tests.support import assert_same_rows, duckdb_over, purchases_frame
+from tests.support import assert_same_rows, duckdb_over, purchases_frame, sample_archive
 from tillstream.analytics.sales import CATEGORY, PRODUCT
-from tillstream.models import categories, demand, recommend, suspicion
+from tillstream.models import arrivals, behaviour, categories, demand, recommend, suspicion
 from tillstream.plans import predictions
+from tillstream.schemas import EVENT_LINES
 from tillstream.sources.archive import read_table
 
 MEASURED = {
@@ -51,6 +52,31 @@ def test_open_days_are_estimated_far_closer_than_they_are_counted(spark, sample)
     assert estimated < counted / 3
 
 
+def test_old_history_shapes_a_forecast_and_a_stray_date_hardly_does(spark):
+    first_day = date(2019, 4, 8)
+    old = [datetime(2019, 4, 8) - timedelta(days=57 + n // 20) for n in range(35 * 20)]
+    rows = [{"purchase_date": time} for time in [*old, datetime(1970, 1, 1), datetime(2019, 4, 7)]]
+    forecasts = demand.forecast_categories(purchases_frame(spark, rows), first_day).collect()
+    assert [row.forecast for row in forecasts] == pytest.approx([20] * 7, abs=0.1)
+
+
+def test_lines_thirty_days_late_are_counted_and_foreseen(spark):
+    days = [date(2019, 3, 1) + timedelta(days=n) for n in range(39)]
+    rows = [
+        (0, datetime.combine(day, datetime.min.time()) + timedelta(days=late), f"a,{day} 10:00:00,")
+        for day in days
+        for late in (1, 1, 1, 30)
+    ]
+    found = arrivals.complete_recent_days(spark.createDataFrame(rows, EVENT_LINES), days[-1])
+    assert_same_rows(found, [(day, 3, 0.75, 4.0, 4) for day in days[-30:-1]])
+
+
+def test_two_hundred_categories_stay_apart(spark):
+    rows = [{CATEGORY: f"c{n}"} for n in range(200)]
+    found = behaviour.mixes(purchases_frame(spark, rows), "categories")
+    assert_same_rows(found.select("value", "share"), [(f"c{n}", 1 / 200) for n in range(200)])
+
+
 def test_segments_explain_the_mixes(spark, sample):
     found = quality(spark, sample, "segment_addresses")
     assert found["segments"] == list(range(8))
@@ -134,3 +160,30 @@ def test_planted_oddities_rank_first_for_their_reason(spark):
     assert [row.place for row in ranked] == list(range(1, 206))
     expected = {(f"10.0.1.{number}", reason) for number, reason in enumerate(oddities)}
     assert {(row.ip_address, row.reason) for row in ranked[:4]} == expected
+
+
+def test_negative_and_huge_prices_and_rare_categories_are_unusual(spark):
+    draw = random.Random(5)
+
+    def ordinary(address):
+        bought = {"price": draw.uniform(0, 300), CATEGORY: f"c{draw.randrange(200)}"}
+        return {"ip_address": address} | bought
+
+    oddities = [{"price": -5000.0}, {"price": 30_000.0}, {CATEGORY: "rare"}]
+    rows = [ordinary(f"10.0.0.{n % 250}") for n in range(5000)]
+    rows += [ordinary(f"10.0.1.{n}") | odd for n, odd in enumerate(oddities) for _ in range(10)]
+    ranked = suspicion.score_unusual(purchases_frame(spark, rows)).where("place <= 3")
+    expected = [("10.0.1.0", "prices"), ("10.0.1.1", "prices"), ("10.0.1.2", "categories")]
+    assert_same_rows(ranked.select("ip_address", "reason"), expected)
+
+
+def test_review_yield_counts_the_complained_of_by_depth(spark):
+    ranked = spark.createDataFrame([(f"a{n}", n) for n in range(1, 7)], ["ip_address", "place"])
+    complaints = spark.createDataFrame([("a2",), (" a2",), ("a4\t",), (None,)], ["ip_address"])
+    found = suspicion.review_yield(suspicion.with_complaints(ranked, complaints))
+    assert_same_rows(found, [(1, 0, 0.0), (2, 1, 1.5), (4, 2, 1.5), (6, 2, 1.0)])
+
+
+def test_the_partners_oddest_addresses_draw_more_complaints(spark):
+    found = predictions.fraud_review_yield(spark, sample_archive("sf0.1"))
+    assert found.where("reviewed = 128").first().lift > 2

@@ -2,43 +2,62 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.analytics.quality import lateness
 from tillstream.scratch import checkpoint
 
 
-def complete_recent_days(
-    event_lines: DataFrame, today: date, settle_days: int = 10, history_days: int = 28
-) -> DataFrame:
+def complete_recent_days(event_lines: DataFrame, today: date) -> DataFrame:
     """Scale up the lines that have ``arrived`` by ``today`` for each day that is still open.
 
-    A day is settled ``settle_days`` after its date. The last ``history_days`` settled days show
-    what share of the lines is usually in at each age. ``estimate`` is null where that is none.
-    ``settled`` counts the lines that the input holds for the day, to check the estimate in
-    hindsight; nothing else depends on lines received after ``today``.
+    Every day since the feed began shows how late its lines come, as far as its age allows. Together
+    they give the ``usual_share`` that is in at each age, and a day is open while that is below 1.
+    ``estimate`` is null where the share is 0. ``settled`` counts all lines that the input holds for
+    the day, to check the estimate in hindsight; nothing else depends on lines after ``today``.
     """
     age, late = F.col("age"), F.col("days_late")
-    counts = checkpoint(
-        lateness(event_lines)
-        .select("event_day", late, "line_count", F.datediff(F.lit(today), "event_day").alias("age"))
-        .where((late <= settle_days) & age.between(0, settle_days + history_days - 1))
+    counts = checkpoint(lateness(event_lines))
+    counts = counts.withColumn("age", F.datediff(F.lit(today), "event_day"))
+    days = counts.groupBy("event_day", age).agg(
+        F.sum(F.when(late <= age, F.col("line_count"))).alias("arrived"),
+        F.sum("line_count").alias("settled"),
     )
-    in_by_age = F.sum(F.when(late <= age, F.col("line_count")).otherwise(0))
-    usual = (
-        counts.where(age >= settle_days)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(settle_days - 1))))
-        .groupBy(age)
-        .agg((in_by_age / F.sum("line_count")).alias("usual_share"))
+    # A day from before the feed began has only its late lines, which say nothing about the curve.
+    feed_age = counts.agg(F.max(age - late)).scalar()
+    curve = _share_by_age(counts.where((late <= age) & age.between(0, feed_age)))
+    estimate = F.try_divide("arrived", "usual_share").alias("estimate")
+    return (
+        days.where((age >= 0) & (F.col("arrived") > 0))
+        .join(curve, "age")
+        .select("event_day", "arrived", "usual_share", estimate, "settled")
     )
-    open_days = (
-        counts.where(age < settle_days)
-        .groupBy("event_day", age)
-        .agg(in_by_age.alias("arrived"), F.sum("line_count").alias("settled"))
-        .where(F.col("arrived") > 0)
+
+
+def _share_by_age(seen: DataFrame) -> DataFrame:
+    """The chain-ladder estimate of the share that is in, for each age after which lines still come.
+
+    Among the days old enough to show a lateness, the lines with it are some part of all that were
+    in by then. The share at an age is the product of the other parts, over every greater lateness.
+    """
+    lines, age = F.col("line_count"), F.col("age")
+    # A line is in from its own lateness on, until its day's age runs out.
+    changes = seen.select(F.col("days_late").alias("age"), lines, lines.alias("change")).union(
+        seen.select(age + 1, F.lit(0), -lines)
     )
-    estimate = F.try_divide("arrived", "usual_share").alias("estimate")
-    return open_days.join(usual, "age", "left").select(
-        "event_day", "arrived", "usual_share", estimate, "settled"
+    steps = changes.groupBy(age).agg(F.sum(lines).alias("new"), F.sum("change").alias("change"))
+    # These windows have at most one row for each day of the feed's life.
+    by_age = Window.orderBy(age)
+    from_here = by_age.rowsBetween(0, Window.unboundedFollowing)
+    earlier = 1 - F.try_divide("new", F.sum("change").over(by_age))
+    product = F.when(F.min("earlier").over(from_here) > 0, F.product("earlier").over(from_here))
+    return (
+        steps.withColumn("earlier", earlier)
+        .where((F.col("new") > 0) & (age > 0))
+        .select(
+            F.sequence(F.lag(age, 1, 0).over(by_age), age - 1).alias("ages"),
+            F.round(F.zeroifnull(product), 9).alias("usual_share"),
+        )
+        .select(F.explode("ages").alias("age"), "usual_share")
     )

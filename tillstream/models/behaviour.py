@@ -1,20 +1,19 @@
-"""Features of fixed width that describe how each address buys."""
+"""How each address buys, as sparse rows that leave out no category and clip no price."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.buyers import ADDRESS, from_valid_addresses
 from tillstream.analytics.sales import CATEGORY
-from tillstream.functions import money, wire
-from tillstream.operators.ranking import top_k
+from tillstream.functions import money
+from tillstream.scratch import checkpoint
 
 FACETS = ("hours", "prices", "categories")
 
-_OWN_CATEGORY_BINS = 48
-_SHARED_CATEGORY_BINS = 16
 _HOURS_PER_BIN = 3
-_PRICE_BINS = 6
+# Price bins are about this wide near zero, and widen logarithmically without end on both sides.
+_PRICE_STEP = 33
+_BINS_PER_E_FOLD = 3
 
 
 def is_held_out(name: Column) -> Column:
@@ -22,72 +21,43 @@ def is_held_out(name: Column) -> Column:
     return F.crc32(name.cast("binary")) % 5 == 0
 
 
-def category_bins(purchases: DataFrame) -> tuple[Column, int]:
-    """A purchase's category as a bin number, null without a category, and the number of bins.
+def mixes(purchases: DataFrame, *facets: str) -> DataFrame:
+    """For each valid address, ``facet`` and ``value``: the ``count`` of its purchases with it.
 
-    The commonest categories get a bin each. If there are more, they are hashed into further bins.
+    ``total`` counts the address's purchases with any value of that facet, and ``share`` is the
+    ratio of the two. Values that an address never has give no row.
     """
-    category = F.col(CATEGORY)
-    counts = purchases.where(category != "").groupBy(CATEGORY).count()
-    common = [name for name, _ in top_k(counts, "count", CATEGORY, _OWN_CATEGORY_BINS).collect()]
-    shared = _SHARED_CATEGORY_BINS if len(common) == _OWN_CATEGORY_BINS else 1
-    position = F.array_position(F.lit(common).cast("array<string>"), category)
-    hashed = len(common) + F.pmod(F.hash(category), F.lit(shared))
-    return F.when(position > 0, position - 1).when(category != "", hashed), len(common) + shared
-
-
-def histogram(bin_number: str, bins: int) -> Column:
-    """Aggregate: the array of row counts for bin numbers 0 to ``bins`` - 1."""
-    return F.expr(f"array({', '.join(f'count_if({bin_number} = {n})' for n in range(bins))})")
-
-
-def numbers(values: np.ndarray) -> Column:
-    """A vector or matrix as a constant array of doubles. ``lit`` would call the JVM per element."""
-
-    def as_sql(part: np.ndarray) -> str:
-        return f"array({', '.join(map(as_sql, part))})" if part.ndim else f"{float(part)!r}D"
-
-    return F.expr(as_sql(values))
-
-
-def shares(counts: Column, prior: np.ndarray | None = None) -> Column:
-    """A histogram as shares of its total, after adding the pseudo-counts ``prior``."""
-    if prior is not None:
-        counts = F.zip_with(counts, numbers(prior), lambda count, extra: count + extra)
-
-    def divide(whole: Column) -> Column:
-        return F.transform(counts, lambda count: F.when(whole > 0, count / whole).otherwise(0))
-
-    return F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count, divide)
+    price, category = F.col("price"), F.col(CATEGORY)
+    price_scale = F.signum(price) * F.log1p(F.abs(price) / (_PRICE_STEP * _BINS_PER_E_FOLD))
+    values = {
+        "hours": F.floor(F.hour("purchase_date") / _HOURS_PER_BIN),
+        "prices": F.when(money.is_finite(price), F.floor(price_scale * _BINS_PER_E_FOLD)),
+        "categories": F.when(category != "", category),
+    }
+    counts = checkpoint(
+        from_valid_addresses(purchases)
+        .select(ADDRESS, *(values[facet].cast("string").alias(facet) for facet in facets))
+        .unpivot(ADDRESS, list(facets), "facet", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy(ADDRESS, "facet", "value")
+        .count()
+    )
+    totals = counts.groupBy(ADDRESS, "facet").agg(F.sum("count").alias("total"))
+    with_totals = counts.join(totals, [ADDRESS, "facet"])
+    return with_totals.withColumn("share", F.col("count") / F.col("total"))
 
 
-def address_behaviour(purchases: DataFrame) -> DataFrame:
-    """For each valid address: its ``purchases``, its pace, and a histogram for each of ``FACETS``.
+def activity(purchases: DataFrame) -> DataFrame:
+    """Each valid address's ``purchases`` and its pace.
 
     Pace is ``active_hours``, the clock hours in which it bought, and ``busiest_hour``, the most
     purchases in one of them.
     """
-    rows = from_valid_addresses(purchases)
-    price = F.col("price")
-    clipped = F.least(F.greatest(price, F.lit(0)), F.lit(wire.MAX_PRICE))
-    price_bin = F.when(money.is_finite(price), F.floor(clipped * _PRICE_BINS / wire.MAX_PRICE))
-    bins = {
-        "hours": (F.floor(F.hour("purchase_date") / _HOURS_PER_BIN), 24 // _HOURS_PER_BIN),
-        "prices": (price_bin, _PRICE_BINS + 1),
-        "categories": category_bins(purchases),
-    }
-    mixes = (
-        rows.withColumns({facet: number for facet, (number, _) in bins.items()})
-        .groupBy(ADDRESS)
-        .agg(
-            F.count("*").alias("purchases"),
-            *(histogram(facet, width).alias(facet) for facet, (_, width) in bins.items()),
-        )
-    )
-    pace = (
-        rows.groupBy(ADDRESS, F.window("purchase_date", "1 hour"))
-        .count()
-        .groupBy(ADDRESS)
-        .agg(F.count("*").alias("active_hours"), F.max("count").alias("busiest_hour"))
+    day, hour = F.to_date("purchase_date").alias("date"), F.hour("purchase_date")
+    in_an_hour = F.when(F.col("date").isNotNull(), F.col("count"))
+    hours = from_valid_addresses(purchases).groupBy(ADDRESS, day, hour).count()
+    return hours.groupBy(ADDRESS).agg(
+        F.sum("count").alias("purchases"),
+        F.count(in_an_hour).alias("active_hours"),
+        F.zeroifnull(F.max(in_an_hour)).alias("busiest_hour"),
     )
-    return mixes.join(pace, ADDRESS, "left").fillna(0, ["active_hours", "busiest_hour"])

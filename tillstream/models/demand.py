@@ -1,13 +1,14 @@
 """Daily demand per category, as a weekly rhythm times a linear trend.
 
 The rhythm is shared by all categories, which makes it sound for small ones too. Each category's
-level and slope are fitted by least squares with Poisson weights. That takes only two sums over
-its daily counts, so all categories are fitted in one aggregation.
+level and slope are fitted by weighted least squares over its whole history. That takes only two
+sums over its daily counts, so all categories are fitted in one aggregation.
 """
 
-import statistics
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +18,17 @@ from tillstream.scratch import checkpoint
 
 # Slopes are drawn towards zero as if demand normally drifted by about this share per day.
 _USUAL_DRIFT = 0.01
-# A day with less than this share of the mean traffic is a stray date or an outage, not demand.
-_OPEN_DAY_SHARE = 0.1
+# A day with less than this share of the usual traffic is probably a stray date or an outage.
+_THIN_DAY_SHARE = 0.3
 
 
 def forecast_categories(
-    purchases: DataFrame, first_day: date, days: int = 7, history_days: int = 56
+    purchases: DataFrame, first_day: date, days: int = 7, half_life_days: float = 56
 ) -> DataFrame:
     """Each category's ``forecast`` and ``actual`` purchases for ``days`` days from ``first_day``.
 
-    Only earlier purchases shape the forecast. Days are counted from ``first_day`` as ``t``.
+    All earlier purchases shape the forecast, and no later one does. A day's weight halves with
+    every ``half_life_days`` of age. Days are counted from ``first_day`` as ``t``.
     """
     t, count = F.col("t"), F.col("purchases")
     daily = checkpoint(
@@ -34,22 +36,25 @@ def forecast_categories(
             CATEGORY, F.datediff("purchase_day", F.lit(first_day)).alias("t"), count
         )
     )
-    traffic = dict(daily.where(t.between(-history_days, -1)).groupBy(t).agg(F.sum(count)).collect())
-    floor = _OPEN_DAY_SHARE * statistics.fmean(traffic.values() or [0])
-    open_days = {day: total for day, total in sorted(traffic.items()) if total >= floor}
+    # One row for each day of the calendar at most.
+    history = daily.where(t < 0).groupBy(t).agg(F.sum(count)).orderBy(t).collect()
+    day, traffic = np.array(history, np.int64).reshape(-1, 2).T
+    weight = _day_weights(day, traffic, half_life_days)
 
-    rhythm = _weekly_rhythm(open_days)
-    exposure = sum(rhythm[day % 7] for day in open_days) or 1.0
-    centre = sum(rhythm[day % 7] * day for day in open_days) / exposure
-    spread = sum(rhythm[day % 7] * (day - centre) ** 2 for day in open_days)
+    rhythm = _weekly_rhythm(day, traffic, weight)
+    exposures = weight * rhythm[day % 7]
+    exposure = exposures.sum() or 1.0
+    centre = exposures @ day / exposure
+    spread = exposures @ (day - centre) ** 2
 
-    observed = F.when(t.isin(list(open_days)), count).otherwise(0)
+    weights = purchases.sparkSession.createDataFrame(pa.table({"t": day, "weight": weight}))
+    observed = count * F.col("weight")
     level = F.sum(observed) / exposure
     drift = level * _USUAL_DRIFT**2
-    slope = (F.sum(observed * t) - F.sum(observed) * centre) * drift / (spread * drift + 1)
+    slope = F.sum(observed * (t - centre)) * drift / (drift * spread + 1)
     trend = F.greatest(F.col("level") + F.col("slope") * (t - centre), F.lit(0.0))
     return (
-        daily.where(t < 0)
+        daily.join(F.broadcast(weights), "t")
         .groupBy(CATEGORY)
         .agg(level.alias("level"), slope.alias("slope"))
         .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -58,13 +63,22 @@ def forecast_categories(
             CATEGORY,
             F.date_add(F.lit(first_day), t).alias("forecast_day"),
             F.coalesce(count, F.lit(0)).alias("actual"),
-            (F.get(F.lit(rhythm), t % 7) * trend).alias("forecast"),
+            F.round(F.get(F.lit(rhythm.tolist()), t % 7) * trend, 6).alias("forecast"),
         )
     )
 
 
-def _weekly_rhythm(traffic: dict[int, int]) -> list[float]:
-    """Each weekday's mean traffic over the mean of all days; 1 for a weekday without data."""
-    overall = statistics.fmean(traffic.values() or [1])
-    by_weekday = ([total for day, total in traffic.items() if day % 7 == n] for n in range(7))
-    return [statistics.fmean(totals or [overall]) / overall for totals in by_weekday]
+def _day_weights(day: np.ndarray, traffic: np.ndarray, half_life_days: float) -> np.ndarray:
+    """Weights that fall with age, and steeply for a day much thinner than most purchases' days."""
+    if not len(day):
+        return np.zeros(0)
+    fullness = traffic / (_THIN_DAY_SHARE * np.average(traffic, weights=traffic))
+    logarithm = day / half_life_days + 4 * np.log2(np.minimum(fullness, 1))
+    return np.exp2(logarithm - logarithm.max())
+
+
+def _weekly_rhythm(day: np.ndarray, traffic: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each weekday's mean traffic over that of all days. One with next to no data gets about 1."""
+    overall = np.average(traffic, weights=weight) if len(day) else 1.0
+    relative = np.bincount(day % 7, weight * traffic / overall, minlength=7)
+    return (relative + 0.01) / (np.bincount(day % 7, weight, minlength=7) + 0.01)

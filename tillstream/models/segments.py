@@ -1,64 +1,70 @@
 """Segments of addresses with a similar mix of categories, by k-means.
 
+Mixes and centres are both sparse tables keyed by category, so there may be any number of those.
 Random seeding favours outliers, which here are one-time buyers of rare categories, and wastes
 segments on them. So the centres start at the commonest categories, with one for all the rest.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.analytics.buyers import ADDRESS, from_valid_addresses
-from tillstream.analytics.sales import CATEGORY
+from tillstream.analytics.buyers import ADDRESS
 from tillstream.models import behaviour
+from tillstream.operators.lookup import Lookup
+from tillstream.operators.ranking import top_k
 from tillstream.scratch import checkpoint
 
+# Shares are added up as whole multiples of this, so that no sum depends on the order of its terms.
+_UNIT = 2.0**-30
+
 
 def segment_addresses(
-    purchases: DataFrame, segments: int = 8, max_passes: int = 20, tolerance: float = 0.02
+    purchases: DataFrame, segments: int = 8, max_passes: int = 20, tolerance: float = 0.01
 ) -> DataFrame:
     """Each valid address with its categorised ``purchases`` and a ``segment`` counted from 0.
 
-    Training ends when no share in any centre moves by more than ``tolerance``.
+    Training ends when a pass lowers the mean squared distance by ``tolerance`` or less.
     """
-    bin_number, bins = behaviour.category_bins(purchases)
-    shares = F.transform(
-        "counts", lambda n, at: F.struct(at.alias("bin"), (n / F.col("purchases")).alias("share"))
-    )
-    mixes = checkpoint(
-        from_valid_addresses(purchases.where(F.col(CATEGORY) != ""))
-        .withColumn("bin", bin_number)
-        .groupBy(ADDRESS)
-        .agg(F.count("*").alias("purchases"), behaviour.histogram("bin", bins).alias("counts"))
-        .select(ADDRESS, "purchases", F.filter(shares, lambda part: part.share > 0).alias("mix"))
+    mixes = checkpoint(behaviour.mixes(purchases, "categories").drop("facet"))
+    uses = mixes.groupBy("value").agg(F.sum("count").alias("uses"))
+    commonest = top_k(uses, "uses", "value", segments - 1).collect()
+    centres = purchases.sparkSession.createDataFrame(
+        [(segment, row.value, 2 / 3) for segment, row in enumerate(commonest)],
+        "segment INT, value STRING, weight DOUBLE",
     )
 
-    centres = np.vstack([np.eye(segments - 1, bins) * 2 / 3, np.full(bins, 1 / bins)])
+    distance = float("inf")
     for _ in range(max_passes):
-        previous, centres = centres, _segment_means(mixes, centres)
-        if np.abs(centres - previous).max() <= tolerance:
+        assigned = checkpoint(_nearest(mixes, Lookup(centres), segments))
+        previous, distance = distance, (assigned.agg(F.avg("distance")).first()[0] or 0) * _UNIT
+        if previous - distance <= tolerance:
             break
-    return mixes.select(ADDRESS, "purchases", _nearest(centres).alias("segment"))
+        centres = _segment_means(mixes, assigned)
+    return assigned.drop("distance")
+
+
+def _nearest(mixes: DataFrame, centres: Lookup, segments: int) -> DataFrame:
+    """Each address's closest centre. ``distance`` lacks the mix's own squared length."""
+    segment, weight = F.col("segment"), F.col("weight")
+    squares = centres.rows.groupBy(segment).agg(F.sum((weight * weight / _UNIT).cast("bigint")))
+    lengths = dict(squares.collect())
+    overlap = (2 * F.col("share") * weight / _UNIT).cast("bigint")
 
+    def choice(number: int) -> Column:
+        distance = lengths.get(number, 0) - F.sum(F.when(segment == number, overlap).otherwise(0))
+        return F.struct(distance.alias("distance"), F.lit(number).alias("segment"))
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre closest to ``mix``, whose own length is the same for all of them."""
-    distances = F.zip_with(
-        behaviour.numbers(centres),
-        behaviour.numbers((centres**2).sum(axis=1)),
-        lambda centre, squared_length: F.aggregate(
-            "mix", squared_length, lambda rest, part: rest - 2 * part.share * centre[part.bin]
-        ),
+    return (
+        centres.join(mixes, ["value"], "left")
+        .groupBy(ADDRESS, F.col("total").alias("purchases"))
+        .agg(F.array_min(F.array(*map(choice, range(segments)))).alias("best"))
+        .select(ADDRESS, "purchases", "best.*")
     )
-    numbered = F.transform(distances, lambda distance, at: F.struct(distance, at.alias("segment")))
-    return F.array_min(numbered)["segment"]
 
 
-def _segment_means(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One pass of k-means. A segment that attracts no address keeps its centre."""
-    assigned = mixes.withColumn("segment", _nearest(centres)).select("segment", F.inline("mix"))
-    sums = np.zeros_like(centres)
-    for segment, bin_number, share in assigned.groupBy("segment", "bin").sum("share").collect():
-        sums[segment, bin_number] = share
-    members = sums.sum(axis=1, keepdims=True)
-    return np.divide(sums, members, out=centres.copy(), where=members > 0).round(9)
+def _segment_means(mixes: DataFrame, assigned: DataFrame) -> DataFrame:
+    members = assigned.groupBy("segment").agg(F.count("*").alias("members"))
+    shares = F.sum((F.col("share") / _UNIT).cast("bigint")) * _UNIT
+    sums = mixes.join(assigned, ADDRESS).groupBy("segment", "value").agg(shares.alias("shares"))
+    weight = (F.col("shares") / F.col("members")).alias("weight")
+    return sums.join(F.broadcast(members), "segment").select("segment", "value", weight)

@@ -3,39 +3,41 @@
 from functools import reduce
 from operator import add
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.buyers import ADDRESS
 from tillstream.analytics.subnets import flag_index
-from tillstream.models.behaviour import FACETS, address_behaviour, is_held_out, numbers, shares
+from tillstream.models.behaviour import FACETS, activity, is_held_out, mixes
 from tillstream.operators.address_index import with_address
+from tillstream.operators.lookup import Lookup
 from tillstream.operators.running import running_totals
+from tillstream.schemas import columns
 from tillstream.scratch import checkpoint
 
 # An address is scored as if it had made this many typical purchases besides its own.
 _TYPICAL_PURCHASES = 20
+_ACTIVITY = ("purchases", "active_hours", "busiest_hour")
+_FEATURE = ["facet", "value"]
 
 
 def score_proxies(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     """Each valid address's probability of being an anonymous proxy, from how it buys.
 
     A logistic regression learns from the flags of the addresses that are not ``held_out``. It never
-    sees an address or its blocks, so a high score on an unflagged address is a lead.
+    sees an address or its blocks, so a high score on an unflagged address is a lead. Every time of
+    day, price bin and category has a weight of its own.
     """
-    activity = (F.log1p(name) for name in ("purchases", "active_hours", "busiest_hour"))
-    features = F.concat(F.array(*activity), *(shares(F.col(facet)) for facet in FACETS))
-    flagged = flag_index(networks).attach(with_address(address_behaviour(purchases)))
+    flagged = flag_index(networks).attach(with_address(_with_features(purchases)), distinct=True)
     addresses = checkpoint(
         flagged.select(
             ADDRESS,
             F.coalesce(F.col("proxy") > 0, F.lit(False)).alias("is_proxy"),
             is_held_out(F.col(ADDRESS)).alias("held_out"),
-            array_to_vector(features).alias("features"),
+            "features",
         )
     )
     label = F.col("is_proxy").cast("double")
@@ -56,13 +58,13 @@ def score_unusual(purchases: DataFrame) -> DataFrame:
     that exceeds the mean over addresses, ``score`` is their Euclidean norm, and ``reason`` names
     the largest.
     """
-    addresses = checkpoint(address_behaviour(purchases))
-    measures = {"pace": F.log1p("busiest_hour")} | dict.fromkeys(FACETS, F.lit(0.0))
-    if not addresses.isEmpty():
-        means = (Summarizer.mean(array_to_vector(shares(F.col(facet)))) for facet in FACETS)
-        for facet, typical in zip(FACETS, addresses.agg(*means).first()):
-            measures[facet] = _divergence(F.col(facet), typical.toArray())
-    measured = checkpoint(addresses.withColumns(measures))
+    measures = ("pace", *FACETS)
+    measured = checkpoint(
+        activity(purchases)
+        .withColumn("pace", F.log1p("busiest_hour"))
+        .join(_divergences(checkpoint(mixes(purchases, *FACETS))), ADDRESS, "left")
+        .fillna(0.0, FACETS)
+    )
 
     spreads = measured.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in measures)).first()
     excess = {
@@ -83,8 +85,75 @@ def score_unusual(purchases: DataFrame) -> DataFrame:
     return ranked.drop("place_overall")
 
 
-def _divergence(counts: Column, typical: np.ndarray) -> Column:
-    """Kullback-Leibler divergence from ``typical``, smoothed so that few purchases prove little."""
-    own, usual = shares(counts, typical * _TYPICAL_PURCHASES), numbers(typical)
-    terms = F.zip_with(own, usual, lambda p, q: F.when(q > 0, p * F.log(p / q)).otherwise(0))
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+def with_complaints(ranked: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Add each address's number of ``complaints``. White space around theirs is overlooked."""
+    named = F.regexp_replace(ADDRESS, r"^\s+|\s+\z", "").alias(ADDRESS)
+    counts = complaints.groupBy(named).agg(F.count("*").alias("complaints"))
+    return ranked.join(counts, ADDRESS, "left").fillna(0, ["complaints"])
+
+
+def review_yield(ranked: DataFrame) -> DataFrame:
+    """What reviewing the first 1, 2, 4 and so on of the ranked addresses would find.
+
+    ``ranked`` has a ``place`` and ``complaints``. Of the ``reviewed`` addresses, ``complained_of``
+    have drawn a complaint, which is ``lift`` times as many as among addresses picked at random.
+    """
+    depth = F.length(F.bin(2 * F.col("place") - 1)).alias("depth")
+    steps = ranked.groupBy(depth).agg(
+        F.count("*").alias("addresses"), F.count_if(F.col("complaints") > 0).alias("named")
+    )
+    terms = {"reviewed": F.col("addresses"), "complained_of": F.col("named")}
+    usual = F.col("complained_of_overall") / F.col("reviewed_overall")
+    lift = F.try_divide(F.col("complained_of") / F.col("reviewed"), usual)
+    summed = running_totals(checkpoint(steps), [], [F.col("depth")], terms, slices=F.col("depth"))
+    return summed.select(*terms, lift.alias("lift"))
+
+
+def _with_features(purchases: DataFrame) -> DataFrame:
+    """Each valid address with its activity and all its shares, as a sparse vector ``features``."""
+    shares = mixes(purchases, *FACETS)
+    order = [F.col(name) for name in _FEATURE]
+    numbers = Lookup(running_totals(shares.select(_FEATURE).distinct(), [], order, {"n": F.lit(1)}))
+    index = (F.col("n") - 1 + len(_ACTIVITY)).cast("int").alias("index")
+    entries = F.sort_array(F.collect_list(F.struct(index, "share"))).alias("entries")
+    listed = numbers.join(shares, _FEATURE).groupBy(ADDRESS).agg(entries)
+
+    def after(first: Column, field: str) -> Column:
+        return F.concat(first, F.coalesce(F.col("entries")[field], F.array()))
+
+    # JSON is the only built-in way from columns to a sparse vector; its type 0 means sparse.
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(len(_ACTIVITY) + numbers.rows.count()).alias("size"),
+        after(F.lit(list(range(len(_ACTIVITY)))), "index").alias("indices"),
+        after(F.array(*map(F.log1p, _ACTIVITY)), "share").alias("values"),
+    )
+    parsed = F.from_json(F.to_json(F.struct(vector.alias("vector"))), columns(vector=VectorUDT()))
+    addresses = activity(purchases).join(listed, ADDRESS, "left")
+    return addresses.select(ADDRESS, parsed["vector"].alias("features"))
+
+
+def _divergences(shares: DataFrame) -> DataFrame:
+    """For each address and facet, the Kullback-Leibler divergence of its mix from the average one.
+
+    Mixes are smoothed, so that few purchases prove little. That gives all the values which an
+    address lacks the same ratio to their usual share, so they make one term and need no rows.
+    """
+    sums = checkpoint(shares.groupBy(_FEATURE).agg(F.sum("share").alias("part")))
+    wholes = sums.groupBy("facet").agg(F.sum("part").alias("whole"))
+    typical = sums.join(F.broadcast(wholes), "facet")
+    typical = typical.select(*_FEATURE, (F.col("part") / F.col("whole")).alias("usual"))
+
+    usual, smoothed_total = F.col("usual"), F.col("total") + _TYPICAL_PURCHASES
+    own = (F.col("count") + _TYPICAL_PURCHASES * usual) / smoothed_total
+    lacking = _TYPICAL_PURCHASES / smoothed_total
+    divergence = F.sum(own * F.log(own / usual)) + (1 - F.sum(usual)) * lacking * F.log(lacking)
+    return (
+        Lookup(typical)
+        .join(shares, _FEATURE)
+        .groupBy(ADDRESS, "facet", "total")
+        .agg(F.round(divergence, 12).alias("divergence"))
+        .groupBy(ADDRESS)
+        .pivot("facet", list(FACETS))
+        .sum("divergence")
+    )

@@ -28,17 +28,21 @@ def estimate_open_days(
 
 ESTIMATE_OPEN_DAYS_SQL = f"""
 WITH counts AS (
-    SELECT *, DATE '{FIRST_UNSEEN_DAY}' - event_day AS age
-    FROM ({ARRIVAL_LATENESS_SQL}) WHERE days_late <= 10),
-recent AS (
+    SELECT *, DATE '{FIRST_UNSEEN_DAY}' - event_day AS age FROM ({ARRIVAL_LATENESS_SQL})),
+seen AS (
+    FROM counts WHERE days_late <= age AND age >= 0
+    AND event_day >= (SELECT min(event_day + days_late) FROM counts)),
+steps AS (
+    SELECT step, 1 - sum(line_count) FILTER (days_late = step) / sum(line_count) AS earlier
+    FROM (SELECT DISTINCT days_late AS step FROM seen) JOIN seen ON step BETWEEN days_late AND age
+    GROUP BY step),
+days AS (
     SELECT event_day, age, (sum(line_count) FILTER (days_late <= age))::BIGINT AS arrived,
            sum(line_count)::BIGINT AS settled
-    FROM counts WHERE age BETWEEN 0 AND 9 GROUP BY ALL HAVING arrived > 0)
-SELECT r.event_day, arrived,
-       sum(if(days_late <= r.age, line_count, 0)) / sum(line_count) AS usual_share,
+    FROM counts WHERE age >= 0 GROUP BY ALL HAVING arrived > 0)
+SELECT event_day, arrived, round(product(earlier), 9) AS usual_share,
        arrived / nullif(usual_share, 0) AS estimate, settled
-FROM recent r LEFT JOIN counts past ON past.age BETWEEN 10 AND 37
-GROUP BY r.event_day, arrived, settled"""
+FROM days JOIN steps ON step > age GROUP BY event_day, arrived, settled"""
 
 
 def segment_addresses(spark: SparkSession, archive: str) -> DataFrame:
@@ -67,3 +71,14 @@ def score_proxy_addresses(spark: SparkSession, archive: str) -> DataFrame:
 def score_unusual_addresses(spark: SparkSession, archive: str) -> DataFrame:
     """All addresses, ranked by how unusual their pace, hours, prices and categories are."""
     return suspicion.score_unusual(read_table(spark, archive, "purchases"))
+
+
+def score_partner_addresses(spark: SparkSession, archive: str) -> DataFrame:
+    """The partner shop's addresses by how unusually they buy, with the complaints against each."""
+    purchases, complaints = read_tables(spark, archive, "partner_purchases", "fraud_complaints")
+    return suspicion.with_complaints(suspicion.score_unusual(purchases), complaints)
+
+
+def fraud_review_yield(spark: SparkSession, archive: str) -> DataFrame:
+    """How many complained-of addresses a review of the partner's ranking finds, by its depth."""
+    return suspicion.review_yield(score_partner_addresses(spark, archive))

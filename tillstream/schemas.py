@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -13,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-WALL_CLOCK = TimestampNTZType()
+WALL_CLOCK, CENTS = TimestampNTZType(), DecimalType(38)
 
 
 def columns(*parts: StructType, **types: DataType) -> StructType:
@@ -52,6 +53,8 @@ COUNTRIES = columns(
     country_name=TEXT,
     is_in_european_union=INT,
 )
+PARTNER_PURCHASES = columns(columns(purchase_id=BIGINT), PURCHASE)
+FRAUD_COMPLAINTS = columns(complaint_id=BIGINT, ip_address=TEXT, filed_on=DateType())
 EVENT_LINES = columns(line_id=BIGINT, received_at=WALL_CLOCK, line=TEXT)
 LANDED_LINES = columns(file_id=BIGINT, folder_date=DateType(), line_no=INT, line=TEXT)
 RELEASE_LINES = columns(line_id=BIGINT, line=TEXT)

@@ -17,16 +17,25 @@ SCHEMAS = {
     "landed_lines": schemas.LANDED_LINES,
     "network_lines": schemas.RELEASE_LINES,
     "country_lines": schemas.RELEASE_LINES,
+    "partner_purchases": schemas.PARTNER_PURCHASES,
+    "fraud_complaints": schemas.FRAUD_COMPLAINTS,
 }
 
 BATCH_BYTES = "spark.tillstream.batchBytes"
 DEFAULT_BATCH_BYTES = 256 << 30
+FILE_MEMORY = "spark.tillstream.fileMemory"
 
 
 def stream_options(spark: SparkSession) -> dict[str, str]:
-    """Options that make a file stream take a backlog in bounded batches, and files of any age."""
-    batch_bytes = spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES))
-    return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    """Options that make a file stream take a backlog in bounded batches, and files of any age.
+
+    A stream remembers the names of the files that it has read. ``spark.tillstream.fileMemory``,
+    such as ``30d``, bounds that memory; a file dated so far behind the newest is then never read.
+    """
+    return {
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)),
+        "maxFileAge": spark.conf.get(FILE_MEMORY, "36500d"),
+    }
 
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
