@@ -96,15 +96,28 @@ def test_a_huge_tie_does_not_gather_in_one_task(skewed):
 def test_frequent_pairs_equal_counting_every_pair(spark, setting, monkeypatch):
     setting(ARROW_BATCH_ROWS, 7)
     monkeypatch.setattr(cooccurrence, "_ITEMS_PER_PIECE", 200)
+    monkeypatch.setattr(cooccurrence, "_ITEMS_PER_BLOCK", 40)
+    monkeypatch.setattr(cooccurrence, "_TASKS_PER_MERGE", 3)
     draw = random.Random(3)
     items = [n * 2**33 - 5 for n in range(300)]
     sets = [sorted(draw.sample(items[:20], draw.randint(0, 6))) for _ in range(400)]
     sets += [items, items[::2], items[::3], items[-1:]]
     shared = Counter(pair for members in sets for pair in combinations(members, 2))
-    found = cooccurrence.frequent_pairs(spark.createDataFrame(sets, "ARRAY<BIGINT>"), at_least=3)
+    members = spark.createDataFrame([(n, item) for n, own in enumerate(sets) for item in own])
+    found = cooccurrence.frequent_pairs(members.toDF("set", "item"), at_least=3)
     assert_same_rows(found, [(*pair, n) for pair, n in shared.items() if n >= 3])
 
 
+def test_a_set_of_ten_thousand_items_is_spread_and_counted_exactly(spark):
+    members = spark.range(10_000).selectExpr("0L AS set", "id AS item")
+    blocks = cooccurrence.block_pairs(members)
+    assert largest_share(blocks) < 0.2
+    assert blocks.agg(F.sum(F.size("items") * F.size("partners"))).first()[0] == 10_000**2
+    again = members.where("item % 1000 = 0").withColumn("set", F.lit(1))
+    found = cooccurrence.frequent_pairs(members.union(again), at_least=2)
+    assert_same_rows(found, [(*pair, 2) for pair in combinations(range(0, 10_000, 1000), 2)])
+
+
 @pytest.mark.parametrize("batch_rows", [3, 10_000])
 def test_components_follow_long_chains(spark, setting, batch_rows):
     setting(ARROW_BATCH_ROWS, batch_rows)

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.analytics.buyers import ADDRESS, from_valid_addresses
 from tillstream.analytics.sales import PRODUCT
 from tillstream.analytics.trends import dated
+from tillstream.functions import ipv4
+from tillstream.operators.address_index import NO_ADDRESS, with_address
 from tillstream.operators.components import connected_components
 from tillstream.operators.cooccurrence import frequent_pairs
 from tillstream.operators.lookup import Lookup
 from tillstream.scratch import checkpoint
 
-_BASKET = (ADDRESS, "purchase_day")
-
 
 def shared_baskets(purchases: DataFrame, at_least: int = 3, one_in: int = 10_000) -> DataFrame:
     """The product pairs that share ``at_least`` baskets and one in ``one_in`` of all baskets.
@@ -20,26 +19,21 @@ def shared_baskets(purchases: DataFrame, at_least: int = 3, one_in: int = 10_000
     ``baskets`` is their shared number, ``in_a`` and ``in_b`` are their own numbers and
     ``all_baskets`` is the total.
 
-    A product with fewer purchases than the threshold is in no such pair. Leaving those out bounds
-    even a shared gateway's basket. The threshold depends on the number of baskets, so they are
-    filled under a low guess of it, and filled again if the exact count proves the guess too high.
+    The purchases are scanned once, into the distinct products of each basket. A product in fewer
+    baskets than the threshold is in no such pair, so it is left out before pairing.
     """
-
-    def threshold(baskets: int) -> int:
-        return max(at_least, -(-baskets // one_in))
-
-    items = dated(purchases.where(F.col(PRODUCT) != "")).select(
-        ADDRESS, F.to_date("purchase_date").alias("purchase_day"), PRODUCT
+    bought = with_address(dated(purchases.where(F.col(PRODUCT) != "")))
+    day = F.unix_date(F.to_date("purchase_date")).cast("bigint")
+    basket = (day * ipv4.ADDRESS_COUNT + F.col("ip_value")).alias("set")
+    contents = checkpoint(
+        bought.where(F.col("ip_value") != NO_ADDRESS).select(basket, PRODUCT).distinct()
     )
-    low_guess = items.agg(F.approx_count_distinct(F.xxhash64(*_BASKET))).first()[0] * 3 // 4
-    products, baskets = _fill_baskets(items, threshold(low_guess))
-    all_baskets = baskets.count()
-    if threshold(all_baskets) < threshold(low_guess):
-        products, baskets = _fill_baskets(items, threshold(all_baskets))
+    all_baskets = contents.select("set").distinct().count()
+    threshold = max(at_least, -(-all_baskets // one_in))
 
-    own_counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    counted = Lookup(products.join(own_counts, ["item"]))
-    pairs = frequent_pairs(baskets.where(F.size("items") > 1), threshold(all_baskets))
+    common = contents.groupBy(PRODUCT).count().where(F.col("count") >= threshold)
+    counted = Lookup(common.withColumn("item", F.monotonically_increasing_id()))
+    pairs = frequent_pairs(counted.join(contents, [PRODUCT]).select("set", "item"), threshold)
     for side in ("item", "partner"):
         product = F.struct(PRODUCT, "count").alias(f"{side}_product")
         pairs = counted.select(F.col("item").alias(side), product).join(pairs, [side])
@@ -70,15 +64,3 @@ def affinity_groups(purchases: DataFrame, one_in: int = 20) -> DataFrame:
     return members.join(sizes, "component").select(
         F.col("node").alias(PRODUCT), F.col("component").alias("group_name"), "group_size"
     )
-
-
-def _fill_baskets(items: DataFrame, min_purchases: int) -> tuple[Lookup, DataFrame]:
-    """Number the products that sell often enough, and list those in each basket, if any."""
-    common = items.groupBy(PRODUCT).count().where(F.col("count") >= min_purchases)
-    products = Lookup(common.select(PRODUCT, F.monotonically_increasing_id().alias("item")))
-    baskets = (
-        products.join(from_valid_addresses(items), [PRODUCT], "left")
-        .groupBy(*_BASKET)
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-    )
-    return products, checkpoint(baskets.select("items"))

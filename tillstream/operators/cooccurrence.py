@@ -1,8 +1,9 @@
 """Count how often items share a set, without making a row for each pair in a set.
 
-With X the matrix of sets by items, the counts are the upper triangle of X'X. Each task multiplies
-its own sets and emits one sparse vector per item. Spark then brings an item's vectors together,
-and only the sums that reach the threshold become rows.
+With X the matrix of sets by items, the counts are the upper triangle of X'X. A large set is cut
+into blocks of items, and its pairs of blocks are dealt over all tasks. Each task multiplies what it
+holds and emits one sparse vector per item. The vectors are added up in two levels, and only the
+sums that reach the threshold become rows.
 """
 
 import sys
@@ -10,23 +11,61 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-# The two kernels travel with the job, so executors need not have this package installed.
+from tillstream.operators.lookup import Lookup
+from tillstream.scratch import checkpoint
+from tillstream.session import shuffle_partitions
+
+# The kernels travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ITEMS_PER_BLOCK = 512
 _ITEMS_PER_PIECE = 4_000_000
 _VECTORS_PER_BATCH = 256
+_TASKS_PER_MERGE = 256
+_VECTORS = "item BIGINT, partners ARRAY<BIGINT>, shared ARRAY<BIGINT>"
 
 
-def frequent_pairs(sets: DataFrame, at_least: int) -> DataFrame:
+def frequent_pairs(members: DataFrame, at_least: int) -> DataFrame:
     """The pairs ``item < partner`` that share ``at_least`` sets, with their number as ``shared``.
 
-    ``sets`` has one column: a sorted array of distinct BIGINT items.
+    ``members`` has distinct rows of a ``set`` and an ``item``, both BIGINT.
     """
+    vectors = block_pairs(members).mapInArrow(_multiply, _VECTORS)
+    by_source = vectors.withColumn("source", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    merged = _add_up(_add_up(by_source.groupBy("item", "source"), 1).groupBy("item"), at_least)
+    pairs = merged.select("item", F.inline(F.arrays_zip("partners", "shared")))
+    return pairs.toDF("item", "partner", "shared")
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Arrays ``items`` and ``partners`` of bounded size, which cover each set's pairs once."""
+    blocks = F.ceil(F.count("*") / _ITEMS_PER_BLOCK).alias("blocks")
+    large = Lookup(members.groupBy("set").agg(blocks).where(F.col("blocks") > 1))
+    parts = checkpoint(
+        large.join(members, ["set"], "left")
+        .groupBy("set", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .agg(F.collect_list("item").alias("items"))
+    )
+    whole = parts.where(F.col("block").isNull() & (F.size("items") > 1))
+    cut = large.join(parts, ["set"]).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    # Pairs of blocks are small but slow, so they must not be merged by their size in bytes.
+    tile, tasks = ["set", "block", "other"], shuffle_partitions(members.sparkSession)
+    mirrored = cut.select("set", "other", "block", "items").toDF(*tile, "partners")
+    paired = cut.repartition(tasks, *tile).join(mirrored.hint("merge"), tile)
+    return paired.select("items", "partners").union(whole.select("items", "items"))
 
-    def add_vectors(
+
+def _add_up(vectors: GroupedData, at_least: int) -> DataFrame:
+    """One vector for each group, whose first key is its item, without the sums below a bound."""
+
+    def add(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         partners, shared = np.empty(0, np.int64), np.empty(0)
@@ -34,51 +73,46 @@ def frequent_pairs(sets: DataFrame, at_least: int) -> DataFrame:
             partners = np.append(partners, batch["partners"].flatten().to_numpy())
             shared = np.append(shared, batch["shared"].flatten().to_numpy())
             partners, slots = np.unique(partners, return_inverse=True)
-            shared = np.bincount(slots, shared)
+            shared = np.bincount(slots, shared).astype(np.int64)
         keep = shared >= at_least
         yield pa.record_batch(
-            {
-                "item": np.full(keep.sum(), key[0].as_py(), np.int64),
-                "partner": partners[keep],
-                "shared": shared[keep].astype(np.int64),
-            }
+            {"item": [key[0].as_py()], "partners": [partners[keep]], "shared": [shared[keep]]}
         )
 
-    return (
-        sets.mapInArrow(_multiply, "item BIGINT, partners ARRAY<BIGINT>, shared ARRAY<BIGINT>")
-        .groupBy("item")
-        .applyInArrow(add_vectors, "item BIGINT, partner BIGINT, shared BIGINT")
-    )
+    return vectors.applyInArrow(add, _VECTORS)
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Multiply a task's sets in pieces that are large enough to combine well and fit in memory."""
+    """Multiply a task's rows in pieces that are large enough to combine well and fit in memory."""
     piece, size = [], 0
     for batch in batches:
-        piece.append(batch.column(0))
-        size += len(piece[-1].flatten())
+        piece.append(batch)
+        size += len(batch["items"].flatten())
         if size >= _ITEMS_PER_PIECE:
-            yield from _upper_triangle(pa.concat_arrays(piece))
+            yield from _upper_triangle(pa.Table.from_batches(piece))
             piece, size = [], 0
     if size:
-        yield from _upper_triangle(pa.concat_arrays(piece))
+        yield from _upper_triangle(pa.Table.from_batches(piece))
 
 
-def _upper_triangle(sets: pa.ListArray) -> Iterator[pa.RecordBatch]:
-    """For each item, count the items that follow it in the sets that hold it."""
-    items, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    sizes = sets.value_lengths().to_numpy()
-    following = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes)) - 1
-    places = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+def _upper_triangle(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each item, count the greater partners of the rows that hold it."""
+    (items, item_codes), (others, codes) = (
+        np.unique(pc.list_flatten(rows[side]).to_numpy(), return_inverse=True)
+        for side in ("items", "partners")
+    )
+    widths, sizes = (pc.list_value_length(rows[side]).to_numpy() for side in ("items", "partners"))
+    ends = np.cumsum(sizes)
+    by_item = np.repeat(np.arange(len(rows)), widths)[np.argsort(item_codes, kind="stable")]
+    holders = np.split(by_item, np.cumsum(np.bincount(item_codes))[:-1])
 
     for first in range(0, len(items), _VECTORS_PER_BATCH):
         chosen = slice(first, first + _VECTORS_PER_BATCH)
         partners, shared = [], []
-        for at in places[chosen]:
-            lengths = following[at]
-            tails = np.repeat(at + 1 + lengths - np.cumsum(lengths), lengths)
-            counts = np.bincount(codes[tails + np.arange(len(tails))])
-            seen = np.flatnonzero(counts)
-            partners.append(items[seen])
+        for item, held in zip(items[chosen], holders[chosen]):
+            starts = np.repeat(ends[held] - np.cumsum(sizes[held]), sizes[held])
+            counts = np.bincount(codes[starts + np.arange(len(starts))], minlength=len(others))
+            seen = np.flatnonzero((counts > 0) & (others > item))
+            partners.append(others[seen])
             shared.append(counts[seen])
         yield pa.record_batch({"item": items[chosen], "partners": partners, "shared": shared})
