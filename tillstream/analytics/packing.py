@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.sales import CATEGORY, PRODUCT
+from tillstream.operators.running import running_totals
 
 
 def entry() -> Column:
@@ -16,25 +17,28 @@ def can_be_unpacked() -> Column:
     return ~(F.col(PRODUCT).contains(",") | F.col(PRODUCT).contains(":"))
 
 
-def gather_entries(product_totals: DataFrame, pages: int = 1) -> DataFrame:
-    """Each category's sorted ``entries``, spread by name over up to ``pages`` rows.
+def sorted_pages(product_totals: DataFrame, page_size: int = 10_000) -> DataFrame:
+    """Each category's ``entries`` in order, cut into consecutive pages that are numbered from 0.
+
+    Laid end to end, a category's pages are its one sorted list. No task has to hold all of it.
+    """
+    entries = product_totals.select(CATEGORY, entry().alias("entry")).dropna(subset="entry")
+    placed = running_totals(entries, [CATEGORY], [F.col("entry")], {"place": F.lit(1)})
+    page = F.call_function("div", F.col("place") - 1, F.lit(page_size)).alias("page")
+    in_order = F.sort_array(F.collect_list("entry"))
+    return placed.groupBy(CATEGORY, page).agg(in_order.alias("entries"))
+
+
+def pack(product_totals: DataFrame, pages: int = 1) -> DataFrame:
+    """Each category's sorted entries as a ``packed`` text, spread by name over up to ``pages``.
 
     One page holds a category's whole catalogue in a single value. Use more pages wherever the
     consumer allows it, so that no value and no task has to hold a very large category.
     """
     page = F.pmod(F.hash(PRODUCT), F.lit(pages)).alias("page")
     return product_totals.groupBy(CATEGORY, page).agg(
-        F.sort_array(F.collect_list(entry())).alias("entries")
-    )
-
-
-def pack(product_totals: DataFrame, pages: int = 1) -> DataFrame:
-    """As ``gather_entries``, with the entries joined into one ``packed`` text."""
-    return gather_entries(product_totals, pages).select(
-        CATEGORY,
-        "page",
-        F.size("entries").cast("bigint").alias("products"),
-        F.concat_ws(",", "entries").alias("packed"),
+        F.count(PRODUCT).alias("products"),
+        F.concat_ws(",", F.sort_array(F.collect_list(entry()))).alias("packed"),
     )
 
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.sales import CATEGORY, PRODUCT
 from tillstream.functions import money
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.running import running_totals
+from tillstream.scratch import checkpoint
 
 
 def category_quantiles(
@@ -33,21 +34,17 @@ def category_quantiles(
 def outliers(purchases: DataFrame, deviations: int = 10, min_prices: int = 5) -> DataFrame:
     """Purchases more than ``deviations`` median absolute deviations from their product's median.
 
-    A product's window has one row for each price in cents, however often the product sells.
+    A product's distinct prices are ranked in slices, so it may have any number of them.
     """
     priced = purchases.withColumn("cents", money.cents(F.col("price")))
     distance = F.abs(F.col("cents") - F.col("median"))
-    counts = (
-        priced.where(F.col(PRODUCT).isNotNull() & (F.abs("price") < money.USABLE_BELOW))
-        .groupBy(PRODUCT, "cents")
-        .count()
-        .withColumn("prices", F.sum("count").over(Window.partitionBy(PRODUCT)))
-        .where(F.col("prices") >= min_prices)
-    )
-    centred = _with_lower_median(counts, "cents", "median").withColumn("distance", distance)
-    usual = _with_lower_median(centred, "distance", "spread").select(PRODUCT, "median", "spread")
+    usable = priced.where(F.col(PRODUCT).isNotNull() & (F.abs("price") < money.USABLE_BELOW))
+    counts = checkpoint(usable.groupBy(PRODUCT, "cents").count())
+    medians = _lower_medians(counts, F.col("cents"), "median")
+    medians = Lookup(medians.where(F.col("prices") >= min_prices).drop("prices"))
+    spreads = _lower_medians(medians.join(counts, [PRODUCT]), distance, "spread")
     return (
-        Lookup(usual.distinct())
+        Lookup(medians.join(spreads, [PRODUCT], skewed=False))
         .join(priced, [PRODUCT], where=distance > F.try_multiply("spread", F.lit(deviations)))
         .select(
             PRODUCT,
@@ -60,8 +57,15 @@ def outliers(purchases: DataFrame, deviations: int = 10, min_prices: int = 5) ->
     )
 
 
-def _with_lower_median(counts: DataFrame, value: str, name: str) -> DataFrame:
-    product = Window.partitionBy(PRODUCT)
-    reached = F.sum("count").over(product.orderBy(value))
-    upper_half = counts.withColumn(name, F.when(reached * 2 >= F.col("prices"), F.col(value)))
-    return upper_half.withColumn(name, F.min(name).over(product))
+def _lower_medians(counts: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each product's median of a counted value, and its number of ``prices``."""
+    ordered = running_totals(
+        counts.select(PRODUCT, value.alias(name), "count"),
+        [PRODUCT],
+        [F.col(name)],
+        {"reached": F.col("count")},
+    )
+    upper_half = ordered.where(F.col("reached") * 2 >= F.col("reached_overall"))
+    return upper_half.groupBy(PRODUCT).agg(
+        F.min(name).alias(name), F.max("reached_overall").alias("prices")
+    )

@@ -4,16 +4,23 @@ Purchase times carry no zone. Spark's ``date_format`` and ``date_trunc`` pass th
 session's zone, which shifts times in a daylight-saving gap, so nothing here uses either.
 """
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
-_FIELD_BITS = 16
-_FIELD = 1 << _FIELD_BITS
+_FIELD = 1 << 32
 _BIAS = _FIELD // 2
 
 
+def wall_clock(time: datetime | None) -> Column:
+    """A constant time, which ``lit`` would take to be in the local zone."""
+    return F.lit(time and time.isoformat(" ")).cast("timestamp_ntz")
+
+
 def parse_date_time(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` and on the calendar; anything else gives null."""
     return F.when(text.rlike(DATE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
@@ -44,15 +51,20 @@ def padded_day_columns(time: Column) -> dict[str, Column]:
 
 
 def pack_day(year: Column, month: Column, day: Column) -> Column:
-    """A day folder as one BIGINT that sorts like it. It need not be a real date."""
-    return (year.cast("bigint") * _FIELD + month + _BIAS) * _FIELD + day + _BIAS
+    """Any three integers that name a day folder, as one DECIMAL that sorts like them."""
+    in_year = F.shiftleft(month.cast("bigint"), 32).bitwiseOR(day.cast("bigint") + _BIAS)
+    return year * F.lit(Decimal(_FIELD**2)) + in_year + F.lit(Decimal(_BIAS * _FIELD))
 
 
 def unpack_day(packed: Column) -> dict[str, Column]:
     """The ``year``, ``month`` and ``day`` that went into ``pack_day``."""
-    year, month, day = (F.shiftright(packed, _FIELD_BITS * field) for field in (2, 1, 0))
-    month, day = (value.bitwiseAND(_FIELD - 1) - _BIAS for value in (month, day))
-    return {"year": year.cast("int"), "month": month.cast("int"), "day": day.cast("int")}
+    per_year = F.lit(Decimal(_FIELD**2))
+    in_year = F.pmod(packed, per_year)
+    return {
+        "year": F.call_function("div", packed - in_year, per_year).cast("int"),
+        "month": (F.call_function("div", in_year, F.lit(_FIELD)) - _BIAS).cast("int"),
+        "day": (in_year % _FIELD - _BIAS).cast("int"),
+    }
 
 
 def day_folder(time: Column) -> Column:

@@ -190,10 +190,10 @@ PRODUCT_ENTRIES_SQL = f"""
 SELECT product_category, product_name || ':' || purchases AS entry FROM ({PRODUCT_COUNTS_SQL})"""
 
 
-def category_entries(spark: SparkSession, archive: str, pages: int = 256) -> DataFrame:
-    """Each category's entries in pages of sorted JSON arrays, which can carry any name."""
-    gathered = packing.gather_entries(product_counts(spark, archive), pages)
-    return gathered.withColumn("entries", F.to_json("entries"))
+def category_entries(spark: SparkSession, archive: str, page_size: int = 10_000) -> DataFrame:
+    """Each category's sorted entries as a JSON array, continued on further pages if it is long."""
+    pages = packing.sorted_pages(product_counts(spark, archive), page_size)
+    return pages.withColumn("entries", F.to_json("entries"))
 
 
 def packed_map_totals(spark: SparkSession, archive: str) -> DataFrame:
@@ -240,15 +240,17 @@ SELECT network, geoname_id, country_name FROM networks JOIN countries USING (geo
 
 
 def purchase_blocks(spark: SparkSession, archive: str) -> DataFrame:
-    """Purchases joined to every block that has their address as a host, located or not."""
-    purchases, networks = read_tables(spark, archive, "purchases", "networks")
+    """Purchases joined to every block that has their address as a host, and then to its country."""
+    purchases, networks, locations = _geo_inputs(spark, archive)
     matches = geolocation.join_blocks(purchases, networks.select("network", "geoname_id"))
-    return matches.select("ip_address", "purchase_date", "price", "network", "geoname_id")
+    return geolocation.with_location(matches, locations).select(
+        "ip_address", "purchase_date", "price", "network", "geoname_id", "country_name"
+    )
 
 
 PURCHASE_BLOCKS_SQL = f"""
-SELECT ip_address, purchase_date, price, network, geoname_id
-FROM {terms.numbered()} JOIN {terms.blocks()} ON {terms.holds()}"""
+SELECT ip_address, purchase_date, price, network, geoname_id, country_name
+FROM {terms.all_matches()}"""
 
 
 def purchase_ranges(spark: SparkSession, archive: str) -> DataFrame:
