@@ -27,6 +27,8 @@ ODD_TEXTS = [
     "two\nlines",
     "return\r",
     "x" * 5000,
+    "\ufeffmarked",
+    "\ufeff",
 ]
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 1e16, 9e15, -9e15, 0.0, -0.0, -0.004, 0.005]
 ODD_PRICES += [1.005, 2.675, -2.675, 1e-7, 300.0, 300.01, 1234567890.125]
@@ -54,6 +56,8 @@ ODD_TIME_TEXTS += ["0000-01-01 00:00:00", "2019-04-04\t10:00:00", "2019-4-4 10:0
 ODD_TIME_TEXTS += ["2019-04-04 10:00:00.5", "2019-04-04 10:00:60", "0001-01-02 00:00:00"]
 ODD_TIME_TEXTS += ["2019-03-10 02:30:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59"]
 ODD_LINES = ["", "   ", "\t", ",,,,", "junk"]
+ODD_LINES += ["\ufeff", "\ufeff\ufeffa,1.00,2019-04-07 10:00:00,\ufeffb,10.0.0.5"]
+ODD_LINES += ["a,b,-12,345,678.00,2019-04-04T10:00:00.25,c,d,e", "1,234.50,2019-04-04 10:00:00,,,"]
 ODD_LINES += ["a,1.00,2019-04-04 10:00:00", "x,2019-04-05 10:00:00,y"]
 ODD_LINES += ["a,1,2019-19-39 29:00:00,b,2019-04-05 10:00:00,c", '"a,1.00,2019-04-06 10:00:00,b,']
 COUNTRY_NAMES = [None, "", "Arland", "Arland", "Isles, Outer", 'The "Rock"', " Edge ", "Île"]
@@ -131,6 +135,8 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         for file_id, stride in enumerate([1, 1, 3, 1000, 1][: draw.randint(1, 5)])
         for position, text in enumerate(draw.choice(contents), -3)
     ]
+    marked = "\ufeffatlas,2.00,2019-04-05 10:00:00,Books,10.0.0.5"
+    landed += [(file_id, date(2019, 4, 5), n, marked) for file_id in range(2) for n in range(2)]
     events = with_repeats([line() for _ in range(1200)])
     return {
         "purchases": with_repeats([stored] + [purchase() for _ in range(2000)]),

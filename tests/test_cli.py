@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 from tillstream import plans
 from tillstream.cli import main
 from tillstream.plans import restore
@@ -62,3 +62,36 @@ def test_sent_lines_feed_the_streams(spark, warehouse, run, release, sample, tmp
     assert_same_rows(warehouse.read("live_top_categories"), warehouse.read("categories_top"))
     main(["spending", warehouse.path("landed")])
     assert "total_spending" in capsys.readouterr().out
+
+
+def test_refresh_repair_compact_and_store_keep_the_same_reports(warehouse, run, release, tmp_path):
+    def send(name, category):
+        (tmp_path / name).write_text(f"{name},2.50,2019-04-04 10:00:00,{category},10.0.0.5\n")
+
+    with pytest.raises(SystemExit, match="no purchases yet"):
+        run("store")
+    send("atlas", "Books")
+    run("refresh", "--inbox", str(tmp_path), *release)
+    # The first landed file is spoilt for the test: parsing it again would change the report.
+    (landed,) = data_files(warehouse.path("landed"))
+    landed.with_name(f".{landed.name}.crc").unlink()
+    landed.write_text("spoilt\n")
+    send("banjo", "Music")
+    run("refresh", "--inbox", str(tmp_path), *release)
+    for command in (["repair"], ["compact"], ["store"], ["update", "--inbox", str(tmp_path)]):
+        run(*command)
+        assert_same_rows(warehouse.read("categories_top"), [("Books", 1), ("Music", 1)])
+    assert len(data_files(warehouse.path("landed/year=2019"))) == 1
+    with pytest.raises(ValueError, match="loaded as they land"):
+        run("load", warehouse.path("landed"))
+    with pytest.raises(SystemExit, match="no day folders"):
+        run("load", str(tmp_path))
+
+
+def test_installed_functions_serve_a_second_session(spark, warehouse, run):
+    run("functions")
+    run("functions")
+    other = spark.newSession()
+    other.catalog.setCurrentDatabase(warehouse.database)
+    calls = "convert_ip('128.0.0.1'), subnet_range_start('0.0.1.9/24'), subnet_range_end('x')"
+    assert other.sql(f"SELECT {calls}").first() == (1 - 2**31, 257, None)

@@ -4,7 +4,6 @@ import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.support import assert_same_rows, data_files, purchases_frame
 from tillstream import schemas
@@ -67,7 +66,7 @@ def test_a_missing_root_is_an_error(spark, tmp_path, read):
 
 
 def test_writers_refuse_a_folder_that_exists(tmp_path, one_line_a_day):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         text.write_keyed_days(one_line_a_day, str(tmp_path))
 
 
@@ -100,7 +99,8 @@ def test_sparks_own_inference_finds_the_same_blocks(spark, sample):
 
 
 def test_purchases_come_back_from_their_lines_or_are_set_aside(spark, tmp_path):
-    fitting = purchases_frame(spark, [{"price": 1234.5}, {"product_name": None, "price": None}])
+    odd = [{"price": 1234.5}, {"product_name": None, "price": None}]
+    fitting = purchases_frame(spark, [{"product_name": "\ufeffmarked"}] * 30 + odd)
     unfit = purchases_frame(spark, [{"product_name": "a,b"}, {"product_category": "a\rb"}])
     text.write_purchase_lines(fitting.union(unfit), f"{tmp_path}/lines", f"{tmp_path}/aside")
     read_back = parse_purchases(spark.read.text(f"{tmp_path}/lines").toDF("line"))
@@ -108,8 +108,10 @@ def test_purchases_come_back_from_their_lines_or_are_set_aside(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/aside"), unfit)
 
 
-def test_json_entries_keep_every_product_name(spark, awkward_archive):
-    gathered = report_steps.category_entries(spark, awkward_archive).collect()
+def test_json_pages_join_into_one_sorted_list_of_every_product(spark, awkward_archive):
+    pages = report_steps.category_entries(spark, awkward_archive, page_size=5)
+    gathered = pages.orderBy("product_category", "page").collect()
     entries = [(category, entry) for category, _, page in gathered for entry in json.loads(page)]
     expected = report_steps.product_entries(spark, awkward_archive).where("entry IS NOT NULL")
-    assert_same_rows(entries, expected)
+    assert entries == expected.orderBy("product_category", "entry").collect()
+    assert max(page.page for page in gathered) > 1

@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows
-from tillstream.jobs import publish
-from tillstream.plans import restore
+from tests.support import assert_same_rows, purchases_frame
+from tillstream.jobs import export_check, publish
+from tillstream.plans import file_steps, restore
 from tillstream.schemas import INT, TEXT, columns
 from tillstream.sinks import database as settings
 from tillstream.sinks.database import Database
@@ -102,6 +102,36 @@ def test_the_batch_job_runs_from_settings_repeatably(spark, awkward_archive, war
     assert "not-a-secret" not in repr(database)
 
 
+def test_single_steps_leave_no_table_in_the_database(spark, awkward_archive, setting):
+    setting(settings.URL, "jdbc:derby:memory:single_steps;create=true")
+    assert file_steps.published_category_counts(spark, awkward_archive).count() > 10
+    tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
+    assert Database.from_settings(spark).read(tables).isEmpty()
+
+
+def test_postgres_types_and_refusals_are_found_without_a_server(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(export_check, "MAX_INTEGER", 3)
+    purchases = purchases_frame(spark, [{}] * 3 + [{"product_name": "caf\0é!"}])
+    countries = spark.createDataFrame([(None,), ("",)], "country_name STRING")
+    assert_same_rows(
+        export_check.check_targets(purchases, countries, warehouse).drop("target"),
+        [
+            ("product_category", "text", 1, 5, 0),
+            ("purchases_by_category", "integer", 1, 4, 1),
+            ("product_category", "text", 2, 5, 0),
+            ("product", "text", 2, 7, 1),
+            ("purchases_count", "integer", 2, 3, 0),
+            ("product_rank", "integer", 2, None, 0),
+            ("country", "text", 1, 0, 0),
+            ("spending", "double precision", 1, None, 0),
+        ],
+    )
+    refused = warehouse.read(export_check.UNFIT).select("column_name")
+    assert_same_rows(refused, [("purchases_by_category",), ("product",)])
+    statements = dict(warehouse.read(export_check.DEFINITIONS).collect())
+    assert '"spending" FLOAT8' in statements["top_countries_by_spending"]
+
+
 def test_the_spending_job_prints_its_product_report(spark, awkward_archive, warehouse, capsys):
     root = restore.keyed_days(warehouse, awkward_archive)
     _, products = publish.print_spending_reports(spark, root)

@@ -11,7 +11,9 @@ WHOLE_JOBS = [name for name in SPECIFIED if not QUERIES[name].__module__.endswit
 # These look at their data or files before they finish their plan, so emptiness is a special case.
 DATA_DEPENDENT = [
     "append_landed_days",
+    "check_postgres_targets",
     "continent_spending_rollup",
+    "estimate_open_days",
     "events_to_reports",
     "heavy_subnets",
     "hourly_purchase_profile",
@@ -20,7 +22,10 @@ DATA_DEPENDENT = [
     "load_purchases_table",
     "product_affinity_groups",
     "publish_reports",
+    "refresh_warehouse",
     "repair_misfiled_purchases",
+    "retire_old_days",
+    "stream_locate_with_new_release",
     "upsert_daily_totals",
 ]
 

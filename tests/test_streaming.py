@@ -1,21 +1,24 @@
 """The streams in small batches, with a crash and a restart, against their specifications."""
 
-import shutil
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, assert_same_rows, data_files, local
+from tillstream import schemas, scratch
+from tillstream.files import Files
 from tillstream.jobs import load
 from tillstream.jobs.refresh import refresh_reports
 from tillstream.operators.lookup import BROADCAST_BYTES
 from tillstream.plans import file_steps, publishing, restore, streams
 from tillstream.schemas import DAY_COLUMNS
+from tillstream.sinks.day_folders import DayFolders
 from tillstream.sinks.tables import StoredTable
 from tillstream.sources.archive import BATCH_BYTES, read_tables, stream_table
 from tillstream.sources.landed import read_keyed_days, stream_inbox
-from tillstream.streaming import ingest, reports
+from tillstream.streaming import ingest, releases, reports
 from tillstream.streaming.control import state_on_disk, wait_for
 
 JOBS = {
@@ -83,7 +86,7 @@ def test_landed_files_hold_at_most_700_lines(spark, warehouse, tmp_path):
     wait_for(ingest.land_by_day(stream_inbox(spark, str(tmp_path)), warehouse))
     files = data_files(warehouse.path("landed/year=2019/month=04/day=04"))
     assert sorted(file.read_text() for file in files) == [f"{LINE}\n" * n for n in (1, 700, 700)]
-    assert_same_rows(spark.read.parquet(warehouse.path(ingest.REJECTED)), [("junk",)])
+    assert_same_rows(warehouse.read(ingest.REJECTED), [("junk",)])
 
 
 def test_file_sizes_account_for_every_landed_line(spark, awkward_archive):
@@ -94,18 +97,77 @@ def test_file_sizes_account_for_every_landed_line(spark, awkward_archive):
     assert_matches_sql(plausible.select(*DAY_COLUMNS, "line_count"), expected, awkward_archive)
 
 
-def test_readers_ignore_files_left_by_failed_tasks(spark, warehouse, tmp_path):
-    (tmp_path / "sent").write_text(f"{LINE}\n{LINE.replace('04 23', '05 23')}\n")
-    wait_for(ingest.land_by_day(stream_inbox(spark, str(tmp_path)), warehouse))
-    root = warehouse.path(ingest.LANDED)
-    for file in data_files(root):
-        shutil.copy(file, file.with_name("part-of-a-lost-task.txt"))
-    assert read_keyed_days(spark, root).count() == 2
-    assert read_keyed_days(spark, f"{root}/year=2019/month=04/day=04").count() == 1
-    assert load.register_landed(warehouse, root).count() == 2
+@pytest.mark.parametrize("step", [(DayFolders, "_stage"), (Files, "_rename", 3)])
+def test_landing_survives_a_stop_and_a_compaction(spark, warehouse, tmp_path, stop_once, step):
+    sent, root = [LINE, f"\ufeff{LINE}", LINE.replace("04 23", "05 23")], warehouse.path("landed")
+
+    def send(name):
+        (tmp_path / name).write_text("\n".join(sent))
+        lines = stream_inbox(spark, str(tmp_path))
+        wait_for(ingest.land_by_day(lines, warehouse, lines_per_file=1))
+
+    stop_once(*step)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        send("first")
+    send("second")
+    DayFolders(spark, root).compact()
+    send("third")
+
+    assert_same_rows(read_keyed_days(spark, root).select("line"), zip(sent * 3))
+    assert len(read_keyed_days(spark, f"{root}/year=2019/month=04/day=05").inputFiles()) == 2
+    assert_same_rows(load.purchases_table(warehouse).read(), load.register_landed(warehouse, root))
     assert spark.sql(f"SHOW PARTITIONS {warehouse.qualified('landed_lines')}").count() == 2
 
 
+def test_a_one_line_batch_updates_one_product(spark, warehouse, tmp_path, monkeypatch):
+    def send(file, *names):
+        (tmp_path / file).write_text("\n".join(LINE.replace("lantern", name) for name in names))
+        wait_for(reports.keep_top_products(stream_inbox(spark, str(tmp_path)), warehouse))
+
+    send("first", *"aaaabbbcccdd", *map(str, range(200)))
+    checkpoint, batches = scratch.checkpoint, []
+
+    def recorded(rows):
+        batches.append(checkpoint(rows))
+        return batches[-1]
+
+    monkeypatch.setattr(scratch, "checkpoint", recorded)
+    send("second", "d")
+    assert [batch.count() for batch in batches] == [1]
+    leaders = warehouse.read(reports.TOP_PRODUCTS).drop("product_category")
+    assert_same_rows(leaders, [("a", 4, 1), ("b", 3, 2), ("c", 3, 2), ("d", 3, 2)])
+
+
+def test_a_running_stream_takes_up_a_new_release(spark, warehouse, tmp_path, stop_once):
+    def add_release(name, country, since=None):
+        networks = spark.createDataFrame([("1.0.0.0/24", 1)], ["network", "geoname_id"])
+        countries = spark.createDataFrame([(1, country)], ["geoname_id", "country_name"])
+        releases.add_release(warehouse, name, networks, countries, since)
+
+    def receive(*days):
+        lines = [(day, datetime(2019, 4, day), LINE) for day in days]
+        batch = spark.createDataFrame(lines, schemas.EVENT_LINES).coalesce(1)
+        batch.write.parquet(f"{tmp_path}/event_lines.parquet", mode="append")
+        return stream_table(spark, str(tmp_path), "event_lines")
+
+    add_release("old", "Arland")
+    query = releases.locate_by_release(receive(5), warehouse, "0 seconds")
+    try:
+        query.processAllAvailable()
+        for country in ("Borland", "ignored"):
+            add_release("new", country, since=datetime(2019, 4, 7))
+        stop_once(StoredTable, "_record")
+        receive(6, 7)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    wait_for(releases.locate_by_release(receive(8), warehouse))
+    found = warehouse.read(releases.LOCATED_BY_RELEASE).select("line_id", "geo_release", "country")
+    old, new = ("old", "Arland"), ("new", "Borland")
+    assert_same_rows(found, [(5, *old), (6, *old), (7, *new), (8, *new)])
+
+
 def test_the_whole_flow_resumes_after_a_stop(awkward_archive, warehouse, deliver, stop_once):
     release = restore.both_releases(warehouse, awkward_archive)
     stop_once(load, "register_landed")

@@ -3,18 +3,18 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, data_files, duckdb_over, purchases_frame
 from tillstream import schemas
 from tillstream.analytics import blocks
 from tillstream.files import Files
-from tillstream.jobs import load, maintain
+from tillstream.jobs import load, maintain, retention
 from tillstream.plans import loading
-from tillstream.schemas import DAY_COLUMNS
 from tillstream.sinks import text
-from tillstream.sinks.tables import TEXT_LINES, Batch, StoredTable
+from tillstream.sinks.day_folders import DayFolders
+from tillstream.sinks.tables import Batch, StoredTable
 from tillstream.sources.archive import read_table
+from tillstream.sources.landed import read_keyed_days
 from tillstream.sources.release import parse_archived
 
 
@@ -48,24 +48,34 @@ def test_loading_days_again_replaces_them_and_leaves_the_files(table, tmp_path):
     assert file.exists()
 
 
-def test_a_file_is_loaded_into_the_named_day_once(table, tmp_path):
-    for _ in range(2):
-        load.load_into_day(table, str(land(tmp_path, 5, "banjo")), date(2019, 4, 9))
-    assert_same_rows(names_by_day(table), [("atlas", 4), ("banjo", 9)])
+def test_each_file_of_a_folder_is_loaded_once_whatever_the_day(table, warehouse, tmp_path):
+    file = land(tmp_path, 5, "banjo")
+    assert load.load_into_day(warehouse, str(file), date(2019, 4, 9)) == 1
+    assert load.load_into_day(warehouse, str(file.parent), date(2019, 4, 9)) == 0
+    land(tmp_path, 5, "cello [1] 50%")
+    assert load.load_into_day(warehouse, str(file.parent), date(2019, 4, 10)) == 1
+    assert load.append_new_files(warehouse, str(tmp_path)) == 0
+    assert_same_rows(names_by_day(table), [("atlas", 4), ("banjo", 9), ("cello [1] 50%", 10)])
 
+    file.write_text(f"{line('banjo')}\n{line('diary')}\n")
+    with pytest.raises(ValueError, match="has changed since it was loaded"):
+        load.append_new_files(warehouse, str(tmp_path))
 
-def test_new_files_are_appended_once_across_a_stop(table, warehouse, tmp_path, stop_once):
-    def run():
-        reopened = load.purchases_table(warehouse)
-        load.append_new_files(reopened, str(tmp_path), warehouse.checkpoint("append"))
 
+@pytest.mark.parametrize("commits", [1, 2])
+def test_new_files_are_appended_once_across_a_stop(
+    table, warehouse, tmp_path, stop_once, monkeypatch, commits
+):
+    monkeypatch.setattr(load, "_FILES_PER_LOAD", 1)
     land(tmp_path, 5, "banjo")
-    stop_once(Files, "create_text")
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        run()
-    land(tmp_path, 4, "cello")
-    run()
-    run()
+    stop_once(Files, "create_text", after_call=commits)
+    with pytest.raises(InterruptedError):
+        load.append_new_files(warehouse, str(tmp_path))
+    keyed = tmp_path / "year=2019" / "month=04" / "day=04"
+    keyed.mkdir(parents=True)
+    (keyed / "sent").write_text(line("cello"))
+    for _ in range(2):
+        load.append_new_files(warehouse, str(tmp_path))
     assert_same_rows(names_by_day(table), [("atlas", 4), ("banjo", 5), ("cello", 4)])
 
 
@@ -133,30 +143,59 @@ def test_a_batch_of_late_lines_is_counted_once(spark, warehouse, stop_once):
     assert_same_rows(run(), expected)
 
 
-def test_compaction_sizes_files_and_survives_a_stop(spark, warehouse, stop_once):
-    files_per_day = {4: 24, 5: 3, 6: 1}
+@pytest.mark.parametrize("step", [(Files, "create_text"), (Files, "_rename", 5)])
+def test_compaction_sizes_files_and_survives_a_stop(spark, tmp_path, stop_once, step):
+    files_per_day, root = {4: 24, 5: 3, 6: 1}, f"{tmp_path}/day folders"
     rows = [
-        (file_id, date(2019, 4, day), number, "x" * 49 * (number % 2))
+        (file_id, date(2019, 4, day), number, ("\ufeff" + "x" * 46) * (1 - number % 2))
         for day, files in files_per_day.items()
         for file_id in range(files)
         for number in range(4)
     ]
 
-    def open_table():
-        return warehouse.table("lines", schemas.DAY_LINES, DAY_COLUMNS, TEXT_LINES)
-
     def file_counts():
-        return [len(data_files(folder)) for _, folder in sorted(open_table().folders().items())]
+        return [len(data_files(f"{root}/year=2019/month=04/day=0{day}")) for day in files_per_day]
 
-    landed = spark.createDataFrame(rows, schemas.LANDED_LINES)
-    open_table().overwrite(text.in_original_files(landed), rebalance=False)
+    folders = text.write_original_files(spark.createDataFrame(rows, schemas.LANDED_LINES), root)
     assert file_counts() == [24, 3, 1]
-    stop_once(Files, "create_text")
+    stop_once(*step)
     with pytest.raises(InterruptedError):
-        maintain.compact(open_table(), target_bytes=1000)
-    maintain.compact(open_table(), target_bytes=1000)
+        folders.compact(target_bytes=1000)
+    with pytest.raises(RuntimeError, match="compaction"):
+        read_keyed_days(spark, root)
+    DayFolders(spark, root).compact(target_bytes=1000)
     assert file_counts() == [3, 1, 1]
-    assert_same_rows(open_table().read(), [(t, 2019, 4, day.day) for _, day, _, t in rows])
+    assert_same_rows(read_keyed_days(spark, root), [(t, 2019, 4, day.day) for _, day, _, t in rows])
+
+
+def test_a_tables_small_files_are_merged_across_a_stop(spark, table, warehouse, stop_once):
+    table.append(purchases_frame(spark, [{}, {"day": 5}]))
+    stop_once(Files, "create_text")
+    with pytest.raises(InterruptedError):
+        maintain.compact(table)
+    table = load.purchases_table(warehouse)
+    assert [files for files, _ in table.file_counts_and_sizes().values()] == [1, 1]
+    assert_same_rows(names_by_day(table), [("atlas", 4), ("atlas", 4), ("atlas", 5)])
+
+
+def test_retiring_counts_every_row_once_across_stops_and_late_rows(
+    spark, table, warehouse, stop_once
+):
+    old = [{"day": 1}, {"day": 2, "price": None}, {"day": 3}, {"month": 3, "day": 99}]
+    table.append(purchases_frame(spark, old))
+    live = table.folders()["year=2019/month=4/day=4"]
+    stop_once(Files, "create_text", after_call=2)
+    with pytest.raises(InterruptedError):
+        retention.retire_days(warehouse, date(2019, 4, 4))
+    assert_same_rows(retention.all_time_totals(warehouse), [("Books", "atlas", 5, 400, 0)])
+
+    retention.retire_days(warehouse, date(2019, 4, 2))
+    load.purchases_table(warehouse).append(purchases_frame(spark, old[:1]))
+    for _ in range(2):
+        retention.retire_days(warehouse, date(2019, 4, 4))
+    assert_same_rows(retention.all_time_totals(warehouse), [("Books", "atlas", 6, 500, 5)])
+    assert_same_rows(retention.retired_purchases(warehouse), purchases_frame(spark, old + old[:1]))
+    assert list(load.purchases_table(warehouse).folders().values()) == [live]
 
 
 def test_compacted_folders_hold_every_line(spark, awkward_archive):

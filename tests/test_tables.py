@@ -63,7 +63,7 @@ def test_only_an_objects_own_leftovers_are_removed(table, open_table, frame):
 
 
 @pytest.mark.parametrize(
-    "step", [(StoredTable, "_write"), (Files, "create_text"), (Files, "move", 2)]
+    "step", [(StoredTable, "_write"), (Files, "create_text"), (Files, "_rename", 2)]
 )
 def test_a_stopped_append_is_completed_exactly_once(table, open_table, frame, stop_once, step):
     stop_once(*step)
@@ -73,6 +73,18 @@ def test_a_stopped_append_is_completed_exactly_once(table, open_table, frame, st
     assert_same_rows(table.read(), FIRST + MORE)
 
 
+@pytest.mark.parametrize("copied", [slice(None), slice(10)])
+def test_a_half_finished_rename_is_completed(table, open_table, frame, stop_once, copied):
+    stop_once(Files, "create_text")
+    with pytest.raises(InterruptedError):
+        table.append(frame(MORE))
+    # An object store renames by copying and then deleting, and may be stopped in between.
+    (waiting,) = data_files(table.unused_folders()[0])
+    (local(table.folders()["day=1"]) / waiting.name).write_bytes(waiting.read_bytes()[copied])
+    for _ in range(2):
+        assert_same_rows(open_table().read(), FIRST + MORE)
+
+
 def test_a_half_published_overwrite_is_completed_on_opening(table, open_table, frame, stop_once):
     stop_once(StoredTable, "_alter", after_call=2)
     with pytest.raises(InterruptedError):
@@ -107,7 +119,7 @@ def test_folder_names_may_hold_spaces_and_quotes(spark, tmp_path, frame):
 
 
 def test_any_text_survives_a_comma_separated_table(warehouse, frame):
-    rows = [(text, None, None) for text in [*ODD_TEXTS, '"', '""', "\\", "\r\n", "#"]]
+    rows = [(text, None, None) for text in ["\ufeff", *ODD_TEXTS, '"', '""', "\\", "\r\n", "#"]]
     table = warehouse.store("texts", frame(rows), file_format=COMMA_SEPARATED)
     assert_same_rows(table.read(), rows)
 
@@ -127,3 +139,11 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, setting):
 
 def test_scratch_warehouses_lie_in_the_shared_folder(spark, warehouse):
     assert local(warehouse.folder).parent == local(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_only_the_scratch_warehouses_of_a_block_are_dropped(spark, warehouse, frame):
+    with Warehouse.dropping_scratch(spark):
+        inner = Warehouse.scratch(spark)
+        inner.store("items", frame(FIRST))
+    assert not spark.catalog.databaseExists(inner.database)
+    assert spark.catalog.databaseExists(warehouse.database)

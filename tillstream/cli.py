@@ -3,16 +3,18 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import plans, schemas
-from tillstream.jobs import load, maintain, publish
-from tillstream.jobs.refresh import refresh_reports
+from tillstream.functions.ipv4 import register_sql_functions
+from tillstream.jobs import load, maintain, publish, refresh, retention
 from tillstream.session import build_session
 from tillstream.sinks.database import Database
+from tillstream.sinks.day_folders import DayFolders
 from tillstream.sinks.tables import Warehouse
-from tillstream.sources.landed import stream_inbox
+from tillstream.sources.landed import day_folders, stream_inbox
 from tillstream.streaming import ingest, reports
 from tillstream.streaming.control import wait_for
 
@@ -29,11 +31,12 @@ LOCATING_STREAMS = {"locate": ingest.locate_purchases, "top-countries": reports.
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over an archive, and show or save its result."""
-    result = plans.all_queries()[args.name](spark, args.archive)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=80)
+    with Warehouse.dropping_scratch(spark):
+        result = plans.all_queries()[args.name](spark, args.archive)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=80)
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -44,10 +47,15 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the new files in yyyy/MM/dd folders to the purchases table."""
+    """Append the new files in delivered day folders, of either layout, to the purchases table."""
     warehouse = _warehouse(spark, args)
-    table = load.purchases_table(warehouse)
-    load.append_new_files(table, args.root, warehouse.checkpoint("append"))
+    if args.day:
+        added = load.load_into_day(warehouse, args.root, args.day)
+    elif day_folders(spark, args.root):
+        added = load.append_new_files(warehouse, args.root)
+    else:
+        raise SystemExit(f"{args.root} has no day folders; name the day of its files with --day")
+    print(f"new files loaded: {added}")
 
 
 def run_geodata(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,17 +71,32 @@ def run_repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the purchases table's small files, and list the folders that it no longer uses."""
-    table = load.purchases_table(_warehouse(spark, args))
+    """Merge the small files of the landed days and the purchases table; list unused folders."""
+    warehouse = _warehouse(spark, args)
+    table, landed = load.purchases_table(warehouse), DayFolders(spark, warehouse.path(load.LANDED))
     maintain.compact(table)
-    for folder in table.unused_folders():
+    landed.compact()
+    for folder in table.unused_folders() + landed.unused_folders():
         print(folder)
 
 
+def run_retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the days before a cutoff out of the purchases table, keeping their rows and totals."""
+    retention.retire_days(_warehouse(spark, args), args.before)
+
+
+def run_functions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Install the address functions in the warehouse's database, for any SQL session to call."""
+    register_sql_functions(spark, _warehouse(spark, args).database)
+
+
 def run_store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the three warehouse reports over the purchases table as text tables."""
     warehouse = _warehouse(spark, args)
-    publish.store_reports(load.purchases_table(warehouse).read(), *_geodata(warehouse), warehouse)
+    table = load.purchases_table(warehouse)
+    if not table.folders():
+        raise SystemExit("the warehouse has no purchases yet; run load or refresh first")
+    publish.store_reports(table.read(), *_geodata(warehouse), warehouse)
 
 
 def run_export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,9 +105,15 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land an inbox, load a geolocation release and store the three warehouse reports."""
+    """Land and load an inbox, load a geolocation release and store the warehouse reports."""
     lines = stream_inbox(spark, args.inbox)
-    refresh_reports(lines, args.networks, args.countries, _warehouse(spark, args))
+    refresh.refresh_reports(lines, args.networks, args.countries, _warehouse(spark, args))
+
+
+def run_update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """The recurring run: load the inbox and deliveries, repair, compact and store the reports."""
+    lines, warehouse = stream_inbox(spark, args.inbox), _warehouse(spark, args)
+    refresh.refresh_warehouse(lines, args.delivered, *_geodata(warehouse), warehouse)
 
 
 def run_publish(spark: SparkSession, _: argparse.Namespace) -> None:
@@ -126,13 +155,19 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command(run_stream, inbox, warehouse)
     stream.add_argument("job", choices=STREAMS | LOCATING_STREAMS)
     stream.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
-    command(run_load, warehouse).add_argument("root")
+    delivery = command(run_load, warehouse)
+    delivery.add_argument("root")
+    delivery.add_argument("--day", type=date.fromisoformat, help="load all files into this day")
     command(run_geodata, release, warehouse)
     command(run_repair, warehouse)
     command(run_compact, warehouse)
+    command(run_retire, warehouse).add_argument("--before", type=date.fromisoformat, required=True)
+    command(run_functions, warehouse)
     command(run_store, warehouse)
     command(run_export, warehouse)
     command(run_refresh, inbox, release, warehouse)
+    update = command(run_update, inbox, warehouse)
+    update.add_argument("--delivered", action="append", default=[], help="a root of day folders")
     command(run_publish)
     command(run_spending).add_argument("root")
     return parser

@@ -2,15 +2,25 @@
 
 import re
 import uuid
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# Operations on many files wait for the store, not for the processor.
+_THREADS = 32
+
+
+def literal(path: str) -> str:
+    """``path`` as a glob that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Files:
     """Access to the file system of ``root``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
 
@@ -23,14 +33,18 @@ class Files:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The absolute paths under ``folder`` that match a Hadoop glob, sorted."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        matches = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
+        matches = self._system.globStatus(self._path(f"{literal(folder)}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def count_and_size(self, folder: str) -> tuple[int, int]:
-        """The number of files under a folder, and their bytes."""
-        summary = self._system.getContentSummary(self._path(folder))
-        return summary.getFileCount(), summary.getLength()
+    def counts_and_sizes(self, folders: Sequence[str]) -> dict[str, tuple[int, int]]:
+        """The number of files under each folder, and their bytes."""
+
+        def measure(folder: str) -> tuple[int, int]:
+            summary = self._system.getContentSummary(self._path(folder))
+            return summary.getFileCount(), summary.getLength()
+
+        with ThreadPoolExecutor(_THREADS) as pool:
+            return dict(zip(folders, pool.map(measure, folders)))
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -40,8 +54,26 @@ class Files:
         if self.exists(target):
             raise FileExistsError(target)
         self._system.mkdirs(self._path(target).getParent())
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        self._rename(self._path(source), self._path(target))
+
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move many files, each to a name of its own, side by side. This can be repeated.
+
+        Where a rename is a copy and a delete, a stop can leave a file in both places, or part of it
+        at the target. Such a target is hidden from readers, and the file is moved again.
+        """
+
+        def move(source: str, target: str) -> None:
+            old, new = self._path(source), self._path(target)
+            if self._system.exists(new):
+                if not self._system.exists(old):
+                    return
+                self._rename(new, self._path(new.getParent(), f"_stopped-{uuid.uuid4().hex}"))
+            self._rename(old, new)
+
+        with ThreadPoolExecutor(_THREADS) as pool:
+            list(pool.map(self.make_folder, {path.rpartition("/")[0] for path in targets.values()}))
+            list(pool.map(move, targets, targets.values()))
 
     def remove(self, path: str) -> None:
         """Remove a file or folder. Only for paths that the caller itself has named and written."""
@@ -66,3 +98,7 @@ class Files:
         finally:
             stream.close()
         self.move(draft, path)
+
+    def _rename(self, source, target) -> None:
+        if not self._system.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")

@@ -112,9 +112,10 @@ def in_subnet(block: Column, address: Column) -> Column:
     return F.coalesce(is_host, F.lit(False))
 
 
-def register_sql_functions(spark: SparkSession) -> None:
+def register_sql_functions(spark: SparkSession, database: str | None = None) -> None:
     """Make ``convert_ip``, ``subnet_range_start`` and ``subnet_range_end`` callable from SQL.
 
+    They last for the session, or, in a ``database``, for every session that shares the catalog.
     They are SQL functions, which Catalyst inlines, so a call costs no more than the column form.
     """
 
@@ -138,7 +139,5 @@ def register_sql_functions(spark: SparkSession) -> None:
         "subnet_range_end": host(f"(({address}) | {host_bits}) - 1"),
     }
     for name, body in bodies.items():
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) "
-            f"RETURNS BIGINT RETURN {body}"
-        )
+        function = f"FUNCTION `{database}`.{name}" if database else f"TEMPORARY FUNCTION {name}"
+        spark.sql(f"CREATE OR REPLACE {function}(text STRING) RETURNS BIGINT RETURN {body}")

@@ -13,6 +13,8 @@ from tillstream.schemas import PURCHASE_COLUMNS
 MAX_PRICE = 300
 EVENT_TIME_PATTERN = r",(\d{4}-[01]\d-[0-3]\d\s[0-2]\d:[0-5]\d:[0-5]\d),"
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _PRICE = r"^-?\d++(?:\.\d++)?\z"
 
 
@@ -25,6 +27,15 @@ def has_line_break(text: Column) -> Column:
     return text.contains("\n") | text.contains("\r")
 
 
+def as_written(line: Column, opens_file: Column) -> Column:
+    """A line as a file must hold it to give it back.
+
+    Readers drop U+FEFF at the start of a file, so a first line that begins with it needs another.
+    """
+    needs_mark = opens_file & line.startswith(BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def split_fields(line: Column) -> Column:
     return F.split(line, ",")
 

@@ -1,5 +1,6 @@
 """Bring purchase files and geolocation releases into warehouse tables. Sources stay in place."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql.types import StructType
 from tillstream import schemas
 from tillstream.analytics import quality
 from tillstream.concurrency import side_by_side
-from tillstream.files import Files
+from tillstream.files import Files, literal
 from tillstream.functions import times, wire
 from tillstream.operators import parsing
 from tillstream.operators.lookup import Lookup
+from tillstream.operators.recovery import recover_lines
 from tillstream.schemas import DAY_COLUMNS, PURCHASE_COLUMNS
 from tillstream.scratch import checkpoint
 from tillstream.sinks.tables import (
@@ -20,11 +22,15 @@ from tillstream.sinks.tables import (
     Batch,
     StoredTable,
     Warehouse,
+    partition_clause,
     register_external_table,
-    sql_text,
 )
 from tillstream.sources import landed, release
-from tillstream.streaming import control
+
+LANDED = "landed"
+
+_LOADED_FILES = schemas.columns(path=schemas.TEXT, length=schemas.BIGINT, load=schemas.INT)
+_FILES_PER_LOAD = 100_000
 
 
 def purchases_table(warehouse: Warehouse) -> StoredTable:
@@ -37,16 +43,23 @@ def load_days(table: StoredTable, root: str) -> None:
     table.replace_partitions(parsing.parse_purchases(landed.read_bare_days(table.spark, root)))
 
 
-def load_into_day(table: StoredTable, path: str, day: date) -> None:
-    """Append the files at ``path`` to one day, whatever their dates. A path is loaded only once."""
-    purchases = parsing.parse_purchases(table.spark.read.schema("line STRING").text(path))
-    table.append(purchases.withColumns(times.day_columns(F.lit(day))), Batch(path, 0))
+def load_into_day(warehouse: Warehouse, path: str, day: date) -> int:
+    """Append the new files at ``path`` to one day, whatever their dates. Returns their number."""
+
+    def read(files: list[str]) -> DataFrame:
+        lines = warehouse.spark.read.text(list(map(literal, files))).toDF("line")
+        return lines.withColumns(times.day_columns(F.lit(day)))
 
+    return _append_unseen(warehouse, [path], read)
 
-def append_new_files(table: StoredTable, root: str, checkpoint_folder: str) -> None:
-    """Append the files in bare day folders that earlier runs have not, each exactly once."""
-    purchases = parsing.parse_purchases(landed.stream_bare_days(table.spark, root))
-    control.wait_for(control.append_each_batch(purchases, table, checkpoint_folder))
+
+def append_new_files(warehouse: Warehouse, root: str) -> int:
+    """Append the new files in day folders of either layout to their days. Returns their number."""
+    spark = warehouse.spark
+    if Files(spark, root).absolute(root) == warehouse.path(LANDED):
+        raise ValueError(f"the lines in {root} are loaded as they land")
+    folders = landed.day_folders(spark, root)
+    return _append_unseen(warehouse, folders, lambda files: landed.read_day_files(spark, files))
 
 
 def merge_missing(
@@ -90,6 +103,29 @@ def load_valid_lines(lines: DataFrame, warehouse: Warehouse, delivery: Batch) ->
     return [table, quarantine]
 
 
+def load_recovered_lines(
+    lines: DataFrame, warehouse: Warehouse, delivery: Batch
+) -> list[StoredTable]:
+    """Append the broken lines that can be mended to ``recovered_purchases``, by purchase day.
+
+    The other broken lines go unchanged to ``unrecoverable_lines``. Returns both tables.
+    """
+    broken, is_recovered = checkpoint(recover_lines(lines)), F.col("status") == "recovered"
+    recovered = (
+        broken.where(is_recovered)
+        .withColumns(times.day_columns(F.col("purchase_date")))
+        .drop("line", "status")
+    )
+    table = warehouse.table("recovered_purchases", recovered.schema, DAY_COLUMNS)
+    quarantine = warehouse.table("unrecoverable_lines", lines.schema)
+    side_by_side(
+        warehouse.spark,
+        lambda: table.append(recovered, delivery),
+        lambda: quarantine.append(broken.where(~is_recovered), delivery),
+    )
+    return [table, quarantine]
+
+
 def register_landed(warehouse: Warehouse, root: str) -> DataFrame:
     """Make keyed day folders readable from SQL where they lie, and return their purchases.
 
@@ -98,11 +134,11 @@ def register_landed(warehouse: Warehouse, root: str) -> DataFrame:
     """
     spark = warehouse.spark
     table, view = warehouse.qualified("landed_lines"), warehouse.qualified("landed_purchases")
-    # Declared straight over a stream's output, a table would lose its partition columns.
-    placeholder = warehouse.path("landed_lines")
-    register_external_table(spark, table, placeholder, landed.KEYED_LINES, DAY_COLUMNS, TEXT_LINES)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(Files(spark, root).absolute(root))}")
-    spark.catalog.recoverPartitions(table)
+    root = Files(spark, root).absolute(root)
+    register_external_table(spark, table, root, landed.KEYED_LINES, DAY_COLUMNS, TEXT_LINES)
+    folders = landed.day_folders(spark, root, [landed.KEYED])
+    if partitions := [partition_clause(folder[len(root) + 1 :]) for folder in folders]:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {wire.purchases_sql(table)}")
     return spark.table(view)
 
@@ -112,3 +148,29 @@ def replace_from_release(
 ) -> DataFrame:
     """Overwrite a geolocation table with a release, and return the table."""
     return warehouse.store(name, release.read_release(warehouse.spark, path, schema)).read()
+
+
+def _append_unseen(
+    warehouse: Warehouse, paths: list[str], read: Callable[[list[str]], DataFrame]
+) -> int:
+    """Append the files under ``paths`` that ``loaded_files`` lacks, a bounded number at a time.
+
+    A load's files are listed under its number first, and count as loaded once the purchases table
+    has applied that number. So a stopped load is simply replaced by the next.
+    """
+    spark, table = warehouse.spark, purchases_table(warehouse)
+    ledger = warehouse.table("loaded_files", _LOADED_FILES, ["load"])
+    found, added = checkpoint(landed.list_files(spark, paths)), 0
+    while True:
+        batch = table.next_batch("files")
+        loaded = ledger.read().where(F.col("load") < batch.number).toDF("path", "known", "load")
+        differing = found.join(loaded, "path", "left").where("NOT length <=> known")
+        files = differing.orderBy("load", "path").limit(_FILES_PER_LOAD).collect()
+        if new := [(file.path, file.length, batch.number) for file in files if file.load is None]:
+            ledger.replace_partitions(spark.createDataFrame(new, _LOADED_FILES))
+            table.append(parsing.parse_purchases(read([path for path, *_ in new])), batch)
+            added += len(new)
+        if len(new) < len(files):
+            raise ValueError(f"{files[-1].path} has changed since it was loaded")
+        if len(new) < _FILES_PER_LOAD:
+            return added

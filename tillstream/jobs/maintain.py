@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics import blocks, quality, sales, trends
-from tillstream.files import Files
 from tillstream.functions import times
 from tillstream.operators.parsing import dated_purchases
-from tillstream.sinks.layout import balanced
+from tillstream.sinks.layout import TARGET_FILE_BYTES, balanced
 from tillstream.sinks.tables import Batch, StoredTable, Warehouse
 
-TARGET_FILE_BYTES = 128 << 20
-
 _TOTALS_KEY = ("year", "month", "purchase_day", sales.CATEGORY)
 
 
@@ -44,8 +41,7 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     are in good shape are never read.
     """
     plan, all_tasks = [], 0
-    for name, folder in table.folders().items():
-        files, size = Files(table.spark, folder).count_and_size(folder)
+    for name, (files, size) in table.file_counts_and_sizes().items():
         tasks = math.ceil(size / target_bytes)
         if 0 < tasks < files:
             plan.append({"_partition": name, "_first_task": all_tasks, "_tasks": tasks})
@@ -88,7 +84,7 @@ def in_order_of_arrival(event_lines: DataFrame, batches: int) -> Iterator[DataFr
     first, last = event_lines.agg(F.min(arrival), F.max(arrival)).first()
     if first is not None:
         span = (last - first) // batches + timedelta(microseconds=1)
-        cuts = (F.lit(str(first + span * n)).cast("timestamp_ntz") for n in range(batches + 1))
+        cuts = (times.wall_clock(first + span * n) for n in range(batches + 1))
         for start, end in pairwise(cuts):
             yield event_lines.where((arrival >= start) & (arrival < end))
 

@@ -91,8 +91,7 @@ def publish_reports(
         sales.products_by_count(sales.roll_up(totals, CATEGORY, PRODUCT), first=3),
         top_countries(sales.roll_up(totals.where(F.col("country").isNotNull()), "country")),
     )
-    for table, report in zip(PUBLISHED_TABLES, reports):
-        database.replace(table, report)
+    database.replace_all(dict(zip(PUBLISHED_TABLES, reports)))
 
 
 def print_spending_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -1,10 +1,13 @@
-"""The whole flow, from raw lines and release files to the stored reports."""
+"""The whole flow, from raw lines and delivered files to the stored reports."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tillstream.concurrency import side_by_side
-from tillstream.jobs import load, publish
+from tillstream.jobs import load, maintain, publish
 from tillstream.schemas import COUNTRIES, NETWORKS
+from tillstream.sinks.day_folders import DayFolders
 from tillstream.sinks.tables import StoredTable, Warehouse
 from tillstream.streaming import control, ingest
 
@@ -12,15 +15,16 @@ from tillstream.streaming import control, ingest
 def refresh_reports(
     lines: DataFrame, networks_file: str, countries_file: str, warehouse: Warehouse
 ) -> publish.Reports[StoredTable]:
-    """Land the lines that have arrived, reload the geolocation tables and store the reports.
+    """Land and load the lines that have arrived, reload the geolocation tables, store the reports.
 
-    Landing resumes from its checkpoint and every later stage replaces its output, so the job can
-    be stopped anywhere and simply run again.
+    Landing resumes from its checkpoint, so only new lines are parsed, and every later stage
+    replaces its output. The job can be stopped anywhere and simply run again.
     """
 
     def land_purchases() -> DataFrame:
         control.wait_for(ingest.land_by_day(lines, warehouse))
-        return load.register_landed(warehouse, warehouse.path(ingest.LANDED))
+        load.register_landed(warehouse, warehouse.path(ingest.LANDED))
+        return load.purchases_table(warehouse).read()
 
     purchases, networks, countries = side_by_side(
         warehouse.spark,
@@ -29,3 +33,28 @@ def refresh_reports(
         lambda: load.replace_from_release(warehouse, "countries", countries_file, COUNTRIES),
     )
     return publish.store_reports(purchases, networks, countries, warehouse)
+
+
+def refresh_warehouse(
+    lines: DataFrame,
+    deliveries: Sequence[str],
+    networks: DataFrame,
+    countries: DataFrame,
+    warehouse: Warehouse,
+) -> publish.Reports[StoredTable]:
+    """The recurring run: feed the purchases table, tidy up, and store the reports over all of it.
+
+    The table takes the new lines of the stream, and the new files in the day folders under each
+    root of ``deliveries``. Misfiled rows then move to their day, and the landed days are compacted.
+    Each stage keeps its own progress, so a stopped run is finished by the next.
+    """
+    control.wait_for(ingest.land_by_day(lines, warehouse))
+    for root in deliveries:
+        load.append_new_files(warehouse, root)
+    table = load.purchases_table(warehouse)
+    side_by_side(
+        warehouse.spark,
+        lambda: maintain.repair_misfiled(table),
+        DayFolders(warehouse.spark, warehouse.path(ingest.LANDED)).compact,
+    )
+    return publish.store_reports(table.read(), networks, countries, warehouse)

@@ -1,18 +1,19 @@
 """Single steps of the file, stream and database jobs, for trying one out on a new cluster."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.analytics import sales
 from tillstream.functions import times, wire
 from tillstream.jobs import load, publish
 from tillstream.operators.parsing import parse_purchases, with_event_time
 from tillstream.plans import products, report_steps, restore, terms
 from tillstream.plans.publishing import REPORT_WEEK
 from tillstream.schemas import DAY_COLUMNS, PURCHASE_COLUMNS, PURCHASES
+from tillstream.scratch import checkpoint
 from tillstream.sinks.database import Database
 from tillstream.sinks.tables import COMMA_SEPARATED, Warehouse
 from tillstream.sources import landed, release
@@ -55,9 +56,8 @@ REGISTERED_PURCHASES_SQL = LANDED_PURCHASES_SQL
 def booked_delivery(spark: SparkSession, archive: str, day: date = DELIVERY_DAY) -> DataFrame:
     """All landed files as one delivery, loaded into the partition of ``day``."""
     warehouse = Warehouse.scratch(spark)
-    table = load.purchases_table(warehouse)
-    load.load_into_day(table, restore.keyed_days(warehouse, archive), day)
-    return table.read()
+    load.load_into_day(warehouse, restore.keyed_days(warehouse, archive), day)
+    return load.purchases_table(warehouse).read()
 
 
 BOOKED_DELIVERY_SQL = f"""
@@ -147,7 +147,8 @@ STREAMED_EVENT_TIMES_SQL = f"SELECT *, {terms.EVENT_TIME} AS event_time FROM eve
 def landed_file_sizes(spark: SparkSession, archive: str) -> DataFrame:
     """Land the feed, and give each day's files, lines and the most lines in one of its files."""
     warehouse = Warehouse.scratch(spark)
-    control.wait_for(ingest.land_by_day(stream_table(spark, archive, "event_lines"), warehouse))
+    feed = stream_table(spark, archive, "event_lines")
+    control.wait_for(ingest.land_by_day(feed, warehouse, load=False))
     lines = landed.read_keyed_days(spark, warehouse.path(ingest.LANDED))
     files = lines.groupBy(*DAY_COLUMNS, "_metadata.file_name").count()
     return files.groupBy(*DAY_COLUMNS).agg(
@@ -167,16 +168,14 @@ def stored_product_spending(spark: SparkSession, archive: str) -> DataFrame:
 STORED_PRODUCT_SPENDING_SQL = report_steps.PRODUCT_SPENDING_SQL
 
 
-def _trial_table(spark: SparkSession) -> tuple[Database, str]:
-    """A new table name, so that a trial never changes a table that has readers."""
-    return Database.from_settings_or_embedded(spark), f"trial_{uuid.uuid4().hex[:16]}"
-
-
 def published_category_counts(spark: SparkSession, archive: str) -> DataFrame:
-    """Purchases per category, written as the whole contents of a database table."""
-    database, target = _trial_table(spark)
-    database.replace(target, report_steps.category_counts(spark, archive))
-    return database.read(target)
+    """Purchases in all categories, replacing the rows of a database table that held the top ten."""
+    database = Database.from_settings_or_embedded(spark)
+    counts = checkpoint(report_steps.category_counts(spark, archive))
+    with database.temporary_table(counts.schema) as target:
+        database.append(target, sales.top_categories(counts))
+        database.replace(target, counts)
+        return checkpoint(database.read(target))
 
 
 PUBLISHED_CATEGORY_COUNTS_SQL = report_steps.CATEGORY_COUNTS_SQL
@@ -184,10 +183,10 @@ PUBLISHED_CATEGORY_COUNTS_SQL = report_steps.CATEGORY_COUNTS_SQL
 
 def typed_category_report(spark: SparkSession, archive: str) -> DataFrame:
     """The category report in a database table that is created with declared column types."""
-    database, target = _trial_table(spark)
-    database.create(target, publish.EXPORTED_SCHEMAS.categories)
-    database.append(target, products.top_categories(spark, archive))
-    return database.read(target)
+    database = Database.from_settings_or_embedded(spark)
+    with database.temporary_table(publish.EXPORTED_SCHEMAS.categories) as target:
+        database.append(target, products.top_categories(spark, archive))
+        return checkpoint(database.read(target))
 
 
 TYPED_CATEGORY_REPORT_SQL = f"""
@@ -197,12 +196,12 @@ FROM {terms.top_categories()}"""
 
 def exported_product_report(spark: SparkSession, archive: str) -> DataFrame:
     """The product report after export by position, which renames its rank and types its count."""
-    database, target = _trial_table(spark)
+    database = Database.from_settings_or_embedded(spark)
     report = products.third_product_dense(spark, archive)
-    stored = Warehouse.scratch(spark).store(target, report, file_format=COMMA_SEPARATED)
-    database.create(target, publish.EXPORTED_SCHEMAS.products)
-    publish.export_text(stored, database, target)
-    return database.read(target)
+    stored = Warehouse.scratch(spark).store("products", report, file_format=COMMA_SEPARATED)
+    with database.temporary_table(publish.EXPORTED_SCHEMAS.products) as target:
+        publish.export_text(stored, database, target)
+        return checkpoint(database.read(target))
 
 
 EXPORTED_PRODUCT_REPORT_SQL = f"""

@@ -8,6 +8,7 @@ from tillstream.analytics import blocks
 from tillstream.functions import times, wire
 from tillstream.jobs import load
 from tillstream.plans import restore, terms
+from tillstream.schemas import PURCHASE_COLUMNS
 from tillstream.sinks import text
 from tillstream.sinks.tables import Batch, Warehouse
 from tillstream.sources import release
@@ -54,6 +55,41 @@ SELECT line_id,
 FROM {terms.split_lines("event_lines")}"""
 
 
+def recover_broken_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """Store the purchases that can be recovered from broken lines, and quarantine the others."""
+    lines, warehouse = read_table(spark, archive, "event_lines"), Warehouse.scratch(spark)
+    recovered, quarantined = load.load_recovered_lines(lines, warehouse, Batch(archive, 0))
+    status = F.lit("recovered").alias("status")
+    mended = recovered.read().select("line_id", status, *PURCHASE_COLUMNS)
+    beyond_repair = quarantined.read().select("line_id", F.lit("quarantined").alias("status"))
+    return mended.unionByName(beyond_repair, allowMissingColumns=True)
+
+
+_MENDED_TIME = terms.date_time(r"regexp_replace(x, '^(.{10})[ T\t](.{8})(\.\d+)?$', '\1 \2')")
+
+RECOVER_BROKEN_LINES_SQL = rf"""
+WITH broken AS (
+    SELECT line_id, f FROM {terms.split_lines("event_lines")}
+    WHERE trim(line, ' ') <> '' AND (len(f) <> 5 OR purchase_date IS NULL)),
+timed AS (
+    SELECT line_id, f, min(n) AS n, min({_MENDED_TIME}) AS purchase_date
+    FROM (SELECT *, unnest(f) AS x, generate_subscripts(f, 1) AS n FROM broken)
+    WHERE {_MENDED_TIME} IS NOT NULL
+    GROUP BY ALL HAVING count(*) = 1 AND min(n) BETWEEN 3 AND len(f) - 2),
+priced AS (
+    SELECT *, coalesce(list_min([i FOR i IN range(2, n) IF regexp_full_match(
+                  array_to_string(f[i:n - 1], ','), '-?\d{{1,3}}(,\d{{3}})+\.\d\d')]),
+               n - 1) AS first,
+           array_to_string(f[first:n - 1], '') AS amount
+    FROM timed)
+SELECT line_id, if(n IS NULL, 'quarantined', 'recovered') AS status,
+       nullif(array_to_string(p.f[1:first - 1], ','), '') AS product_name,
+       CASE WHEN regexp_full_match(amount, '-?\d+(\.\d+)?') THEN amount::DOUBLE END AS price,
+       purchase_date, nullif(p.f[n + 1], '') AS product_category,
+       nullif(p.f[n + 2], '') AS ip_address
+FROM broken LEFT JOIN priced p USING (line_id)"""
+
+
 def format_event_lines(spark: SparkSession, archive: str) -> DataFrame:
     """Write the stored purchases back out as wire lines, to replay or hand over."""
     folder = scratch.new_folder(spark)

@@ -1,20 +1,25 @@
 """The jobs that load and maintain warehouse tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.analytics import blocks, sales
 from tillstream.concurrency import side_by_side
-from tillstream.jobs import load, maintain
+from tillstream.jobs import load, maintain, refresh, retention
 from tillstream.plans import restore, terms
 from tillstream.schemas import DAY_COLUMNS
-from tillstream.scratch import checkpoint
+from tillstream.scratch import checkpoint, new_folder
 from tillstream.sinks import text
-from tillstream.sinks.tables import TEXT_LINES, Batch, Warehouse
-from tillstream.sources.archive import read_day_lines, read_table, read_tables
+from tillstream.sinks.tables import Batch, Warehouse
+from tillstream.sources.archive import read_day_lines, read_table, read_tables, stream_table
+from tillstream.sources.landed import read_keyed_days
 from tillstream.sources.release import parse_archived
 
+FIRST_LIVE_DAY = date(2019, 4, 4)
+
 
 def load_purchases_table(spark: SparkSession, archive: str) -> DataFrame:
     """Load the landed files into a new typed table, each folder into the day that it names."""
@@ -58,7 +63,7 @@ def append_landed_days(spark: SparkSession, archive: str) -> DataFrame:
         lambda: restore.bare_days(warehouse, archive),
     )
     before = checkpoint(table.read().groupBy(*DAY_COLUMNS).count())
-    load.append_new_files(table, root, warehouse.checkpoint("append"))
+    load.append_new_files(warehouse, root)
 
     after = sales.totals(table.read(), *DAY_COLUMNS)
     rows_before = F.coalesce("count", F.lit(0))
@@ -132,14 +137,12 @@ GROUP BY ALL"""
 def compact_day_folders(spark: SparkSession, archive: str) -> DataFrame:
     """Rewrite each day's many small files as few large ones. Returns each day before and after."""
     lines = read_table(spark, archive, "landed_lines")
-    table = Warehouse.scratch(spark).table("day_lines", schemas.DAY_LINES, DAY_COLUMNS, TEXT_LINES)
-    table.overwrite(text.in_original_files(lines), rebalance=False)
-    maintain.compact(table)
-    table.remove_own_leftovers()
+    folders = text.write_original_files(lines, new_folder(spark))
+    folders.compact()
 
     before = lines.groupBy("folder_date").agg(F.count_distinct("file_id").alias("files_before"))
     after = (
-        table.read()
+        read_keyed_days(spark, folders.root)
         .groupBy(F.make_date(*DAY_COLUMNS).alias("folder_date"))
         .agg(
             F.count_distinct("_metadata.file_name").alias("files_after"),
@@ -170,3 +173,51 @@ SELECT network,
 FROM ({_STANDING} FROM {terms.blocks()} GROUP BY canonical) a
 FULL JOIN ({_STANDING} FROM {terms.blocks(terms.NEW_NETWORKS)} GROUP BY canonical) b USING (network)
 WHERE a.row IS DISTINCT FROM b.row"""
+
+
+def refresh_warehouse(spark: SparkSession, archive: str, refreshes: int = 2) -> DataFrame:
+    """Feed one table from delivered files and, refresh by refresh, from the feed. Returns it."""
+    warehouse = Warehouse.scratch(spark)
+    _, delivered = side_by_side(
+        spark,
+        lambda: restore.purchases_table(warehouse, archive),
+        lambda: restore.bare_days(warehouse, archive),
+    )
+    feed, *geodata = read_tables(spark, archive, "event_lines", "networks", "countries")
+    inbox = warehouse.path("inbox")
+    for arrived in list(maintain.in_order_of_arrival(feed, refreshes)) or [feed]:
+        arrived.write.parquet(f"{inbox}/event_lines.parquet", mode="append")
+        lines = stream_table(spark, inbox, "event_lines")
+        refresh.refresh_warehouse(lines, [delivered], *geodata, warehouse)
+    return load.purchases_table(warehouse).read()
+
+
+REFRESH_WAREHOUSE_SQL = f"""
+SELECT {terms.PURCHASE}, coalesce(year(purchase_date), year)::INT AS year,
+       coalesce(month(purchase_date), month)::INT AS month,
+       coalesce(day(purchase_date), day)::INT AS day
+FROM (FROM purchases
+      UNION ALL SELECT {terms.PURCHASE}, year, month, day FROM {terms.LANDED}
+      UNION ALL SELECT {terms.PURCHASE}, {terms.FOLDER_DAY} FROM {terms.LANDING_EVENTS})"""
+
+
+def retire_old_days(spark: SparkSession, archive: str, cutoff: date = FIRST_LIVE_DAY) -> DataFrame:
+    """Retire the days before ``cutoff``, and give all-time totals without reading them again."""
+    warehouse = Warehouse.scratch(spark)
+    restore.purchases_table(warehouse, archive)
+    retention.retire_days(warehouse, cutoff)
+    return retention.all_time_totals(warehouse).select(
+        sales.CATEGORY,
+        sales.PRODUCT,
+        F.col("retired").alias("retired_purchases"),
+        (F.col("purchases") - F.col("retired")).alias("live_purchases"),
+        sales.spent(),
+    )
+
+
+RETIRE_OLD_DAYS_SQL = f"""
+SELECT product_category, product_name, count(*) FILTER (retired) AS retired_purchases,
+       count(*) FILTER (NOT retired) AS live_purchases, {terms.SPENDING} AS total_spending
+FROM (SELECT *, [year, month, day] < {list(FIRST_LIVE_DAY.timetuple()[:3])} AS retired
+      FROM purchases)
+GROUP BY 1, 2"""

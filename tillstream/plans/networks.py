@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.analytics import blocks, subnets
 from tillstream.functions import ipv4
 from tillstream.plans import terms
+from tillstream.sinks.tables import Warehouse
 from tillstream.sources.archive import read_table, read_tables
 
 
@@ -169,3 +170,33 @@ filled AS (
 SELECT geoname_id, {terms.block_text("head << (32 - width)", "width")} AS network, addresses
 FROM filled ANTI JOIN filled whole ON whole.geoname_id = filled.geoname_id
     AND whole.width = filled.width - 1 AND whole.head = filled.head // 2"""
+
+
+def install_address_functions(spark: SparkSession, archive: str) -> DataFrame:
+    """Install the address functions in the catalog, and call them from a second session."""
+    database = Warehouse.scratch(spark).database
+    ipv4.register_sql_functions(spark, database)
+
+    caller = spark.newSession()
+    caller.catalog.setCurrentDatabase(database)
+    return caller.sql(
+        """
+        WITH addresses AS (SELECT DISTINCT ip_address AS argument FROM {purchases}),
+             blocks AS (SELECT DISTINCT network AS argument FROM {networks})
+        SELECT 'convert_ip' AS function_name, argument, convert_ip(argument) AS result
+        FROM addresses
+        UNION ALL SELECT 'subnet_range_start', argument, subnet_range_start(argument) FROM blocks
+        UNION ALL SELECT 'subnet_range_end', argument, subnet_range_end(argument) FROM blocks
+        """,
+        purchases=read_table(caller, archive, "purchases"),
+        networks=read_table(caller, archive, "networks"),
+    )
+
+
+INSTALL_ADDRESS_FUNCTIONS_SQL = f"""
+SELECT 'convert_ip' AS function_name, ip_address AS argument, {terms.signed("address")} AS result
+FROM {terms.numbered()}
+UNION SELECT 'subnet_range_start', network, if(prefix > 30, 0, {terms.signed("low + 1")})
+FROM {terms.parsed_blocks()}
+UNION SELECT 'subnet_range_end', network, if(prefix > 30, 0, {terms.signed("high - 1")})
+FROM {terms.parsed_blocks()}"""

@@ -1,16 +1,21 @@
 """The streaming jobs, run over the archived feed until it is used up."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.plans import terms
-from tillstream.schemas import DAY_COLUMNS
+from tillstream.schemas import COUNTRIES, DAY_COLUMNS, NETWORKS
 from tillstream.sinks.tables import Warehouse
 from tillstream.sources.archive import read_tables, stream_table
 from tillstream.sources.landed import read_keyed_days
-from tillstream.streaming import ingest, reports
+from tillstream.sources.release import parse_archived
+from tillstream.streaming import ingest, releases, reports
 from tillstream.streaming.control import wait_for
 
+RELEASE_SWITCH = datetime(2019, 4, 4)
+
 
 def _feed_and_warehouse(spark: SparkSession, archive: str) -> tuple[DataFrame, Warehouse]:
     return stream_table(spark, archive, "event_lines").drop("received_at"), Warehouse.scratch(spark)
@@ -19,9 +24,9 @@ def _feed_and_warehouse(spark: SparkSession, archive: str) -> tuple[DataFrame, W
 def ingest_events_by_day(spark: SparkSession, archive: str) -> DataFrame:
     """Land the feed in day folders. Returns every line with its status and folder."""
     lines, warehouse = _feed_and_warehouse(spark, archive)
-    wait_for(ingest.land_by_day(lines, warehouse))
+    wait_for(ingest.land_by_day(lines, warehouse, load=False))
     landed = read_keyed_days(spark, warehouse.path(ingest.LANDED))
-    rejected = spark.read.schema(lines.schema).parquet(warehouse.path(ingest.REJECTED))
+    rejected = warehouse.read(ingest.REJECTED)
     return landed.select("line", F.lit("landed").alias("status"), *DAY_COLUMNS).unionByName(
         rejected.select("line", F.lit("rejected").alias("status")), allowMissingColumns=True
     )
@@ -45,6 +50,30 @@ STREAM_LOCATE_PURCHASES_SQL = f"""
 SELECT line_id, {terms.PURCHASE}, country FROM {terms.with_country(terms.DATED_EVENTS)}"""
 
 
+def stream_locate_with_new_release(
+    spark: SparkSession, archive: str, switch: datetime = RELEASE_SWITCH
+) -> DataFrame:
+    """Locate the feed under the stored release until ``switch``, and then under the next."""
+    warehouse = Warehouse.scratch(spark)
+    releases.add_release(warehouse, "old", *read_tables(spark, archive, "networks", "countries"))
+    files = read_tables(spark, archive, "network_lines", "country_lines")
+    networks, countries = map(parse_archived, files, (NETWORKS, COUNTRIES))
+    releases.add_release(warehouse, "new", networks, countries, switch)
+    wait_for(releases.locate_by_release(stream_table(spark, archive, "event_lines"), warehouse))
+    return warehouse.read(releases.LOCATED_BY_RELEASE).drop(*DAY_COLUMNS)
+
+
+def _located_under(release: str, comparison: str, *tables: str) -> str:
+    lines = f"(FROM {terms.DATED_EVENTS} WHERE received_at {comparison} '{RELEASE_SWITCH}')"
+    return f"""SELECT line_id, received_at, {terms.PURCHASE}, '{release}' AS geo_release, country
+               FROM {terms.with_country(lines, *tables)}"""
+
+
+STREAM_LOCATE_WITH_NEW_RELEASE_SQL = f"""
+{_located_under("old", "<")}
+UNION ALL {_located_under("new", ">=", terms.NEW_NETWORKS, terms.NEW_COUNTRIES)}"""
+
+
 def stream_drop_resent_lines(spark: SparkSession, archive: str) -> DataFrame:
     """Pass each line on once, however much later its sender repeats it."""
     lines, warehouse = _feed_and_warehouse(spark, archive)

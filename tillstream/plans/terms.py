@@ -59,6 +59,9 @@ def split_lines(lines: str) -> str:
 
 LANDED = f"(SELECT *, {FOLDER_DAY} FROM {split_lines('landed_lines')} WHERE trim(line, ' ') <> '')"
 DATED_EVENTS = f"(FROM {split_lines('event_lines')} WHERE purchase_date IS NOT NULL)"
+LANDING_EVENTS = rf"""(
+SELECT *, {EVENT_TIME} AS folder_date FROM {split_lines("event_lines")}
+WHERE folder_date IS NOT NULL AND NOT regexp_matches(line, '[\r\n]'))"""
 DATED_BUYERS = f"(FROM purchases WHERE {VALID_ADDRESS} AND purchase_date IS NOT NULL)"
 
 

@@ -1,14 +1,16 @@
 """Report tables in a JDBC database."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.concurrency import side_by_side
 from tillstream.scratch import checkpoint
 from tillstream.session import runs_in_one_process
 
@@ -62,16 +64,44 @@ class Database:
         """Create an empty table with nullable columns of these types, unless it exists."""
         self._write(self._no_rows(schema), table, "ignore")
 
+    def definition(self, table: str, schema: StructType) -> str:
+        """The statement that ``create`` issues. It needs only the URL's dialect, no connection."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        declared = sql.execution.datasources.jdbc.JdbcUtils.schemaString(
+            sql.jdbc.JdbcDialects.get(self.url),
+            self._no_rows(schema)._jdf.schema(),
+            False,
+            self.spark._jvm.scala.Option.empty(),
+        )
+        return f"CREATE TABLE {table} ({declared})"
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make the table hold just these rows. It is created anew only if its columns differ."""
-        self.create(table, rows.schema)
-        if self.read(table).dtypes != rows.dtypes:
-            self._write(self._no_rows(rows.schema), table, "overwrite")
-        self._load(table, rows, keep_old_rows=False)
+        self.replace_all({table: rows})
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables. All rows are computed, side by side, before the first changes."""
+        computed = side_by_side(self.spark, *(partial(_counted, rows) for rows in tables.values()))
+        for table, (rows, count) in zip(tables, computed):
+            self.create(table, rows.schema)
+            if self.read(table).dtypes != rows.dtypes:
+                self._write(self._no_rows(rows.schema), table, "overwrite")
+            self._load(table, rows, count, keep_old_rows=False)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by position."""
-        self._load(table, rows, keep_old_rows=True)
+        self._load(table, *_counted(rows), keep_old_rows=True)
+
+    @contextmanager
+    def temporary_table(self, schema: StructType) -> Iterator[str]:
+        """The name of a new, empty table, which is dropped at the end of the block."""
+        table = f"staging_{uuid.uuid4().hex[:16]}"
+        self.create(table, schema)
+        try:
+            yield table
+        finally:
+            with self.transaction() as run:
+                run(f"DROP TABLE {table}")
 
     @contextmanager
     def transaction(self) -> Iterator[Callable[[str], int]]:
@@ -92,14 +122,12 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _load(self, table: str, rows: DataFrame, keep_old_rows: bool) -> None:
+    def _load(self, table: str, rows: DataFrame, expected: int, keep_old_rows: bool) -> None:
         """Write to a staging table from the executors, then publish it in one transaction.
 
         Each task commits by itself, so one that is lost just afterwards and retried writes its rows
         twice. That shows in the row count, and the load is then undone and tried again.
         """
-        rows = checkpoint(rows)
-        expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             with suppress(_RepeatedRows), self._staged(rows) as staging, self.transaction() as run:
                 if not keep_old_rows:
@@ -111,14 +139,9 @@ class Database:
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        staging = f"staging_{uuid.uuid4().hex[:16]}"
-        self.create(staging, rows.schema)
-        try:
+        with self.temporary_table(rows.schema) as staging:
             self._write(rows, staging, "append")
             yield staging
-        finally:
-            with self.transaction() as run:
-                run(f"DROP TABLE {staging}")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
@@ -127,3 +150,8 @@ class Database:
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("numPartitions", _MAX_CONNECTIONS)
         writer.jdbc(self.url, table, mode, self.properties)
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows = checkpoint(rows)
+    return rows, rows.count()

@@ -10,9 +10,10 @@ Each table has one writer at a time; readers just use its name in SQL.
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,21 @@ _DECLARED_OVER = "tillstream.folder"
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source with the options to write and to read it."""
+    """A Spark data source with its options. With ``line``, rows are written as that text."""
 
     source: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    line: Callable[[Sequence[str]], Column] | None = None
+
+
+def _comma_separated(names: Sequence[str]) -> Column:
+    """Spark's own writer would leave a leading U+FEFF unquoted, and readers would drop it."""
+
+    def written(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.rlike(r'\A\z|\A\uFEFF|[,"\r\n]'), quoted), text, F.lit(""))
+
+    return F.concat_ws(",", *(written(F.col(name).cast("string")) for name in names))
 
 
 PARQUET = FileFormat("parquet")
@@ -40,13 +51,8 @@ TEXT_LINES = FileFormat("text")
 # own marker for null is some text that the files never hold.
 COMMA_SEPARATED = FileFormat(
     "csv",
-    write_options={
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-    read_options={"escape": '"', "lineSep": "\n", "multiLine": "true", "nullValue": "\ufdd0null"},
+    {"escape": '"', "lineSep": "\n", "multiLine": "true", "nullValue": "\ufdd0null"},
+    _comma_separated,
 )
 
 
@@ -105,6 +111,11 @@ class StoredTable:
         """The folder that holds each partition's files now."""
         return dict(self._commit.folders)
 
+    def file_counts_and_sizes(self) -> dict[str, tuple[int, int]]:
+        """The number of each partition's files, and their bytes."""
+        folders = self._commit.folders
+        return dict(zip(folders, self._files.counts_and_sizes(list(folders.values())).values()))
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never published, for the table's owner to clear."""
         written = self._files.glob(self._folder, "data-*/" + "*=*/" * len(self.partition_by))
@@ -131,6 +142,10 @@ class StoredTable:
         last = self._commit.batches.get(batch.source) if batch else None
         return last is not None and batch.number <= last
 
+    def next_batch(self, source: str) -> Batch:
+        """The batch after the last one of ``source`` that this table has applied."""
+        return Batch(source, self._commit.batches.get(source, -1) + 1)
+
     def overwrite(
         self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True
     ) -> None:
@@ -144,6 +159,11 @@ class StoredTable:
         """Replace the partitions that ``rows`` fall in, and drop any others in ``emptied``."""
         self._replace(self._write(rows, rebalance), emptied)
 
+    def drop_partitions(self, names: Iterable[str], batch: Batch | None = None) -> None:
+        """Take partitions out of the table. Their files stay, among ``unused_folders``."""
+        if not self.has_applied(batch):
+            self._replace({}, names, batch)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows as new files. Existing files are neither read nor rewritten."""
         if self.has_applied(batch):
@@ -186,8 +206,11 @@ class StoredTable:
         rows = rows.to(self.schema)
         if rebalance and self.partition_by:
             rows = balanced(rows, self.partition_by)
-        writer = rows.write.format(self.file_format.source).partitionBy(self.partition_by)
-        writer.options(**self.file_format.write_options).save(target)
+        source, line = self.file_format.source, self.file_format.line
+        if line:
+            fields = rows.drop(*self.partition_by).columns
+            source, rows = "text", rows.select(line(fields).alias("line"), *self.partition_by)
+        rows.write.format(source).partitionBy(self.partition_by).save(target)
         folders = self._files.glob(target, "*=*/" * len(self.partition_by))
         return {folder[len(target) + 1 :]: folder for folder in folders}
 
@@ -219,9 +242,13 @@ class StoredTable:
     def _publish(self, commit: _Commit, registered: Collection[str]) -> None:
         """Make the catalog show a commit. Every step can be repeated."""
         folders = commit.folders
-        for name, source in commit.appended_from.items():
-            for file in self._files.glob(source, "part-*"):
-                self._files.move(file, folders[name] + file[len(source) :])
+        self._files.move_all(
+            {
+                file: folders[name] + file[len(source) :]
+                for name, source in commit.appended_from.items()
+                for file in self._files.glob(source, "part-*")
+            }
+        )
         if self.partition_by:
             self._publish_partitions(commit, registered)
         elif folders:
@@ -231,7 +258,7 @@ class StoredTable:
     def _publish_partitions(self, commit: _Commit, registered: Collection[str]) -> None:
         folders = commit.folders
         added = [
-            f"{_partition_clause(name)} LOCATION {sql_text(folder)}"
+            f"{partition_clause(name)} LOCATION {sql_text(folder)}"
             for name, folder in folders.items()
             if name not in registered
         ]
@@ -239,9 +266,9 @@ class StoredTable:
             self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
         for name in commit.replaced:
             if name in folders:
-                self._alter(f"{_partition_clause(name)} SET LOCATION {sql_text(folders[name])}")
+                self._alter(f"{partition_clause(name)} SET LOCATION {sql_text(folders[name])}")
             else:
-                self._alter(f"DROP IF EXISTS {_partition_clause(name)}")
+                self._alter(f"DROP IF EXISTS {partition_clause(name)}")
 
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
@@ -250,6 +277,8 @@ class StoredTable:
 class Warehouse:
     """A catalog database with the folder that holds its tables and stream checkpoints."""
 
+    _scratch_databases: ClassVar[list[str]] = []
+
     def __init__(self, spark: SparkSession, database: str, folder: str):
         self.spark, self.database = spark, database
         self.folder = Files(spark, folder).absolute(folder)
@@ -258,7 +287,20 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared checkpoint folder."""
-        return cls(spark, f"tillstream_{uuid.uuid4().hex}", scratch.new_folder(spark))
+        warehouse = cls(spark, f"tillstream_{uuid.uuid4().hex}", scratch.new_folder(spark))
+        cls._scratch_databases.append(warehouse.database)
+        return warehouse
+
+    @classmethod
+    @contextmanager
+    def dropping_scratch(cls, spark: SparkSession) -> Iterator[None]:
+        """Drop the scratch warehouses that the block makes, once it has used their results."""
+        earlier = len(cls._scratch_databases)
+        try:
+            yield
+        finally:
+            while len(cls._scratch_databases) > earlier:
+                spark.sql(f"DROP DATABASE IF EXISTS `{cls._scratch_databases.pop()}` CASCADE")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -330,6 +372,7 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition_clause(name: str) -> str:
+def partition_clause(name: str) -> str:
+    """The SQL for a partition that is named by its path."""
     values = (level.replace("=", "='") + "'" for level in name.split("/"))
     return f"PARTITION ({', '.join(values)})"

@@ -5,51 +5,34 @@ Every writer needs a folder that does not exist yet, and fails rather than repla
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.files import Files
-from tillstream.functions import times, wire
-from tillstream.operators.lookup import Lookup
-from tillstream.schemas import DAY_COLUMNS
-from tillstream.sinks.layout import balanced
+from tillstream.functions import wire
+from tillstream.sinks.day_folders import DayFolders
+from tillstream.sources.landed import BARE, KEYED
 
 _RELEASE_LINES_PER_FILE = 2_000_000
+# Spark's increasing ids count a task's rows in this many low bits.
+_ROW_BITS = 33
 
 
 def write_keyed_days(landed_lines: DataFrame, root: str) -> None:
     """Restore archived lines to the ``year=/month=/day=`` folder of their ``folder_date``."""
-    lines = landed_lines.withColumns(times.padded_day_columns(F.col("folder_date")))
-    by_day = balanced(lines.select("line", *DAY_COLUMNS), DAY_COLUMNS)
-    by_day.write.partitionBy(*DAY_COLUMNS).text(root)
+    _new_folders(landed_lines, root, KEYED).append(landed_lines, "restored")
 
 
 def write_bare_days(landed_lines: DataFrame, root: str) -> None:
     """Restore archived lines to the ``yyyy/MM/dd`` folder of their ``folder_date``."""
-    write_keyed_days(landed_lines, root)
-    files = Files(landed_lines.sparkSession, root)
-    for depth, key in enumerate(DAY_COLUMNS):
-        for folder in files.glob(root, "*/" * depth + f"{key}=*"):
-            parent, _, value = folder.rpartition(f"{key}=")
-            files.move(folder, parent + value)
-
-
-def in_original_files(landed_lines: DataFrame) -> DataFrame:
-    """Arrange archived lines so that a write by day gives one file for each original file.
-
-    The n-th file of every day goes to partition n, and a task writes one file for each day.
-    """
-    file = ["folder_date", "file_id"]
-    number = F.row_number().over(Window.partitionBy("folder_date").orderBy("file_id"))
-    numbers = Lookup(landed_lines.select(file).distinct().withColumn("file_no", number))
-    most_files = numbers.rows.agg(F.max("file_no")).first()[0] or 1
-    return (
-        numbers.join(landed_lines, file)
-        .repartitionById(most_files, "file_no")
-        .withColumns(times.day_columns(F.col("folder_date")))
-        .sortWithinPartitions(*DAY_COLUMNS, "line_no")
-        .select("line", *DAY_COLUMNS)
-    )
+    _new_folders(landed_lines, root, BARE).append(landed_lines, "restored")
+
+
+def write_original_files(landed_lines: DataFrame, root: str) -> DayFolders:
+    """As ``write_keyed_days``, with one file for each original file and its lines in order."""
+    folders = _new_folders(landed_lines, root, KEYED)
+    folders.append(landed_lines, "restored", file=F.col("file_id"), order=F.col("line_no"))
+    return folders
 
 
 def write_release(
@@ -68,5 +51,15 @@ def write_release(
 def write_purchase_lines(purchases: DataFrame, lines_folder: str, set_aside_folder: str) -> None:
     """Write purchases as wire lines, and as Parquet the rows that the format cannot carry."""
     fits = wire.fits_on_a_line()
-    purchases.where(fits).select(wire.purchase_line().alias("line")).write.text(lines_folder)
+    lines = purchases.where(fits).select(
+        wire.purchase_line().alias("line"), F.monotonically_increasing_id().alias("id")
+    )
+    written = lines.select(wire.as_written(F.col("line"), F.col("id") % (1 << _ROW_BITS) == 0))
+    written.write.option("maxRecordsPerFile", 0).text(lines_folder)
     purchases.where(~fits).write.parquet(set_aside_folder)
+
+
+def _new_folders(lines: DataFrame, root: str, layout: str) -> DayFolders:
+    if Files(lines.sparkSession, root).exists(root):
+        raise FileExistsError(f"{root} already exists")
+    return DayFolders(lines.sparkSession, root, layout)

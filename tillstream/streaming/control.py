@@ -95,15 +95,50 @@ def upsert_each_batch(
     return start(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
 
 
+def for_each_batch(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Batch], None],
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Call ``apply`` with each batch's rows, which are read only once, and with its identity.
+
+    A batch comes again if the stream stops before noting it as done. Tables tell by the identity.
+    """
+
+    def run(rows: DataFrame, number: int) -> None:
+        try:
+            apply(rows.persist(), _identity(rows.sparkSession, checkpoint, number))
+        finally:
+            rows.unpersist()
+
+    return start(stream.writeStream.foreachBatch(run), checkpoint, every)
+
+
+def update_each_batch(
+    state: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    table: StoredTable,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Replace the table with ``combine`` of its rows and the aggregate's rows that have changed."""
+
+    def update(rows: DataFrame, number: int) -> None:
+        changed = scratch.checkpoint(rows)
+        table.remove_own_leftovers()
+        table.overwrite(combine(table.read(), changed), _identity(table.spark, checkpoint, number))
+
+    return start(state.writeStream.outputMode("update").foreachBatch(update), checkpoint, every)
+
+
 def append_each_batch(
     stream: DataFrame, table: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each batch exactly once, even if the stream stops before noting it as done."""
 
     def append(rows: DataFrame, number: int) -> None:
-        # Batch numbers start again with a new checkpoint, which also gives the stream a new id.
-        metadata = Files(table.spark, checkpoint).read_text(f"{checkpoint}/metadata")
-        batch = Batch(json.loads(metadata)["id"], number)
+        batch = _identity(table.spark, checkpoint, number)
         if table.has_applied(batch):
             # A stateful stream saves its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
@@ -116,6 +151,12 @@ def append_each_batch(
     return start(stream.writeStream.outputMode("update").foreachBatch(append), checkpoint, every)
 
 
+def _identity(spark: SparkSession, checkpoint: str, number: int) -> Batch:
+    """Batch numbers start again with a new checkpoint, which also gives the stream a new id."""
+    metadata = Files(spark, checkpoint).read_text(f"{checkpoint}/metadata")
+    return Batch(json.loads(metadata)["id"], number)
+
+
 @contextmanager
 def _started_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back at once."""

@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.analytics import geolocation
+from tillstream.concurrency import side_by_side
 from tillstream.functions import times, wire
-from tillstream.operators.parsing import dated_purchases, undated_lines, with_event_time
-from tillstream.schemas import DAY_COLUMNS
-from tillstream.sinks.layout import balanced
-from tillstream.sinks.tables import Warehouse
+from tillstream.jobs.load import LANDED, purchases_table
+from tillstream.operators import parsing
+from tillstream.operators.parsing import dated_purchases, with_event_time
+from tillstream.schemas import DAY, DAY_COLUMNS, TEXT, columns
+from tillstream.sinks.day_folders import DayFolders
+from tillstream.sinks.tables import Batch, StoredTable, Warehouse
 from tillstream.streaming import control
 
 LINES_PER_FILE = 700
 
-LANDED, REJECTED = "landed", "rejected"
+REJECTED = "rejected"
 LOCATED_PURCHASES, UNDATED_LINES = "located_purchases", "undated_lines"
 DISTINCT_LINES = "distinct_lines"
 
@@ -24,28 +27,35 @@ def land_by_day(
     warehouse: Warehouse,
     every: str | None = None,
     lines_per_file: int = LINES_PER_FILE,
-) -> list[StreamingQuery]:
+    load: bool = True,
+) -> StreamingQuery:
     """Append each line, unchanged, to a text file in the ``landed`` folder of its event date.
 
-    Lines without an event time have no day, and a line break would split a line in two, so those
-    go to the ``rejected`` folder as Parquet. Both are file sinks with a commit log: a read of
-    their root sees each line exactly once, whichever tasks or runs have failed.
+    With ``load``, the same batch appends it to that day of the ``purchases`` table, so reports
+    never parse the text again. Lines without an event time have no day, and a line break would
+    split a line in two, so those go to the table ``rejected``. The feed is read once, and each
+    output takes each batch exactly once, whichever tasks or runs have failed.
     """
-    timed = with_event_time(lines)
-    lands = F.col("event_time").isNotNull() & ~wire.has_line_break(F.col("line"))
-    by_day = timed.where(lands).withColumns(times.padded_day_columns(F.col("event_time")))
-    landed = (
-        balanced(by_day.select("line", *DAY_COLUMNS), DAY_COLUMNS)
-        .writeStream.format("text")
-        .partitionBy(*DAY_COLUMNS)
-        .options(path=warehouse.path(LANDED), maxRecordsPerFile=lines_per_file)
-    )
-    rejected = timed.where(~lands).drop("event_time").writeStream.format("parquet")
-    rejected = rejected.option("path", warehouse.path(REJECTED))
-    return [
-        control.start(landed, warehouse.checkpoint(LANDED), every),
-        control.start(rejected, warehouse.checkpoint(REJECTED), every),
-    ]
+    spark = warehouse.spark
+    folders = DayFolders(spark, warehouse.path(LANDED))
+    rejected = warehouse.table(REJECTED, lines.schema)
+    line, day = F.col("line"), F.col("folder_date")
+    event_day = F.when(~wire.has_line_break(line), F.to_date(wire.event_time(line)))
+
+    def route(rows: DataFrame, batch: Batch) -> None:
+        landing = rows.where(day.isNotNull())
+        steps = [
+            lambda: folders.append(landing, f"{batch.source}-{batch.number}", lines_per_file),
+            lambda: _append(rejected, rows.where(day.isNull()), batch),
+        ]
+        if load:
+            purchases = parsing.parse_purchases(landing).withColumns(times.day_columns(day))
+            # Other jobs may have changed the table since the last batch, so it is opened anew.
+            steps.append(lambda: _append(purchases_table(warehouse), purchases, batch))
+        side_by_side(spark, *steps)
+
+    routed = lines.withColumn("folder_date", event_day)
+    return control.for_each_batch(routed, route, warehouse.checkpoint(LANDED), every)
 
 
 def locate_purchases(
@@ -54,21 +64,26 @@ def locate_purchases(
     countries: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append typed purchases with their country to ``located_purchases``, partitioned by day.
 
     Lines without a readable date go to ``undated_lines``. The geolocation data is indexed once,
     when the stream starts.
     """
-    located = geolocation.with_country(dated_purchases(lines), networks, countries).withColumns(
-        times.day_columns(F.col("purchase_date"))
-    )
-    table = warehouse.table(LOCATED_PURCHASES, located.schema, DAY_COLUMNS)
-    undated, set_aside = undated_lines(lines), warehouse.table(UNDATED_LINES, lines.schema)
-    return [
-        control.append_each_batch(located, table, warehouse.checkpoint(LOCATED_PURCHASES), every),
-        control.append_each_batch(undated, set_aside, warehouse.checkpoint(UNDATED_LINES), every),
-    ]
+    index = geolocation.country_index(networks, countries)
+    schema = columns(columns(dated_purchases(lines).schema, country=TEXT), DAY)
+    table = warehouse.table(LOCATED_PURCHASES, schema, DAY_COLUMNS)
+    set_aside = warehouse.table(UNDATED_LINES, lines.schema)
+
+    def locate(rows: DataFrame, batch: Batch) -> None:
+        dated = dated_purchases(rows).withColumns(times.day_columns(F.col("purchase_date")))
+        side_by_side(
+            warehouse.spark,
+            lambda: _append(table, geolocation.locate_batch(dated, index), batch),
+            lambda: _append(set_aside, parsing.undated_lines(rows), batch),
+        )
+
+    return control.for_each_batch(lines, locate, warehouse.checkpoint(LOCATED_PURCHASES), every)
 
 
 def drop_resent(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -88,3 +103,9 @@ def drop_resent(lines: DataFrame, warehouse: Warehouse, every: str | None = None
     table = warehouse.table(DISTINCT_LINES, new.schema, DAY_COLUMNS)
     with control.state_on_disk(lines.sparkSession):
         return control.append_each_batch(new, table, warehouse.checkpoint(DISTINCT_LINES), every)
+
+
+def _append(table: StoredTable, rows: DataFrame, batch: Batch) -> None:
+    """An append leaves only emptied staging folders behind, which no reader needs."""
+    table.append(rows, batch)
+    table.remove_own_leftovers()

@@ -4,25 +4,24 @@ The state is the same totals that the batch reports use. Copies of a key are com
 shuffle, and a line that comes weeks late still corrects the total that it belongs to.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.analytics import sales
+from tillstream.analytics import geolocation, sales
 from tillstream.analytics.buyers import ADDRESS, from_valid_addresses
-from tillstream.analytics.countries import country_totals, top_countries
+from tillstream.analytics.countries import top_countries
 from tillstream.analytics.sales import CATEGORY, PRODUCT
 from tillstream.functions import times
 from tillstream.operators.parsing import dated_purchases
-from tillstream.schemas import DAY_COLUMNS
-from tillstream.sinks.tables import Warehouse
+from tillstream.schemas import CENTS, DAY_COLUMNS, TEXT, columns
+from tillstream.sinks.tables import Batch, Warehouse
 from tillstream.streaming import control
 
 TOP_CATEGORIES = "live_top_categories"
 TOP_PRODUCTS = "live_top_products"
 TOP_COUNTRIES = "live_top_countries"
+COUNTRY_TOTALS = "live_country_totals"
 HOURLY_SALES = "hourly_sales"
 BUSY_ADDRESSES = "busy_addresses"
 
@@ -32,18 +31,31 @@ def keep_top_categories(
 ) -> StreamingQuery:
     """Keep the ten most often purchased categories in ``live_top_categories``."""
     counts = sales.totals(dated_purchases(lines), CATEGORY).drop("cents")
+    table = warehouse.table(TOP_CATEGORIES, sales.top_categories(counts).schema)
+    checkpoint = warehouse.checkpoint(TOP_CATEGORIES)
     with control.small_state(warehouse.spark):
-        return _keep(counts, sales.top_categories, warehouse, TOP_CATEGORIES, every)
+        return control.overwrite_each_batch(counts, sales.top_categories, table, checkpoint, every)
 
 
 def keep_top_products(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each category's three most often purchased products in ``live_top_products``."""
+    """Keep each category's three most often purchased products in ``live_top_products``.
+
+    Counts only rise, so a product can join the leaders only in a batch that changes its count. Each
+    batch therefore ranks just the stored leaders and the products that it has changed.
+    """
+
+    def rank(leaders: DataFrame, changed: DataFrame) -> DataFrame:
+        contenders = leaders.drop("rank").union(changed).groupBy(CATEGORY, PRODUCT)
+        return sales.products_by_count(contenders.agg(F.max("purchases_count").alias("purchases")))
+
     named = dated_purchases(lines).where(F.col(PRODUCT).isNotNull())
     counts = sales.totals(named, CATEGORY, PRODUCT).drop("cents")
+    table = warehouse.table(TOP_PRODUCTS, sales.products_by_count(counts).schema)
+    checkpoint = warehouse.checkpoint(TOP_PRODUCTS)
     with control.state_on_disk(warehouse.spark):
-        return _keep(counts, sales.products_by_count, warehouse, TOP_PRODUCTS, every)
+        return control.update_each_batch(counts, rank, table, checkpoint, every)
 
 
 def keep_top_countries(
@@ -53,10 +65,24 @@ def keep_top_countries(
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ten countries with the highest spending in ``live_top_countries``."""
-    spending = country_totals(dated_purchases(lines), networks, countries).drop("purchases")
-    with control.small_state(warehouse.spark):
-        return _keep(spending, top_countries, warehouse, TOP_COUNTRIES, every)
+    """Keep the ten countries with the highest spending in ``live_top_countries``.
+
+    Each batch is added once to the exact totals of all countries in ``live_country_totals``.
+    """
+    index = geolocation.country_index(networks, countries)
+    totals = warehouse.table(COUNTRY_TOTALS, columns(country=TEXT, cents=CENTS))
+    report = warehouse.table(TOP_COUNTRIES, top_countries(totals.read()).schema)
+
+    def add(rows: DataFrame, batch: Batch) -> None:
+        for table in (totals, report):
+            table.remove_own_leftovers()
+        located = geolocation.locate_batch(rows, index).where(F.col("country").isNotNull())
+        new = sales.totals(located, "country").drop("purchases")
+        totals.overwrite(sales.roll_up(totals.read().union(new), "country"), batch)
+        report.overwrite(top_countries(totals.read()))
+
+    purchases = dated_purchases(lines).select(ADDRESS, "price")
+    return control.for_each_batch(purchases, add, warehouse.checkpoint(TOP_COUNTRIES), every)
 
 
 def keep_hourly_sales(
@@ -97,14 +123,3 @@ def alert_on_busy_addresses(
     keys, checkpoint = [ADDRESS, "window_start"], warehouse.checkpoint(BUSY_ADDRESSES)
     with control.state_on_disk(warehouse.spark):
         return control.upsert_each_batch(alerts, keys, table, checkpoint, every)
-
-
-def _keep(
-    totals: DataFrame,
-    report: Callable[[DataFrame], DataFrame],
-    warehouse: Warehouse,
-    name: str,
-    every: str | None,
-) -> StreamingQuery:
-    table = warehouse.table(name, report(totals).schema)
-    return control.overwrite_each_batch(totals, report, table, warehouse.checkpoint(name), every)
