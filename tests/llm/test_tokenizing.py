@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from tests.llm.support import ODD_TEXTS, prose, vocabulary
+from tests.llm.support import ODD_TEXTS, prose, vocabulary, words
 from tillstream.llm.tokenizing import WordMemo, load_tokenizer
 
 TEXTS = st.lists(st.text("ab'sS1. \n\t\r\u00a0\u2003é\u0301Σя世", max_size=30), max_size=5)
@@ -41,8 +41,8 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
 
 
 def test_a_full_memo_forgets_words_but_stays_right():
-    memo, draw = WordMemo(lambda words: [w.encode() for w in words], b" ", 50), random.Random(1)
+    memo, draw = WordMemo(lambda words: [w.encode() for w in words], b" ", 900), random.Random(1)
     for _ in range(20):
-        text = prose(draw, 40)
+        text = f"{prose(draw, 10)} {''.join(words(draw, 100))}"
         assert bytes(memo.encode(pa.array([text])).values.tolist()) == text.encode()
-        assert len(memo._words) <= 50 + 40
+        assert len(memo._ids.values) <= 900 / 4 + len(text)

@@ -29,7 +29,7 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the ids of up to ``capacity`` words.
+    """Encodes texts word by word, and remembers about ``capacity`` bytes of words and ids.
 
     Texts are cut before each of the ``separators`` that follows a visible character. The ids are
     those of the whole text if no token reaches across such a place.
@@ -39,7 +39,7 @@ class WordMemo:
         self,
         encode_words: Callable[[list[str]], Sequence[Sequence[int]]],
         separators: bytes,
-        capacity: int = 1 << 20,
+        capacity: int = 48 << 20,
     ):
         self._encode_words, self._capacity = encode_words, capacity
         self._is_separator = np.isin(np.arange(256), list(separators))
@@ -68,7 +68,7 @@ class WordMemo:
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where the memo holds each of some distinct words, after adding those that it lacks."""
-        if len(self._words) > self._capacity:
+        if self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > self._capacity:
             self._forget_rare_words()
         # The batch's words are the smaller side, so the hash table is built on them.
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -91,7 +91,10 @@ class WordMemo:
         self._uses = np.concatenate([self._uses, np.ones(len(words), np.int32)])
 
     def _forget_rare_words(self) -> None:
-        kept = np.sort(np.argsort(self._uses, kind="stable")[-self._capacity // 2 :])
+        """Keep the most used half, by size. An entry's two offsets take twelve bytes."""
+        sizes = pc.binary_length(self._words).to_numpy() + ID_TYPE.itemsize * self._ids.lengths + 12
+        by_use = np.argsort(-self._uses, kind="stable")
+        kept = np.sort(by_use[np.cumsum(sizes[by_use]) <= self._capacity // 2])
         self._words, self._ids = self._words.take(kept), self._ids.take(kept)
         self._uses = self._uses[kept] // 2 + 1
 
@@ -114,7 +117,7 @@ def load_tokenizer(definition: bytes) -> WordMemo:
     by_word = WordMemo(encode, b" \t\n")
     if by_word.encode(pa.array([_PROBE])).values.tolist() == encode([_PROBE])[0]:
         return by_word
-    return WordMemo(encode, b"", capacity=2)
+    return WordMemo(encode, b"", capacity=0)
 
 
 @dataclass(frozen=True)
