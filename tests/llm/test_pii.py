@@ -56,7 +56,7 @@ def test_em_tells_a_guessing_labeler_from_reliable_ones():
     votes = np.array(list(itertools.product([1, -1], repeat=4)))
     if_yes, if_no = (np.where(votes == y, truly, 1 - truly).prod(axis=1) for y in (1, -1))
     found, posteriors = pii.estimate_reliabilities(votes, 1e6 * (0.3 * if_yes + 0.7 * if_no), 200)
-    assert found[0] > found[2] > found[3] + 0.15
+    assert found == pytest.approx(truly, abs=0.005)
     assert ((posteriors > 0.5) == (0.3 * if_yes > 0.7 * if_no)).all()
 
 

@@ -19,12 +19,10 @@ from tillstream.llm.learning import collect_matrix, fit_logistic, sigmoid
 from tillstream.llm.pii_labelers import KINDS, LABELERS, Kind
 
 # Before any vote, this share of the candidates is taken to be personal data, and each labeler to
-# be this reliable. The second belief weighs as much as ``_PRIOR_VOTES`` votes and a fixed share of
-# the labeler's own, which anchors labelers that seldom vote together with another.
+# be this reliable. The second belief weighs as much as ``_PRIOR_VOTES`` votes.
 PRIOR_SHARE = 0.3
 PRIOR_RELIABILITY = 0.9
-_PRIOR_VOTES = 20
-_PRIOR_VOTE_SHARE = 1.0
+_PRIOR_VOTES = 200
 
 SHAPES = ("long", "quoted")
 FEATURES = ("constant", *LABELERS, *SHAPES, *(kind.name for kind in KINDS))
@@ -94,14 +92,18 @@ def fit_pii(documents: DataFrame, rounds: int = 200) -> PiiModel:
 def estimate_reliabilities(
     votes: np.ndarray, counts: np.ndarray, rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The chance that each labeler's vote is right, and that each pattern is personal data."""
-    cast = counts @ np.abs(votes)
-    believed = _PRIOR_VOTES + _PRIOR_VOTE_SHARE * cast
+    """The chance that each labeler's vote is right, and that each pattern is personal data.
+
+    Only candidates with two votes or more show agreement, so the others do not move the estimates.
+    A labeler that does no better than guessing is ignored, not read backwards.
+    """
+    counts = counts * (np.abs(votes).sum(axis=1) > 1)
+    cast = counts @ np.abs(votes) + _PRIOR_VOTES
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(rounds):
         posteriors = sigmoid(_logit(PRIOR_SHARE) + votes @ _logit(reliabilities))
         right = (counts * posteriors) @ (votes > 0) + (counts * (1 - posteriors)) @ (votes < 0)
-        reliabilities = (right + believed * PRIOR_RELIABILITY) / (cast + believed)
+        reliabilities = np.maximum((right + _PRIOR_VOTES * PRIOR_RELIABILITY) / cast, 0.5)
     return reliabilities, sigmoid(_logit(PRIOR_SHARE) + votes @ _logit(reliabilities))
 
 
