@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_MAX_THREADS = 8
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Submit each step's Spark jobs from a thread of its own, and return the results in order.
+    """Submit each step's Spark jobs from a pool of threads, and return the results in order.
 
     The threads inherit the caller's job group and scheduler pool. If a step fails, its error is
     raised once the others have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

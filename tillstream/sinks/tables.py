@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream import scratch
+from tillstream.concurrency import side_by_side
 from tillstream.files import Files
 from tillstream.sinks.layout import balanced
 
@@ -264,11 +266,15 @@ class StoredTable:
         ]
         if added:
             self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
-        for name in commit.replaced:
-            if name in folders:
-                self._alter(f"{partition_clause(name)} SET LOCATION {sql_text(folders[name])}")
-            else:
-                self._alter(f"DROP IF EXISTS {partition_clause(name)}")
+        if dropped := [partition_clause(name) for name in commit.replaced if name not in folders]:
+            self._alter(f"DROP IF EXISTS {', '.join(dropped)}")
+        # No one statement moves several partitions.
+        moves = (
+            partial(self._alter, f"{partition_clause(name)} SET LOCATION {sql_text(folders[name])}")
+            for name in commit.replaced
+            if name in folders
+        )
+        side_by_side(self.spark, *moves)
 
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
