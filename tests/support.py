@@ -66,10 +66,9 @@ def largest_share(rows: DataFrame) -> float:
 def duckdb_over(archive: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the archive."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(archive, f"{name}.parquet")
+    for path in Path(archive).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return database
 
 
