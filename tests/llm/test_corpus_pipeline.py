@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, prose, words
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
+from tillstream import plans
 from tillstream.llm import queries
 from tillstream.llm.learning import is_held_out
 from tillstream.scratch import store
@@ -49,6 +50,11 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.similar_documents, queries.nearest_sign_codes])
+def test_queries_equal_their_specifications(spark, sample, query):
+    assert_matches_sql(query(spark, sample), plans.specification(query), sample)
+
+
 @pytest.mark.parametrize(
     ("query", "label", "accuracy"),
     [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.92)],

@@ -1,8 +1,11 @@
 """Ready-made queries: each applies one operator, as it is meant to be run, to a whole table.
 
 A *corpus* is a folder with ``documents``, ``labels`` and ``embeddings`` as ``<name>.parquet``.
+Where DuckDB can state a query's result, ``<NAME>_SQL`` does so, with no regard for scale.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +58,28 @@ def similar_documents(spark: SparkSession, corpus: str) -> DataFrame:
     return jaccard.near_duplicate_classes(documents, width=3, threshold=0.9)
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_sort(list_distinct(
+        [array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2)) IF len(w) > 0]
+    )) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all(
+              translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+              '[^\x20\x09-\x0D]+') AS w
+          FROM documents)),
+held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b USING (shingle)
+    GROUP BY ALL HAVING 100 * count(*) >= 90 * (max(a.size + b.size) - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM sets
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, len(shingles) AS n_shingles, component_id,
+       if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS copy_of
+FROM sets
+JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY 1) USING (doc_id)"""
+
+
 def sentence_piece_ids(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     return sentence_pieces.encode_documents(read_table(spark, corpus, "documents"), PIECE_MODEL)
@@ -75,6 +100,20 @@ def nearest_sign_codes(spark: SparkSession, corpus: str) -> DataFrame:
     return hamming.nearest_codes(codes, codes.where(_is_query()), NEIGHBOURS)
 
 
+NEAREST_SIGN_CODES_SQL = f"""
+WITH codes AS (
+    SELECT vec_id, array_to_string([(x > 0)::INT FOR x IN embedding], '')::BIT AS code
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    AND len([x FOR x IN embedding IF x <> 0]) > 0),
+pairs AS (
+    SELECT q.vec_id AS query_id, c.vec_id, bit_count(xor(q.code, c.code))::INT AS distance
+    FROM codes q JOIN codes c ON q.vec_id <> c.vec_id WHERE q.vec_id % {QUERY_SPACING} = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INT AS rank,
+       vec_id, distance
+FROM pairs QUALIFY rank <= {NEIGHBOURS}"""
+
+
 def nearest_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
     """For every twentieth id, the vectors found to have the largest inner product with its own."""
     embeddings = read_table(spark, corpus, "embeddings")
