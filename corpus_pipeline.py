@@ -2,13 +2,18 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of
 ``documents``. ``sf_dir`` is the corpus folder, in which the two classifiers find their labels.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import jaccard, packing, pii, quality, queries, toxicity
 from tillstream.scratch import store
+from tillstream.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences, as Parquet")
+    args = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), args.corpus)
+    packing.assemble_sequences(pieces, queries.SEQUENCE_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
