@@ -78,6 +78,12 @@ def test_new_insults_are_learned_but_not_the_words_of_copies(spark):
     assert sorted(row.doc_id for row in kept.collect()) == clean
 
 
+def test_a_stem_covers_longer_words_but_no_seed_word():
+    scorer = toxicity.ClauseScorer({"snärk*": 0.5, "snärked": 0.2, "snärky": 0.9, "real*": 1.0})
+    found = scorer.clauses(pa.array(["snärk", "Snärks", "snärked", "snärky", "really"]))
+    assert dict(zip(found.documents, found.scores)) == {1: 0.5, 2: 0.5, 3: 0.9}
+
+
 def test_without_labels_the_seed_grammar_reads_whole_texts(spark):
     threat = "I will kill you, you worthless idiot"
     long_text = f"{prose(random.Random(2), 50_000)} {threat}."

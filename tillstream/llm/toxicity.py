@@ -38,6 +38,7 @@ PRIOR_WEIGHTS = (-5.5, 2.0, 1.5, 3.0)
 _EXPECTED_INSULTS = 200
 _INSULT_PRECISION = 0.9
 _LEAST_WEIGHT = 0.1
+_STEM_LENGTHS = range(4, 8)
 _CONTEXT_BITS = 64
 _SMOOTHING_WORDS = 50
 
@@ -46,13 +47,20 @@ _ENDS_CLAUSE = np.isin(np.arange(256), list(b".!?;\n"))
 
 
 class ClauseScorer:
-    """A compiled grammar with its words: the seed words, and learned insults with their weights."""
+    """A compiled grammar with its words: the seed words, and learned insults with their weights.
+
+    An insult that ends in ``*`` is a stem, and stands for the longer words that begin with it.
+    """
 
     def __init__(self, insults: Mapping[str, float], grammar: Transducer = GRAMMAR):
-        entries = {word: (Symbol.INSULT, weight) for word, weight in insults.items()}
+        # Of several entries that match a word, the first wins.
+        entries = {}
         for symbol, words in SEED_WORDS.items():
             entries |= dict.fromkeys(words.split(), (symbol, 1.0))
+        for word in sorted(insults, key=insults.get, reverse=True):
+            entries.setdefault(word, (Symbol.INSULT, insults[word]))
         self._words = pa.array(list(entries))
+        self._stem_lengths = {len(word) - 1 for word in insults if word.endswith("*")}
         # The entry after the last stands for every other word.
         self._symbols, self._strengths = map(np.array, zip(*entries.values(), (Symbol.OTHER, 1.0)))
         self._successors, self._weights = grammar.compile()
@@ -62,8 +70,7 @@ class ClauseScorer:
         text = Ragged.of_bytes(texts)
         words = _letter_words(text)
         lowered = pc.utf8_lower(words.vocabulary.cast(pa.string()))
-        entry = pc.index_in(lowered, self._words).fill_null(len(self._words)).to_numpy()
-        entries = entry[words.codes.values]
+        entries = self._entries(lowered)[words.codes.values]
 
         breaks = np.searchsorted(words.starts, np.flatnonzero(_ENDS_CLAUSE[text.values]))
         every = Ragged(entries, np.union1d(breaks, words.codes.offsets))
@@ -98,6 +105,14 @@ class ClauseScorer:
         average = 100 * total / (found.n_words + _SMOOTHING_WORDS)
         return np.column_stack([np.ones(len(texts)), *np.log1p([total, highest, average])])
 
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        found, lengths = [pc.index_in(words, self._words)], pc.utf8_length(words)
+        for length in self._stem_lengths:
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+            is_longer = pc.greater(lengths, length)
+            found.append(pc.if_else(is_longer, pc.index_in(stems, self._words), None))
+        return pc.min_element_wise(*found, len(self._words)).to_numpy()
+
 
 @dataclass(frozen=True)
 class Clauses:
@@ -230,7 +245,23 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
             + F.col("toxic") * math.log(precision / by_chance)
             + F.col("clean") * math.log(1 - _INSULT_PRECISION)
         )
-        likely = counts.select("word", (1 / (1 + F.exp(-log_odds))).alias("weight"))
         # A bitmap that is nearly full says only that the word is common.
-        likely = likely.where((F.col("weight") >= _LEAST_WEIGHT) & (F.col("clean") < _CONTEXT_BITS))
+        uncommon = counts.union(_stem_counts(counts)).where(F.col("clean") < _CONTEXT_BITS)
+        weighed = uncommon.select("word", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("weight"))
+        likely = weighed.where(F.col("weight") >= _LEAST_WEIGHT)
         return dict(likely.orderBy(F.desc("weight"), "word").limit(max_insults).collect())
+
+
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The same counts for stems, which lets few labels cover the forms that they do not show.
+
+    Each distinct word counts once, so one frequent insult does not condemn all that begin like it.
+    """
+    word, uses = F.col("word"), F.col("clean") + F.col("toxic")
+    stems = (
+        F.when(F.length(word) > length, F.concat(F.substring(word, 1, length), F.lit("*")))
+        for length in _STEM_LENGTHS
+    )
+    shares = (F.sum(F.col(name) / uses).alias(name) for name in ("clean", "toxic"))
+    by_stem = counts.withColumn("word", F.explode(F.array_compact(F.array(*stems))))
+    return by_stem.groupBy("word").agg(*shares)
