@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillstream import plans
+from tillstream.operators.lookup import BROADCAST_BYTES
 
 QUERIES = plans.all_queries()
 SPECIFIED = [name for name, query in QUERIES.items() if plans.specification(query)]
@@ -28,6 +29,17 @@ DATA_DEPENDENT = [
     "stream_locate_with_new_release",
     "upsert_daily_totals",
 ]
+# These total their purchases by address when the address index is too large to broadcast.
+INDEXED = [
+    "compare_country_reports",
+    "country_spending_with_fallback",
+    "daily_top_countries",
+    "flagged_network_spending",
+    "geodata_release_impact",
+    "publish_reports",
+    "top_uncovered_subnets",
+    "unlocated_purchase_reasons",
+]
 
 
 def check(spark, archive, name):
@@ -45,6 +57,12 @@ def test_on_sample_data(spark, sample, name):
     check(spark, sample, name)
 
 
+@pytest.mark.parametrize("name", INDEXED)
+def test_without_broadcasting(spark, awkward_archive, setting, name):
+    setting(BROADCAST_BYTES, 0)
+    check(spark, awkward_archive, name)
+
+
 @pytest.mark.parametrize("name", DATA_DEPENDENT)
 def test_on_empty_tables(spark, empty_archive, name):
     check(spark, empty_archive, name)

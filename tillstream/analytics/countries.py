@@ -1,5 +1,6 @@
 """Reports on where purchases come from. ``geolocation`` describes the two matching rules."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.analytics import geolocation
 from tillstream.analytics.geolocation import indexed_totals
 from tillstream.analytics.sales import CATEGORY, roll_up, spent, totals
+from tillstream.analytics.trends import dated
 from tillstream.functions import money
 from tillstream.functions.bits import power_of_two
 from tillstream.operators.address_index import (
@@ -31,11 +33,15 @@ from tillstream.scratch import checkpoint
 
 
 def country_totals(
-    purchases: DataFrame, networks: DataFrame, countries: DataFrame, with_ends: bool = False
+    purchases: DataFrame,
+    networks: DataFrame,
+    countries: DataFrame,
+    with_ends: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Totals for each ``country``, with every purchase in at most one."""
+    """Totals for each ``country``, and ``by`` further columns. A purchase has at most one."""
     index = geolocation.country_index(networks, countries, with_ends)
-    return indexed_totals(purchases, index, "country").where(F.col("country").isNotNull())
+    return indexed_totals(purchases, index, "country", by=by).where(F.col("country").isNotNull())
 
 
 def all_match_totals(
@@ -144,19 +150,24 @@ def continent_rollup(by_country: DataFrame, countries: DataFrame) -> DataFrame:
     return levels.select(level.alias("level"), "*")
 
 
-def top_categories_per_country(located: DataFrame, limit: int = 3) -> DataFrame:
+def top_categories_per_country(
+    purchases: DataFrame, networks: DataFrame, countries: DataFrame, limit: int = 3
+) -> DataFrame:
     """Each country's most often purchased categories, with their share of its purchases."""
-    counts = located.groupBy("country", CATEGORY).agg(F.count("*").alias("purchases"))
+    by_category = country_totals(purchases, networks, countries, by=[CATEGORY])
+    counts = by_category.select("country", CATEGORY, "purchases")
     country = Window.partitionBy("country")
     share = F.col("purchases") / F.sum("purchases").over(country)
     rank = F.rank().over(country.orderBy(F.desc("purchases")))
     return counts.withColumns({"share": share, "rank": rank}).where(F.col("rank") <= limit)
 
 
-def daily_top_countries(located: DataFrame, limit: int = 10) -> DataFrame:
+def daily_top_countries(
+    purchases: DataFrame, networks: DataFrame, countries: DataFrame, limit: int = 10
+) -> DataFrame:
     """The countries with the highest spending on each day on which purchases were made."""
-    dated = located.where(F.col("purchase_date").isNotNull())
-    daily = totals(dated, F.to_date("purchase_date").alias("purchase_day"), "country")
+    by_day = dated(purchases).withColumn("purchase_day", F.to_date("purchase_date"))
+    daily = country_totals(by_day, networks, countries, by=["purchase_day"])
     order = [F.desc_nulls_last("cents"), F.asc("country")]
     leaders = first_places(daily, ["purchase_day"], order, limit)
     return leaders.select("purchase_day", "country", spent(), "place")
@@ -170,10 +181,10 @@ def address_coverage(purchases: DataFrame, networks: DataFrame, countries: DataF
         .groupBy("country")
         .agg(F.sum(F.col("range_end") - F.col("range_start") + 1).alias("addresses"))
     )
-    buyers = with_address(purchases.groupBy("ip_address").count())
+    buyers = with_address(purchases).groupBy("ip_value").count()
     trade = (
         AddressIndex(blocks, ["country"])
-        .attach(buyers)
+        .attach(buyers, skewed=False)
         .groupBy("country")
         .agg(F.count("*").alias("buying_addresses"), F.sum("count").alias("purchases"))
     )
@@ -224,11 +235,12 @@ def gap_totals(purchases: DataFrame, networks: DataFrame, countries: DataFrame)
 
 def release_impact(purchases: DataFrame, old: AddressIndex, new: AddressIndex) -> DataFrame:
     """The purchases and spending that move between countries from one country index to another."""
-    rows = old.attach(with_address(purchases)).withColumnRenamed("country", "old_country")
-    rows = new.attach(rows).withColumnRenamed("country", "new_country")
+    rows = totals(with_address(purchases), "ip_value")
+    rows = old.attach(rows, skewed=False).withColumnRenamed("country", "old_country")
+    rows = new.attach(rows, skewed=False).withColumnRenamed("country", "new_country")
     moved = rows.where(~F.col("old_country").eqNullSafe(F.col("new_country")))
     pair = ("old_country", "new_country")
-    return totals(moved, *pair).select(*pair, "purchases", spent())
+    return roll_up(moved, *pair).select(*pair, "purchases", spent())
 
 
 def _block_weights(networks: DataFrame, countries: DataFrame) -> DataFrame:

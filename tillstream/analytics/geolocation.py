@@ -6,6 +6,8 @@ does, so nested and repeated rows multiply it. With ``with_ends`` a block's firs
 count as well as its hosts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,17 +79,19 @@ def locate_batch(purchases: DataFrame, index: AddressIndex) -> DataFrame:
     return index.part_for(numbered).attach(numbered).drop("ip_value")
 
 
-def indexed_totals(purchases: DataFrame, index: AddressIndex, *keys: str | Column) -> DataFrame:
-    """Totals by keys that depend only on ``ip_value`` and on what the index says of it.
+def indexed_totals(
+    purchases: DataFrame, index: AddressIndex, *keys: str | Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """Totals ``by`` some columns of the purchases, and by keys that follow from their address.
 
-    A broadcast index is applied where the purchases are read. A larger one is joined to totals by
-    address, so that no purchase is shuffled and a gateway is a single row. Either way the purchases
-    are scanned once.
+    The keys may use ``ip_value`` and the index's columns. A broadcast index is applied where the
+    purchases are read. A larger one is joined to totals by address, so that no purchase is shuffled
+    and a gateway weighs no more than its totals. Either way the purchases are scanned once.
     """
     if index.fits_broadcast:
-        return totals(index.attach(with_address(purchases)), *keys)
-    by_address = totals(with_address(purchases), "ip_value")
-    return roll_up(index.attach(by_address, distinct=True), *keys)
+        return totals(index.attach(with_address(purchases)), *by, *keys)
+    by_address = totals(with_address(purchases), "ip_value", *by)
+    return roll_up(index.attach(by_address, skewed=False), *by, *keys)
 
 
 def located(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.analytics.geolocation import indexed_totals
 from tillstream.analytics.sales import CATEGORY, spent, totals
 from tillstream.functions import ipv4, money
 from tillstream.operators.address_index import (
@@ -23,9 +24,9 @@ _COARSE_PREFIX = 16
 def block_spending(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     """Purchases, distinct buyers and spending among the hosts of every distinct valid block."""
     blocks = valid_blocks(networks).select(*BLOCK).distinct()
-    buyers = with_address(totals(purchases, "ip_address"))
+    buyers = totals(with_address(purchases), "ip_value")
     trade = (
-        each_block(nesting_index(blocks).attach(buyers))
+        each_block(nesting_index(blocks).attach(buyers, skewed=False))
         .groupBy(*BLOCK)
         .agg(
             F.sum("purchases").alias("purchases"),
@@ -47,13 +48,14 @@ def flag_index(networks: DataFrame) -> AddressIndex:
 
 def flagged_spending(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     """Each category's trade, and the parts of it that come through proxies and satellites."""
-    price = F.col("price")
-    measures = [F.count("*").alias("purchases"), money.spending(price).alias("total_spending")]
+    count, cents = F.col("purchases"), F.col("cents")
+    measures = [F.sum(count).alias("purchases"), money.amount(F.sum(cents)).alias("total_spending")]
     for flag in _FLAGS:
         is_flagged = F.col(flag) > 0
-        measures.append(F.count_if(is_flagged).alias(f"{flag}_purchases"))
-        measures.append(money.spending(F.when(is_flagged, price)).alias(f"{flag}_spending"))
-    return flag_index(networks).attach(with_address(purchases)).groupBy(CATEGORY).agg(*measures)
+        measures.append(F.sum(F.when(is_flagged, count).otherwise(0)).alias(f"{flag}_purchases"))
+        measures.append(money.amount(F.sum(F.when(is_flagged, cents))).alias(f"{flag}_spending"))
+    by_flags = indexed_totals(purchases, flag_index(networks), *_FLAGS, by=[CATEGORY])
+    return by_flags.groupBy(CATEGORY).agg(*measures)
 
 
 def top_uncovered(purchases: DataFrame, networks: DataFrame, limit: int = 100) -> DataFrame:
@@ -61,10 +63,10 @@ def top_uncovered(purchases: DataFrame, networks: DataFrame, limit: int = 100) -
     covering = nesting_index(valid_blocks(networks), with_ends=True)
     address, prefix = F.col("ip_value"), F.lit(24)
     subnets = (
-        covering.attach(with_address(purchases))
+        indexed_totals(purchases, covering, "ip_value", "prefix_bits")
         .where(F.col("prefix_bits").isNull() & (address != NO_ADDRESS))
         .groupBy(ipv4.first_address(address, prefix).alias("start"))
-        .agg(F.count("*").alias("purchases"), F.count_distinct(address).alias("addresses"))
+        .agg(F.sum("purchases").alias("purchases"), F.count("*").alias("addresses"))
     )
     return top_k(subnets, "purchases", "start", limit).select(
         ipv4.block_text(F.col("start"), prefix).alias("subnet"), "purchases", "addresses"

@@ -80,12 +80,14 @@ def publish_reports(
     """
     inputs = inputs or ReportInputs.from_settings(spark)
     database = database or Database.from_settings(spark)
-    located = geolocation.with_country(
-        parse_purchases(read_keyed_days(spark, inputs.day_folders)),
+    purchases = parse_purchases(read_keyed_days(spark, inputs.day_folders))
+    index = geolocation.country_index(
         read_release(spark, inputs.networks_file, schemas.NETWORKS),
         read_release(spark, inputs.countries_file, schemas.COUNTRIES),
     )
-    totals = checkpoint(sales.totals(located, CATEGORY, PRODUCT, "country"))
+    totals = checkpoint(
+        geolocation.indexed_totals(purchases, index, "country", by=[CATEGORY, PRODUCT])
+    )
     reports = Reports(
         sales.top_categories(sales.roll_up(sales.named_only(totals), CATEGORY)),
         sales.products_by_count(sales.roll_up(totals, CATEGORY, PRODUCT), first=3),

@@ -31,7 +31,7 @@ def score_proxies(purchases: DataFrame, networks: DataFrame) -> DataFrame:
     sees an address or its blocks, so a high score on an unflagged address is a lead. Every time of
     day, price bin and category has a weight of its own.
     """
-    flagged = flag_index(networks).attach(with_address(_with_features(purchases)), distinct=True)
+    flagged = flag_index(networks).attach(with_address(_with_features(purchases)), skewed=False)
     addresses = checkpoint(
         flagged.select(
             ADDRESS,

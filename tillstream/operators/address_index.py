@@ -56,14 +56,14 @@ class AddressIndex:
     def fits_broadcast(self) -> bool:
         return self._buckets.fits_broadcast
 
-    def attach(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
+    def attach(self, rows: DataFrame, skewed: bool = True) -> DataFrame:
         """Add the index's columns to rows with an ``ip_value``; they are null without a match.
 
-        Say so if the addresses are ``distinct``: no bucket can then hold more than a /16 of them.
+        Rows that are totalled by address are not ``skewed``, as a bucket spans a /16 at most.
         """
         in_range = F.col("ip_value").between(F.col("_low"), F.col("_high"))
         bucketed = self._with_bucket(rows)
-        joined = self._buckets.join(bucketed, ["_bucket"], "left", in_range, skewed=not distinct)
+        joined = self._buckets.join(bucketed, ["_bucket"], "left", in_range, skewed)
         return joined.drop("_bucket", "_bucket_prefix", "_low", "_high")
 
     def part_for(self, rows: DataFrame) -> "AddressIndex":

@@ -57,7 +57,8 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours to the lowest node that it knows."""
-    moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    # Spark splits the hot centre of a large star only if the other side is not an aggregate.
+    moved = links.join(checkpoint(_lowest_neighbours(links, "low")), "low", "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

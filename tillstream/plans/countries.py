@@ -156,7 +156,7 @@ GROUP BY ROLLUP (continent, country)"""
 
 def top_categories_per_country(spark: SparkSession, archive: str) -> DataFrame:
     """The three most often purchased categories in every country."""
-    return countries.top_categories_per_country(geolocation.located(*_inputs(spark, archive)))
+    return countries.top_categories_per_country(*_inputs(spark, archive))
 
 
 TOP_CATEGORIES_PER_COUNTRY_SQL = f"""
@@ -168,7 +168,7 @@ FROM {terms.LOCATED} GROUP BY country, product_category QUALIFY rank <= 3"""
 
 def daily_top_countries(spark: SparkSession, archive: str) -> DataFrame:
     """The country report for every day of the history."""
-    return countries.daily_top_countries(geolocation.located(*_inputs(spark, archive)))
+    return countries.daily_top_countries(*_inputs(spark, archive))
 
 
 DAILY_TOP_COUNTRIES_SQL = f"""
