@@ -96,11 +96,17 @@ class StoredTable:
         self._files = Files(spark, folder)
         self._folder = self._files.absolute(folder)
         self._made: set[str] = set()
-        latest = self._latest_commit_file()
-        self._commit = _Commit(**json.loads(self._files.read_text(latest))) if latest else _Commit()
+        self._commit = _Commit()
         empty = f"{self._folder}/empty"
         register_external_table(spark, name, empty, self.schema, partition_by, file_format)
-        self._publish(self._commit, registered=())
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Take over from any other writer that has changed the table since it was opened."""
+        latest = self._latest_commit_file()
+        if latest not in (None, self._commit_file(self._commit)):
+            self._commit = _Commit(**json.loads(self._files.read_text(latest)))
+            self._publish(self._commit, registered=())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions."""

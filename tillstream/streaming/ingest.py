@@ -39,6 +39,7 @@ def land_by_day(
     spark = warehouse.spark
     folders = DayFolders(spark, warehouse.path(LANDED))
     rejected = warehouse.table(REJECTED, lines.schema)
+    table = purchases_table(warehouse) if load else None
     line, day = F.col("line"), F.col("folder_date")
     event_day = F.when(~wire.has_line_break(line), F.to_date(wire.event_time(line)))
 
@@ -48,10 +49,9 @@ def land_by_day(
             lambda: folders.append(landing, f"{batch.source}-{batch.number}", lines_per_file),
             lambda: _append(rejected, rows.where(day.isNull()), batch),
         ]
-        if load:
+        if table:
             purchases = parsing.parse_purchases(landing).withColumns(times.day_columns(day))
-            # Other jobs may have changed the table since the last batch, so it is opened anew.
-            steps.append(lambda: _append(purchases_table(warehouse), purchases, batch))
+            steps.append(lambda: _append(table, purchases, batch))
         side_by_side(spark, *steps)
 
     routed = lines.withColumn("folder_date", event_day)
@@ -106,6 +106,7 @@ def drop_resent(lines: DataFrame, warehouse: Warehouse, every: str | None = None
 
 
 def _append(table: StoredTable, rows: DataFrame, batch: Batch) -> None:
-    """An append leaves only emptied staging folders behind, which no reader needs."""
+    """Append after whatever other jobs did between two batches, and clear the staging folders."""
+    table.catch_up()
     table.append(rows, batch)
     table.remove_own_leftovers()

@@ -43,7 +43,7 @@ def add_release(
     entry = warehouse.spark.range(1, numPartitions=1).select(
         number, F.lit(name), times.wall_clock(in_force_from)
     )
-    releases.append(entry.toDF(*_RELEASES.names))
+    releases.overwrite(releases.read().union(entry))
 
 
 def locate_by_release(
