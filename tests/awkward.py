@@ -146,4 +146,6 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
         "countries": with_repeats([country() for _ in range(24)]),
         "network_lines": release(schemas.NETWORKS, network, 50),
         "country_lines": release(schemas.COUNTRIES, country, 30),
+        "partner_purchases": [(3 * n, *purchase()[:5]) for n in range(300)],
+        "fraud_complaints": [(n, mostly(address(), [" 10.0.0.5"]), folders[1]) for n in range(60)],
     }

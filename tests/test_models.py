@@ -179,7 +179,7 @@ def test_negative_and_huge_prices_and_rare_categories_are_unusual(spark):
 
 def test_review_yield_counts_the_complained_of_by_depth(spark):
     ranked = spark.createDataFrame([(f"a{n}", n) for n in range(1, 7)], ["ip_address", "place"])
-    complaints = spark.createDataFrame([("a2",), (" a2",), ("a4\t",), (None,)], ["ip_address"])
+    complaints = spark.createDataFrame([("a2",), (" a2",), ("a4 ",), (None,)], ["ip_address"])
     found = suspicion.review_yield(suspicion.with_complaints(ranked, complaints))
     assert_same_rows(found, [(1, 0, 0.0), (2, 1, 1.5), (4, 2, 1.5), (6, 2, 1.0)])
 

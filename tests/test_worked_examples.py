@@ -145,6 +145,26 @@ def test_retention_weeks_start_on_monday(run):
     assert_same_rows(found, [(date(2019, 4, day), *rest) for day, *rest in expected])
 
 
+def test_only_valid_addresses_are_shared_buyers(run):
+    own = [bought(), bought(), bought(address="junk"), bought(category=None)]
+    partner = [bought(), bought(address="junk"), bought(address="10.0.0.6")]
+    numbered = [(n, *row[:5]) for n, row in enumerate(partner)]
+    found = run("shop_buyer_overlap", purchases=own, partner_purchases=numbered)
+    assert_same_rows(found, [("Books", 3, 3, 1, 2, 1), (None, 1, 0, 1, 0, 0)])
+
+
+def test_a_complaint_puts_the_spending_in_both_shops_at_risk(run):
+    named = ["10.0.0.5", " 10.0.0.5 ", "10.0.0.7", "junk", None]
+    found = run(
+        "complaints_by_country",
+        purchases=paying_powers_of_two("10.0.0.5", "10.0.0.6", "10.9.0.1", "junk"),
+        partner_purchases=[(1, *bought(price=16.0)[:5])],
+        fraud_complaints=[(n, address, NOON.date()) for n, address in enumerate(named)],
+        networks=[block("10.0.0.0/24", 1)],
+    )
+    assert_same_rows(found, [("Arland", 2, 1, 2, 17), (None, 1, 0, 0, None)])
+
+
 def test_categories_come_sorted_by_spending(run):
     expected = [("z", 9.0), (None, 2.0), ("B", 2.0), ("a", 2.0), ("m", -1.0), ("c", None)]
     rows = [bought(price=price, category=category) for category, price in reversed(expected)]

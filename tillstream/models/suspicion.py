@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.buyers import ADDRESS
+from tillstream.analytics.partners import complaints_per_address
 from tillstream.analytics.subnets import flag_index
 from tillstream.models.behaviour import FACETS, activity, is_held_out, mixes
 from tillstream.operators.address_index import with_address
@@ -86,9 +87,8 @@ def score_unusual(purchases: DataFrame) -> DataFrame:
 
 
 def with_complaints(ranked: DataFrame, complaints: DataFrame) -> DataFrame:
-    """Add each address's number of ``complaints``. White space around theirs is overlooked."""
-    named = F.regexp_replace(ADDRESS, r"^\s+|\s+\z", "").alias(ADDRESS)
-    counts = complaints.groupBy(named).agg(F.count("*").alias("complaints"))
+    """Add the number of ``complaints`` against each address."""
+    counts = complaints_per_address(complaints)
     return ranked.join(counts, ADDRESS, "left").fillna(0, ["complaints"])
 
 
