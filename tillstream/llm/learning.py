@@ -32,8 +32,12 @@ def labelled_examples(
         .agg(F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"))
         .dropna()
     )
-    present = agreed.join(texts.select("doc_id"), "doc_id", "semi")
-    chosen = store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    chosen = store(agreed.join(texts.select("doc_id"), "doc_id", "semi"))
+    if (available := chosen.count()) > max_examples:
+        # Thinning first keeps each task from sending ``max_examples`` rows to the final choice.
+        draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+        thinned = chosen.where(draw <= 2 * (max_examples + 100) / available)
+        chosen = store(thinned.orderBy(draw, "doc_id").limit(max_examples))
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
