@@ -70,7 +70,7 @@ def test_a_small_graph_is_searched_whole_with_ties_to_the_smaller_id(spark):
     usable = {0: [1.0, 0.0], 1: [1.0, 5.0], 2: [1.0, 0.0], 3: [1.0, -5.0], 4: [-2.0], 5: [0.0, 1.0]}
     odd = [*enumerate(UNUSABLE, 10), (None, [9.0, 9.0]), (3, usable[3])]
     table = embeddings(spark, [*usable.items(), *odd])
-    found = neighbour_graph.search_graph(neighbour_graph.build_graph(table, max_rounds=2), table)
+    found = neighbour_graph.search_graph(neighbour_graph.build_graph(table, max_passes=2), table)
     true = brute_force(usable, usable, 20, lambda a, b: -sum(x * y for x, y in zip(a, b)))
     assert_same_rows(found, [(*row[:3], -row[3]) for row in true])
 

@@ -1,9 +1,9 @@
 """Approximate largest inner products by greedy search in a graph that NN-descent builds.
 
 NN-descent is from Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for
-generic similarity measures" (2011). From random neighbours, each round joins the graph with itself
+generic similarity measures" (2011). From random neighbours, each pass joins the graph with itself
 to offer every node its neighbours' neighbours, and keeps the best. The join moves node numbers
-only; they meet the vectors once per round.
+only; they meet the vectors once per pass.
 
 Edges stay within a shard of bounded size. A search can therefore walk a whole graph in one task's
 memory, and its recall does not fall as the table grows. The price is one walk for every shard.
@@ -40,14 +40,14 @@ def build_graph(
     max_results: int = 20,
     degree: int = 24,
     sampled: int = 12,
-    max_rounds: int = 10,
+    max_passes: int = 10,
     shard_size: int = 1 << 14,
 ) -> ShardedIndex:
     """Index every usable row of ``embeddings``, for searches of up to ``max_results`` results.
 
     Each node keeps ``degree`` neighbours, and looks through ``sampled`` of those around it in each
-    round, new ones first. Rounds end when under a tenth of the edges change. Every round is stored
-    in the shared folder, and all random choices follow from the shard and round.
+    pass, new ones first. Passes end when under a tenth of the edges change. Every pass is stored
+    in the shared folder, and all random choices follow from the shard and pass.
 
     Rows without an id, and vectors that are null, empty, zero or hold null or non-finite
     components, take no part. Repeated rows count once, and further columns are ignored.
@@ -63,7 +63,7 @@ def build_graph(
         nodes = keep(index.entries.withColumn("node", node))
         vectors = nodes.select("shard", "node", "key").groupBy("shard")
         graph = keep(vectors.applyInArrow(start, _GRAPH))
-        for number in range(1, max_rounds + 1):
+        for number in range(1, max_passes + 1):
 
             def improve(shard: pa.Table, offers: pa.Table) -> pa.Table:
                 return _Descent(shard, degree, sampled, number).improve(offers)
@@ -106,7 +106,7 @@ def _neighbours_of_neighbours(graph: DataFrame) -> DataFrame:
 
 
 class _Descent:
-    """One round of one shard: score what each node is offered, and choose what to ask next."""
+    """One pass over one shard: score what each node is offered, and choose what to ask next."""
 
     def __init__(self, shard: pa.Table, degree: int, sampled: int, number: int):
         self._shard, self._size = shard["shard"], len(shard)

@@ -67,7 +67,7 @@ class PiiModel:
         return F.transform(F.sort_array(accepted), lambda span: span.dropFields("order"))
 
 
-def fit_pii(documents: DataFrame, rounds: int = 200) -> PiiModel:
+def fit_pii(documents: DataFrame, iterations: int = 200) -> PiiModel:
     """Learn the labelers' reliabilities and the span classifier from every ``text``, unlabelled.
 
     Repeated rows count each time, null texts have no candidates, and no other column is read.
@@ -76,7 +76,7 @@ def fit_pii(documents: DataFrame, rounds: int = 200) -> PiiModel:
     found = documents.select(F.inline(candidates("text")))
     patterns = collect_matrix(found.groupBy(*LABELERS, *SHAPES, "kind").count())
     votes, kinds, counts = patterns[:, : len(LABELERS)], patterns[:, -2], patterns[:, -1]
-    reliabilities, posteriors = estimate_reliabilities(votes, counts, rounds)
+    reliabilities, posteriors = estimate_reliabilities(votes, counts, iterations)
 
     features = np.column_stack(
         [np.ones(len(patterns)), patterns[:, :-2], np.eye(len(KINDS))[kinds.astype(int)]]
@@ -90,7 +90,7 @@ def fit_pii(documents: DataFrame, rounds: int = 200) -> PiiModel:
 
 
 def estimate_reliabilities(
-    votes: np.ndarray, counts: np.ndarray, rounds: int
+    votes: np.ndarray, counts: np.ndarray, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The chance that each labeler's vote is right, and that each pattern is personal data.
 
@@ -100,7 +100,7 @@ def estimate_reliabilities(
     counts = counts * (np.abs(votes).sum(axis=1) > 1)
     cast = counts @ np.abs(votes) + _PRIOR_VOTES
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
-    for _ in range(rounds):
+    for _ in range(iterations):
         posteriors = sigmoid(_logit(PRIOR_SHARE) + votes @ _logit(reliabilities))
         right = (counts * posteriors) @ (votes > 0) + (counts * (1 - posteriors)) @ (votes < 0)
         reliabilities = np.maximum((right + _PRIOR_VOTES * PRIOR_RELIABILITY) / cast, 0.5)
