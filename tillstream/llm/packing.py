@@ -17,8 +17,9 @@ from tillstream.llm.batches import Batches, id_and_text, map_batches
 from tillstream.llm.tokenizing import ID_TYPE, cut_into_pieces, share_vocabulary
 from tillstream.scratch import store
 
-# The pieces of one length, which may be most of the corpus, are numbered in this many parts.
-_LANES = 4096
+# Pieces are numbered in lanes: about this many at most, besides one for each length.
+_MOST_LANES = 1 << 18
+_LEAST_PER_LANE = 128
 _SLOTS = "length long, _first long, _end long, _copies long, _sequence long, _offset long"
 
 
@@ -66,7 +67,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     slots = pieces.sparkSession.createDataFrame(list(_slots(histogram, capacity)), _SLOTS)
     return (
-        _numbered_by_length(pieces)
+        _numbered_by_length(pieces, histogram)
         .join(F.broadcast(slots), "length")
         .where((F.col("_number") >= F.col("_first")) & (F.col("_number") < F.col("_end")))
         .select(
@@ -154,16 +155,22 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
         sequence += windows
 
 
-def _numbered_by_length(pieces: DataFrame) -> DataFrame:
-    """Each row as a struct ``_piece``, with its ``_number`` among those of its ``length``."""
-    laned = pieces.select(
-        "length",
-        F.pmod(F.xxhash64("doc_id", "start"), F.lit(_LANES)).alias("_lane"),
-        F.struct("*").alias("_piece"),
+def _numbered_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each row as a struct ``_piece``, with its ``_number`` among those of its ``length``.
+
+    One length may hold most of the corpus, so each is numbered in as many lanes as its share needs.
+    """
+    per_lane = max(_LEAST_PER_LANE, sum(histogram.values()) // _MOST_LANES)
+    widths = [(length, -(-count // per_lane)) for length, count in histogram.items()]
+    widths = pieces.sparkSession.createDataFrame(widths, "length long, _lanes long")
+    laned = (
+        pieces.select("length", F.struct("*").alias("_piece"))
+        .join(F.broadcast(widths), "length")
+        .withColumn("_lane", F.pmod(F.xxhash64("_piece.doc_id", "_piece.start"), "_lanes"))
     )
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("_lane"))
     lanes = laned.groupBy("length", "_lane").count()
     lanes = lanes.select("length", "_lane", (up_to_lane - F.col("count")).alias("_before"))
     in_lane = Window.partitionBy("length", "_lane").orderBy("_piece")
-    numbered = laned.join(lanes.hint("shuffle_hash"), ["length", "_lane"])
+    numbered = laned.join(F.broadcast(lanes), ["length", "_lane"])
     return numbered.withColumn("_number", F.col("_before") + F.row_number().over(in_lane) - 1)
