@@ -59,10 +59,12 @@ def test_graph_search_finds_nine_in_ten_true_neighbours(spark):
 
     graph = neighbour_graph.build_graph(table, 10, degree=12, sampled=8, shard_size=1300)
     assert graph.shards == 2 and graph.entries.count() == 2401
-    found = neighbour_graph.search_graph(graph, table.where("vec_id % 20 = 0"), 10, 32).collect()
-    true = brute_force(rows, range(0, 3000, 20), 10, lambda a, b: -a @ b)
-    assert len(found) == len(true)
-    assert len({(r[0], r[2]) for r in found} & {(r[0], r[2]) for r in true}) >= 0.9 * len(true)
+    queries = table.where("vec_id % 20 = 0")
+    result = neighbour_graph.search_graph(graph, queries, 10, beam=32)
+    found, true = result.collect(), brute_force(rows, range(0, 3000, 20), 10, lambda a, b: -a @ b)
+    recall = len({(r[0], r[2]) for r in found} & {(r[0], r[2]) for r in true}) / len(true)
+    assert len(found) == len(true) and recall >= 0.9
+    assert neighbour_graph.measure_recall(graph, queries, result, 10) == pytest.approx(recall)
     assert all(r.score == pytest.approx(rows[r.query_id] @ rows[r.vec_id], 1e-12) for r in found)
 
 

@@ -88,9 +88,7 @@ def search_graph(
     """
 
     def search(asked: pa.Array, shard: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
-        vectors, around = as_matrix(shard["key"], np.float64), as_matrix(shard["around"], np.int32)
-        asked = as_matrix(asked, np.float64, vectors.shape[1])[:, : vectors.shape[1]]
-        steps = np.array_split(asked, -(-len(asked) // _QUERIES_PER_STEP))
+        (vectors, steps), around = _in_steps(asked, shard), as_matrix(shard["around"], np.int32)
         found = [_greedy_search(vectors, around, some, max(beam, count), count) for some in steps]
         nodes, scores = map(np.concatenate, zip(*found))
         return nodes, -scores
@@ -99,6 +97,33 @@ def search_graph(
     return found.select("query_id", "rank", "vec_id", (0.0 - F.col("distance")).alias("score"))
 
 
+def measure_recall(index: ShardedIndex, queries: DataFrame, found: DataFrame, k: int = 20) -> float:
+    """The share of the queries' ``k`` true best that ``found`` holds, by scanning every shard.
+
+    Use a sample of the queries to choose the beam for new data. Without true results it is 1.
+    """
+
+    def scan(asked: pa.Array, shard: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+        (vectors, steps), nodes, distances = _in_steps(asked, shard), [], []
+        for some in steps:
+            negated = -some @ vectors.T
+            nodes.append(np.argsort(negated, kind="stable")[:, :count].copy())
+            distances.append(np.take_along_axis(negated, nodes[-1], 1))
+        return np.concatenate(nodes), np.concatenate(distances)
+
+    true = search_shards(index, usable_vectors(queries).toDF("query_id", "key"), k, scan)
+    marked = true.join(found, ["query_id", "vec_id"], "left")
+    recall = marked.agg(F.try_divide(F.count("score"), F.count("*"))).first()[0]
+    return 1.0 if recall is None else recall
+
+
+def _in_steps(asked: pa.Array, shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A shard's vectors, and the queries in small groups with the same number of components."""
+    vectors = as_matrix(shard["key"], np.float64)
+    queries = as_matrix(asked, np.float64, vectors.shape[1])[:, : vectors.shape[1]]
+    return vectors, np.array_split(queries, -(-len(queries) // _QUERIES_PER_STEP))
+
+
 def _neighbours_of_neighbours(graph: DataFrame) -> DataFrame:
     asking = graph.select("shard", "node", F.posexplode("via").alias("turn", "via"))
     asked = graph.select("shard", F.col("node").alias("via"), "around")
