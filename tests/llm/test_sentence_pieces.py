@@ -13,8 +13,8 @@ from tests.support import assert_same_rows
 from tillstream.llm.sentence_pieces import Automaton, Codec, decode_documents, encode_documents
 
 MODEL = "piece_bpe_32k.model"
-# Appended to a model file, this protobuf field declares its type to be unigram.
-AS_UNIGRAM = b"\x12\x02\x18\x01"
+# Appended to a model file, these protobuf fields make it unigram, or make it drop extra spaces.
+AS_UNIGRAM, TRIMMING = b"\x12\x02\x18\x01", b"\x1a\x02\x20\x01"
 
 
 @functools.cache
@@ -57,9 +57,10 @@ def test_a_unigram_model_gives_the_best_of_all_segmentations(word):
     assert sum(map(library.get_score, codec.segment(word))) == pytest.approx(best(word))
 
 
-def test_a_unigram_model_agrees_with_the_library():
-    codec, library = both(AS_UNIGRAM)
-    text = "Unbelievable tokenizers,\nnonstandard 😀 𝒳 spelling."
+@pytest.mark.parametrize("variant", [AS_UNIGRAM, TRIMMING])
+def test_other_kinds_of_model_agree_with_the_library(variant):
+    codec, library = both(variant)
+    text = "Unbelievable tokenizers,\nnonstandard 😀 𝒳 spelling. "
     assert codec.encode(pa.array([text])).values.tolist() == library.encode(text)
     assert library.encode(text) != both()[1].encode(text)
 

@@ -135,9 +135,10 @@ class Codec:
         self._prefix = " " if model.normalize("a").startswith(SPACE_MARK) else ""
         probe = " A  ﬁ\té\n"
         self._normalises = self._normalised(probe) != self._prefix + probe
+        # Texts may be cut where no piece reaches across. Without byte pieces a run of unknown
+        # characters is one piece, and it may hold tabs and newlines.
         inside_pieces = set(re.findall(r"(?<=\S)[ \t\n]", "\r".join(self._ids)))
-        separators = "".join(set(" \t\n") - inside_pieces) if self._byte_ids else " "
-        separators = separators.replace(" ", "") if " " in inside_pieces else separators
+        separators = "".join(set(" \t\n" if self._byte_ids else " ") - inside_pieces)
         self._memo = WordMemo(lambda words: list(map(self.segment, words)), separators.encode())
 
     def encode(self, texts: pa.Array) -> Ragged:

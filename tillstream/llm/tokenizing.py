@@ -114,9 +114,12 @@ def load_tokenizer(definition: bytes) -> WordMemo:
     def encode(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    by_word = WordMemo(encode, b" \t\n")
-    if by_word.encode(pa.array([_PROBE])).values.tolist() == encode([_PROBE])[0]:
-        return by_word
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probes = [_PROBE, *(f"a {token} b" for token in added)]
+    for separators in (b" \t\n", b" "):
+        by_word = WordMemo(encode, separators)
+        if [ids.tolist() for ids in by_word.encode(pa.array(probes))] == encode(probes):
+            return by_word
     return WordMemo(encode, b"", capacity=0)
 
 
