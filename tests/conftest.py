@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "tillstream-tests",
             {
                 "spark.master": "local[*]",
+                "spark.driver.memory": "3g",
                 "spark.sql.shuffle.partitions": "8",
                 "spark.checkpoint.dir": str(folder / "checkpoints"),
                 "spark.ui.showConsoleProgress": "false",

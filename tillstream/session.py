@@ -15,6 +15,10 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream has a session of its own, which would otherwise compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the plan for its listeners after every stage; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
