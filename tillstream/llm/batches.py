@@ -17,6 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Kernels need some twenty times their text as working memory.
 SLICE_BYTES = 2 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _STRIPE_CELLS = 1 << 14
 
@@ -44,13 +45,15 @@ def text_slices(batches: Batches) -> Batches:
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy()):
             yield batch[rows]
+        # Arrow would keep its freed memory, which NumPy cannot use.
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(
     rows: DataFrame, kernel: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields its result as lists of columns."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -62,7 +65,7 @@ def map_batches(
 
 def map_text(text: Column | str, kernel: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column with one value for each text, which ``kernel`` computes for many texts at once."""
-    ship_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def run(texts: pa.Array) -> pa.Array:
         slices = bounded_slices(pc.binary_length(texts).to_numpy())
@@ -100,3 +103,13 @@ def sum_over_partitions(
     # Sorting fixes the order of additions, and with it the last digits of floating-point sums.
     by_stripe = parts.repartition("start").sortWithinPartitions("start", F.crc32("stripe"))
     return added(map_batches(by_stripe, merge, schema).collect())
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and ask for batches of about two slices unless the session has a size.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, int(1.9 * SLICE_BYTES))
