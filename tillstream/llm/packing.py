@@ -19,7 +19,7 @@ from tillstream.scratch import store
 
 # Pieces are numbered in lanes: about this many at most, besides one for each length.
 _MOST_LANES = 1 << 18
-_LEAST_PER_LANE = 128
+_LEAST_PER_LANE = 16
 _SLOTS = "length long, _first long, _end long, _copies long, _sequence long, _offset long"
 
 
