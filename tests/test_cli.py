@@ -95,3 +95,12 @@ def test_installed_functions_serve_a_second_session(spark, warehouse, run):
     other.catalog.setCurrentDatabase(warehouse.database)
     calls = "convert_ip('128.0.0.1'), subnet_range_start('0.0.1.9/24'), subnet_range_end('x')"
     assert other.sql(f"SELECT {calls}").first() == (1 - 2**31, 257, None)
+
+
+def test_a_file_is_loaded_into_a_named_day_and_retired(warehouse, run, tmp_path, capsys):
+    (tmp_path / "sent").write_text("atlas,2.50,2019-04-04 10:00:00,Books,10.0.0.5\n")
+    run("load", str(tmp_path), "--day", "2019-04-01")
+    assert "new files loaded: 1" in capsys.readouterr().out
+    run("retire", "--before", "2019-04-02")
+    assert warehouse.read("purchases").isEmpty()
+    assert warehouse.read("retired_purchases").select("product_name", "day").first() == ("atlas", 1)
