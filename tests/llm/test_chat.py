@@ -77,6 +77,24 @@ def test_one_huge_conversation_is_formatted_by_many_tasks(spark, setting):
     assert segments.where("in_order AND segment div 3 = turn").count() == 90_000
 
 
+@pytest.mark.parametrize(
+    "arrange",
+    [
+        lambda segments: segments,
+        lambda segments: segments.repartition(3, "part"),
+        lambda segments: segments.orderBy("conv_id", F.desc("segment")),
+    ],
+    ids=["as formatted", "scattered", "reversed"],
+)
+def test_reading_back_does_not_depend_on_batches_or_layout(spark, setting, arrange):
+    roles = ["user", "assistant"]
+    rows = [(c, n, roles[n % 2], f"{c} says {n}") for c in range(30) for n in range(1 + c % 6)]
+    segments = format_conversations(conversations(spark, rows))
+    expected = read_back(segments).collect()
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    assert_same_rows(read_back(arrange(segments)), expected)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back(format_conversations(conversations(spark, []))).collect() == []
 

@@ -11,8 +11,11 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from operator import attrgetter
+from typing import NamedTuple
 from urllib.parse import unquote_plus
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ START = None
 TURNS_PER_SLICE = 256
 
 _SUMMARIES_PER_BATCH = 4096
+_SUMMARY = (
+    "struct<n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, "
+    "formatted_chars long, in_order boolean>"
+)
 
 
 @dataclass(frozen=True)
@@ -95,8 +102,8 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = CHAT
     """The segments of rows with a ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``segment`` (from 0, in reading order), ``turn``, ``role``, ``part``,
-    ``text``, ``loss`` and ``in_order``. A turn that the machine does not allow is still formatted,
-    with ``in_order`` false, and the machine goes on from its role.
+    ``text``, ``loss``, ``in_order`` and the conversation's ``n_segments``. A turn that the machine
+    does not allow is still formatted, with ``in_order`` false, and it goes on from that role.
 
     A null text or role is empty, and a role is written URL-encoded. Null turns come last. Rows of
     the same turn, repeated ones too, are all kept, ordered by role and text. Rows without a
@@ -139,7 +146,12 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = CHAT
     allowed = F.lit(False)
     for state, roles in template.transitions.items():
         allowed |= F.col("state").eqNullSafe(state) & F.col("role").isin(*roles)
-    return stepped.select("slice.conv_id", F.inline(F.array(*segments)), allowed.alias("in_order"))
+    return stepped.select(
+        "slice.conv_id",
+        F.inline(F.array(*segments)),
+        allowed.alias("in_order"),
+        (len(parts) * F.col("n_turns")).alias("n_segments"),
+    )
 
 
 def read_back(segments: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
@@ -147,44 +159,83 @@ def read_back(segments: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over each turn's role and text, both followed by
     a newline; ``loss_chars`` and ``loss_sha256`` over the unescaped text under the loss mask;
-    ``formatted_chars``; and whether all turns are ``in_order``. A digest can only be taken in
-    sequence, so a conversation streams through one task, which holds one turn at a time.
+    ``formatted_chars``; and whether all turns are ``in_order``.
+
+    The segments may lie in any order. A conversation that lies whole in one batch, as formatting
+    leaves most, is summarised there, and its text is not shuffled. A digest can only be taken in
+    sequence, so any other streams through one task, which holds one turn at a time.
     """
 
-    def summarise(batches: Batches) -> Iterator[list]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        summaries = (
-            (conv_id, *_summary((row[1:] for row in own), template))
-            for conv_id, own in itertools.groupby(rows, lambda row: row[0])
-        )
+    def summarise_whole(batches: Batches) -> Iterator[list]:
+        for batch in batches:
+            rows = []
+            for _, run in itertools.groupby(_segments_of(batch), attrgetter("conv_id")):
+                run = list(run)
+                in_sequence = all(row.segment == place for place, row in enumerate(run))
+                if in_sequence and len(run) == run[0].n_segments:
+                    run = [_Segment(run[0].conv_id, summary=_summary(run, template))]
+                rows += run
+            if rows:
+                yield list(map(list, zip(*rows)))
+
+    def summarise_rest(batches: Batches) -> Iterator[list]:
+        def finish(run: Iterator[_Segment]) -> dict:
+            first = next(run)
+            return first.summary or _summary(itertools.chain([first], run), template)
+
+        rows = itertools.chain.from_iterable(map(_segments_of, batches))
+        runs = itertools.groupby(rows, attrgetter("conv_id"))
+        summaries = ((conv_id, finish(run)) for conv_id, run in runs)
         for some in itertools.batched(summaries, _SUMMARIES_PER_BATCH):
-            yield [list(column) for column in zip(*some)]
+            yield list(map(list, zip(*some)))
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    schema = (
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long, in_order boolean"
+    partly = map_batches(
+        segments.select(*_Segment._fields[:-1]),
+        summarise_whole,
+        "conv_id long, segment long, n_segments long, text string, loss boolean, "
+        f"in_order boolean, summary {_SUMMARY}",
     )
-    return map_batches(ordered.select("conv_id", "text", "loss", "in_order"), summarise, schema)
+    ordered = partly.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    summaries = map_batches(ordered, summarise_rest, f"conv_id long, summary {_SUMMARY}")
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return summaries.select("conv_id", "summary.*").withColumns(in_hex)
+
+
+class _Segment(NamedTuple):
+    """A segment on its way to be read back, or the ``summary`` that stands for all of them."""
+
+    conv_id: int | None
+    segment: int | None = None
+    n_segments: int | None = None
+    text: str | None = None
+    loss: bool | None = None
+    in_order: bool | None = None
+    summary: dict | None = None
+
+
+def _segments_of(batch: pa.RecordBatch) -> Iterator[_Segment]:
+    return map(_Segment, *batch.to_pydict().values())
 
 
 def _slice_starts(turns: DataFrame) -> DataFrame:
-    """The ``state`` in which each slice begins, and the number of turns ``before`` it."""
+    """Each slice's first ``state``, the turns ``before`` it, and the ``n_turns`` of the whole."""
     last = F.max(F.struct(F.col("turn").isNull(), "turn", "role"))["role"]
     slices = turns.groupBy("slice").agg(last.alias("last"), F.count("*").alias("turns"))
-    earlier = Window.partitionBy("slice.conv_id").orderBy(F.asc_nulls_last("slice.number"))
-    return slices.select(
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy(F.asc_nulls_last("number"))
+    return slices.select("*", "slice.*").select(
         "slice",
         F.lag("last").over(earlier).alias("state"),
         (F.sum("turns").over(earlier) - F.col("turns")).alias("before"),
+        F.sum("turns").over(conversation).alias("n_turns"),
     )
 
 
-def _summary(segments: Iterable[tuple[str, bool, bool]], template: ChatTemplate) -> tuple:
+def _summary(segments: Iterable[_Segment], template: ChatTemplate) -> dict:
     turns, trained = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     unread, orderly = "", True
-    for text, loss, in_order in segments:
+    for text, loss, in_order in map(attrgetter("text", "loss", "in_order"), segments):
         formatted_chars += len(text)
         orderly &= in_order
         if loss:
@@ -198,4 +249,11 @@ def _summary(segments: Iterable[tuple[str, bool, bool]], template: ChatTemplate)
             unread = unread[turn.end() :]
     if unread:
         raise ValueError("the segments do not follow the template")
-    return n_turns, turns.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars, orderly
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.digest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": trained.digest(),
+        "formatted_chars": formatted_chars,
+        "in_order": orderly,
+    }
