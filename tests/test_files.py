@@ -10,6 +10,7 @@ from tillstream import schemas
 from tillstream.operators.parsing import parse_purchases
 from tillstream.plans import file_steps, report_steps
 from tillstream.sinks import text
+from tillstream.sinks.day_folders import DayFolders
 from tillstream.sources import landed, release
 from tillstream.sources.archive import read_table
 
@@ -59,6 +60,18 @@ def test_bare_folders_are_zero_padded_and_name_the_day(spark, tmp_path, one_line
     assert_same_rows(landed.read_bare_days(spark, str(root)), expected)
 
 
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_marked_and_plain_lines_come_back_from_rolled_files(spark, tmp_path, tasks):
+    rows = [("\ufeff" * (n % 4 % 3) + f"line {n:03}", DAYS[n % 3]) for n in range(90)]
+    lines = spark.createDataFrame(rows, "line string, folder_date date").coalesce(tasks)
+    DayFolders(spark, str(tmp_path)).append(lines, "first", lines_per_file=4)
+    expected = [(line, day.year, day.month, day.day) for line, day in rows]
+    assert_same_rows(landed.read_keyed_days(spark, str(tmp_path)), expected)
+    for file in data_files(str(tmp_path)):
+        numbers = [line[-3:] for line in file.read_text().splitlines()]
+        assert len(numbers) <= 4 and numbers == sorted(numbers)
+
+
 @pytest.mark.parametrize("read", [landed.read_keyed_days, landed.read_bare_days])
 def test_a_missing_root_is_an_error(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError):
