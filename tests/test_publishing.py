@@ -57,6 +57,16 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, database):
     assert_same_rows(database.read("report"), ROWS[:1])
 
 
+def test_tables_are_replaced_together_or_not_at_all(spark, database):
+    with database.transaction() as run:
+        run('CREATE TABLE strict ("name" VARCHAR(9), "n" INTEGER NOT NULL)')
+    old, new = (spark.createDataFrame(rows, SCHEMA) for rows in (ROWS[:1], ROWS[1:]))
+    database.replace_all({"lenient": old, "strict": old})
+    with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):
+        database.replace_all({"lenient": new, "strict": new})
+    assert_same_rows(database.read("lenient"), ROWS[:1])
+
+
 def test_export_stops_at_a_value_that_does_not_fit(spark, database, warehouse):
     too_large = warehouse.store("r", spark.createDataFrame([("a", 2**40)]), [], COMMA_SEPARATED)
     database.create("target", SCHEMA)

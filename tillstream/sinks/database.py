@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,19 @@ class _RepeatedRows(Exception):
     """A staging table does not hold exactly the rows that were sent to it."""
 
 
+class _Load(NamedTuple):
+    """Rows for a table, computed and counted before the database is touched."""
+
+    table: str
+    rows: DataFrame
+    expected: int
+
+    @classmethod
+    def of(cls, table: str, rows: DataFrame) -> "_Load":
+        rows = checkpoint(rows)
+        return cls(table, rows, rows.count())
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that the executors can reach. Its JDBC jar must be on Spark's class path."""
@@ -80,17 +94,17 @@ class Database:
         self.replace_all({table: rows})
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables. All rows are computed, side by side, before the first changes."""
-        computed = side_by_side(self.spark, *(partial(_counted, rows) for rows in tables.values()))
-        for table, (rows, count) in zip(tables, computed):
+        """Replace the rows of several tables in one transaction, so that they always agree."""
+        loads = side_by_side(self.spark, *(partial(_Load.of, *table) for table in tables.items()))
+        for table, rows, _ in loads:
             self.create(table, rows.schema)
             if self.read(table).dtypes != rows.dtypes:
                 self._write(self._no_rows(rows.schema), table, "overwrite")
-            self._load(table, rows, count, keep_old_rows=False)
+        self._load(loads, keep_old_rows=False)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by position."""
-        self._load(table, *_counted(rows), keep_old_rows=True)
+        self._load([_Load.of(table, rows)], keep_old_rows=True)
 
     @contextmanager
     def temporary_table(self, schema: StructType) -> Iterator[str]:
@@ -122,26 +136,32 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _load(self, table: str, rows: DataFrame, expected: int, keep_old_rows: bool) -> None:
-        """Write to a staging table from the executors, then publish it in one transaction.
+    def _load(self, loads: list[_Load], keep_old_rows: bool) -> None:
+        """Write to staging tables from the executors, then publish them in one transaction.
 
         Each task commits by itself, so one that is lost just afterwards and retried writes its rows
         twice. That shows in the row count, and the load is then undone and tried again.
         """
         for _ in range(_STAGING_ATTEMPTS):
-            with suppress(_RepeatedRows), self._staged(rows) as staging, self.transaction() as run:
-                if not keep_old_rows:
-                    run(f"DELETE FROM {table}")
-                if run(f"INSERT INTO {table} SELECT * FROM {staging}") != expected:
-                    raise _RepeatedRows
+            with suppress(_RepeatedRows), self._staged(loads) as staged, self.transaction() as run:
+                for (table, _, expected), staging in zip(loads, staged):
+                    if not keep_old_rows:
+                        run(f"DELETE FROM {table}")
+                    if run(f"INSERT INTO {table} SELECT * FROM {staging}") != expected:
+                        raise _RepeatedRows
                 return
         raise RuntimeError(f"retried tasks kept repeating rows meant for {table}")
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        with self.temporary_table(rows.schema) as staging:
-            self._write(rows, staging, "append")
-            yield staging
+    def _staged(self, loads: list[_Load]) -> Iterator[list[str]]:
+        with ExitStack() as stack:
+            staged = [stack.enter_context(self.temporary_table(load.rows.schema)) for load in loads]
+            writes = (
+                partial(self._write, load.rows, staging, "append")
+                for load, staging in zip(loads, staged)
+            )
+            side_by_side(self.spark, *writes)
+            yield staged
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
@@ -150,8 +170,3 @@ class Database:
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("numPartitions", _MAX_CONNECTIONS)
         writer.jdbc(self.url, table, mode, self.properties)
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    rows = checkpoint(rows)
-    return rows, rows.count()
