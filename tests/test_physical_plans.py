@@ -28,7 +28,7 @@ def test_range_joins_are_hash_joins_that_parse_each_address_once(plan, name):
 def test_the_country_report_reads_two_columns_and_shuffles_only_totals(plan):
     steps = plan("top_countries")
     assert "ReadSchema: struct<price:double,ip_address:string>" in steps
-    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", steps)) == ["_cell", "country"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", steps) == ["country"]
     assert "TakeOrderedAndProject(limit=10" in steps
 
 

@@ -11,6 +11,7 @@ from tillstream.functions.bits import power_of_two, trailing_zeros
 from tillstream.operators.address_ranges import BLOCK, CELL_BITS, cell_of, flatten_blocks
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.parsing import with_parsed
+from tillstream.scratch import checkpoint
 
 NESTING = ("innermost_start", "prefix_bits")
 NO_ADDRESS = -1
@@ -39,18 +40,29 @@ class AddressIndex:
         with_ends: bool = False,
     ):
         ranges = flatten_blocks(blocks, narrowest, summed, with_ends)
-        in_cell = F.count("*").over(Window.partitionBy("cell"))
-        crowding = F.least(F.ceil(F.log2(in_cell)).cast("int"), F.lit(CELL_BITS))
-        prefix = F.col("_bucket_prefix")
+        cell = Window.partitionBy("cell")
+        crowding = F.least(F.ceil(F.log2(F.count("*").over(cell))).cast("int"), F.lit(CELL_BITS))
+        prefix, bucket = F.col("_cell_prefix"), F.col("_bucket")
         buckets = F.sequence(
             ipv4.first_address(F.col("_low"), prefix), F.col("_high"), ipv4.block_size(prefix)
         )
+        # Only a cell's first row keeps the prefix length, so listing the cells needs no shuffle.
+        opens_cell = (F.col("_low") == F.col("_lowest")) & (bucket <= F.col("_low"))
         self._buckets = Lookup(
-            ranges.withColumn("_bucket_prefix", ipv4.ADDRESS_BITS - CELL_BITS + crowding)
-            .withColumnsRenamed({"range_start": "_low", "range_end": "_high"})
+            ranges.withColumnsRenamed({"range_start": "_low", "range_end": "_high"})
+            .withColumns(
+                {
+                    "_cell_prefix": ipv4.ADDRESS_BITS - CELL_BITS + crowding,
+                    "_lowest": F.min("_low").over(cell),
+                }
+            )
             .withColumn("_bucket", F.explode(buckets))
-            .drop("cell")
+            .withColumn("_cell_prefix", F.when(opens_cell, prefix))
+            .drop("cell", "_lowest")
         )
+        firsts = self._buckets.rows.where(prefix.isNotNull())
+        cells = firsts.select(cell_of(bucket).alias("_cell"), prefix)
+        self._cells = cells if self.fits_broadcast else checkpoint(cells)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -64,7 +76,7 @@ class AddressIndex:
         in_range = F.col("ip_value").between(F.col("_low"), F.col("_high"))
         bucketed = self._with_bucket(rows)
         joined = self._buckets.join(bucketed, ["_bucket"], "left", in_range, skewed)
-        return joined.drop("_bucket", "_bucket_prefix", "_low", "_high")
+        return joined.drop("_bucket", "_cell_prefix", "_low", "_high")
 
     def part_for(self, rows: DataFrame) -> "AddressIndex":
         """As much of the index as these rows need, such as one batch of a stream.
@@ -81,13 +93,10 @@ class AddressIndex:
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         """An address in a cell without blocks is its own bucket, which keeps those spread out."""
         address = F.col("ip_value")
-        # There are 65,536 cells at most, whatever the number of blocks.
-        cells = self._buckets.rows.select(
-            cell_of(F.col("_bucket")).alias("_cell"), F.col("_bucket_prefix").alias("_cell_prefix")
-        ).distinct()
         bucket = F.coalesce(ipv4.first_address(address, F.col("_cell_prefix")), address)
+        # There are 65,536 cells at most, whatever the number of blocks.
         return (
-            rows.join(F.broadcast(cells), cell_of(address) == F.col("_cell"), "left")
+            rows.join(F.broadcast(self._cells), cell_of(address) == F.col("_cell"), "left")
             .withColumn("_bucket", bucket)
             .drop("_cell", "_cell_prefix")
         )
