@@ -30,7 +30,7 @@ def differing_bits(a, b):
     return (int.from_bytes(a, "little") ^ int.from_bytes(b, "little")).bit_count()
 
 
-@pytest.mark.parametrize(("width", "shard_size"), [(8, 1000), (11, 60), (1, 1000)])
+@pytest.mark.parametrize(("width", "shard_size"), [(8, 1000), (11, 60), (1, 1000), (2, 8)])
 def test_nearest_codes_equal_a_full_scan(spark, width, shard_size):
     draw = random.Random(width)
     codes = [draw.randbytes(width) for _ in range(300)] + [b"", b"\x01"]
@@ -77,6 +77,16 @@ def test_a_small_graph_is_searched_whole_with_ties_to_the_smaller_id(spark):
     assert_same_rows(found, [(*row[:3], -row[3]) for row in true])
 
 
+def test_later_waves_fill_up_results_that_earlier_ones_left_short(spark):
+    rows = {n: [float(n % 5 - 2), float(n % 7 + 1)] for n in range(40)}
+    table = embeddings(spark, rows.items())
+    graph = neighbour_graph.build_graph(table, 12, max_passes=1, shard_size=2)
+    true = brute_force(rows, rows, 12, lambda a, b: -np.dot(a, b))
+    assert graph.shards > 16
+    found = neighbour_graph.search_graph(graph, table, 12)
+    assert_same_rows(found, [(*row[:3], -row[3]) for row in true])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_nothing_is_found_without_other_rows(spark, rows):
     table = embeddings(spark, rows)

@@ -3,7 +3,8 @@
 The method is from Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space with Multi-Index
 Hashing" (2014). Codes are cut into ``m`` segments with a table each. Step ``t`` looks up segment
 ``t % m`` at radius ``t // m`` and verifies what it finds. A code still unseen then differs in more
-than ``t`` bits, so a query is finished once its k-th verified distance is at most ``t``.
+than ``t`` bits, so a query is finished once its k-th verified distance is at most ``t``. Distances
+verified in earlier shards count, so later shards are searched to ever smaller radii.
 """
 
 import functools
@@ -69,8 +70,13 @@ class MultiIndex:
             sizes = np.bincount(values, minlength=1 << len(segment))
             self._tables.append(Ragged(np.argsort(values, kind="stable"), offsets_of(sizes)))
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and distances of each query's nearest codes, ties to the smaller number."""
+    def nearest(
+        self, queries: np.ndarray, k: int, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and distances of each query's nearest codes, ties to the smaller number.
+
+        They are exact up to the query's distance in ``bounds``, where its search ends.
+        """
         size, words, cut = len(self._codes), queries.view(np.uint64), self._cut(queries)
         # A result is the one number distance * size + code, which sorts in the order wanted.
         unfilled = (8 * queries.shape[1] + 1) * size
@@ -85,7 +91,7 @@ class MultiIndex:
             result = differing.sum(axis=1, dtype=np.int64) * size + found.values
             better = result < best[query, -1]
             best = _merged(best, query[better], result[better], unfilled + size)
-            active = active[best[active, -1] // size > step]
+            active = active[np.minimum(best[active, -1] // size, bounds[active]) > step]
             if not len(active):
                 return best % size, best // size
 
@@ -107,11 +113,13 @@ def _merged(best: np.ndarray, rows: np.ndarray, values: np.ndarray, bound: int)
     return pooled[np.searchsorted(pooled, floors) + np.arange(best.shape[1])] - floors
 
 
-def _search_shard(queries: pa.Array, shard: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    sides = [Ragged.of_bytes(queries), Ragged.of_bytes(shard["key"].combine_chunks())]
+def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    sides = [Ragged.of_bytes(side["key"].combine_chunks()) for side in (block, shard)]
     longest = max(int(side.lengths.max(initial=1)) for side in sides)
     asked, codes = (padded(side, np.uint8, 8 * math.ceil(longest / 8)) for side in sides)
     index, step = MultiIndex(codes, 8 * longest), max(1, _CANDIDATES_PER_STEP // len(codes))
-    found = [index.nearest(asked[at : at + step], k) for at in range(0, len(asked), step)]
+    bounds = block["bound"].to_numpy()
+    steps = (slice(at, at + step) for at in range(0, len(asked), step))
+    found = [index.nearest(asked[some], k, bounds[some]) for some in steps]
     entries, distances = map(np.concatenate, zip(*found))
     return entries, distances

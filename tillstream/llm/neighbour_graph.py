@@ -87,7 +87,7 @@ def search_graph(
     the same reasons. A wider ``beam`` raises recall and cost. Without rows there are no results.
     """
 
-    def search(asked: pa.Array, shard: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(asked: pa.Table, shard: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
         (vectors, steps), around = _in_steps(asked, shard), as_matrix(shard["around"], np.int32)
         found = [_greedy_search(vectors, around, some, max(beam, count), count) for some in steps]
         nodes, scores = map(np.concatenate, zip(*found))
@@ -103,7 +103,7 @@ def measure_recall(index: ShardedIndex, queries: DataFrame, found: DataFrame, k:
     Use a sample of the queries to choose the beam for new data. Without true results it is 1.
     """
 
-    def scan(asked: pa.Array, shard: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def scan(asked: pa.Table, shard: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
         (vectors, steps), nodes, distances = _in_steps(asked, shard), [], []
         for some in steps:
             negated = -some @ vectors.T
@@ -117,10 +117,10 @@ def measure_recall(index: ShardedIndex, queries: DataFrame, found: DataFrame, k:
     return 1.0 if recall is None else recall
 
 
-def _in_steps(asked: pa.Array, shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+def _in_steps(asked: pa.Table, shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     """A shard's vectors, and the queries in small groups with the same number of components."""
     vectors = as_matrix(shard["key"], np.float64)
-    queries = as_matrix(asked, np.float64, vectors.shape[1])[:, : vectors.shape[1]]
+    queries = as_matrix(asked["key"], np.float64, vectors.shape[1])[:, : vectors.shape[1]]
     return vectors, np.array_split(queries, -(-len(queries) // _QUERIES_PER_STEP))
 
 

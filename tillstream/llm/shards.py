@@ -1,8 +1,9 @@
 """What the vector searches share: an index in shards of bounded size, searched in tiles.
 
 Equal vectors are one entry, so a crowd of copies fills neither a shard nor a bucket. Entries are
-dealt to shards by hash. Every block of queries meets every shard in one task, and the shards' best
-results are merged.
+dealt to shards by hash, and a block of queries meets a shard in one task. The shards are searched
+in waves of growing size. A query's k-th distance so far bounds what the next wave looks for and
+returns, so the results to merge grow only with the logarithm of the number of shards.
 """
 
 import math
@@ -20,9 +21,13 @@ from tillstream.scratch import ship_library, store
 
 QUERIES_PER_BLOCK = 1 << 14
 
-# Takes the keys of a block's queries and of a shard's entries, and how many entries to find for
-# each query. Returns two matrices with a row per query: entries by number, and their distances.
-Search = Callable[[pa.Array, pa.Table, int], tuple[np.ndarray, np.ndarray]]
+# Each wave multiplies the number of shards searched by this.
+_WAVE_GROWTH = 4
+
+# Takes a block of queries with their ``key`` and ``bound``, a shard's entries, and how many entries
+# to find for each query. Returns two matrices with a row per query: entries by number, and their
+# distances. Whatever lies beyond a query's bound is discarded, and need not be right.
+Search = Callable[[pa.Table, pa.Table, int], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -67,38 +72,57 @@ def search_shards(index: ShardedIndex, queries: DataFrame, k: int, search: Searc
     """
     if not 1 <= k <= index.max_results:
         raise ValueError(f"this index returns from 1 to {index.max_results} results")
-    spark = queries.sparkSession
-    ship_library(spark)
+    ship_library(queries.sparkSession)
     queries = store(queries.groupBy("query_id").agg(F.min("key").alias("key")))
-    blocks = max(
-        math.ceil(queries.count() / QUERIES_PER_BLOCK),
-        math.ceil(spark.sparkContext.defaultParallelism / index.shards),
-    )
+    blocks = math.ceil(queries.count() / QUERIES_PER_BLOCK)
+
+    def leading(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
+        return ranked.where(F.col("rank") <= k)
+
+    wave = range(min(_WAVE_GROWTH, index.shards))
+    bounded = queries.withColumn("bound", F.lit(math.inf))
+    best = leading(_search_wave(index, wave, bounded, blocks, k, search))
+    while wave := range(wave.stop, min(_WAVE_GROWTH * wave.stop, index.shards)):
+        best = store(best)
+        bounds = best.where(F.col("rank") == k).select("query_id", F.col("distance").alias("bound"))
+        bounded = queries.join(bounds, "query_id", "left").fillna(math.inf, "bound")
+        found = _search_wave(index, wave, bounded, blocks, k, search)
+        best = leading(best.drop("rank").union(found))
+    return best
+
+
+def _search_wave(
+    index: ShardedIndex, wave: range, queries: DataFrame, blocks: int, k: int, search: Search
+) -> DataFrame:
+    """What some shards hold within each query's ``bound``, searched in ``blocks`` or more."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(blocks, math.ceil(cores / len(wave)))
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        query_ids, vec_ids, distances = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        columns = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         if len(block) and len(shard):
             shard = in_id_order(shard)
-            entries, distances = search(block["key"].combine_chunks(), shard, k + 1)
-            found = _lists(shard["vec_ids"]).take(entries.ravel())
-            query_ids = np.repeat(block["query_id"].to_numpy(), entries.shape[1])[found.owners]
-            vec_ids, distances = found.values, distances.ravel()[found.owners].astype(float)
-        return pa.table({"query_id": query_ids, "vec_id": vec_ids, "distance": distances})
+            entries, distances = search(block, shard, k + 1)
+            within = np.nonzero(~(distances > block["bound"].to_numpy()[:, None]))
+            found = _lists(shard["vec_ids"]).take(entries[within])
+            query_ids = block["query_id"].to_numpy()[within[0]][found.owners]
+            columns = [query_ids, found.values, distances[within][found.owners].astype(float)]
+        return pa.table(columns, ["query_id", "vec_id", "distance"])
 
     def in_tiles(rows: DataFrame, first: Column, count: int, step: int) -> GroupedData:
         tile = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step).cast("long")))
         # Tiles are small but slow, so they must not be merged by their size in bytes.
-        tasks = min(4 * blocks * index.shards, 16 * spark.sparkContext.defaultParallelism)
+        tasks = min(4 * blocks * len(wave), 16 * cores)
         return rows.withColumn("tile", tile).repartition(tasks, "tile").groupBy("tile")
 
-    by_query = in_tiles(queries, _part("query_id", blocks), index.shards, blocks)
-    by_entry = in_tiles(index.entries, F.col("shard") * blocks, blocks, 1)
+    entries = index.entries.where(F.col("shard").between(wave[0], wave[-1]))
+    by_query = in_tiles(queries, _part("query_id", blocks), len(wave), blocks)
+    by_entry = in_tiles(entries, (F.col("shard") - wave.start) * blocks, blocks, 1)
     schema = "query_id long, vec_id long, distance double"
     found = by_query.cogroup(by_entry).applyInArrow(search_tile, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    others = found.where(F.col("query_id") != F.col("vec_id"))
-    ranked = others.select("query_id", rank.alias("rank"), "vec_id", "distance")
-    return ranked.where(F.col("rank") <= k)
+    return found.where(F.col("query_id") != F.col("vec_id"))
 
 
 def in_id_order(shard: pa.Table) -> pa.Table:
