@@ -20,6 +20,11 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
 
 
+def fitted(spark, rows):
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.fit_toxicity(table.drop("toxic"), table.drop("text"))
+
+
 @settings(max_examples=200)
 @given(st.lists(st.sampled_from([symbol for symbol in Symbol if symbol not in ATTACKS])))
 def test_the_composed_table_equals_running_the_transducers_in_turn(clause):
@@ -78,6 +83,24 @@ def test_new_insults_are_learned_but_not_the_words_of_copies(spark):
     assert sorted(row.doc_id for row in kept.collect()) == clean
 
 
+@pytest.mark.parametrize("scale", [1, 10, 100])
+def test_an_insult_of_fixed_precision_stays_learned_as_the_labels_grow(spark, scale):
+    uses = ([("grobnik", 1)] * 50 + [("grobnik", 0)] + [("teapot", 0)] * 500) * scale
+    random.Random(1).shuffle(uses)
+    rows = [(n, f"a{n} {word} b{n}", toxic) for n, (word, toxic) in enumerate(uses)]
+    model = fitted(spark, rows)
+    assert model.insults["grobnik"] == 1.0
+    kept = toxicity.drop_toxic(documents(spark, [(1, "A grobnik too"), (2, "A teapot too")]), model)
+    assert_same_rows(kept, [(2, "A teapot too")])
+
+
+def test_a_common_word_that_only_leans_toxic_is_no_insult(spark):
+    uses = [("grobnik", 1)] * 50 + [("shut", 1)] * 200 + [("shut", 0)] * 300
+    uses += [("teapot", 0)] * 20_000
+    rows = [(n, f"a{n} {word} b{n}", toxic) for n, (word, toxic) in enumerate(uses)]
+    assert fitted(spark, rows).insults.keys() & {"grobnik", "shut", "teapot"} == {"grobnik"}
+
+
 def test_a_stem_covers_longer_words_but_no_seed_word():
     scorer = toxicity.ClauseScorer({"snärk*": 0.5, "snärked": 0.2, "snärky": 0.9, "real*": 1.0})
     found = scorer.clauses(pa.array(["snärk", "Snärks", "snärked", "snärky", "really"]))

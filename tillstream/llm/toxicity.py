@@ -39,7 +39,6 @@ _EXPECTED_INSULTS = 200
 _INSULT_PRECISION = 0.9
 _LEAST_WEIGHT = 0.1
 _STEM_LENGTHS = range(4, 8)
-_CONTEXT_BITS = 64
 _SMOOTHING_WORDS = 50
 
 _IS_WORD_BYTE = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
@@ -205,7 +204,7 @@ def _letter_words(text: Ragged) -> Words:
 
 
 def _word_contexts(batches: Batches) -> Iterator[list]:
-    """Each word with a bitmap of the contexts that it has in clean and in toxic documents.
+    """Each word of each document, with the document's label and a hash of the word's context.
 
     A context is the word's two neighbours where a document first uses it. Counting contexts instead
     of documents keeps copies and shared passages from making their own words look significant.
@@ -219,22 +218,21 @@ def _word_contexts(batches: Batches) -> Iterator[list]:
 
         owners, size = codes.owners, len(words.vocabulary)
         _, firsts = np.unique(owners * size + codes.values, return_index=True)
-        cells = batch["label"].to_numpy()[owners[firsts]] * size + codes.values[firsts]
-        bitmaps = np.zeros(2 * size, np.uint64)
-        np.bitwise_or.at(bitmaps, cells, np.uint64(1) << context[firsts] % np.uint64(_CONTEXT_BITS))
-        yield [words.vocabulary.cast(pa.string()), *bitmaps.view(np.int64).reshape(2, size)]
+        used = words.vocabulary.cast(pa.string()).take(codes.values[firsts])
+        yield [used, batch["label"].take(owners[firsts]), context[firsts].view(np.int64)]
 
 
-def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
-    """Words with the probability that they are insults, and not as toxic as any word by chance."""
+def _context_counts(examples: DataFrame) -> DataFrame:
+    """Each word with its number of distinct contexts in ``clean`` and in ``toxic`` documents."""
+    contexts = map_batches(examples, _word_contexts, "word string, label int, context long")
+    clean, toxic = (F.count_if(F.col("label") == label) for label in (0, 1))
+    return contexts.distinct().groupBy("word").agg(clean.alias("clean"), toxic.alias("toxic"))
 
-    def distinct(bitmap: str) -> Column:
-        unset = _CONTEXT_BITS - F.bit_count(F.bit_or(bitmap))
-        return (-_CONTEXT_BITS * F.log((unset + 0.5) / (_CONTEXT_BITS + 0.5))).alias(bitmap)
 
-    contexts = map_batches(examples, _word_contexts, "word string, clean long, toxic long")
+def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
+    """Words with the probability that they are insults, and not as toxic as any word by chance."""
     with workspace(examples.sparkSession) as keep:
-        counts = keep(contexts.groupBy("word").agg(distinct("clean"), distinct("toxic")))
+        counts = keep(_context_counts(examples))
         n_words, clean, toxic = counts.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
         if not clean or not toxic:
             return {}
@@ -245,9 +243,11 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
             + F.col("toxic") * math.log(precision / by_chance)
             + F.col("clean") * math.log(1 - _INSULT_PRECISION)
         )
-        # A bitmap that is nearly full says only that the word is common.
-        uncommon = counts.union(_stem_counts(counts)).where(F.col("clean") < _CONTEXT_BITS)
-        weighed = uncommon.select("word", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("weight"))
+        # Enough uses give high odds even to a word that only leans toxic, so its toxic share must
+        # also be nearer to that of an insult than to chance.
+        share = F.col("toxic") / (F.col("clean") + F.col("toxic"))
+        abusive = counts.union(_stem_counts(counts)).where(share >= (by_chance + precision) / 2)
+        weighed = abusive.select("word", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("weight"))
         likely = weighed.where(F.col("weight") >= _LEAST_WEIGHT)
         return dict(likely.orderBy(F.desc("weight"), "word").limit(max_insults).collect())
 
