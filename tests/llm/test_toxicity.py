@@ -101,6 +101,17 @@ def test_a_common_word_that_only_leans_toxic_is_no_insult(spark):
     assert fitted(spark, rows).insults.keys() & {"grobnik", "shut", "teapot"} == {"grobnik"}
 
 
+def test_every_likely_insult_is_kept_however_many_there_are(spark):
+    draw = random.Random(1)
+    insults = [f"x{n}" for n in range(21_000)] + ["снарк"]
+    harmless = [f"y{n}" for n in range(21_000)]
+    uses = [(insults, 1)] * 10 + [(harmless, 0)] * 20
+    texts = [(" ".join(draw.sample(words, len(words))), toxic) for words, toxic in uses]
+    model = fitted(spark, [(n, *row) for n, row in enumerate(texts)])
+    assert not set(insults) - model.insults.keys()
+    assert model.insults.keys().isdisjoint(harmless)
+
+
 def test_a_stem_covers_longer_words_but_no_seed_word():
     scorer = toxicity.ClauseScorer({"snärk*": 0.5, "snärked": 0.2, "snärky": 0.9, "real*": 1.0})
     found = scorer.clauses(pa.array(["snärk", "Snärks", "snärked", "snärky", "really"]))

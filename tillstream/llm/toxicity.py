@@ -155,21 +155,18 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_insults: int = 20_000,
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the texts of at most ``max_examples`` labelled documents.
 
-    The model keeps the ``max_insults`` likeliest new insults at most. Null labels, labels without
+    The model keeps every likely new insult, however many there are. Null labels, labels without
     a document and ids whose labels disagree are ignored. Unless both classes occur, the model is
     the seed grammar with its prior weights. A text without a matched clause, such as an empty one,
     gets the lowest score, and equal texts get equal scores. Only ``doc_id``, ``text`` and ``toxic``
     are read.
     """
     examples = labelled_examples(documents, labels, "toxic", max_examples)
-    insults = _learn_insults(examples, max_insults)
+    insults = _learn_insults(examples)
     scorer = ClauseScorer(insults)
 
     def weigh(batches: Batches) -> Iterator[list]:
@@ -229,7 +226,7 @@ def _context_counts(examples: DataFrame) -> DataFrame:
     return contexts.distinct().groupBy("word").agg(clean.alias("clean"), toxic.alias("toxic"))
 
 
-def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """Words with the probability that they are insults, and not as toxic as any word by chance."""
     with workspace(examples.sparkSession) as keep:
         counts = keep(_context_counts(examples))
@@ -249,7 +246,7 @@ def _learn_insults(examples: DataFrame, max_insults: int) -> dict[str, float]:
         abusive = counts.union(_stem_counts(counts)).where(share >= (by_chance + precision) / 2)
         weighed = abusive.select("word", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("weight"))
         likely = weighed.where(F.col("weight") >= _LEAST_WEIGHT)
-        return dict(likely.orderBy(F.desc("weight"), "word").limit(max_insults).collect())
+        return dict(sorted(likely.collect()))
 
 
 def _stem_counts(counts: DataFrame) -> DataFrame:
