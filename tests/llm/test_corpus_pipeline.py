@@ -50,6 +50,13 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
 
+def test_similar_documents_come_with_their_number_of_links(spark, tmp_path):
+    chain = [" ".join(f"w{n}" for n in range(at, at + 100)) for at in (0, 0, 4, 8, 500)]
+    corpus = write_corpus(spark, tmp_path, enumerate([*chain, ""]), [])
+    found = queries.similar_documents(spark, corpus).select("doc_id", "component_id", "n_links")
+    assert_same_rows(found, [(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0), (5, 5, 0)])
+
+
 @pytest.mark.parametrize("query", [queries.similar_documents, queries.nearest_sign_codes])
 def test_queries_equal_their_specifications(spark, sample, query):
     assert_matches_sql(query(spark, sample), plans.specification(query), sample)

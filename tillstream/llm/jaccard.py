@@ -8,6 +8,8 @@
 4. The texts of each group meet in tiles of bounded size, which count matches and verify. A group
    that needs several tiles is first compared with its most central document. Only blocks that hold
    a document left outside that class, and that could reach each other, then meet in further tiles.
+5. To count links, all blocks that could reach each other meet instead. Each pair is compared in one
+   tile of the lowest group that holds both, so tiles return counts and no link is listed.
 
 Shingles are compared by hashes of at least 56 bits, and whole sets by hashes of 128.
 """
@@ -29,6 +31,7 @@ from tillstream.llm.batches import (
     sum_over_partitions,
     text_slices,
 )
+from tillstream.llm.ragged import Ragged, offsets_of
 from tillstream.operators.components import connected_components
 from tillstream.scratch import Store, store, workspace
 
@@ -66,16 +69,18 @@ def near_duplicate_classes(
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     with workspace(documents.sparkSession) as keep:
         share = Fraction(threshold).limit_denominator(10**6)
-        join = _PrefixJoin(id_and_text(documents), width, share, counter_bits, count_links, keep)
+        join = _PrefixJoin(id_and_text(documents), width, share, counter_bits, keep)
         signatures = keep(join.signatures())
         distinct = keep(_distinct_sets(signatures))
-        links = join.links(distinct)
+        found = join.counted_links(distinct) if count_links else join.links(distinct)
+        links = found.select("doc_id", "linked_id").where(F.col("doc_id") != F.col("linked_id"))
 
         components = connected_components(links).toDF("doc_id", "component_id")
         classes = distinct.join(components, "doc_id", "left")
         counted = []
         if count_links:
-            classes = classes.join(_linked_rows(links, distinct), "doc_id", "left")
+            linked = found.groupBy("doc_id").agg(F.sum("linked").alias("linked"))
+            classes = classes.join(linked, "doc_id", "left")
             n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")
             counted = [n_links.alias("n_links")]
         classes = classes.withColumnRenamed("doc_id", "copy_of").drop("size")
@@ -113,11 +118,10 @@ class _PrefixJoin:
         width: int,
         threshold: Fraction,
         counter_bits: int,
-        all_links: bool,
         keep: Store,
     ):
         self.texts, self.width, self.threshold = texts, width, threshold
-        self.all_links, self.keep = all_links, keep
+        self.keep = keep
         counters = 1 << counter_bits
 
         def count(batches: Batches) -> np.ndarray:
@@ -149,7 +153,7 @@ class _PrefixJoin:
         return map_batches(self.texts, sign, schema).withColumn("fingerprint", named)
 
     def links(self, distinct: DataFrame) -> DataFrame:
-        """Pairs ``doc_id``, ``linked_id``: every link, or only enough to connect each class."""
+        """Pairs ``doc_id``, ``linked_id``, which may be equal: enough to connect each class."""
         postings = self.keep(self._shared_postings(distinct))
         members = self.keep(self._group_members(postings))
         groups = members.groupBy("group").agg(
@@ -168,9 +172,30 @@ class _PrefixJoin:
         split = members.where(F.col("blocks") > 1).select("group", "doc_id")
         standing = found.join(split, ["group", "doc_id"], "semi")
         if not standing.where("stray").isEmpty():
-            seats = self._remaining_tiles(standing, postings)
+            standing = standing.select("group", "doc_id", "size", "stray").distinct()
+            seats = self._remaining_tiles(standing.join(self._reach(postings), ["doc_id", "size"]))
             found = found.union(self.keep(self._verify(seats, probe_all=False)))
-        return found.select("doc_id", "linked_id").where(F.col("doc_id") != F.col("linked_id"))
+        return found
+
+    def counted_links(self, distinct: DataFrame) -> DataFrame:
+        """Like ``links``; a document's ``linked`` add up to the rows of the sets it links to."""
+        postings = self.keep(self._shared_postings(distinct))
+        members = self.keep(self._group_members(postings).select("group", "doc_id"))
+        groups = members.groupBy("doc_id").agg(F.collect_list("group").alias("groups"))
+        copies = distinct.groupBy("doc_id").agg(F.sum("copies").alias("copies"))
+        by_id = self._reach(postings).groupBy("doc_id")
+        bounds = by_id.agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        facts = self.keep(groups.join(copies, "doc_id").join(bounds, "doc_id"))
+
+        # Members with the same lower group have met there, so only the others are strays.
+        lowest, group = F.array_min("groups").alias("lowest"), F.explode("groups").alias("group")
+        members = facts.select("doc_id", "size", "reach", lowest, group)
+        lower = members.where(F.col("lowest") < F.col("group"))
+        usual = lower.groupBy("group").agg(F.mode("lowest", deterministic=True).alias("usual"))
+        stray = ~F.col("lowest").eqNullSafe(F.col("usual"))
+        members = members.join(usual, "group", "left").withColumn("stray", stray)
+        seats = self._remaining_tiles(members.drop("lowest", "usual"))
+        return self.keep(self._count(seats, facts.select("doc_id", "groups", "copies")))
 
     def _shared_postings(self, distinct: DataFrame) -> DataFrame:
         """The prefix shingles that more than one document has, with that number and the first."""
@@ -217,8 +242,8 @@ class _PrefixJoin:
         together = listed.union(paired).groupBy("group", "doc_id")
         return together.agg(F.max("size").alias("size"), F.min("place").alias("place"))
 
-    def _remaining_tiles(self, standing: DataFrame, postings: DataFrame) -> DataFrame:
-        """Seats in the tiles where the strays of a split group meet all that they could link to.
+    def _reach(self, postings: DataFrame) -> DataFrame:
+        """Each document's ``size``, and the size of the largest set that it could link to.
 
         The first shingle that two linked documents share is in both prefixes. So whatever comes
         before a document's first shared posting is lost to the overlap, which bounds the size of
@@ -226,9 +251,10 @@ class _PrefixJoin:
         """
         shareable = F.col("size") - F.min("place")
         largest_sum = _ceil_share(shareable, (1 + self.threshold) / self.threshold)
-        reach = postings.groupBy("doc_id", "size").agg((largest_sum - F.col("size")).alias("reach"))
-        members = standing.select("group", "doc_id", "size", "stray").distinct()
-        members = members.join(reach, ["doc_id", "size"])
+        return postings.groupBy("doc_id", "size").agg((largest_sum - F.col("size")).alias("reach"))
+
+    def _remaining_tiles(self, members: DataFrame) -> DataFrame:
+        """Seats in the tiles where the strays of a group meet all that they could link to."""
         members = members.withColumn("reaches_equals", F.col("reach") >= F.col("size"))
         members = self.keep(_in_blocks(self.keep(members), "stray", "reaches_equals", "size"))
 
@@ -257,30 +283,58 @@ class _PrefixJoin:
         is a ``stray`` outside the class of the tile's first document.
         """
         width, threshold, levels = self.width, self.threshold, self.levels
-        all_links = self.all_links
 
         def verify(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by([("first", "descending"), ("doc_id", "ascending")])
             sets = shingle_sets.ordered_sets(tile["text"].combine_chunks(), width, levels.value)
             join = shingle_sets.TileJoin(sets, threshold)
             probes = len(tile) if probe_all else int(tile["first"].to_numpy().sum())
-            rows = np.arange(len(tile))
-            if all_links:
-                found = [partners for _, partners in join.links(probes)]
-                linked = np.concatenate([rows, *found])
-                rows = np.append(rows, np.repeat(rows[:probes], list(map(len, found))))
-            else:
-                linked = join.classes(probes)
-            ids, stray = tile["doc_id"].to_numpy(), (linked != 0) | all_links
-            columns = [ids[rows], ids[linked], sets.lengths[rows], stray]
+            ids, linked = tile["doc_id"].to_numpy(), join.classes(probes)
             names = ["group", "doc_id", "linked_id", "size", "stray"]
-            return pa.table([tile["group"].take(rows), *columns], names)
+            return pa.table([tile["group"], ids, ids[linked], sets.lengths, linked != 0], names)
 
-        texts = _probably_in(self.texts, seats, "doc_id").where(F.col("text").rlike(r"[^ \t-\r]"))
-        tiles = texts.join(seats, "doc_id").groupBy("group", "tile")
+        tiles = self._with_texts(seats).groupBy("group", "tile")
         schema = "group long, doc_id long, linked_id long, size long, stray boolean"
         return tiles.applyInArrow(verify, schema)
 
+    def _count(self, seats: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join the texts of each tile, except for the pairs that another tile counts.
+
+        Every document with a link there comes back with the rows that it is ``linked`` to, and
+        with the smallest ``linked_id`` that the tile's links lead to.
+        """
+        width, threshold, levels = self.width, self.threshold, self.levels
+
+        def count(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("first", "descending")])
+            sets = shingle_sets.ordered_sets(tile["text"].combine_chunks(), width, levels.value)
+            lists = tile["met"].combine_chunks()
+            met = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+            ids, rows, owners, _ = np.unique_all(tile["doc_id"].to_numpy())
+            probes = int(tile["first"].to_numpy().sum())
+            links, roots = np.zeros((len(ids), len(ids)), bool), ids.copy()
+            for probe, partners in shingle_sets.TileJoin(sets, threshold).links(probes, met):
+                if len(partners):
+                    links[owners[probe], owners[partners]] = True
+                    joined = roots[owners[np.append(partners, probe)]]
+                    roots[np.isin(roots, joined)] = joined.min()
+            np.fill_diagonal(links, False)
+            linked = (links | links.T) @ tile["copies"].to_numpy()[rows]
+            found = pa.table([ids, roots, linked], ["doc_id", "linked_id", "linked"])
+            return found.filter(linked > 0)
+
+        # In a tile of two blocks, the documents of the first have met in that block's own tile.
+        has_met = F.col("first") & (F.col("tile")[0] != F.col("tile")[1])
+        group = F.col("group")
+        met = F.filter("groups", lambda other: (other < group) | ((other == group) & has_met))
+        seated = self._with_texts(seats).join(facts, "doc_id").withColumn("met", met)
+        tiles = seated.drop("groups").groupBy("group", "tile")
+        return tiles.applyInArrow(count, "doc_id long, linked_id long, linked long")
+
+    def _with_texts(self, seats: DataFrame) -> DataFrame:
+        texts = _probably_in(self.texts, seats, "doc_id").where(F.col("text").rlike(r"[^ \t-\r]"))
+        return texts.join(seats, "doc_id")
+
 
 def _distinct_sets(signatures: DataFrame) -> DataFrame:
     """One signature for each set, under its smallest id and with its number of ``copies``."""
@@ -290,14 +344,6 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _linked_rows(links: DataFrame, distinct: DataFrame) -> DataFrame:
-    """For each distinct set, the rows of the other sets that it links to."""
-    both_ways = links.union(links.select("linked_id", "doc_id")).distinct()
-    copies = distinct.select(F.col("doc_id").alias("linked_id"), "copies")
-    weighted = both_ways.join(copies, "linked_id")
-    return weighted.groupBy("doc_id").agg(F.sum("copies").alias("linked"))
-
-
 def _in_blocks(members: DataFrame, *order: str) -> DataFrame:
     """Cut each group, in the given order, into numbered blocks of about ``BLOCK_WEIGHT``.
 

@@ -53,9 +53,9 @@ def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's class, where documents link at 90% similarity of their word trigrams."""
+    """Each document's class and number of links, at 90% similarity of word trigrams."""
     documents = read_table(spark, corpus, "documents")
-    return jaccard.near_duplicate_classes(documents, width=3, threshold=0.9)
+    return jaccard.near_duplicate_classes(documents, width=3, threshold=0.9, count_links=True)
 
 
 SIMILAR_DOCUMENTS_SQL = rf"""
@@ -75,7 +75,9 @@ reached AS (
     SELECT doc_id, doc_id AS origin FROM sets
     UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
 SELECT doc_id, len(shingles) AS n_shingles, component_id,
-       if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS copy_of
+       if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS copy_of,
+       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id AND other <> links.doc_id)
+           AS n_links
 FROM sets
 JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY 1) USING (doc_id)"""
 

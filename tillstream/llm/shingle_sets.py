@@ -115,10 +115,17 @@ class TileJoin:
         self._place[own] = self._absent
         return others[shared >= overlap]
 
-    def links(self, probes: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each of the first ``probes`` sets with all its later partners."""
+    def links(self, probes: int, met: Ragged | None = None) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the first ``probes`` sets with all its later partners.
+
+        ``met`` lists where else each set is joined. Sets that meet there are not compared again.
+        """
         for probe in range(probes):
-            yield probe, self.partners(probe, np.arange(probe + 1, len(self.sets)))
+            others = np.arange(probe + 1, len(self.sets))
+            if met is not None:
+                own = met.values[met.offsets[probe] : met.offsets[probe + 1]]
+                others = others[met.count(np.isin(met.values, own))[others] == 0]
+            yield probe, self.partners(probe, others)
 
     def classes(self, probes: int) -> np.ndarray:
         """For each set, the first that those links connect it to.
