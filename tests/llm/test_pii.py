@@ -88,6 +88,22 @@ def test_personal_data_is_redacted_and_other_text_left_alone(spark, model):
     assert_same_rows(redacted, [(doc_id, expected[text], "extra") for doc_id, text in rows])
 
 
+def test_a_name_is_redacted_wherever_it_lies_in_a_run_of_capitalised_words(spark, model):
+    expected = {
+        "Contact John Smith today": "[NAME] today",
+        "ask Mary Jane Watson.": "ask [NAME].",
+        "ask Mary Jane McDonald.": "ask [NAME].",
+        "John Smith And Mary Jones met": "[NAME] met",
+        "The John Smith we met": "[NAME] we met",
+        "John Smith Sales/Support": "[NAME] Sales/Support",
+        "Please Ask Mrs Quon Ode Xavi.": "Please Ask Mrs [NAME].",
+        "Ab " * 100_001 + "John Smith.": "[NAME].",
+    }
+    expected |= {text: text for text in ["Anna Anna Anna", "The Johnson Act", "New John Street"]}
+    redacted = pii.redact_pii(documents(spark, enumerate(expected)), model)
+    assert_same_rows(redacted, list(enumerate(expected.values())))
+
+
 def test_a_model_from_no_documents_is_a_plain_vote(spark):
     model = pii.fit_pii(documents(spark, []))
     assert list(model.reliabilities.values()) == pytest.approx([pii.PRIOR_RELIABILITY] * 6)

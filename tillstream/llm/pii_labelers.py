@@ -84,6 +84,12 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _TITLES = "dear dr frau herr madame miss monsieur mr mrs ms prof señor señora"
+_TITLE = rf"(?iu:{_any_of(_TITLES)})"
+_NAME_WORD = rf"(?:{_CAPITALISED})++"
+# A whole run of capitalised words. A title inside it starts another name, and a last word that is
+# joined to other text stays outside, where it cannot count against the rest.
+_NEXT_WORD = rf" (?!{_TITLE} {_NAME_WORD} {_NAME_WORD}){_NAME_WORD}"
+_NAME_RUN = rf"(?!{_TITLE} ){_NAME_WORD}{_NEXT_WORD}(?:{_NEXT_WORD}(?![\p{{L}}/]))*+"
 
 KINDS = (
     Kind(
@@ -150,10 +156,10 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?iu:{_any_of(_TITLES)}) ){_CAPITALISED} {_CAPITALISED}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_RUN}",
         cues=f"{_TITLES} name named signed",
         needs=lambda text: F.lit(True),
-        known=_matches(f"^{_any_of(GIVEN_NAMES)} "),
+        known=_matches(f"(?:^| ){_any_of(GIVEN_NAMES)}(?: |$)"),
     ),
 )
 
@@ -171,6 +177,12 @@ def _follows(before: Column, cues: str) -> Column:
     return before.rlike(rf"(?iu)(?<!\p{{L}}){_any_of(cues)}(?:\W{{1,3}}\p{{L}}{{1,6}})?\W{{1,5}}\z")
 
 
+def _is_common_phrase(run: Column) -> Column:
+    """Whether a run has a word that is no name, and no given name with a surname after it."""
+    common = rf"\b{_any_of(NOT_NAMES)}\b"
+    return run.rlike(common) & ~run.rlike(f"(?:^| ){_any_of(GIVEN_NAMES)} (?!{common})")
+
+
 # Each labeler takes the kind, the candidate, and the text before and after it. It votes 1 for
 # personal data, -1 against, or 0 to abstain.
 LABELERS: dict[str, Callable[[Kind, Column, Column, Column], Column]] = {
@@ -178,11 +190,11 @@ LABELERS: dict[str, Callable[[Kind, Column, Column, Column], Column]] = {
         F.when(kind.valid(value), 1).otherwise(-1) if kind.valid else _vote()
     ),
     "regex_placeholder": lambda kind, value, before, after: _vote(
-        says_no=value.rlike(r"^(?:(\S++) \1|\W*+(\w)(?:\W|\2)*+)$")
+        says_no=value.rlike(r"^(?:(\S++)(?: \1)++|\W*+(\w)(?:\W|\2)*+)$")
     ),
     "gazetteer_known": lambda kind, value, before, after: _vote(kind.known and kind.known(value)),
     "gazetteer_common": lambda kind, value, before, after: _vote(
-        says_no=value.rlike(rf"\b{_any_of(NOT_NAMES)}\b") if kind.name == "name" else None
+        says_no=_is_common_phrase(value) if kind.name == "name" else None
     ),
     "context_cue": lambda kind, value, before, after: _vote(
         _follows(before, kind.cues), _follows(before, IMPERSONAL_CUES)
