@@ -13,6 +13,7 @@ from tillstream.analytics.sales import CATEGORY, PRODUCT
 from tillstream.models import arrivals, behaviour, categories, demand, recommend, suspicion
 from tillstream.plans import predictions
 from tillstream.schemas import EVENT_LINES
+from tillstream.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tillstream.sources.archive import read_table
 
 MEASURED = {
@@ -109,6 +110,19 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     assert_same_rows(recommend.recommend_products(purchases_frame(spark, rows)), expected)
 
 
+def test_a_longer_history_is_ranked_by_more_tasks(spark, setting, monkeypatch):
+    setting(SHUFFLE_PARTITIONS, 2)
+    rows = [{"ip_address": f"10.0.0.{n // 2}", PRODUCT: f"p{n % 23}"} for n in range(400)]
+    short, long = purchases_frame(spark, rows[:100]), purchases_frame(spark, rows)
+    expected = recommend.recommend_products(long).collect()
+
+    monkeypatch.setattr(recommend, "_CANDIDATES_PER_TASK", 125)
+    found = [recommend.recommend_products(history) for history in (short, long)]
+    assert [offers.rdd.getNumPartitions() for offers in found] == [4, 16]
+    assert_same_rows(found[1], expected)
+    assert shuffle_partitions(spark) == 2
+
+
 def test_categories_of_held_out_products_are_predicted(spark, sample):
     predicted = predictions.predict_missing_category(spark, sample)
     found = measure(predicted, sample, measures.CATEGORIES)

@@ -9,6 +9,8 @@ finds its best k new ones among the first n + k. A product of a category that it
 scores by popularity alone, so the common shelf covers those, and the result is the exact top k.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,19 +22,32 @@ from tillstream.operators.lookup import Lookup
 from tillstream.operators.ranking import first_places
 from tillstream.operators.running import running_totals
 from tillstream.scratch import checkpoint
+from tillstream.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 
 AVERAGE_PURCHASES = 8
 
+_CANDIDATES_PER_TASK = 1_250_000
 _COMMON_SHELF = 0
 _WORD_BITS = 64
 
 
 def recommend_products(history: DataFrame, k: int = 5) -> DataFrame:
-    """For each valid address, the best ``k`` products that it has not bought, by ``place``."""
+    """For each valid address, the best ``k`` products that it has not bought, by ``place``.
+
+    A purchase gives rise to about ``k`` candidates, so the number of tasks follows the size of the
+    history, and a task's memory does not.
+    """
+    spark = history.sparkSession
+    tasks = max(shuffle_partitions(spark), math.ceil(history.count() * k / _CANDIDATES_PER_TASK))
+    with overridden(spark, SHUFFLE_PARTITIONS, tasks):
+        return checkpoint(_best_new_products(history, k, tasks))
+
+
+def _best_new_products(history: DataFrame, k: int, tasks: int) -> DataFrame:
     history = from_valid_addresses(history.where(F.col(PRODUCT) != ""))
     bought = checkpoint(history.groupBy(ADDRESS, PRODUCT).count())
     shelves = Lookup(_shelves(bought, main_categories(history)))
-    candidates = _first_not_owned(shelves.join(bought, [PRODUCT]), k)
+    candidates = _first_not_owned(shelves.join(bought, [PRODUCT]), k, tasks)
 
     own_liking = F.when(F.col("shelf") == _COMMON_SHELF, 0).otherwise(F.col("purchases"))
     score = own_liking * F.col("share_of_shelf") + AVERAGE_PURCHASES * F.col("share_of_all")
@@ -66,7 +81,7 @@ def _shelves(bought: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _first_not_owned(owned: DataFrame, k: int) -> DataFrame:
+def _first_not_owned(owned: DataFrame, k: int, tasks: int) -> DataFrame:
     """At least the first ``k`` free positions of each address's shelves, with its purchases there.
 
     Owned positions are packed into bitmap words before they are brought together by address, which
@@ -75,10 +90,13 @@ def _first_not_owned(owned: DataFrame, k: int) -> DataFrame:
     """
     position, word = F.col("position"), F.col("word")
     word_of_position, bit = F.floor(position / _WORD_BITS), (position % _WORD_BITS).cast("int")
+    # Words are small but unfold into many candidates, so they must not be merged by their bytes.
     words = (
-        owned.groupBy(ADDRESS, "shelf", word_of_position.alias("word"))
+        owned.withColumn("word", word_of_position)
+        .repartition(tasks, ADDRESS, "shelf", word)
+        .groupBy(ADDRESS, "shelf", word)
         .agg(F.bit_or(power_of_two(bit)).alias("bits"), F.sum("count").alias("purchases"))
-        .repartition(ADDRESS)
+        .repartition(tasks, ADDRESS)
     )
     along = Window.partitionBy(ADDRESS, "shelf").orderBy(word)
     whole_shelf = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,6 +1,8 @@
 """A session with the recommended settings. The library also works with any other session."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,10 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+_OVERRIDING = threading.Lock()
+# The values that open blocks have given a setting, newest first, and then the session's own.
+_overrides: dict[tuple[SparkSession, str], list[int | str | None]] = {}
+
 
 def build_session(
     name: str = "tillstream", settings: Mapping[str, str] | None = None
@@ -41,3 +47,24 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Change a setting for the actions in a block. Blocks in other threads may end in any order."""
+    with _OVERRIDING:
+        own = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _overrides.setdefault((spark, key), [own])
+        values.insert(0, value)
+    try:
+        yield
+    finally:
+        with _OVERRIDING:
+            values.remove(value)
+            if len(values) == 1:
+                del _overrides[spark, key]
+            if values[0] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[0])
