@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, data_files, duckdb_over, purchases_frame
 from tillstream import schemas
@@ -12,6 +13,7 @@ from tillstream.jobs import load, maintain, retention
 from tillstream.plans import loading
 from tillstream.sinks import text
 from tillstream.sinks.day_folders import DayFolders
+from tillstream.sinks.layout import OPEN_FILES
 from tillstream.sinks.tables import Batch, StoredTable
 from tillstream.sources.archive import read_table
 from tillstream.sources.landed import read_keyed_days
@@ -127,6 +129,24 @@ def test_repair_survives_a_stop_and_leaves_other_days_alone(spark, table, wareho
     assert untouched == ["year=2019/month=4/day=6"]
 
 
+@pytest.mark.parametrize("days", [3, 40])
+def test_repair_writes_to_open_files_in_any_order_of_days(spark, table, monkeypatch, days):
+    made_on = [datetime(2019, 5 + n % days // 28, 1 + n % days % 28) for n in range(3 * days)]
+    rows = [{"purchase_date": time, "month": time.month, "day": time.day} for time in made_on]
+    save, open_files = DataFrameWriter.save, []
+
+    def noting_save(writer, path):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting_save)
+    table.overwrite(purchases_frame(spark, [*rows, {"month": 5}]).coalesce(1), rebalance=False)
+    maintain.repair_misfiled(table)
+    assert len(open_files) == 2 and min(open_files) > 1
+    assert spark.conf.get(OPEN_FILES, None) is None
+    assert_same_rows(table.read(), purchases_frame(spark, [*rows, {}]))
+
+
 def test_a_batch_of_late_lines_is_counted_once(spark, warehouse, stop_once):
     late = spark.createDataFrame([(line("banjo"),), (line("cello", 5),)], "line STRING")
 

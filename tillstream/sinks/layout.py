@@ -1,13 +1,18 @@
 """Arrange rows for a partitioned write."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.session import overridden
+
 TARGET_FILE_BYTES = 128 << 20
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 _LANES = 8
+_OPEN_FILES_PER_TASK = 32
 
 
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -19,3 +24,12 @@ def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """
     in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
     return in_lanes.hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside, a task keeps a file open for each partition instead of first sorting all its rows.
+
+    That sort holds the rows unpacked, at many times their size in Parquet. A task that meets more
+    partitions than it may open files sorts only the rows that remain.
+    """
+    return overridden(spark, OPEN_FILES, int(spark.conf.get(OPEN_FILES)) or _OPEN_FILES_PER_TASK)

@@ -11,7 +11,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import ClassVar, NamedTuple
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tillstream import scratch
 from tillstream.concurrency import side_by_side
 from tillstream.files import Files
-from tillstream.sinks.layout import balanced
+from tillstream.sinks.layout import balanced, unsorted_writes
 
 _DECLARED_OVER = "tillstream.folder"
 
@@ -218,7 +218,8 @@ class StoredTable:
         if line:
             fields = rows.drop(*self.partition_by).columns
             source, rows = "text", rows.select(line(fields).alias("line"), *self.partition_by)
-        rows.write.format(source).partitionBy(self.partition_by).save(target)
+        with nullcontext() if rebalance else unsorted_writes(rows.sparkSession):
+            rows.write.format(source).partitionBy(self.partition_by).save(target)
         folders = self._files.glob(target, "*=*/" * len(self.partition_by))
         return {folder[len(target) + 1 :]: folder for folder in folders}
 
