@@ -1,7 +1,10 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -118,6 +121,23 @@ def test_a_set_of_ten_thousand_items_is_spread_and_counted_exactly(spark):
     assert_same_rows(found, [(*pair, 2) for pair in combinations(range(0, 10_000, 1000), 2)])
 
 
+@pytest.mark.parametrize("items_per_row", [1, 20])
+def test_counting_more_rows_takes_no_more_memory(items_per_row):
+    def peak_bytes(rows):
+        items, partners = np.arange(items_per_row), np.arange(100, 200)
+        batch = pa.record_batch({"items": [items] * rows, "partners": [partners] * rows})
+        tracemalloc.start()
+        try:
+            vectors = cooccurrence._multiply(iter([batch]))
+            pairs = sum(found["shared"].flatten().to_numpy().sum() for found in vectors)
+            assert pairs == rows * len(items) * len(partners)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.5 * peak_bytes(6_000) > peak_bytes(30_000)
+
+
 @pytest.mark.parametrize("batch_rows", [3, 10_000])
 def test_components_follow_long_chains(spark, setting, batch_rows):
     setting(ARROW_BATCH_ROWS, batch_rows)

@@ -2,8 +2,8 @@
 
 With X the matrix of sets by items, the counts are the upper triangle of X'X. A large set is cut
 into blocks of items, and its pairs of blocks are dealt over all tasks. Each task multiplies what it
-holds and emits one sparse vector per item. The vectors are added up in two levels, and only the
-sums that reach the threshold become rows.
+holds, a bounded piece at a time, into one sparse vector per item. The vectors are added up in two
+levels, and only the sums that reach the threshold become rows.
 """
 
 import sys
@@ -24,7 +24,7 @@ from tillstream.session import shuffle_partitions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ITEMS_PER_BLOCK = 512
-_ITEMS_PER_PIECE = 4_000_000
+_ITEMS_PER_PIECE = 500_000
 _VECTORS_PER_BATCH = 256
 _TASKS_PER_MERGE = 256
 _VECTORS = "item BIGINT, partners ARRAY<BIGINT>, shared ARRAY<BIGINT>"
@@ -83,16 +83,28 @@ def _add_up(vectors: GroupedData, at_least: int) -> DataFrame:
 
 
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Multiply a task's rows in pieces that are large enough to combine well and fit in memory."""
-    piece, size = [], 0
+    for piece in _pieces(batches):
+        yield from _upper_triangle(piece)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows in pieces that are large enough to combine well and fit in memory.
+
+    Items and partners both count. A batch of long rows is cut, as it may hold many pieces.
+    """
+    piece, room = [], _ITEMS_PER_PIECE
     for batch in batches:
-        piece.append(batch)
-        size += len(batch["items"].flatten())
-        if size >= _ITEMS_PER_PIECE:
-            yield from _upper_triangle(pa.Table.from_batches(piece))
-            piece, size = [], 0
-    if size:
-        yield from _upper_triangle(pa.Table.from_batches(piece))
+        sizes = sum(pc.list_value_length(side).to_numpy() for side in batch.columns)
+        while len(batch):
+            taken = int(np.searchsorted(np.cumsum(sizes), room)) + 1
+            piece.append(batch[:taken])
+            room -= int(sizes[:taken].sum())
+            batch, sizes = batch[taken:], sizes[taken:]
+            if room <= 0:
+                yield pa.Table.from_batches(piece)
+                piece, room = [], _ITEMS_PER_PIECE
+    if piece:
+        yield pa.Table.from_batches(piece)
 
 
 def _upper_triangle(rows: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -111,8 +123,17 @@ def _upper_triangle(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         partners, shared = [], []
         for item, held in zip(items[chosen], holders[chosen]):
             starts = np.repeat(ends[held] - np.cumsum(sizes[held]), sizes[held])
-            counts = np.bincount(codes[starts + np.arange(len(starts))], minlength=len(others))
-            seen = np.flatnonzero((counts > 0) & (others > item))
-            partners.append(others[seen])
-            shared.append(counts[seen])
+            seen, counts = _tally(codes[starts + np.arange(len(starts))], len(others))
+            is_greater = others[seen] > item
+            partners.append(others[seen[is_greater]])
+            shared.append(counts[is_greater])
         yield pa.record_batch({"item": items[chosen], "partners": partners, "shared": shared})
+
+
+def _tally(codes: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that occur, and how often. A few are sorted, which spares a counter for each."""
+    if len(codes) < distinct:
+        return np.unique(codes, return_counts=True)
+    counts = np.bincount(codes)
+    seen = np.flatnonzero(counts)
+    return seen, counts[seen]
