@@ -4,9 +4,11 @@ import json
 from datetime import date, datetime
 
 import pytest
+from py4j.java_gateway import JavaMember
 
 from tests.support import assert_same_rows, data_files, purchases_frame
 from tillstream import schemas
+from tillstream.files import Files
 from tillstream.operators.parsing import parse_purchases
 from tillstream.plans import file_steps, report_steps
 from tillstream.sinks import text
@@ -78,6 +80,22 @@ def test_a_missing_root_is_an_error(spark, tmp_path, read):
         read(spark, f"{tmp_path}/mistyped")
 
 
+def test_listing_many_files_takes_few_calls_into_java(spark, tmp_path, monkeypatch):
+    paths = sorted(tmp_path / f"part-{n:03}, 50% [a]" for n in range(200))
+    for path in paths:
+        path.touch()
+    files, call, calls = Files(spark, str(tmp_path)), JavaMember.__call__, []
+
+    def counted(member, *args):
+        calls.append(member.name)
+        return call(member, *args)
+
+    monkeypatch.setattr(JavaMember, "__call__", counted)
+    assert files.glob(str(tmp_path), "part-*") == [f"file:{path}" for path in paths]
+    assert files.glob(str(tmp_path), "none-*") == files.glob(str(tmp_path), "none") == []
+    assert len(calls) < 10
+
+
 def test_writers_refuse_a_folder_that_exists(tmp_path, one_line_a_day):
     with pytest.raises(FileExistsError, match="already exists"):
         text.write_keyed_days(one_line_a_day, str(tmp_path))

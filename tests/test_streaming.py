@@ -1,5 +1,6 @@
 """The streams in small batches, with a crash and a restart, against their specifications."""
 
+import threading
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -9,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, assert_same_rows, data_files, local
 from tillstream import schemas, scratch
 from tillstream.files import Files
-from tillstream.jobs import load
-from tillstream.jobs.refresh import refresh_reports
+from tillstream.jobs import load, publish
+from tillstream.jobs.refresh import refresh_reports, refresh_warehouse
 from tillstream.operators.lookup import BROADCAST_BYTES
 from tillstream.plans import file_steps, publishing, restore, streams
 from tillstream.schemas import DAY_COLUMNS
@@ -119,6 +120,25 @@ def test_landing_survives_a_stop_and_a_compaction(spark, warehouse, tmp_path, st
     assert spark.sql(f"SHOW PARTITIONS {warehouse.qualified('landed_lines')}").count() == 2
 
 
+def test_reports_do_not_wait_for_compaction(spark, empty_archive, warehouse, tmp_path, monkeypatch):
+    reported, compact = threading.Event(), DayFolders.compact
+
+    def count_purchases(purchases, *_):
+        reported.set()
+        return purchases.count()
+
+    def compact_late(folders):
+        assert reported.wait(60)
+        compact(folders)
+
+    monkeypatch.setattr(publish, "store_reports", count_purchases)
+    monkeypatch.setattr(DayFolders, "compact", compact_late)
+    (tmp_path / "sent").write_text(f"{LINE}\n" * 701)
+    geodata = read_tables(spark, empty_archive, "networks", "countries")
+    assert refresh_warehouse(stream_inbox(spark, str(tmp_path)), [], *geodata, warehouse) == 701
+    assert len(data_files(warehouse.path("landed/year=2019"))) == 1
+
+
 def test_a_one_line_batch_updates_one_product(spark, warehouse, tmp_path, monkeypatch):
     def send(file, *names):
         (tmp_path / file).write_text("\n".join(LINE.replace("lantern", name) for name in names))

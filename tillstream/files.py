@@ -21,6 +21,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
 
@@ -33,8 +35,11 @@ class Files:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The absolute paths under ``folder`` that match a Hadoop glob, sorted."""
-        matches = self._system.globStatus(self._path(f"{literal(folder)}/{pattern}")) or []
-        return sorted(match.getPath().toString() for match in matches)
+        matches = self._system.globStatus(self._path(f"{literal(folder)}/{pattern}"))
+        if not matches:
+            return []
+        # The paths come over as one text; fetching each would take several calls into Java.
+        return sorted(self._sequence(self._paths_of(matches)).mkString("\0").split("\0"))
 
     def counts_and_sizes(self, folders: Sequence[str]) -> dict[str, tuple[int, int]]:
         """The number of files under each folder, and their bytes."""

@@ -47,14 +47,19 @@ def refresh_warehouse(
     The table takes the new lines of the stream, and the new files in the day folders under each
     root of ``deliveries``. Misfiled rows then move to their day, and the landed days are compacted.
     Each stage keeps its own progress, so a stopped run is finished by the next.
+
+    Compaction spends much of its time listing and moving files, and no other stage reads them, so
+    it runs beside all the work on the table.
     """
+
+    def update_table_and_reports() -> publish.Reports[StoredTable]:
+        for root in deliveries:
+            load.append_new_files(warehouse, root)
+        table = load.purchases_table(warehouse)
+        maintain.repair_misfiled(table)
+        return publish.store_reports(table.read(), networks, countries, warehouse)
+
     control.wait_for(ingest.land_by_day(lines, warehouse))
-    for root in deliveries:
-        load.append_new_files(warehouse, root)
-    table = load.purchases_table(warehouse)
-    side_by_side(
-        warehouse.spark,
-        lambda: maintain.repair_misfiled(table),
-        DayFolders(warehouse.spark, warehouse.path(ingest.LANDED)).compact,
-    )
-    return publish.store_reports(table.read(), networks, countries, warehouse)
+    landed = DayFolders(warehouse.spark, warehouse.path(ingest.LANDED))
+    reports, _ = side_by_side(warehouse.spark, update_table_and_reports, landed.compact)
+    return reports

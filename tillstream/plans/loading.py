@@ -20,6 +20,9 @@ from tillstream.sources.release import parse_archived
 
 FIRST_LIVE_DAY = date(2019, 4, 4)
 
+# A row group is read by one task, so a few large files would leave most of the cluster idle.
+_LINES_PER_INBOX_FILE = 100_000
+
 
 def load_purchases_table(spark: SparkSession, archive: str) -> DataFrame:
     """Load the landed files into a new typed table, each folder into the day that it names."""
@@ -186,7 +189,8 @@ def refresh_warehouse(spark: SparkSession, archive: str, refreshes: int = 2) ->
     feed, *geodata = read_tables(spark, archive, "event_lines", "networks", "countries")
     inbox = warehouse.path("inbox")
     for arrived in list(maintain.in_order_of_arrival(feed, refreshes)) or [feed]:
-        arrived.write.parquet(f"{inbox}/event_lines.parquet", mode="append")
+        writer = arrived.write.option("maxRecordsPerFile", _LINES_PER_INBOX_FILE)
+        writer.parquet(f"{inbox}/event_lines.parquet", mode="append")
         lines = stream_table(spark, inbox, "event_lines")
         refresh.refresh_warehouse(lines, [delivered], *geodata, warehouse)
     return load.purchases_table(warehouse).read()
